@@ -1,30 +1,38 @@
 """Money arithmetic.
 
-Amounts arrive and leave as doubles but are multiplied and added as decimals: half cents then round
-the way an accountant expects, and a total does not depend on how its rows were partitioned. Amounts
-too large for a decimal, which have no cents to lose anyway, stay in floating point.
+Amounts are doubles, but they are multiplied and added as whole cents. A double holds those exactly up
+to some 90 trillion euros, so a total does not depend on how its rows were partitioned. The rare price
+with a fraction of a cent takes a slower way through decimals, where half cents round as on paper.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_LIMIT = 1e15
 
+def cents(amount: Column) -> Column:
+    """An amount as the nearest whole number of cents."""
+    return F.rint(amount * 100)
 
-def _exact(amount: Column, units: Column | None) -> Column:
-    decimal = amount.cast("decimal(26,10)")
-    return decimal if units is None else decimal * units.cast("decimal(11,0)")
+
+def _fractional_value(price: Column, units: Column) -> Column:
+    """Price times units as a decimal; null where the price is whole cents."""
+    return F.when(cents(price) / 100 != price, price.try_cast("decimal(26,12)") * units.cast("decimal(11,0)"))
 
 
 def line_value(price: Column, units: Column) -> Column:
-    """Price times units, rounded half away from zero to cents; null if either is null."""
-    cents = F.round(_exact(price, units), 2).cast("double")
-    return F.when(F.abs(price) < _DECIMAL_LIMIT, cents).otherwise(price * units)
+    """Price times units, rounded half away from zero to cents; null if either is null, and never -0."""
+    fractional = F.round(_fractional_value(price, units), 2).cast("double")
+    return F.coalesce(fractional, cents(price) * units / 100 + 0.0)
+
+
+def money_sum(amount: Column) -> Column:
+    """Aggregate: the sum of amounts that are already rounded to cents; null without values."""
+    return F.sum(cents(amount)) / 100
 
 
-def money_sum(amount: Column, units: Column | None = None) -> Column:
-    """Aggregate: the sum of `amount`, or of `amount` times `units`, rounded to cents; null without values."""
-    fits = F.abs(amount) < _DECIMAL_LIMIT
-    exact = F.round(F.sum(F.when(fits, _exact(amount, units))), 2).cast("double")
-    oversized = F.sum(F.when(~fits, amount if units is None else amount * units))
-    return F.coalesce(exact + F.zeroifnull(oversized), oversized)
+def value_sum(price: Column, units: Column) -> Column:
+    """Aggregate: the sum of price times units, of which only the sum is rounded to cents; null without values."""
+    fractional = _fractional_value(price, units)
+    whole = F.sum(F.when(fractional.isNull(), cents(price) * units)) / 100
+    mixed = F.sum(fractional) + F.zeroifnull(whole).try_cast("decimal(28,2)")
+    return F.coalesce(F.round(mixed, 2).cast("double"), whole)

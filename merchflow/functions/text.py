@@ -5,6 +5,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What pasting leaves in a cell unseen.
+INVISIBLE = " \t\N{NO-BREAK SPACE}\N{ZERO WIDTH SPACE}"
+
 
 def normalise_key(column: Column | str) -> Column:
     """An identifier as text without outer spaces, null if nothing remains. Case, tabs and zeros stay."""
@@ -12,13 +15,13 @@ def normalise_key(column: Column | str) -> Column:
 
 
 def has_key(column: Column | str) -> Column:
-    """Filter for rows whose normalised key is not null, in a form that reaches the file scan."""
-    return F.trim(column) != ""
+    """Whether the normalised key is not null, in a form whose null test reaches the file scan."""
+    return F.isnotnull(column) & (F.trim(column) != "")
 
 
 def loose_id(column: Column | str) -> Column:
     """An identifier without the damage spreadsheets do: invisible characters, case, '.0' and leading zeros."""
-    visible = F.translate(column, ascii_uppercase + " \t ​", ascii_lowercase)
+    visible = F.translate(column, ascii_uppercase + INVISIBLE, ascii_lowercase)
     return F.nullif(F.ltrim(F.regexp_replace(visible, r"\.0\z", ""), F.lit("0")), F.lit(""))
 
 
@@ -32,8 +35,8 @@ def compose_accents(column: Column | str) -> Column:
 
 
 def title_key(column: Column | str) -> Column:
-    """A title up to case, ASCII white space and the way its accents are encoded; null if blank."""
-    return normalise_key(F.regexp_replace(F.lower(compose_accents(column)), r"[ \t\n\x0B\f\r]+", " "))
+    """A title up to case, ASCII white space and the way its accents are encoded; empty if there is none."""
+    return F.trim(F.regexp_replace(F.lower(compose_accents(column)), r"\s+", " "))
 
 
 def words(column: Column | str) -> Column:

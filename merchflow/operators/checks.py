@@ -1,10 +1,15 @@
-"""Blocking checks between the stages of a job."""
+"""Blocking checks between the stages of a job, and rules for single rows."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import wraps
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from merchflow.errors import CheckFailed, Failure
+from merchflow.session import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -57,3 +62,29 @@ class Gate:
         """Raise if any check so far has failed."""
         if self.failures:
             raise CheckFailed(self.stage, self.failures)
+
+
+def no_rows_if_checks_fail(schema: str) -> Callable:
+    """For a job that returns what it published: on a failed check, log it and return that nothing was.
+
+    Callers that want the error instead, as the command line does, call the job's `__wrapped__`.
+    """
+
+    def decorate(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(job)
+        def guarded(spark: SparkSession, *args, **options) -> DataFrame:
+            try:
+                return job(spark, *args, **options)
+            except CheckFailed as error:
+                log.error("%s", error)
+                return small_frame(spark, [], schema)
+
+        return guarded
+
+    return decorate
+
+
+def broken_rules(rules: Mapping[str, Column]) -> Column:
+    """For a projection: repeats a row once for each rule whose condition is true of it, as `rule_name`."""
+    names = F.array(*[F.when(is_broken, name) for name, is_broken in rules.items()])
+    return F.explode(F.array_compact(names)).alias("rule_name")

@@ -1,10 +1,12 @@
-"""Choosing one row per key."""
+"""Choosing one row per key, and explaining the choice."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from merchflow.operators.joins import lookup
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first whole row of each key under `order`, which should leave no ties between different rows.
@@ -14,3 +16,43 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def keep_best_and_count(rows: DataFrame, key: str, rank: Column, count: str) -> DataFrame:
+    """Each key's row with the greatest `rank`, its `count` column summed over all rows of the key.
+
+    Applied to a union of its own results, this gives the result for all their rows together.
+    """
+    values = [name for name in rows.columns if name not in (key, count)]
+    best = rows.groupBy(key).agg(F.max_by(F.struct(*values), rank).alias("_best"), F.sum(count).alias(count))
+    return best.select(key, "_best.*", count)
+
+
+def dropped_rows(rows: DataFrame, key: str, row_id: str, rank: Column) -> DataFrame:
+    """The rows lost by keeping each non-null key's greatest `rank`, with the `reason` and the row kept instead."""
+    kept_id = f"kept_{row_id}"
+    keyed = rows.where(F.isnotnull(key))
+    repeated = keyed.groupBy(key).agg(F.max_by(row_id, rank).alias(kept_id), F.count("*").alias("_rows"))
+    outranked = lookup(keyed, repeated.where("_rows > 1"), [key]).where(F.col(row_id) != F.col(kept_id))
+    keyless = rows.where(F.isnull(key)).select(row_id, F.lit("missing_key").alias("reason"))
+    return outranked.select(row_id, F.lit("repeated_key").alias("reason"), kept_id).unionByName(
+        keyless, allowMissingColumns=True
+    )
+
+
+def conflicting_keys(rows: DataFrame, key: str, values: Sequence[str], merit: Sequence[Column] = ()) -> DataFrame:
+    """The non-null keys, as text, whose contenders disagree on `values`, with their `contenders` and `variants`.
+
+    A key's contenders are its rows of greatest `merit`, or all its rows if no merit is given.
+    """
+    grades = {f"_merit_{index}": column for index, column in enumerate(merit)}
+    contests = (
+        rows.where(F.isnotnull(key))
+        .groupBy(key, *[column.alias(name) for name, column in grades.items()], *values)
+        .count()
+        .groupBy(key, *grades)
+        .agg(F.sum("count").alias("contenders"), F.count("*").alias("variants"))
+    )
+    if grades:
+        contests = keep_first(contests, [key], [F.desc(name) for name in grades])
+    return contests.where("variants > 1").select(F.col(key).cast("string").alias("key_value"), "contenders", "variants")

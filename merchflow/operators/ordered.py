@@ -36,7 +36,8 @@ def running_sums(
     `order` must leave no ties. The running sum of a literal 1 is the rank.
     """
     ranges = _sorted_ranges(rows, order)
-    subtotals = ranges.groupBy("_range").agg(F.struct(*[F.sum(term).alias(name) for name, term in terms.items()]).alias("_carried"))
+    range_sums = F.struct(*[F.sum(term).alias(name) for name, term in terms.items()])
+    subtotals = ranges.groupBy("_range").agg(range_sums.alias("_carried"))
     totals, carried = dict.fromkeys(terms, 0), []
     for range_no, subtotal in sorted(subtotals.collect()):
         carried.append((range_no, totals))

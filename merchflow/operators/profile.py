@@ -30,12 +30,12 @@ def missing_values(rows: DataFrame) -> DataFrame:
 def key_uniqueness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column telling null keys from repeated ones; either keeps it from being unique."""
     figures = [
-        F.struct(F.lit(name).alias("column_name"), F.count(name).alias("keys"), F.count_distinct(name).alias("different"))
+        F.struct(F.lit(name).alias("name"), F.count(name).alias("keys"), F.count_distinct(name).alias("different"))
         for name in columns
     ]
     counts = rows.agg(F.count("*").alias("total_rows"), F.array(*figures).alias("figures"))
     return counts.select("total_rows", F.inline("figures")).selectExpr(
-        "column_name",
+        "name AS column_name",
         "total_rows",
         "total_rows - keys AS null_keys",
         "different AS distinct_keys",

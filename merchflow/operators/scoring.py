@@ -4,13 +4,12 @@ The statistics are a handful of numbers computed in a pass of their own; scoring
 projection. A window over the whole table would instead move every row to one task.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchflow.storage.scratch import materialise_observing
+from merchflow.storage.scratch import materialise, materialise_observing
 
 # A score this close to its threshold differs from it only by the order of floating-point additions.
 SCORE_NOISE = 1e-10
@@ -29,11 +28,6 @@ def spread_aggregates(value: str) -> dict[str, Column]:
     }
 
 
-def named(aggregates: Mapping[str, Column]) -> list[Column]:
-    """The columns of a mapping, each under its key."""
-    return [column.alias(name) for name, column in aggregates.items()]
-
-
 def zscore(value: Column, mean: Column, std: Column, threshold: float) -> Column:
     """Deviations from the mean; null if `std` is 0. A score within noise of `threshold` is `threshold`."""
     score = F.try_divide(value - mean, std)
@@ -59,26 +53,26 @@ class Spread:
     @classmethod
     def of(cls, rows: DataFrame, value: str) -> "Spread":
         """Measure a stored table, reading only the one column."""
-        return cls(*rows.agg(*named(spread_aggregates(value))).first())
+        return cls(*rows.agg(*spread_aggregates(value).values()).first())
 
     @classmethod
     def of_histogram(cls, levels: DataFrame, value: str, weight: str, centre: float = 0.0) -> "Spread":
-        """Measure values that each stand for `weight` rows.
+        """Measure non-null values that each stand for `weight` rows.
 
         Moments are taken about `centre`. If that lies so far from the mean that the subtraction would
         cost precision, they are taken once more about the mean just found.
         """
-        offset, count = F.col(value) - centre, F.when(F.col(value).isNotNull(), F.col(weight))
-        rows, count, first, second, low, high = levels.agg(
-            F.sum(weight), F.sum(count), F.sum(offset * count), F.sum(offset * offset * count), F.min(value), F.max(value)
+        offset, times = F.col(value) - centre, F.col(weight)
+        count, first, second, low, high = levels.agg(
+            F.sum(times), F.sum(offset * times), F.sum(offset * offset * times), F.min(value), F.max(value)
         ).first()
-        if not count or low == high:
-            return cls(rows or 0, count or 0, low, 0.0 if count else None, low, high)
+        if low == high:
+            return cls(count or 0, count or 0, low, 0.0 if count else None, low, high)
         shift = first / count
         mean, variance = centre + shift, second / count - shift * shift
         if shift * shift > 100 * variance and mean != centre:
             return cls.of_histogram(levels, value, weight, mean)
-        return cls(rows, count, mean, max(variance, 0.0) ** 0.5, low, high)
+        return cls(count, count, mean, max(variance, 0.0) ** 0.5, low, high)
 
     def cutoff(self, threshold: float) -> float | None:
         """The value whose score is `threshold`."""
@@ -88,7 +82,8 @@ class Spread:
         return zscore(value, F.lit(self.mean).cast("double"), F.lit(self.std).cast("double"), threshold)
 
     def exceeded_by(self, value: Column, threshold: float) -> Column:
-        return exceeds(self.score(value, threshold), threshold)
+        """Whether a value, measured or not, lies above the cutoff by more than noise. Never null."""
+        return value.isNotNull() & (value > self.cutoff(threshold + SCORE_NOISE)) if self.count else F.lit(False)
 
 
 def measure(rows: DataFrame, value: str) -> tuple[DataFrame, Spread]:
@@ -105,6 +100,24 @@ def with_period_spread(rows: DataFrame, period: str, value: str) -> DataFrame:
     """
     figures = spread_aggregates(value)
     peers = rows.groupBy(F.col(period).alias("_period")).agg(
-        *named({f"peer_{name}": figures[name] for name in ("count", "mean", "std")})
+        *[figures[name].alias(f"peer_{name}") for name in ("count", "mean", "std")]
     )
     return rows.join(F.broadcast(peers), F.col(period).eqNullSafe(F.col("_period"))).drop("_period")
+
+
+def clip_outliers(rows: DataFrame, value: str, deviations: float) -> tuple[Spread, list[tuple[float, float]]]:
+    """Remove the values more than `deviations` from the mean, again and again until none is left to remove.
+
+    Returns the spread of what remains and the range that each removal kept. The rows are read once;
+    every repetition scans only their distinct values.
+    """
+    levels = materialise(rows.where(F.isnotnull(value)).groupBy(value).count())
+    kept, ranges = Spread.of_histogram(levels, value, "count"), []
+    reach = deviations + SCORE_NOISE
+    while kept.count:
+        low, high = max(kept.low, kept.cutoff(-reach)), min(kept.high, kept.cutoff(reach))
+        if (low, high) == (kept.low, kept.high):
+            break
+        ranges.append((low, high))
+        kept = Spread.of_histogram(levels.where(F.col(value).between(low, high)), value, "count", kept.mean)
+    return kept, ranges

@@ -1,13 +1,17 @@
 """Putting results from several tables under one another."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of frames that have the same columns, in any order."""
+    return reduce(lambda first, second: first.unionByName(second), frames)
+
+
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The union of like frames, led by a `label` column that holds each frame's name."""
-    labelled = (frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())

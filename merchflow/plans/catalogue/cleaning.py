@@ -34,6 +34,12 @@ def post_rank() -> Column:
     return F.struct(is_product.alias("is_product"), modified, F.bitwise_not("row_no").alias("earliness"))
 
 
+def with_normal_keys(raw: Extracts) -> Extracts:
+    """All raw rows, with web ids and skus normalised."""
+    bridge = raw.bridge.withColumn("id_web", normalise_key("id_web"))
+    return Extracts(raw.erp, bridge, raw.web.withColumn("sku", normalise_key("sku")))
+
+
 def keyed_posts(posts: DataFrame) -> DataFrame:
     """The posts that have a sku, with that sku normalised. Dropping the rest first keeps them out of shuffles."""
     return posts.where(has_key("sku")).withColumn("sku", F.trim("sku"))
@@ -58,6 +64,11 @@ def listing_of(posts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return blanks_to_null(keep_first(keyed_posts(posts), [*per, "sku"], post_order()).drop("row_no"))
 
 
+def skus_of(posts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The listing's skus alone: one column is read and no post has to be ranked."""
+    return keyed_posts(posts).select(*per, "sku").distinct()
+
+
 def clean(raw: Extracts, per: Sequence[str] = ()) -> Extracts:
     """The master, bridge and listing of three raw extracts."""
     return Extracts(master_of(raw.erp, per), bridge_of(raw.bridge, per), listing_of(raw.web, per))

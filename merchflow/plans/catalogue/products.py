@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from merchflow.functions.money import line_value
 from merchflow.operators.joins import lookup
 from merchflow.operators.scoring import Spread, exceeds, measure
-from merchflow.plans.catalogue.cleaning import clean
+from merchflow.plans.catalogue.cleaning import bridge_of, clean, master_of, skus_of
 from merchflow.plans.settings import PREMIUM_THRESHOLD
+from merchflow.sources.schemas import ERP_COLUMNS, POST_COLUMNS, ddl
 from merchflow.sources.tables import Extracts, read_extracts
 
 MERGED_COLUMNS = [
@@ -28,17 +29,15 @@ MERGED_COLUMNS = [
     "post_modified",
 ]
 REVENUE_COLUMNS = ["product_id", "sku", "post_title", "price", "total_sales", "revenue"]
-SEGMENT_COLUMNS = [
-    "product_id",
-    "sku",
-    "post_title",
-    "price",
-    "total_sales",
-    "stock_quantity",
-    "stock_status",
-    "price_zscore",
-    "is_premium",
-]
+SEGMENT_INPUTS = ["product_id", "sku", "post_title", "price", "total_sales", "stock_quantity", "stock_status"]
+SEGMENT_COLUMNS = [*SEGMENT_INPUTS, "price_zscore", "is_premium"]
+
+_TYPES = ERP_COLUMNS | POST_COLUMNS | {"revenue": "double", "price_zscore": "double", "is_premium": "boolean"}
+
+
+def schema_of(columns: Sequence[str]) -> str:
+    """The schema of a table of merged products with these columns."""
+    return ddl({name: _TYPES[name] for name in columns})
 
 
 def linked_products(master: DataFrame, bridge: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -54,8 +53,23 @@ def merge(cleaned: Extracts, per: Sequence[str] = ()) -> DataFrame:
     return lookup(linked_products(cleaned.erp, cleaned.bridge, per), cleaned.web, [*per, "sku"])
 
 
+def listed_products(raw: Extracts, per: Sequence[str] = ()) -> DataFrame:
+    """The same products as `merge` gives, with their sku but no other shop column, for jobs about prices."""
+    return merge(Extracts(master_of(raw.erp, per), bridge_of(raw.bridge, per), skus_of(raw.web, per)), per)
+
+
+def revenue() -> Column:
+    """A product's ERP price times the units that its listing has ever sold."""
+    return line_value(F.col("price"), F.col("total_sales"))
+
+
 def with_revenue(products: DataFrame) -> DataFrame:
-    return products.withColumn("revenue", line_value(F.col("price"), F.col("total_sales")))
+    return products.withColumn("revenue", revenue())
+
+
+def is_premium(prices: Spread, threshold: float = PREMIUM_THRESHOLD, price: str = "price") -> Column:
+    """Whether a price lies more than `threshold` deviations above the mean of `prices`. Never null."""
+    return prices.exceeded_by(F.col(price), threshold)
 
 
 def with_segment(products: DataFrame, prices: Spread, threshold: float = PREMIUM_THRESHOLD) -> DataFrame:
@@ -64,8 +78,8 @@ def with_segment(products: DataFrame, prices: Spread, threshold: float = PREMIUM
     return scored.withColumn("is_premium", exceeds(F.col("price_zscore"), threshold))
 
 
-def segment_name(is_premium: Column) -> Column:
-    return F.when(is_premium, "premium").otherwise("ordinary")
+def segment_name(premium: Column) -> Column:
+    return F.when(premium, "premium").otherwise("ordinary")
 
 
 def highest_first(measure_name: str) -> list[Column]:
@@ -78,9 +92,14 @@ def read_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_revenue(merge(clean(read_extracts(spark, source_dir))))
 
 
-def read_measured_products(spark: SparkSession, source_dir: str, *columns: str) -> tuple[DataFrame, Spread]:
-    """`price` and `columns` of the merged products, merged only once, and the spread of their prices."""
-    return measure(read_products(spark, source_dir).select("price", *columns), "price")
+def read_measured_products(spark: SparkSession, source_dir: str, columns: Sequence[str]) -> tuple[DataFrame, Spread]:
+    """Some columns of the merged products, merged only once, and the spread of their prices."""
+    return measure(read_products(spark, source_dir).select(*columns), "price")
+
+
+def read_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """`product_id` and `price` of the current month's merged products."""
+    return listed_products(read_extracts(spark, source_dir)).select("product_id", "price")
 
 
 def merge_products(spark: SparkSession, source_dir: str) -> DataFrame:

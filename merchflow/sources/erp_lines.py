@@ -17,7 +17,7 @@ def read_cells(lines: DataFrame) -> DataFrame:
     `is_data` is false for blank and header lines. `bad_cell_count` marks data lines without exactly
     five cells; on the others, `bad_<column>` marks each number cell that cannot be read.
     """
-    is_data = F.coalesce(has_key("line_text") & (F.col("line_text") != HEADER), F.lit(False))
+    is_data = has_key("line_text") & (F.col("line_text") != HEADER)
     split = lines.withColumns({"is_data": is_data, "_cells": F.when(is_data, F.split("line_text", ";"))})
     complete = F.size("_cells") == len(ERP_COLUMNS)
     texts = split.withColumns(

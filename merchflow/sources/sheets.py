@@ -1,0 +1,31 @@
+"""Spreadsheet exports as typed tables."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from merchflow.functions.numbers import or_fail, parse_number
+from merchflow.functions.text import normalise_key
+from merchflow.operators.ordered import number_records
+from merchflow.sources.schemas import SCHEMAS, require_columns
+from merchflow.storage.delimited import read_delimited
+
+
+def _typed(name: str, data_type: str) -> Column:
+    if data_type == "string":
+        return F.col(name)
+    text = normalise_key(name)
+    value = parse_number(text, data_type) if data_type in ("int", "bigint") else text.try_cast(data_type)
+    return or_fail(value, text, name).alias(name)
+
+
+def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a source from delimited text, finding its columns by their headers.
+
+    Cells are read as text, so an id keeps its leading zeros, and then converted strictly: an unreadable
+    one fails the job, naming its column. Without a `row_no` column, rows are numbered as they are stored.
+    """
+    cells = read_delimited(spark, path)
+    if "row_no" in SCHEMAS[name] and "row_no" not in cells.columns:
+        cells = number_records(cells, "row_no")
+    require_columns(SCHEMAS[name], cells.columns, path)
+    return cells.select(*[_typed(column, data_type) for column, data_type in SCHEMAS[name].items()])

@@ -1,20 +1,27 @@
 """The tables of a source folder.
 
-`<name>.parquet` is the typed form that the jobs read. `merchflow.sources.sheets` makes it from
-spreadsheet exports.
+A table is `<name>.parquet` or, as exported from a spreadsheet, `<name>.csv`. Either may be one file or a
+folder of files.
 """
 
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from merchflow.errors import SourceError
-from merchflow.sources.schemas import SCHEMAS, ddl
+from merchflow.functions.text import normalise_key
+from merchflow.session import side_by_side
+from merchflow.sources.schemas import SCHEMAS, ddl, require_columns
+from merchflow.sources.sheets import read_sheet
 from merchflow.storage.files import Files
 
 EXTRACT_NAMES = ("raw_erp", "raw_liaison", "raw_web")
 ARCHIVE_NAMES = ("erp_archive", "liaison_archive", "web_archive")
 
+_FORMATS = ("parquet", "csv")
+
 
 class Extracts(NamedTuple):
     """The three tables that are reconciled, raw or cleaned."""
@@ -24,26 +31,32 @@ class Extracts(NamedTuple):
     web: DataFrame
 
 
+def source_key(name: str) -> Column:
+    """What identifies a product in a source: the normalised sku in the shop's tables, else the product id."""
+    return normalise_key("sku") if "sku" in SCHEMAS[name] else F.col("product_id")
+
+
 def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Where a source lies; fails naming the path if it is not there."""
-    path = f"{source_dir}/{name}.parquet"
-    if not Files(spark, path).exists(path):
-        raise SourceError(f"Source {name} is missing: {path}")
+    files = Files(spark, str(source_dir))
+    candidates = [f"{source_dir}/{name}.{suffix}" for suffix in _FORMATS]
+    path = next(filter(files.exists, candidates), None)
+    if path is None:
+        raise SourceError(f"Source {name} is missing: there is no {' or '.join(candidates)}")
     return path
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Scan one source with its declared schema."""
-    return spark.read.schema(ddl(SCHEMAS[name])).parquet(source_path(spark, source_dir, name))
+def read_source(spark: SparkSession, source_dir: str, name: str, check_columns: bool = False) -> DataFrame:
+    """Scan one source with its declared schema.
 
-
-def check_columns(spark: SparkSession, source_dir: str, name: str) -> None:
-    """Fail if a source lacks a declared column, which a scan would silently fill with nulls."""
+    A Parquet scan fills absent columns with nulls. `check_columns` reads a file's footer and fails instead.
+    """
     path = source_path(spark, source_dir, name)
-    found = {column.lower() for column in spark.read.parquet(path).columns}
-    absent = [column for column in SCHEMAS[name] if column not in found]
-    if absent:
-        raise SourceError(f"Source {name} at {path} lacks the columns {', '.join(absent)}")
+    if not path.endswith(".parquet"):
+        return read_sheet(spark, path, name)
+    if check_columns:
+        require_columns(SCHEMAS[name], spark.read.parquet(path).columns, path)
+    return spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
 
 
 def read_extracts(spark: SparkSession, source_dir: str) -> Extracts:
@@ -51,6 +64,12 @@ def read_extracts(spark: SparkSession, source_dir: str) -> Extracts:
     return Extracts(*(read_source(spark, source_dir, name) for name in EXTRACT_NAMES))
 
 
+def read_checked_extracts(spark: SparkSession, source_dir: str) -> Extracts:
+    """`read_extracts`, failing at once if one of them lacks a column."""
+    reads = [partial(read_source, spark, source_dir, name, check_columns=True) for name in EXTRACT_NAMES]
+    return Extracts(*side_by_side(spark, reads))
+
+
 def read_archive(spark: SparkSession, source_dir: str) -> Extracts:
     """All earlier months' extracts, told apart by `extract_date`."""
     return Extracts(*(read_source(spark, source_dir, name) for name in ARCHIVE_NAMES))

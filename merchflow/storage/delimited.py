@@ -38,7 +38,7 @@ def write_delimited(rows: DataFrame, path: str) -> None:
         rows.sparkSession.range(0, 1, 1, 1).select(F.lit(header)).write.save(path, **options)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read such files back. Text keeps its spaces, quotes and line breaks; a damaged record fails the read."""
     return spark.read.csv(
         path,

@@ -13,8 +13,8 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def absolute(self, path: str) -> str:
-        return self._system.makeQualified(self._path(path)).toString()
+    def is_folder(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isDirectory()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""

@@ -7,9 +7,9 @@ is missing to every later job, in this application or the next.
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +25,18 @@ _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*(/[a-z][a-z0-9_]*)?")
 
 @dataclass(frozen=True)
 class Record:
-    """What was written under a name: `figures` holds the aggregates that were taken during the write."""
+    """What was written under a name.
+
+    `figures` holds the aggregates taken during the write, and `labels` what its writer said on committing.
+    `rows` is None for a table that is extended in place.
+    """
 
     name: str
-    rows: int
+    rows: int | None
     schema: dict
     delimited: bool = False
-    attempt: int = 1
     figures: dict = field(default_factory=dict)
+    labels: dict = field(default_factory=dict)
 
 
 class Workspace:
@@ -42,7 +46,6 @@ class Workspace:
         self.spark = spark
         self.root = str(root or scratch_folder(spark)).rstrip("/")
         self.files = Files(spark, self.root)
-        self.attempt = 1
         self._views: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -60,7 +63,14 @@ class Workspace:
         return path
 
     def write(
-        self, name: str, rows: DataFrame, figures: Mapping[str, Column] | None = None, delimited: bool = False
+        self,
+        name: str,
+        rows: DataFrame,
+        figures: Mapping[str, Column] | None = None,
+        *,
+        delimited: bool = False,
+        partition_by: Sequence[str] = (),
+        rows_per_file: int = 0,
     ) -> Record:
         """Replace a table. It is missing from now until the returned record is committed."""
         self.discard([name])
@@ -70,21 +80,28 @@ class Workspace:
             if delimited:
                 write_delimited(frame, path)
             else:
-                frame.write.parquet(path, mode="overwrite")
+                writer = frame.write.options(partitionOverwriteMode="static", maxRecordsPerFile=rows_per_file)
+                writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
         observed = write_observing(rows, {"_rows": F.count("*"), **(figures or {})}, save)
-        return Record(name, observed.pop("_rows"), rows.schema.jsonValue(), delimited, self.attempt, observed)
+        return Record(name, observed.pop("_rows"), rows.schema.jsonValue(), delimited, observed)
 
-    def commit(self, records: Iterable[Record]) -> None:
+    def commit(self, records: Iterable[Record], **labels: object) -> None:
+        """Make written tables present."""
         for record in records:
-            self.files.write_text(self._record_path(record.name), json.dumps(asdict(record)))
+            self.files.write_text(self._record_path(record.name), json.dumps(asdict(replace(record, labels=labels))))
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write and commit a table that needs no check, and return it as stored."""
-        record = self.write(name, rows)
+        record = self.write(name, rows, partition_by=partition_by)
         self.commit([record])
         return self.open(record)
 
+    def register(self, name: str, schema: StructType) -> None:
+        """Make a claimed folder, which its writer extends in place, present as a table."""
+        if not self.has(name):
+            self.commit([Record(name, None, schema.jsonValue())])
+
     def discard(self, names: Iterable[str]) -> None:
         """Withdraw tables, present or not. Their files are replaced when they are next written."""
         for name in names:
@@ -92,14 +109,14 @@ class Workspace:
             if self.files.exists(self._record_path(name)):
                 self.files.write_text(self._record_path(name), "")
 
-    def bind(self, name: str, rows: DataFrame) -> None:
-        """Let `rows` stand in for a table without storing it, for as long as this object lives."""
-        self._views[name] = rows
+    def bind(self, frames: Mapping[str, DataFrame]) -> None:
+        """Let frames stand in for tables without storing them, for as long as this object lives."""
+        self._views.update(frames)
 
     def record(self, name: str) -> Record | None:
-        """The record of a committed table whose files are complete, else None."""
+        """The record of a committed table, else None."""
         path = self._record_path(name)
-        if not (self.files.exists(path) and self.files.exists(f"{self.path(name)}/_SUCCESS")):
+        if not (self.files.exists(path) and self.files.exists(self.path(name))):
             return None
         try:
             return Record(**json.loads(self.files.read_text(path)))
@@ -111,7 +128,8 @@ class Workspace:
 
     def tables(self) -> list[str]:
         """The names of all present tables."""
-        recorded = (entry.removesuffix(".json").replace(".", "/") for entry in self.files.names(f"{self.root}/_records"))
+        entries = self.files.names(f"{self.root}/_records")
+        recorded = (entry.removesuffix(".json").replace(".", "/") for entry in entries)
         return sorted(filter(self.has, {*recorded, *self._views}))
 
     def require(self, names: Iterable[str]) -> None:
@@ -125,7 +143,7 @@ class Workspace:
         path, schema = self.path(record.name), StructType.fromJson(record.schema)
         if record.delimited:
             return read_delimited(self.spark, path, schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(path).select(schema.names)
 
     def read(self, name: str) -> DataFrame:
         if name in self._views:
@@ -135,6 +153,11 @@ class Workspace:
             raise MissingTables([name], self.root)
         return self.open(record)
 
+    def count(self, name: str) -> int:
+        """A table's size, without a scan where its record holds it."""
+        record = None if name in self._views else self.record(name)
+        return self.read(name).count() if record is None or record.rows is None else record.rows
+
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which the workspace's tables go by their names."""
         with temporary_views({name.replace("/", "_"): self.read(name) for name in self.tables()}):
