@@ -18,8 +18,8 @@ def parse_number(text: Column, data_type: str) -> Column:
 
 
 def round_to_integer(number: Column, data_type: str) -> Column:
-    """A floating-point number as `data_type` ('int' or 'bigint'); null if it is NaN or too large."""
-    return F.rint(number).try_cast(data_type)
+    """A number with a fraction as `data_type` ('int' or 'bigint'); null if it is NaN or too large."""
+    return F.bround(number).try_cast(data_type)
 
 
 def or_fail(converted: Column, original: Column, name: str) -> Column:

@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, of which one key or null may hold any share, to a `table` with at most one row per key.
 
+    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. The result has the columns of `rows`, then the table's.
+
     Adaptive execution splits an oversized partition of `rows` over many tasks, but only if both sides
     come straight from a shuffle and nothing later relies on the join's partitioning. A table that has
     just been reduced to one row per key needs no shuffle, so a plain join would leave a hot key to one
     task. Joining on a hash of the key as well meets both conditions. Whether a side is small enough to
     broadcast instead is left to Spark, which checks its size.
     """
-    slot = F.xxhash64(*on)
-    return rows.withColumn("_slot", slot).join(table.withColumn("_slot", slot), ["_slot", *on], how).drop("_slot")
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    for name in on:
+        if row_types[name] != table_types[name]:
+            raise TypeError(f"Key {name} is {row_types[name]} on one side and {table_types[name]} on the other.")
+
+    table_keys = {name: f"_table_{name}" for name in on}
+    same_hash = F.xxhash64(*on) == F.xxhash64(*table_keys.values())
+    same_key = [F.col(name) == F.col(table_key) for name, table_key in table_keys.items()]
+    return rows.join(table.withColumnsRenamed(table_keys), [same_hash, *same_key], how).drop(*table_keys.values())

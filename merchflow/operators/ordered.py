@@ -17,6 +17,9 @@ from merchflow.storage.scratch import materialise
 
 _BOOKKEEPING = ("_range", "_position", "_carried")
 
+# Spark pads the partition number in a file's name to five digits.
+_FILES_IN_NAME_ORDER = 100_000
+
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Range boundaries come from a sample, so they are fixed by storing the rows before anything relies on them."""
@@ -105,10 +108,20 @@ def top(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
 
 
+def sort_into_files(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows for a write whose files, taken in name order, must give the whole order."""
+    settings = rows.sparkSession.conf
+    adaptive_partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if int(adaptive_partitions or settings.get("spark.sql.shuffle.partitions")) <= _FILES_IN_NAME_ORDER:
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(_FILES_IN_NAME_ORDER, *order).sortWithinPartitions(*order)
+
+
 def number_records(records: DataFrame, alias: str) -> DataFrame:
     """Number the records of a file scan from 1: files in name order, records in the order they are stored.
 
-    The scan must be of Parquet, or of a format read one whole file at a time.
+    The scan must be of Parquet, or of a format read one whole file at a time. Only the list of
+    files, which Spark already holds to plan the scan, is put in order centrally.
     """
     metadata = records.metadataColumn("_metadata")
     marked = records.withColumn("_file", metadata["file_path"])
@@ -122,5 +135,5 @@ def number_records(records: DataFrame, alias: str) -> DataFrame:
         offsets.append((path, total))
         total += size
     files = small_frame(records.sparkSession, offsets, "_file string, _offset bigint")
-    numbered = marked.withColumn("_in_file", in_file).join(F.broadcast(files), "_file")
-    return numbered.select((F.col("_offset") + F.col("_in_file")).alias(alias), *records.columns)
+    numbered = marked.withColumn("_in_file", in_file).join(files, "_file")
+    return numbered.select((F.col("_offset") + F.col("_in_file")).alias(alias), records["*"])

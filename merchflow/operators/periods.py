@@ -23,11 +23,20 @@ def old_beside_new(old: DataFrame, new: DataFrame, keys: Sequence[str], values:
     return old.select(*keys, packed.alias("old")).join(new.select(*keys, packed.alias("new")), list(keys), "full")
 
 
-def consecutive_snapshots(rows: DataFrame, key: str, date: str, values: Sequence[str]) -> DataFrame:
-    """`old_beside_new` for every date but the first, against its `previous_date`. Reads `rows` several times."""
-    dated = rows.join(F.broadcast(calendar(rows, date)), date)
-    old = dated.where("next_date IS NOT NULL").withColumns({"previous_date": F.col(date), date: F.col("next_date")})
-    return old_beside_new(old, dated.where("previous_date IS NOT NULL"), [key, date, "previous_date"], values)
+def consecutive_snapshots(rows: DataFrame, key: str, date: str, values: Sequence[str], dates: DataFrame) -> DataFrame:
+    """`old_beside_new` for each of `dates`, a `calendar`, against its `previous_date`, from a single shuffle."""
+    history = Window.partitionBy(key).orderBy(date)
+    neighbours = {"_before": F.lag("new"), "_last_seen": F.lag(date), "_seen_again": F.lead(date)}
+    paired = (
+        rows.select(key, date, F.struct(*values).alias("new"))
+        .withColumns({name: neighbour.over(history) for name, neighbour in neighbours.items()})
+        .join(F.broadcast(dates), date)
+    )
+    old = F.when(F.col("_last_seen") == F.col("previous_date"), F.col("_before"))
+    present = F.struct(date, "previous_date", old.alias("old"), "new")
+    gone = F.expr(f"named_struct('{date}', next_date, 'previous_date', {date}, 'old', new, 'new', NULL)")
+    leaves = ~F.col("_seen_again").eqNullSafe(F.col("next_date"))
+    return paired.select(key, F.inline(F.array(present, F.when(leaves, gone)))).where("previous_date IS NOT NULL")
 
 
 def validity_periods(rows: DataFrame, key: str, date: str, value: str, dates: DataFrame) -> DataFrame:

@@ -33,4 +33,5 @@ class TimeSpan(NamedTuple):
             return []
         ticks = (self.last - self.first) // _TICK + 1
         borders = sorted({ticks * part // parts for part in range(parts + 1)})
-        return [TimeSpan(self.first + start * _TICK, self.first + (end - 1) * _TICK) for start, end in pairwise(borders)]
+        starts = [self.first + border * _TICK for border in borders]
+        return [TimeSpan(start, following - _TICK) for start, following in pairwise(starts)]

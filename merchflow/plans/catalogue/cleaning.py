@@ -12,7 +12,12 @@ from merchflow.functions.text import has_key, normalise_key
 from merchflow.operators.dedup import keep_first
 from merchflow.operators.profile import blanks_to_null, missing_values
 from merchflow.operators.stacking import stack
-from merchflow.sources.tables import EXTRACT_NAMES, Extracts, read_extracts, read_source
+from merchflow.sources.tables import EXTRACT_NAMES, Extracts, read_checked_extracts, read_source
+
+
+def is_product_post() -> Column:
+    """Whether a post is the product itself rather than, say, its picture. Never null."""
+    return F.col("post_type").eqNullSafe("product")
 
 
 def post_merit() -> list[Column]:
@@ -20,7 +25,7 @@ def post_merit() -> list[Column]:
 
     Greater is better and null is least, as in a struct of these columns or a descending sort by them.
     """
-    return [F.col("post_type").eqNullSafe("product"), F.col("post_modified")]
+    return [is_product_post(), F.col("post_modified")]
 
 
 def post_order() -> list[Column]:
@@ -46,7 +51,7 @@ def keyed_posts(posts: DataFrame) -> DataFrame:
 
 
 def _first_per_product(rows: DataFrame, per: Sequence[str]) -> DataFrame:
-    return keep_first(rows.where("product_id IS NOT NULL"), [*per, "product_id"], ["row_no"]).drop("row_no")
+    return keep_first(rows.where("product_id IS NOT NULL"), ["product_id", *per], ["row_no"]).drop("row_no")
 
 
 def master_of(erp: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -61,12 +66,12 @@ def bridge_of(liaison: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def listing_of(posts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each sku's best post."""
-    return blanks_to_null(keep_first(keyed_posts(posts), [*per, "sku"], post_order()).drop("row_no"))
+    return blanks_to_null(keep_first(keyed_posts(posts), ["sku", *per], post_order()).drop("row_no"))
 
 
 def skus_of(posts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The listing's skus alone: one column is read and no post has to be ranked."""
-    return keyed_posts(posts).select(*per, "sku").distinct()
+    return keyed_posts(posts).select("sku", *per).distinct()
 
 
 def clean(raw: Extracts, per: Sequence[str] = ()) -> Extracts:
@@ -75,18 +80,27 @@ def clean(raw: Extracts, per: Sequence[str] = ()) -> Extracts:
 
 
 def inspect_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows, columns and blank cells per column of the three extracts, to look at before loading them."""
-    extracts = zip(EXTRACT_NAMES, read_extracts(spark, source_dir))
+    """Rows, columns and blank cells per column of the three extracts, to look at before loading them.
+
+    A cell is blank if it is null, NaN or empty text; spaces and zeros are values.
+    """
+    extracts = zip(EXTRACT_NAMES, read_checked_extracts(spark, source_dir))
     return stack({name: missing_values(rows.drop("row_no")) for name, rows in extracts}, "source_name")
 
 
 def clean_master(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ERP extract as one typed row per product."""
+    """The ERP extract as one typed row per product.
+
+    Of a repeated product the row delivered first is kept whole, so values of different rows never mix.
+    """
     return master_of(read_source(spark, source_dir, "raw_erp"))
 
 
 def clean_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The bridge as one row per product, with a normalised web id."""
+    """The bridge as one row per product, with a normalised web id.
+
+    Ids are text: only their outer spaces go, and a blank one becomes null but keeps its row.
+    """
     return bridge_of(read_source(spark, source_dir, "raw_liaison"))
 
 
@@ -96,5 +110,8 @@ def listing_with_sku(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_listing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One shop post per sku: product posts before attachments, then the newest."""
+    """One shop post per sku: product posts before attachments, then the newest, then the first delivered.
+
+    The post type is a preference and not a filter, so a sku that has only attachments keeps one.
+    """
     return listing_of(read_source(spark, source_dir, "raw_web")).withColumnRenamed("sku", "clean_sku")

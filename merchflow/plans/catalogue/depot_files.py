@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchflow.operators.dedup import keep_first
 from merchflow.operators.joins import lookup
+from merchflow.plans.catalogue.cleaning import clean_master
 from merchflow.session import side_by_side
 from merchflow.sources.erp_lines import NUMBER_COLUMNS, accepted_rows, parse_lines, read_cells, rejected_lines
 from merchflow.sources.tables import read_source
@@ -43,12 +45,42 @@ def load_whole_files(lines: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def ingest_erp_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lenient load: every data line, with its typed values or with the reason it was quarantined."""
+    """Load the depots' ERP files leniently: readable lines are staged and the others quarantined unchanged.
+
+    Returns every data line with its typed values or its `reject_reason`: 'cell_count', or the first column
+    that is no plain decimal number or does not fit its type.
+    """
     lines = read_source(spark, source_dir, "erp_files")
     staged, quarantine = load_readable_lines(lines, Workspace(spark, output_dir))
     return staged.unionByName(quarantine.drop("line_text"), allowMissingColumns=True)
 
 
 def erp_file_verdicts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Strict load: a file is staged whole or not at all. Returns the faults found in each file."""
+    """Load the depots' ERP files strictly: a file is staged whole or not at all.
+
+    Returns each file's data lines and how many have each fault, to tell its sender what to correct.
+    """
     return load_whole_files(read_source(spark, source_dir, "erp_files"), Workspace(spark, output_dir))
+
+
+def depot_discrepancies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on which the depots' files and the ERP extract disagree, to settle before the month is closed.
+
+    A product's first readable line counts. The `finding` is the first that applies of 'only_in_erp',
+    'only_in_depots', 'price_differs' and 'stock_differs'.
+    """
+    lines = accepted_rows(parse_lines(read_source(spark, source_dir, "erp_files"))).where("product_id IS NOT NULL")
+    depots = keep_first(lines, ["product_id"], ["row_no"]).selectExpr(
+        "product_id", "price AS depot_price", "stock_quantity AS depot_stock", "file_name"
+    )
+    erp = clean_master(spark, source_dir).selectExpr(
+        "product_id", "price AS erp_price", "stock_quantity AS erp_stock", "true AS in_erp"
+    )
+    finding = (
+        F.when(F.isnull("file_name"), "only_in_erp")
+        .when(F.isnull("in_erp"), "only_in_depots")
+        .when(F.expr("erp_price IS DISTINCT FROM depot_price"), "price_differs")
+        .when(F.expr("erp_stock IS DISTINCT FROM depot_stock"), "stock_differs")
+    )
+    compared = erp.join(depots, "product_id", "full").withColumn("finding", finding).where("finding IS NOT NULL")
+    return compared.select("product_id", "finding", "erp_price", "depot_price", "erp_stock", "depot_stock", "file_name")

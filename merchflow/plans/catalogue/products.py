@@ -45,12 +45,12 @@ def linked_products(master: DataFrame, bridge: DataFrame, per: Sequence[str] = (
 
     Cleaning leaves both sides partitioned and sorted by product, so this join moves no rows.
     """
-    return master.join(bridge.where("id_web IS NOT NULL"), [*per, "product_id"]).withColumn("sku", F.col("id_web"))
+    return master.join(bridge.where("id_web IS NOT NULL"), ["product_id", *per]).withColumn("sku", F.col("id_web"))
 
 
 def merge(cleaned: Extracts, per: Sequence[str] = ()) -> DataFrame:
     """The products that reach a listing through the bridge. Any number of them may share one sku."""
-    return lookup(linked_products(cleaned.erp, cleaned.bridge, per), cleaned.web, [*per, "sku"])
+    return lookup(linked_products(cleaned.erp, cleaned.bridge, per), cleaned.web, ["sku", *per])
 
 
 def listed_products(raw: Extracts, per: Sequence[str] = ()) -> DataFrame:
@@ -103,5 +103,8 @@ def read_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each ERP product beside its shop listing."""
+    """Each ERP product beside the shop listing that the bridge links it to.
+
+    Every source is first reduced to one row per key. Products and listings without a partner are left out.
+    """
     return read_products(spark, source_dir).select(*MERGED_COLUMNS)

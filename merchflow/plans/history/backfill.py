@@ -1,5 +1,6 @@
 """Closing the archived months after the fact, each from its own extracts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,9 +25,15 @@ def _monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_monthly_products(spark, source_dir).select(MONTH, *HISTORY_COLUMNS)
 
 
-def backfill_monthly_kpis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The four summary figures of every archived month, stored as the history `monthly_kpis`."""
-    products = materialise(read_monthly_products(spark, source_dir).select(MONTH, "price", "revenue"))
+def backfill_monthly_kpis(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, months: Sequence[date] | None = None
+) -> DataFrame:
+    """Recompute total revenue and the product and segment counts of archived months, each from its own extracts.
+
+    The figures replace those months, by default all, in the stored history `monthly_kpis`, which is returned.
+    A month that lacks a source has no products and gets no row.
+    """
+    products = materialise(read_monthly_products(spark, source_dir, months).select(MONTH, "price", "revenue"))
     figures = (
         with_monthly_segment(products)
         .groupBy(MONTH)
@@ -69,7 +76,8 @@ def release_verdicts(deliveries: DataFrame, products: DataFrame) -> DataFrame:
 def monthly_release_gate(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the blocking checks to every archived month, and publish `released_revenue` for those that pass.
 
-    Returns each month's verdict and the month whose results users should have been served then.
+    Returns each month's first failed check or 'released', and as `serving_date` the latest month released by
+    then, whose results users should have been served. A failed month does not hold up later ones.
     """
     workspace = Workspace(spark, output_dir)
     archive = zip(ARCHIVE_NAMES, read_archive(spark, source_dir))
@@ -88,11 +96,10 @@ def quarantine_shared_skus(spark: SparkSession, source_dir: str, output_dir: str
     """
     workspace = Workspace(spark, output_dir)
     products = materialise(_monthly_revenue(spark, source_dir))
-    shared = materialise(products.groupBy(MONTH, "sku").count().where("count > 1").drop("count"))
+    shared = materialise(products.groupBy("sku", MONTH).count().where("count > 1").drop("count"))
 
     def store(name: str, how: str) -> DataFrame:
-        rows = lookup(products, shared, [MONTH, "sku"], how).select(products.columns)
-        return workspace.store(name, rows, partition_by=[MONTH])
+        return workspace.store(name, lookup(products, shared, ["sku", MONTH], how), partition_by=[MONTH])
 
     published, quarantined = side_by_side(
         spark, [lambda: store("published_revenue", "left_anti"), lambda: store("quarantined_products", "left_semi")]
@@ -105,19 +112,33 @@ def quarantine_shared_skus(spark: SparkSession, source_dir: str, output_dir: str
         revenue.alias("quarantined_revenue"),
     )
     counts = ["published_products", "quarantined_products", "quarantined_skus"]
-    return kept.join(set_aside, MONTH, "full").fillna(0).select(MONTH, *counts, "published_revenue", "quarantined_revenue")
+    both = kept.join(set_aside, MONTH, "full").fillna(0)
+    return both.select(MONTH, *counts, "published_revenue", "quarantined_revenue")
 
 
 def append_history_month(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, extract_date: date = CURRENT_EXTRACT_DATE
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    extract_date: date = CURRENT_EXTRACT_DATE,
+    attempts: int = 2,
 ) -> DataFrame:
-    """Store the current month in `revenue_history`, which a first run fills from the archive, and return it all.
+    """Add the current month to `revenue_history`, which a first run fills from the archive, and return it all.
 
-    A repeated run replaces that month and touches no other.
+    Storing a month replaces whatever the history held for it and touches no other. By default the month is
+    stored twice, as a scheduler's retry would, so that the result shows it is not doubled.
     """
     workspace = Workspace(spark, output_dir)
     history = PartitionedTable(workspace, "revenue_history", MONTH)
-    if not workspace.has(history.name):
-        history.replace_found(_monthly_revenue(spark, source_dir))
-    history.replace(extract_date, read_products(spark, source_dir).select(*HISTORY_COLUMNS))
+
+    def fill_if_new() -> None:
+        if not workspace.has(history.name):
+            history.replace_found(_monthly_revenue(spark, source_dir))
+
+    def merge_current() -> DataFrame:
+        return materialise(read_products(spark, source_dir).select(*HISTORY_COLUMNS))
+
+    _, current = side_by_side(spark, [fill_if_new, merge_current])
+    for _ in range(attempts):
+        history.replace(extract_date, current)
     return history.read()

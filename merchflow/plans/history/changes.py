@@ -12,7 +12,10 @@ from merchflow.sources.tables import read_source
 
 
 def master_changes_since_archive(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The products added, removed or changed between the last archived ERP extract and the current one."""
+    """The products 'added', 'removed' or 'changed' between the last archived ERP extract and the current one.
+
+    Old and new values stand side by side, so applying the rows to the old master gives the new one.
+    """
     archive = read_source(spark, source_dir, "erp_archive")
     last_extract = archive.where(F.col(MONTH) == archive.agg(F.max(MONTH)).scalar())
     both = old_beside_new(master_of(last_extract), clean_master(spark, source_dir), ["product_id"], ERP_VALUES)
@@ -22,7 +25,11 @@ def master_changes_since_archive(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The periods for which each product's price held. A month's absence from the ERP ends a period."""
+    """The periods for which each product's price held, to look up a price as of any archived date.
+
+    A period ends at the first extract with another price or without the product. `valid_to` is exclusive,
+    and null while the price still holds.
+    """
     archive = read_source(spark, source_dir, "erp_archive")
     return validity_periods(master_of(archive, [MONTH]), "product_id", MONTH, "price", calendar(archive, MONTH))
 
@@ -48,3 +55,28 @@ def bridge_relinks(spark: SparkSession, source_dir: str) -> DataFrame:
     return lookup(changes, holders, ["previous_date", "new_id_web"], "left").select(
         MONTH, "product_id", "previous_date", kind.alias("change_type"), "old_id_web", "new_id_web", "previous_holder"
     )
+
+
+def mistyped_prices(spark: SparkSession, source_dir: str, tolerance: float = 1.5) -> DataFrame:
+    """Current ERP prices that look like the product's usual price with the decimal point in the wrong place.
+
+    One tenfold price inflates the revenue and moves the premium cutoff for everyone. The `usual_price` is the
+    median of the product's archived ones. A price is reported if moving its point back by `shifted_places`
+    gives a `suggested_price` within a factor of `tolerance` of that.
+    """
+    archived = master_of(read_source(spark, source_dir, "erp_archive"), [MONTH]).where("price > 0")
+    prices, months = F.sort_array(F.collect_list("price")), F.count("*")
+    usual = archived.groupBy("product_id").agg(
+        F.get(prices, ((months - 1) / 2).cast("int")).alias("usual_price"), months.alias("months_seen")
+    )
+    price, places = F.col("price"), F.col("shifted_places")
+    suggested = F.when(places > 0, price / F.pow(10, places)).otherwise(price * F.pow(10, -places))
+    return (
+        clean_master(spark, source_dir)
+        .where("price > 0")
+        .select("product_id", "price")
+        .join(usual, "product_id")
+        .withColumn("shifted_places", F.rint(F.log10(price / F.col("usual_price"))).try_cast("int"))
+        .withColumn("suggested_price", suggested)
+        .where((places != 0) & (F.col("suggested_price") / F.col("usual_price")).between(1 / tolerance, tolerance))
+    )

@@ -1,5 +1,8 @@
 """The catalogue's rules applied within each archived month."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +10,17 @@ from merchflow.operators.scoring import exceeds, with_period_spread, zscore
 from merchflow.plans.catalogue.cleaning import clean
 from merchflow.plans.catalogue.products import merge, with_revenue
 from merchflow.plans.settings import PREMIUM_THRESHOLD
-from merchflow.sources.tables import read_archive
+from merchflow.sources.tables import Extracts, read_archive
 
 MONTH = "extract_date"
 
 
-def read_monthly_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The merged products of every archived month, with their revenue."""
-    return with_revenue(merge(clean(read_archive(spark, source_dir), [MONTH]), [MONTH]))
+def read_monthly_products(spark: SparkSession, source_dir: str, months: Sequence[date] | None = None) -> DataFrame:
+    """The merged products of some archived `months`, by default all, with their revenue."""
+    archive = read_archive(spark, source_dir)
+    if months is not None:
+        archive = Extracts(*(rows.where(F.col(MONTH).isin(*months)) for rows in archive))
+    return with_revenue(merge(clean(archive, [MONTH]), [MONTH]))
 
 
 def with_monthly_segment(products: DataFrame, threshold: float = PREMIUM_THRESHOLD) -> DataFrame:

@@ -1,39 +1,23 @@
-"""How sales, revenue and segments move from month to month."""
+"""How revenue and segments move from month to month."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchflow.functions.money import line_value, value_sum
-from merchflow.operators.periods import consecutive_snapshots
-from merchflow.plans.catalogue.cleaning import clean
-from merchflow.plans.catalogue.products import listed_products, merge, segment_name
+from merchflow.functions.money import value_sum
+from merchflow.operators.periods import calendar, consecutive_snapshots
+from merchflow.plans.catalogue.products import listed_products, segment_name
 from merchflow.plans.history.months import MONTH, read_monthly_products, with_monthly_segment
 from merchflow.sources.tables import read_archive
 from merchflow.storage.scratch import materialise
 
 
-def counter_steps(listings: DataFrame) -> DataFrame:
-    """Monthly listings that have a sales counter, with the `units_sold` since its last reading at `since_date`."""
-    history = Window.partitionBy("sku").orderBy(MONTH)
-    counter = F.col("total_sales").cast("bigint")
-    return listings.where("total_sales IS NOT NULL").withColumns(
-        {"since_date": F.lag(MONTH).over(history), "units_sold": counter - F.lag("total_sales").over(history)}
-    )
-
-
-def monthly_sales_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The shop's lifetime sales counters turned into each month's units and revenue per product."""
-    cleaned = clean(read_archive(spark, source_dir), [MONTH])
-    sales = counter_steps(cleaned.web).where("since_date IS NOT NULL")
-    return (
-        merge(cleaned._replace(web=sales), [MONTH])
-        .select(MONTH, "product_id", "sku", "since_date", "units_sold", "price")
-        .withColumn("period_revenue", line_value(F.col("price"), F.col("units_sold")))
-    )
-
-
 def revenue_change_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each month's change in total revenue, split into price changes, sales changes and products gained and lost."""
+    """Why total revenue changed from each archived month to the next.
+
+    For products that earn in both months, `price_effect` values the price change at the old sales and
+    `sales_effect` the sales change at the new price. With the revenue of products gained, less that of
+    products lost, they add up to the `revenue_change`.
+    """
     values = ["price", "total_sales"]
     earners = materialise(read_monthly_products(spark, source_dir).select(MONTH, "product_id", *values).dropna())
     old_price, new_price = F.col("old.price"), F.col("new.price")
@@ -43,7 +27,7 @@ def revenue_change_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.zeroifnull(value_sum(price, units))
 
     return (
-        consecutive_snapshots(earners, "product_id", MONTH, values)
+        consecutive_snapshots(earners, "product_id", MONTH, values, calendar(earners, MONTH))
         .groupBy(MONTH, "previous_date")
         .agg(
             total(new_price - old_price, old_sales).alias("price_effect"),
@@ -56,14 +40,19 @@ def revenue_change_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many products move between premium, ordinary and absent from one archived month to the next."""
+    """How many products move between 'premium', 'ordinary' and 'absent' from each archived month to the next.
+
+    Every month has its own cutoff, so a product can change segment at an unchanged price. Months without
+    merged products are skipped.
+    """
     prices = materialise(listed_products(read_archive(spark, source_dir), [MONTH]).select(MONTH, "product_id", "price"))
+    segments = with_monthly_segment(prices)
 
     def segment(side: str) -> Column:
         return F.when(F.isnull(side), "absent").otherwise(segment_name(F.col(side)["is_premium"]))
 
     return (
-        consecutive_snapshots(with_monthly_segment(prices), "product_id", MONTH, ["is_premium"])
+        consecutive_snapshots(segments, "product_id", MONTH, ["is_premium"], calendar(prices, MONTH))
         .groupBy(MONTH, segment("old").alias("from_segment"), segment("new").alias("to_segment"), "previous_date")
         .agg(F.count("*").alias("products_count"))
     )

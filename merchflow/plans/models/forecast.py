@@ -3,35 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchflow.operators.periods import calendar
 from merchflow.plans.catalogue.cleaning import listing_of
-from merchflow.plans.history.months import MONTH
-from merchflow.plans.history.trends import counter_steps
+from merchflow.plans.history.counters import sales_rates
 from merchflow.sources.tables import read_source
 
 
-def sales_rates(posts: DataFrame) -> DataFrame:
-    """Per sku counted in the last archived extract: that `counter`, its `last_rise` and its `monthly_units`.
-
-    `monthly_units` is the mean rise between consecutive extracts, or null if none was seen. A fall is a
-    reset or a refund and says nothing about demand, so it is left out.
-    """
-    steps = counter_steps(listing_of(posts, [MONTH])).join(F.broadcast(calendar(posts, MONTH)), MONTH)
-    units, is_last = F.col("units_sold"), F.isnull("next_date")
-    rise = F.when((F.col("since_date") == F.col("previous_date")) & (units >= 0), units)
-    rates = steps.groupBy("sku").agg(
-        F.max(F.when(is_last, F.col("total_sales"))).cast("bigint").alias("counter"),
-        F.max(F.when(is_last, rise)).alias("last_rise"),
-        F.avg(rise).alias("monthly_units"),
-    )
-    return rates.where("counter IS NOT NULL")
-
-
 def forecast_sku_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sku's forecast units for the month after the archive, beside last month's and the actual units.
 
     A sku's sales are taken as Poisson counts at a steady rate. The forecast is their median, close to the
-    rate plus a third rounded down, because the median has the least absolute error.
+    rate plus a third rounded down, because the median has the least absolute error. The current extract
+    supplies the actual units and nothing else.
     """
     rates = sales_rates(read_source(spark, source_dir, "web_archive"))
     return rates.join(listing_of(read_source(spark, source_dir, "raw_web")), "sku", "left").select(

@@ -31,14 +31,22 @@ def with_price_tier(products: DataFrame, count: int = 4) -> DataFrame:
     tiers = learn_tiers(priced, "price", prices.low, prices.high, count) if prices.count else []
     tier = sum(((F.col("price") > below.high).cast("int") for below in tiers[:-1]), F.lit(1))
     centres = F.lit([each.centre for each in tiers]).cast("array<double>")
-    return priced.withColumn("tier", tier).withColumn("tier_centre", F.element_at(centres, F.col("tier")))
+    return priced.withColumn("tier", tier).withColumn("tier_centre", F.try_element_at(centres, F.col("tier")))
 
 
 def iterated_premium_zscore(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The premium split by a z-score whose mean and deviation are freed from extremes such as mistyped prices."""
+    """The premium split by a z-score whose mean and deviation are freed from extremes such as mistyped prices.
+
+    Prices more than three deviations from the mean are set aside, again and again until none is left.
+    All products are then scored against the rest.
+    """
     return with_robust_segment(read_prices(spark, source_dir))
 
 
-def price_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Four price tiers learnt from the catalogue, such that prices in a tier differ by the smallest ratios."""
-    return with_price_tier(read_prices(spark, source_dir))
+def price_tiers(spark: SparkSession, source_dir: str, count: int = 4) -> DataFrame:
+    """Price tiers learnt from the catalogue, as a finer alternative to the premium and ordinary split.
+
+    The borders are chosen so that prices differ from their tier's centre by the smallest ratios.
+    Products without a positive price get no tier.
+    """
+    return with_price_tier(read_prices(spark, source_dir), count)

@@ -5,19 +5,20 @@ them. Counts and totals are taken during the writes, so most checks cost no pass
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from merchflow.errors import MerchflowError, SourceError
 from merchflow.functions.money import money_sum
 from merchflow.operators.checks import Checks, Gate
 from merchflow.operators.profile import blanks_to_null, key_uniqueness
 from merchflow.operators.scoring import Spread
 from merchflow.plans.catalogue import cleaning, products
 from merchflow.plans.monthly import deliverables
-from merchflow.plans.monthly.deliverables import SEGMENT_TABLES
+from merchflow.plans.monthly.deliverables import SEGMENT_TABLES, Summary
 from merchflow.plans.settings import PREMIUM_THRESHOLD
 from merchflow.session import side_by_side, small_frame
 from merchflow.sources.tables import EXTRACT_NAMES, Extracts, read_checked_extracts
@@ -35,6 +36,20 @@ STAGES = {
 }
 EXPORT_INPUTS = ("revenue_by_product", "total_revenue", *SEGMENT_TABLES)
 
+# What a close can be held to: the rows of each stage table, but for `total_revenue` its amount.
+FIGURES = (*STAGES["load"], *STAGES["clean"], *STAGES["merge"], *STAGES["segment"], "duplicate_skus")
+
+
+def require_known_figures(names: Iterable[str]) -> None:
+    """Fail on an expected figure of another name, since a misspelt one would never be checked."""
+    if unknown := [name for name in names if name not in FIGURES]:
+        raise MerchflowError(f"No figure is called {', '.join(unknown)}. Choose from {', '.join(FIGURES)}.")
+
+
+def _stages_between(start: str, until: str) -> list[str]:
+    names = list(STAGES)
+    return names[names.index(start) : names.index(until) + 1]
+
 
 def cleaned_tables(raw: Extracts) -> dict[str, DataFrame]:
     """The tables of the clean stage."""
@@ -54,19 +69,43 @@ def segment_tables(merged: DataFrame, prices: Spread, threshold: float = PREMIUM
 
 
 class MonthlyClose:
-    """The close of one month in a workspace. A failed check raises `CheckFailed` and no later stage runs."""
-
-    def __init__(self, workspace: Workspace, checks: Checks | None = None, threshold: float = PREMIUM_THRESHOLD):
+    """The close of one month in a workspace. A failed check raises `CheckFailed` and no later stage runs.
+
+    `threshold` is the z-score above which a product is premium. `report_as_text` publishes the revenue
+    report as delimited text, like the segment files, instead of Parquet.
+    """
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        checks: Checks | None = None,
+        threshold: float = PREMIUM_THRESHOLD,
+        report_as_text: bool = False,
+    ):
+        self.spark = workspace.spark
         self.workspace = workspace
         self.checks = checks or Checks()
         self.threshold = threshold
+        self.report_as_text = report_as_text
         self.attempt = 1
+        require_known_figures(self.checks.expected)
 
     def run(self, sources: str | Extracts | None = None, start: str = "load", until: str = "export") -> None:
-        """Run the stages from `start` to `until`. Only loading needs `sources`: a folder or the three extracts."""
-        names = list(STAGES)
-        steps = dict(zip(names, (partial(self.load, sources), self.clean, self.merge, self.segment, self.export)))
-        for stage in names[names.index(start) : names.index(until) + 1]:
+        """Run the stages from `start` to `until`. Only loading needs `sources`: a folder or the three extracts.
+
+        What an earlier run left from `start` on is discarded first, so it can never pass for this run's result.
+        """
+        if start == "load" and sources is None:
+            raise SourceError("The extracts have to be loaded first, but no sources were given.")
+        steps = {
+            "load": partial(self.load, sources),
+            "clean": self.clean,
+            "merge": self.merge,
+            "segment": self.segment,
+            "export": self.export,
+        }
+        self._discard_from(start)
+        for stage in _stages_between(start, until):
             log.info("Stage %s, attempt %d", stage, self.attempt)
             steps[stage]()
 
@@ -80,48 +119,56 @@ class MonthlyClose:
             self.attempt = 1 + max(record.labels.get("attempt", 1) for record in records)
 
     def load(self, sources: str | Extracts) -> None:
-        """Stage the extracts as they are but for blank cells, and log their missing values on the way."""
+        """Stage the extracts as they are but for blank cells, and count each column's missing values on the way."""
         if not isinstance(sources, Extracts):
-            sources = read_checked_extracts(self.workspace.spark, sources)
-        staged = dict(zip(EXTRACT_NAMES, map(blanks_to_null, sources)))
-        filled_cells = {name: {column: F.count(column) for column in rows.columns} for name, rows in staged.items()}
-        records = self._replace("load", staged, filled_cells)
+            sources = read_checked_extracts(self.spark, sources)
 
+        def stage(name: str, rows: DataFrame) -> tuple[Record, int]:
+            missing = {column: F.count_if(F.isnull(column)) for column in rows.columns}
+            record = self.workspace.write(name, blanks_to_null(rows), missing)
+            log.info("%s has %d rows; missing values: %s", name, record.rows, record.figures)
+            return record, self.workspace.open(record).count()
+
+        self._discard_from("load")
+        staged = side_by_side(self.spark, [partial(stage, name, rows) for name, rows in zip(EXTRACT_NAMES, sources)])
         gate = Gate("load", self.checks)
-        for record, stored in zip(records, self._together(self.workspace.open(record).count for record in records)):
-            missing = {column: record.rows - filled for column, filled in record.figures.items()}
-            log.info("%s has %d rows; missing values: %s", record.name, record.rows, missing)
-            gate.require(f"{record.name}_stored", stored == record.rows, record.rows, stored)
-        self._commit(gate, records)
+        for record, stored_rows in staged:
+            gate.require(f"{record.name}_stored", stored_rows == record.rows, record.rows, stored_rows)
+        self._commit(gate, [record for record, _ in staged])
 
     def clean(self) -> None:
         """Normalise keys and keep one row for each."""
         raw = Extracts(*self._inputs(*EXTRACT_NAMES))
-        self._commit(Gate("clean", self.checks), self._replace("clean", cleaned_tables(raw)))
+        self._discard_from("clean")
+        self._commit(Gate("clean", self.checks), self._write(cleaned_tables(raw)))
 
     def merge(self) -> None:
         """Link products to their listings and compute revenue. Shared skus, whose sales would count twice, fail."""
         master, bridge, listing = self._inputs("erp_clean", "liaison_clean", "web_clean")
         rows = products.merge(Extracts(master, bridge, listing.withColumnRenamed("clean_sku", "sku")))
-        figures = {"total_revenue": money_sum(products.revenue())}
-        [merged] = self._replace(
-            "merge", {"products_merged": rows.select(*products.MERGED_COLUMNS)}, {"products_merged": figures}
+        self._discard_from("merge")
+        merged = self.workspace.write(
+            "products_merged", rows.select(*products.MERGED_COLUMNS), {"total": money_sum(products.revenue())}
         )
 
-        stored, total = self.workspace.open(merged), merged.figures["total_revenue"]
+        stored, total = self.workspace.open(merged), merged.figures["total"]
         revenue_rows = products.with_revenue(stored).select(*products.REVENUE_COLUMNS)
-        total_row = small_frame(self.workspace.spark, [(total,)], "total_revenue double")
-        keys, revenue, total_record = self._together(
+        total_row = small_frame(self.spark, [(total,)], "total_revenue double")
+        keys, revenue, total_record = side_by_side(
+            self.spark,
             [
                 key_uniqueness(stored, ["product_id", "sku"]).collect,
                 partial(self.workspace.write, "revenue_by_product", revenue_rows),
                 partial(self.workspace.write, "total_revenue", total_row),
-            ]
+            ],
         )
 
         gate = Gate("merge", self.checks)
         for key in keys:
-            gate.structural(f"duplicate_{key.column_name}", key.is_unique, 0, key.total_rows - key.distinct_keys)
+            check, surplus = f"duplicate_{key.column_name}", key.total_rows - key.distinct_keys
+            gate.structural(check, key.is_unique, 0, surplus)
+            if key.column_name == "sku":
+                gate.compare("duplicate_sku_count", "duplicate_skus", surplus)
         gate.require("revenue_rows", revenue.rows == merged.rows, merged.rows, revenue.rows)
         gate.compare("total_revenue", "total_revenue", total)
         self._commit(gate, [merged, revenue])
@@ -139,27 +186,33 @@ class MonthlyClose:
         if gate.expects("premium_wines"):
             gate.compare("premium_count", "premium_wines", tables["premium_wines"].count())
         gate.enforce()
-        self._commit(gate, self._replace("segment", tables))
+
+        self._discard_from("segment")
+        self._commit(gate, self._write(tables))
 
     def export(self) -> DataFrame:
         """Publish the deliverables once they read back whole, and return the result of that check."""
-        revenue, totals, *segments = self._inputs(*EXPORT_INPUTS)
+        revenue_rows, totals, premium_rows, ordinary_rows = self._inputs(*EXPORT_INPUTS)
+        total = totals.first().total_revenue
         gate = Gate("export", self.checks)
         for name in filter(gate.expects, ("revenue_by_product", *SEGMENT_TABLES)):
             gate.compare(f"{name}_rows", name, self.workspace.count(name))
-        if gate.expects("total_revenue"):
-            gate.compare("total_revenue", "total_revenue", totals.first()[0])
+        gate.compare("total_revenue", "total_revenue", total)
         gate.enforce()
 
         self._discard_from("export")
-        writes = [
-            partial(deliverables.write_sorted, self.workspace, name, rows)
-            for name, rows in zip(("revenue_by_product", *SEGMENT_TABLES), (revenue, *segments))
-        ]
-        (total,), *records = self._together([totals.first, *writes])
-        records.append(deliverables.write_summary(self.workspace, total, *(record.rows for record in records)))
+        revenue, premium, ordinary = side_by_side(
+            self.spark,
+            [
+                partial(deliverables.write_revenue, self.workspace, revenue_rows, self.report_as_text),
+                partial(deliverables.write_segment, self.workspace, "premium_wines", premium_rows),
+                partial(deliverables.write_segment, self.workspace, "ordinary_wines", ordinary_rows),
+            ],
+        )
+        figures = Summary(total, revenue.rows, premium.rows, ordinary.rows)
+        records = [revenue, premium, ordinary, deliverables.write_summary(self.workspace, figures, self.report_as_text)]
         verdicts = deliverables.verify(self.workspace, records)
-        self._commit(gate, records)
+        self.workspace.commit(records, attempt=self.attempt)
         return verdicts
 
     def _inputs(self, *names: str) -> list[DataFrame]:
@@ -168,22 +221,14 @@ class MonthlyClose:
 
     def _discard_from(self, stage: str) -> None:
         """Once a stage is rewritten, what later stages made of its old tables is stale too."""
-        later = list(STAGES)[list(STAGES).index(stage) :]
-        self.workspace.discard(table for name in reversed(later) for table in STAGES[name])
-
-    def _replace(
-        self, stage: str, tables: Mapping[str, DataFrame], figures: Mapping[str, Mapping[str, Column]] | None = None
-    ) -> list[Record]:
-        self._discard_from(stage)
-        return self._together(
-            partial(self.workspace.write, name, rows, (figures or {}).get(name)) for name, rows in tables.items()
-        )
+        self.workspace.discard(table for name in reversed(_stages_between(stage, "export")) for table in STAGES[name])
+
+    def _write(self, tables: Mapping[str, DataFrame]) -> list[Record]:
+        return side_by_side(self.spark, [partial(self.workspace.write, name, rows) for name, rows in tables.items()])
 
     def _commit(self, gate: Gate, records: list[Record]) -> None:
+        """Compare the tables' sizes with the expected ones, and commit them if the whole gate holds."""
         for record in records:
             gate.compare(f"{record.name}_rows", record.name, record.rows)
         gate.enforce()
         self.workspace.commit(records, attempt=self.attempt)
-
-    def _together(self, actions: Iterable[Callable]) -> list:
-        return side_by_side(self.workspace.spark, actions)

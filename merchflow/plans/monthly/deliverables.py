@@ -6,10 +6,12 @@ order gives the whole order without any task having held it.
 
 from collections.abc import Iterable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from merchflow.operators.checks import Checks, Gate
+from merchflow.operators.ordered import sort_into_files
 from merchflow.plans.catalogue.products import highest_first
 from merchflow.session import side_by_side, small_frame
 from merchflow.storage.workspace import Record, Workspace
@@ -24,22 +26,31 @@ OUTPUTS = {
     "ordinary_wines": "segment_files/ordinary_wines",
 }
 
-# The figures of the report's summary, in the order they are listed.
-INDICATORS = ("total_revenue", "products_count", "premium_wines_count", "ordinary_wines_count")
 
+class Summary(NamedTuple):
+    """The indicators of the report's summary, in the order they are listed."""
 
-def write_sorted(workspace: Workspace, output: str, rows: DataFrame) -> Record:
-    """Write a segment as delimited text by falling price, or the report's products by falling revenue."""
-    is_segment = output in SEGMENT_TABLES
-    in_order = rows.orderBy(*highest_first("price" if is_segment else "revenue"))
-    return workspace.write(OUTPUTS[output], in_order, delimited=is_segment)
+    total_revenue: float | None
+    products_count: int
+    premium_wines_count: int
+    ordinary_wines_count: int
 
 
-def write_summary(workspace: Workspace, total: float | None, products: int, premium: int, ordinary: int) -> Record:
+def write_summary(workspace: Workspace, summary: Summary, as_text: bool = False) -> Record:
     """Write the report's four figures as one small file."""
-    figures = zip(INDICATORS, (total, products, premium, ordinary))
-    summary = small_frame(workspace.spark, figures, "indicator string, value double")
-    return workspace.write(OUTPUTS["summary"], summary.coalesce(1))
+    rows = small_frame(workspace.spark, summary._asdict().items(), "indicator string, value double")
+    return workspace.write(OUTPUTS["summary"], rows.coalesce(1), delimited=as_text)
+
+
+def write_revenue(workspace: Workspace, rows: DataFrame, as_text: bool = False) -> Record:
+    """Write the report's products by falling revenue."""
+    in_order = sort_into_files(rows, highest_first("revenue"))
+    return workspace.write(OUTPUTS["revenue_by_product"], in_order, delimited=as_text)
+
+
+def write_segment(workspace: Workspace, segment: str, rows: DataFrame) -> Record:
+    """Write one of `SEGMENT_TABLES` as delimited text, by falling price."""
+    return workspace.write(OUTPUTS[segment], sort_into_files(rows, highest_first("price")), delimited=True)
 
 
 def verify(workspace: Workspace, records: Iterable[Record] | None = None) -> DataFrame:

@@ -21,7 +21,11 @@ log = logging.getLogger(__name__)
 def monthly_close(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, expected: Expected = None
 ) -> DataFrame:
-    """Close the month from raw extracts to deliverables. Returns the published products, or none if a check fails."""
+    """Close the month: from the three raw extracts to the revenue report and both segment files.
+
+    Every stage is stored and checked before the next starts. Returns the published products with their
+    revenue, z-score and segment, or no rows if a check stopped the run.
+    """
     close = open_close(spark, output_dir, expected)
     close.run(source_dir)
     return published_products(close.workspace)
@@ -30,7 +34,11 @@ def monthly_close(
 def stop_on_failed_check(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, expected: Expected = None
 ) -> DataFrame:
-    """Close the month against `expected`, by default the audited premium count, and report how far it got."""
+    """Close the month against expected figures and report how far it got.
+
+    Returns each stage as 'passed', 'failed' with its first failed check, or 'skipped' after a failure.
+    Without `expected`, the close is held to the premium count of the control figures.
+    """
     if expected is None:
         expected = {"premium_wines": CONTROL_FIGURES["premium_wines"]}
     close = open_close(spark, output_dir, expected)
@@ -51,7 +59,10 @@ def stop_on_failed_check(
 
 
 def resume_after_stop(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stop a close after cleaning and restart it without its sources. Returns which attempt stored each table."""
+    """Rehearse a recovery: stop a close after cleaning, then finish it from the stored stages alone.
+
+    Returns each stage table's size and the attempt that wrote it, which shows that no work was repeated.
+    """
     workspace = Workspace(spark, output_dir)
     MonthlyClose(workspace, NO_CHECKS).run(source_dir, until="clean")
     MonthlyClose(Workspace(spark, workspace.root), NO_CHECKS).resume()
@@ -61,7 +72,11 @@ def resume_after_stop(spark: SparkSession, source_dir: str, output_dir: str | No
 
 
 def required_tables_check(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ask for an export before the segmentation has run. Returns which of the tables it needs are there."""
+    """Rehearse a refusal: ask for an export before the segmentation has run.
+
+    The export names the tables it lacks and writes nothing. Returns which of the tables it needs are
+    present, and their sizes.
+    """
     workspace = Workspace(spark, output_dir)
     close = MonthlyClose(workspace, NO_CHECKS)
     close.run(source_dir, until="merge")

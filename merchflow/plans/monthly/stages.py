@@ -23,8 +23,9 @@ from merchflow.plans.catalogue.products import (
     schema_of,
     with_revenue,
 )
+from merchflow.plans.monthly import deliverables
 from merchflow.plans.monthly.close import MonthlyClose, cleaned_tables, segment_tables
-from merchflow.plans.monthly.deliverables import OUTPUTS, SEGMENT_TABLES, write_sorted, write_summary
+from merchflow.plans.monthly.deliverables import OUTPUTS, SEGMENT_TABLES, Summary
 from merchflow.session import side_by_side, small_frame
 from merchflow.sources.tables import EXTRACT_NAMES, read_extracts, source_key
 from merchflow.storage.workspace import Workspace
@@ -47,11 +48,14 @@ def open_close(spark: SparkSession, output_dir: str | None, expected: Expected)
 def load_staging(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, expected: Expected = None
 ) -> DataFrame:
-    """Stage the three extracts and check that every row arrived. Returns the size of each staged table."""
+    """Stage the three extracts, replacing earlier ones, and check that every row arrived.
+
+    Only blank cells change, to null. Returns the rows, columns and null cells of each staged table.
+    """
     close = open_close(spark, output_dir, expected)
     close.load(source_dir)
     sizes = [
-        (record.name, record.rows, len(record.figures), sum(record.rows - filled for filled in record.figures.values()))
+        (record.name, record.rows, len(record.figures), sum(record.figures.values()))
         for record in map(close.workspace.record, EXTRACT_NAMES)
     ]
     return small_frame(spark, sizes, "table_name string, row_count bigint, column_count int, null_cells bigint")
@@ -60,7 +64,11 @@ def load_staging(
 def clean_sources(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, expected: Expected = None
 ) -> DataFrame:
-    """Store the four cleaned tables. Returns for each how many source rows were kept, keyless or repeated."""
+    """Store the four cleaned tables and account for every row they drop.
+
+    Returns each table's source rows, split into those without a key, those that lost to another row of
+    their key, and those stored.
+    """
     close = open_close(spark, output_dir, expected)
     workspace = close.workspace
     workspace.bind(dict(zip(EXTRACT_NAMES, read_extracts(spark, source_dir))))
@@ -82,7 +90,10 @@ def clean_sources(
 def merge_and_compute_revenue(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, expected: Expected = None
 ) -> DataFrame:
-    """Store the merged products, their revenue and its total. Returns the revenue rows, or none if a check fails."""
+    """Store the merged products, the revenue of each and its total.
+
+    Returns the stored revenue rows, or none if two products share a sku or an expected figure is missed.
+    """
     close = open_close(spark, output_dir, expected)
     close.workspace.bind(cleaned_tables(read_extracts(spark, source_dir)))
     close.merge()
@@ -93,7 +104,11 @@ def merge_and_compute_revenue(
 def segment_by_price_zscore(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, expected: Expected = None
 ) -> DataFrame:
-    """Store the premium and ordinary products. Returns both with their scores, or no rows if a check fails."""
+    """Store the premium and the ordinary products, told apart by the z-score of their price.
+
+    Returns both tables with their scores. Returns no rows if there is nothing to score, all prices are
+    equal or an expected figure is missed.
+    """
     close = open_close(spark, output_dir, expected)
     merged, prices = read_measured_products(spark, source_dir, SEGMENT_INPUTS)
     close.workspace.bind({"products_merged": merged})
@@ -113,37 +128,50 @@ def _ready_to_export(spark: SparkSession, source_dir: str, output_dir: str | Non
 def export_deliverables(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, expected: Expected = None
 ) -> DataFrame:
-    """Publish the revenue report and both segment files. Returns the report's summary."""
+    """Publish the revenue report and both segment files.
+
+    Returns the report's summary: total revenue and the number of all, premium and ordinary products.
+    """
     close = _ready_to_export(spark, source_dir, output_dir, expected)
     close.export()
     return close.workspace.read(OUTPUTS["summary"])
 
 
 def verify_outputs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the deliverables. Returns for each how many records were written and how many read back."""
+    """Publish the deliverables and count their records from the files themselves.
+
+    Returns the records written and read back for each, and fails if one is absent or the two differ.
+    """
     return _ready_to_export(spark, source_dir, output_dir, None).export()
 
 
 def export_revenue_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the revenue report alone. Returns its products numbered in the order a reader finds them."""
+    """Publish the revenue report alone: its summary, and its products by falling revenue.
+
+    Returns those products with their `record_no`, the place at which a reader of the files finds them.
+    """
     workspace = Workspace(spark, output_dir)
     revenue, prices = read_measured_products(spark, source_dir, REVENUE_COLUMNS)
     figures = revenue.agg(money_sum(F.col("revenue")), F.count_if(is_premium(prices)))
     workspace.discard([OUTPUTS["summary"]])
     report, (total, premium) = side_by_side(
-        spark, [partial(write_sorted, workspace, "revenue_by_product", revenue), figures.first]
+        spark, [partial(deliverables.write_revenue, workspace, revenue), figures.first]
     )
-    workspace.commit([report, write_summary(workspace, total, report.rows, premium, report.rows - premium)])
+    summary = deliverables.write_summary(workspace, Summary(total, report.rows, premium, report.rows - premium))
+    workspace.commit([report, summary])
     return number_records(workspace.open(report), "record_no")
 
 
 def export_segment_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the two segment files alone. Returns their records as read back, numbered within each."""
+    """Publish the premium and the ordinary products alone, as delimited text by falling price.
+
+    Returns the records as read back from the files, with their `record_no` within their segment.
+    """
     workspace = Workspace(spark, output_dir)
     segments = segment_tables(*read_measured_products(spark, source_dir, SEGMENT_INPUTS))
 
     def publish(name: str) -> DataFrame:
-        record = write_sorted(workspace, name, segments[name])
+        record = deliverables.write_segment(workspace, name, segments[name])
         workspace.commit([record])
         return number_records(workspace.open(record), "record_no")
 

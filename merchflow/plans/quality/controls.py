@@ -11,6 +11,7 @@ from merchflow.operators.profile import key_uniqueness, long_form
 from merchflow.operators.stacking import stack, union_all
 from merchflow.plans.catalogue.cleaning import with_normal_keys
 from merchflow.plans.catalogue.products import is_premium, listed_products, read_measured_products, read_products
+from merchflow.plans.monthly.close import require_known_figures
 from merchflow.plans.settings import CONTROL_FIGURES
 from merchflow.sources.tables import read_extracts
 
@@ -40,7 +41,11 @@ def control_figures(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_check_report(
     spark: SparkSession, source_dir: str, expected: Mapping[str, float] = CONTROL_FIGURES
 ) -> DataFrame:
-    """Each control figure beside its expected value, and whether the two agree to two decimals."""
+    """Each control figure of the close beside its expected value, and whether the two agree to two decimals.
+
+    Unlike the close, this goes on after a failure and publishes nothing, so it can be run beforehand.
+    """
+    require_known_figures(expected)
     wanted = F.create_map(*[F.lit(item) for name, value in expected.items() for item in (name, float(value))])
     return (
         control_figures(spark, source_dir)
@@ -51,7 +56,10 @@ def quality_check_report(
 
 
 def key_uniqueness_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Null and repeated values of the key columns, before cleaning and after the merge."""
+    """Whether the key columns are unique, before cleaning and after the merge.
+
+    Null keys and repeated ones both fail but are counted apart, since they have different causes.
+    """
     raw = with_normal_keys(read_extracts(spark, source_dir))
     reports = {
         "raw_erp": key_uniqueness(raw.erp, ["product_id"]),

@@ -15,7 +15,10 @@ from merchflow.storage.scratch import materialise
 
 
 def dropped_rows_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every raw row that cleaning drops, with the reason and the row kept in its place."""
+    """Every raw row that cleaning drops, so that any figure can be traced back to the delivery.
+
+    The reason is a 'missing_key', or a 'repeated_key' along with the row that was kept in its place.
+    """
     raw = with_normal_keys(read_extracts(spark, source_dir))
     earliness = F.bitwise_not("row_no")
     dropped = {
@@ -27,7 +30,11 @@ def dropped_rows_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conflicting_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keys whose equally good rows disagree, so that only their order of delivery decides the results."""
+    """Keys whose equally good rows disagree, so that only their order of delivery decides the results.
+
+    Returns how many rows contend for each such key and how many variants they show. Identical repeats,
+    which do no harm, are not reported.
+    """
     erp, bridge, web = map(blanks_to_null, with_normal_keys(read_extracts(spark, source_dir)))
     conflicts = {
         "raw_erp": conflicting_keys(erp, "product_id", ERP_VALUES),
@@ -38,7 +45,11 @@ def conflicting_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_title_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Wines listed under several skus with the same title, which splits their sales."""
+    """Wines listed under several skus with the same title, which splits their sales.
+
+    Titles may differ in case, spacing and how their accents are encoded. Each listing comes with its group's
+    smallest sku, size and combined sales.
+    """
     listing = listing_of(read_source(spark, source_dir, "raw_web"))
     keyed = materialise(listing.select("sku", "post_title", "total_sales", title_key("post_title").alias("title")))
     titled = keyed.where("title != ''")

@@ -29,7 +29,10 @@ def _listed_ids(raw: Extracts) -> DataFrame:
 
 
 def product_match_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether each ERP product reaches the merge, and if not, at which link it is lost."""
+    """Whether each ERP product reaches the merge, and if not, at which link it is lost.
+
+    The `match_status` is the first that applies of 'no_bridge_row', 'blank_id_web', 'no_listing' and 'matched'.
+    """
     raw = read_extracts(spark, source_dir)
     bridged = master_of(raw.erp).join(bridge_of(raw.bridge).withColumn("in_bridge", F.lit(True)), "product_id", "left")
     status = (
@@ -43,7 +46,10 @@ def product_match_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Listings that no ERP product reaches, whose sales are therefore missing from the revenue."""
+    """Listings that no ERP product reaches, whose sales are therefore missing from the revenue.
+
+    Either the sku is 'not_in_bridge', or the products that the bridge gives for it are 'not_in_master'.
+    """
     raw = read_extracts(spark, source_dir)
     claimed = _claims(raw).groupBy(F.col("id_web").alias("sku")).agg(F.bool_or("in_master").alias("is_reached"))
     reason = F.when(F.isnull("is_reached"), "not_in_bridge").otherwise("not_in_master")
@@ -55,8 +61,42 @@ def orphan_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tie the units that the shop has sold to the units behind the reported revenue.
+
+    A listing's sales are 'counted_once', 'counted_repeatedly' by products that share it, or not counted because
+    it is 'not_in_bridge', 'not_in_master' or 'unpriced'. Returns the listings and both sums per `outcome`.
+    """
+    raw = read_extracts(spark, source_dir)
+    claims = (
+        bridge_of(raw.bridge)
+        .where("id_web IS NOT NULL")
+        .join(master_of(raw.erp).withColumn("in_master", F.lit(True)), "product_id", "left")
+        .groupBy(F.col("id_web").alias("sku"))
+        .agg(F.count("in_master").alias("products"), F.count("price").alias("times_counted"))
+    )
+    times = F.col("times_counted")
+    outcome = (
+        F.when(F.isnull("products"), "not_in_bridge")
+        .when(F.col("products") == 0, "not_in_master")
+        .when(times == 0, "unpriced")
+        .when(times == 1, "counted_once")
+        .otherwise("counted_repeatedly")
+    )
+    listings = listing_of(raw.web).join(claims, "sku", "left")
+    return listings.groupBy(outcome.alias("outcome")).agg(
+        F.count("*").alias("listings"),
+        F.zeroifnull(F.sum("total_sales")).alias("shop_units"),
+        F.zeroifnull(F.sum(times * F.col("total_sales"))).alias("reported_units"),
+    )
+
+
 def shared_web_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Products that claim the same web id. Sales count twice where it has a listing and two are in the master."""
+    """Products that claim the same web id in the bridge.
+
+    Sales count more than once where that id `has_listing` and `sharing_in_master` is above one. The other
+    rows, such as placeholders and retired products, are harmless for now.
+    """
     raw = read_extracts(spark, source_dir)
     claims = _claims(raw)
     shared = (
@@ -72,7 +112,11 @@ def shared_web_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def near_miss_links(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bridge repairs: web ids that miss an unclaimed listing only by case, invisible characters or number format."""
+    """Suggested bridge repairs, for web ids that a spreadsheet has damaged.
+
+    An unmatched id's `candidates` are the unclaimed skus that differ from it only in case, invisible
+    characters, a trailing '.0' or leading zeros. The smallest of them is suggested.
+    """
     raw = read_extracts(spark, source_dir)
     links, skus = linked_products(master_of(raw.erp), bridge_of(raw.bridge)), skus_of(raw.web)
     unmatched = lookup(links, skus, ["sku"], "left_anti").withColumn("loose_id", loose_id("id_web"))
@@ -90,7 +134,8 @@ def identifier_groups(links: DataFrame) -> DataFrame:
     Each holder of a web id is tied only to that id's smallest holder, its anchor, so a placeholder held by
     a third of the products makes one edge for each of them rather than one for each pair.
     """
-    pairs = links.where("product_id IS NOT NULL").select("product_id", normalise_key("id_web").alias("id_web")).distinct()
+    keyed = links.where("product_id IS NOT NULL")
+    pairs = keyed.select("product_id", normalise_key("id_web").alias("id_web")).distinct()
     anchors = pairs.groupBy("id_web").agg(F.min("product_id").alias("anchor"))
     ties = materialise(lookup(pairs, anchors, ["id_web"], "left").select("product_id", "anchor"))
     products = ties.groupBy("product_id").agg(F.count_if(F.col("anchor") == F.col("product_id")).alias("anchored_ids"))
@@ -110,6 +155,10 @@ def identifier_groups(links: DataFrame) -> DataFrame:
 
 
 def linked_identifier_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Products that have ever shared a web id, directly or through a chain: the bridge's tangled entries."""
+    """Group the products that have ever shared a web id, directly or through a chain.
+
+    Every product of the current and archived bridges gets its group, named by the smallest product in it.
+    A group of more than one is a tangle that has to be sorted out together.
+    """
     current, archived = (read_source(spark, source_dir, name) for name in ("raw_liaison", "liaison_archive"))
     return identifier_groups(current.unionByName(archived.drop("extract_date")))

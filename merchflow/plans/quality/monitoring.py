@@ -13,13 +13,20 @@ from merchflow.sources.tables import ARCHIVE_NAMES, read_archive, read_source, s
 
 
 def _archived_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    archive = zip(ARCHIVE_NAMES, read_archive(spark, source_dir))
-    keys = {name: rows.select(MONTH, source_key(name).cast("string").alias("key")) for name, rows in archive}
+    """Every archived row's key as a 64-bit hash, which gives skus and product ids one type; null without one."""
+    keys = {}
+    for name, rows in zip(ARCHIVE_NAMES, read_archive(spark, source_dir)):
+        key = source_key(name)
+        keys[name] = rows.select(MONTH, F.when(key.isNotNull(), F.xxhash64(key)).alias("key"))
     return stack(keys, "source_name")
 
 
 def source_drift(spark: SparkSession, source_dir: str, tolerance: float = 0.1) -> DataFrame:
-    """Each archived extract's size and missing keys. It has drifted if it is empty or its size has jumped."""
+    """Each archived extract's size and missing keys beside its size the month before.
+
+    An extract `has_drifted` if it is absent, or if its size has changed by more than `tolerance` of the
+    earlier one. That catches a half-sent or doubled delivery without any expected count.
+    """
     found = _archived_keys(spark, source_dir).groupBy("source_name", MONTH)
     counts = found.agg(F.count("*").alias("rows"), F.count_if(F.isnull("key")).alias("missing"))
     # Every count is offered to all three sources, so that one that skipped a month still gets its row.
@@ -41,7 +48,10 @@ def source_drift(spark: SparkSession, source_dir: str, tolerance: float = 0.1) -
 
 
 def approx_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct keys of each archived extract and of all so far: a preview of the cleaned row counts."""
+    """Estimated distinct keys of each archived extract, and of all its source's extracts so far.
+
+    This previews the cleaned row counts to within a few percent, without shuffling a single key.
+    """
     return distinct_to_date(_archived_keys(spark, source_dir), "key", "source_name", MONTH)
 
 

@@ -24,7 +24,7 @@ from merchflow.storage.scratch import materialise
 
 
 def price_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean, deviation and range of the merged prices, and the price above which a product is premium."""
+    """Mean, population deviation and range of the merged prices, and the price above which a product is premium."""
     spread = spread_aggregates("price")
     return read_prices(spark, source_dir).agg(
         spread["rows"].alias("products_count"),
@@ -64,7 +64,11 @@ def premium_threshold_sweep(
 
 
 def zscore_by_listing_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each price scored against the products first listed in the same year, instead of the whole range."""
+    """Each price scored against the products first listed in the same year, instead of the whole range.
+
+    This keeps a drift in the range's prices over the years out of the premium flag. Undated listings
+    form a group of their own.
+    """
     products = read_products(spark, source_dir).select("product_id", F.year("post_date").alias("listing_year"), "price")
     score = F.round(F.try_divide(F.col("price") - F.col("peer_mean"), "peer_std"), 6)
     return (
@@ -84,7 +88,11 @@ def _fences(quartiles: Sequence[Decimal] | None) -> list[float | None]:
 
 
 def price_outliers_iqr(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Prices outside the quartile fences, which extreme prices cannot shift, beside the z-score's verdict."""
+    """Prices more than one and a half interquartile ranges beyond the exact quartiles.
+
+    Extreme prices inflate a deviation but cannot shift the quartiles, so the z-score's verdict stands
+    beside each outlier for comparison.
+    """
     products, prices = measure(read_prices(spark, source_dir), "price")
     lower, upper = (F.lit(fence).cast("double") for fence in _fences(exact_quantiles(products, "price", [0.25, 0.75])))
     price = F.col("price")

@@ -16,7 +16,10 @@ from merchflow.plans.catalogue.products import (
 
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The shop's total revenue, and how many merged products add nothing to it for want of a price or sales."""
+    """The shop's total revenue: each merged product's price times its lifetime sales, to the cent.
+
+    The single row also says how many products add nothing to it for want of a price or a sales figure.
+    """
     return read_products(spark, source_dir).agg(
         money_sum(F.col("revenue")).alias("total_revenue"),
         F.count("*").alias("products_count"),
@@ -25,12 +28,12 @@ def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_revenue_products(spark: SparkSession, source_dir: str, size: int = 10) -> DataFrame:
-    """The products with the highest revenue."""
+    """The `size` products with the highest revenue, ranked, with ties going to the lower product id."""
     return top(read_products(spark, source_dir).select(*REVENUE_COLUMNS), highest_first("revenue"), size)
 
 
 def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Products, units, revenue and mean price of the premium and the ordinary segment."""
+    """Products, units, mean price, revenue and share of revenue of the premium and the ordinary segment."""
     products, prices = read_measured_products(spark, source_dir, ["price", "total_sales", "revenue"])
     segments = products.groupBy(segment_name(is_premium(prices)).alias("segment")).agg(
         F.count("*").alias("products_count"),
@@ -43,7 +46,10 @@ def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Earning products ranked by revenue with running totals, to show how few of them earn most of it."""
+    """All products with a positive revenue ranked by it, to show how few of them earn most of it.
+
+    Each comes with the revenue up to its rank, and the share of the whole that this makes.
+    """
     earners = read_products(spark, source_dir).select("product_id", "revenue").where("revenue > 0")
     terms = {"revenue_rank": F.lit(1), "running_cents": cents(F.col("revenue"))}
     ranked, totals = running_sums(earners, highest_first("revenue"), terms)

@@ -1,14 +1,25 @@
-"""The stock that the ERP holds."""
+"""The stock that the ERP holds: its value, how long it will last, and where its records contradict themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.functions.money import value_sum
-from merchflow.plans.catalogue.cleaning import clean_master
+from merchflow.operators.checks import broken_rules
+from merchflow.plans.catalogue.cleaning import clean, clean_master, skus_of
+from merchflow.plans.catalogue.products import merge
+from merchflow.plans.history.counters import sales_rates
+from merchflow.sources.tables import read_extracts, read_source
+
+# The stock statuses that the shop understands.
+STOCK_STATUSES = ("instock", "outofstock", "onbackorder")
 
 
 def stock_value_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stock at ERP prices by online flag and status (level 0), by online flag (1) and in all (2)."""
+    """The stock of all ERP products, merged or not, in units and at ERP prices.
+
+    `total_level` is 0 for a combination of online flag and status, 1 for a flag's subtotal and 2 for the
+    grand total, which tells a subtotal from a group whose own value is null.
+    """
     totals = (
         clean_master(spark, source_dir)
         .rollup("onsale_web", "stock_status")
@@ -20,3 +31,40 @@ def stock_value_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     return totals.select("total_level", "onsale_web", "stock_status", "products_count", "stock_units", "stock_value")
+
+
+def stock_cover(spark: SparkSession, source_dir: str, reorder_months: float = 2.0) -> DataFrame:
+    """For how many months each merged product's stock will last at its archived rate of sales.
+
+    The `outlook` is 'sold_out', 'unknown' without a stock figure or a rate, 'dormant' if the stock does not
+    sell, 'reorder' if it lasts less than `reorder_months`, and otherwise 'covered'.
+    """
+    raw = read_extracts(spark, source_dir)
+    rated = skus_of(raw.web).join(sales_rates(read_source(spark, source_dir, "web_archive")), "sku", "left")
+    stock, rate = F.col("stock_quantity"), F.col("monthly_units")
+    cover = F.try_divide(F.when(stock < 0, 0).otherwise(stock), rate)
+    outlook = (
+        F.when(stock <= 0, "sold_out")
+        .when(stock.isNull() | rate.isNull(), "unknown")
+        .when(rate == 0, "dormant")
+        .when(cover < reorder_months, "reorder")
+        .otherwise("covered")
+    )
+    products = merge(clean(raw)._replace(web=rated))
+    return products.select("product_id", "sku", stock, rate, cover.alias("months_of_cover"), outlook.alias("outlook"))
+
+
+def stock_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP products whose stock and status cannot both be right: one row per broken rule.
+
+    The shop goes by the status, so it would sell bottles that are not there or hide those that are.
+    """
+    stock, status = F.col("stock_quantity"), F.col("stock_status")
+    rules = {
+        "missing_stock": stock.isNull(),
+        "negative_stock": stock < 0,
+        "in_stock_without_bottles": (status == "instock") & (stock <= 0),
+        "out_of_stock_with_bottles": (status == "outofstock") & (stock > 0),
+        "unknown_status": status.isNull() | ~status.isin(*STOCK_STATUSES),
+    }
+    return clean_master(spark, source_dir).select("product_id", broken_rules(rules), "onsale_web", stock, status)

@@ -1,7 +1,7 @@
 -- The cleaned, merged and updated tables that the jobs' statements build on.
 WITH
 erp_rows AS (
-    SELECT * REPLACE (nullif(price, 'NaN') AS price, nullif(stock_status, '') AS stock_status) FROM raw_erp
+    SELECT * REPLACE (if(isnan(price), NULL, price) AS price, nullif(stock_status, '') AS stock_status) FROM raw_erp
 ),
 bridge_rows AS (
     SELECT * REPLACE (nullif(trim(id_web, ' '), '') AS id_web) FROM raw_liaison
@@ -9,7 +9,7 @@ bridge_rows AS (
 web_rows AS (
     SELECT * REPLACE (
         nullif(trim(sku, ' '), '') AS sku,
-        nullif(average_rating, 'NaN') AS average_rating,
+        if(isnan(average_rating), NULL, average_rating) AS average_rating,
         nullif(tax_status, '') AS tax_status,
         nullif(tax_class, '') AS tax_class,
         nullif(post_content, '') AS post_content,
@@ -51,7 +51,7 @@ scored AS (
 ),
 monthly_master AS (
     SELECT DISTINCT ON (extract_date, product_id)
-           * REPLACE (nullif(price, 'NaN') AS price, nullif(stock_status, '') AS stock_status)
+           * REPLACE (if(isnan(price), NULL, price) AS price, nullif(stock_status, '') AS stock_status)
     FROM erp_archive WHERE product_id IS NOT NULL ORDER BY row_no
 ),
 monthly_bridge AS (
@@ -80,7 +80,7 @@ archived_keys AS (
 ),
 erp_messages AS (
     SELECT DISTINCT * REPLACE (
-        coalesce(is_deleted, false) AS is_deleted, nullif(price, 'NaN') AS price, nullif(stock_status, '') AS stock_status
+        coalesce(is_deleted, false) AS is_deleted, if(isnan(price), NULL, price) AS price, nullif(stock_status, '') AS stock_status
     )
     FROM erp_changes WHERE product_id IS NOT NULL
 ),

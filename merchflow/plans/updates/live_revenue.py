@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from merchflow.functions.money import money_sum
 from merchflow.operators.dedup import keep_first
 from merchflow.operators.joins import lookup
-from merchflow.plans.catalogue.cleaning import clean, post_merit
-from merchflow.plans.catalogue.products import REVENUE_COLUMNS, revenue
+from merchflow.plans.catalogue.cleaning import clean, is_product_post
+from merchflow.plans.catalogue.products import REVENUE_COLUMNS, revenue, with_revenue
 from merchflow.plans.updates.upserts import best_per_sku, erp_messages, last_per_product, web_messages
 from merchflow.sources.tables import Extracts, read_extracts, read_source
 from merchflow.storage.keyed import KeyedTable
@@ -26,81 +26,93 @@ def _is_merged() -> Column:
     return F.col("in_erp").eqNullSafe(True) & F.isnotnull("is_product")
 
 
-def _merged_revenue() -> Column:
-    return F.when(_is_merged(), revenue())
+def _earnings() -> Column:
+    return F.when(_is_merged(), F.struct("price", revenue().alias("revenue")))
 
 
 class LiveRevenue:
-    """The workspace table `live_revenue`: every bridge link with the best known versions of both its ends.
+    """A stored table of every bridge link with the best known versions of both its ends.
 
     Links whose product or listing does not exist yet are kept too, since a later message may supply it.
     """
 
-    def __init__(self, workspace: Workspace):
-        self.table = KeyedTable(workspace, "live_revenue", "product_id", _latest_revision)
+    def __init__(self, workspace: Workspace, name: str):
+        self.table = KeyedTable(workspace, name, "product_id", _latest_revision)
 
     def reset(self, cleaned: Extracts) -> None:
         """Start from a month's master, bridge and listing."""
         links = cleaned.bridge.where("id_web IS NOT NULL").withColumnRenamed("id_web", "sku")
         priced = links.join(cleaned.erp.withColumn("in_erp", F.lit(True)), "product_id", "left")
-        both_ends = lookup(priced, cleaned.web.withColumn("is_product", post_merit()[0]), ["sku"], "left")
-        no_id = F.lit(None).cast("bigint")
+        both_ends = lookup(priced, cleaned.web.withColumn("is_product", is_product_post()), ["sku"], "left")
         untouched = both_ends.withColumns(
-            {"changed_at": F.lit(None).cast("timestamp_ntz"), "erp_change_id": no_id, "web_change_id": no_id}
+            {
+                "changed_at": F.lit(None).cast("timestamp_ntz"),
+                "erp_change_id": F.lit(None).cast("bigint"),
+                "web_change_id": F.lit(None).cast("bigint"),
+                "revision": F.lit(0),
+                "old": F.lit(None).cast("struct<price: double, revenue: double>"),
+            }
         )
-        first_revision = ["0 AS revision", "false AS was_merged", "NULL::double AS old_revenue"]
-        self.table.reset(untouched.selectExpr("product_id", "sku", *_ERP_STATE, *_POST_STATE, *first_revision))
+        self.table.reset(untouched.select("product_id", "sku", *_ERP_STATE, *_POST_STATE, "revision", "old"))
 
-    def apply(self, erp_feed: DataFrame, web_feed: DataFrame) -> DataFrame:
-        """Store the products that these messages change, and return those whose revenue changed.
+    def apply(self, erp_feed: DataFrame, web_feed: DataFrame, batch_no: int | None = None) -> DataFrame:
+        """Store the products that these messages revise, and return each with its `old` and `new` earnings.
 
-        Only a message that outranks what is stored has any effect, so applying one again has none.
+        Earnings are a price and a revenue, and null while a product is not merged. Only a message that
+        outranks what is stored has any effect, so applying one again has none.
         """
         erp_versions = last_per_product(erp_messages(erp_feed)).withColumns(
             {"erp_change_id": F.col("change_id"), "in_erp": ~F.col("is_deleted")}
         )
         post_versions = best_per_sku(web_messages(web_feed)).withColumns(
-            {"web_change_id": F.col("change_id"), "is_product": post_merit()[0]}
+            {"web_change_id": F.col("change_id"), "is_product": is_product_post()}
         )
         erp, post = F.struct(*_ERP_STATE), F.struct(*_POST_STATE)
         offered = self.table.read().join(erp_versions.select("product_id", erp.alias("new_erp")), "product_id", "left")
         offered = lookup(offered, post_versions.select("sku", post.alias("new_post")), ["sku"], "left")
 
-        revision = self.table.next_version()
+        revision = self.table.version_for(batch_no)
         revised = offered.where((F.col("new_erp") > erp) | (F.col("new_post") > post)).select(
             "product_id",
             "sku",
             F.greatest(erp, "new_erp").alias("erp"),
             F.greatest(post, "new_post").alias("post"),
             F.lit(revision).alias("revision"),
-            _is_merged().alias("was_merged"),
-            _merged_revenue().alias("old_revenue"),
-        )
-        written = self.table.apply(revised.select("*", "erp.*", "post.*").drop("erp", "post"))
-
-        was_merged = F.col("was_merged")
-        change_type = F.when(~was_merged, "inserted").when(~_is_merged(), "deleted").otherwise("updated")
-        return (
-            written.where(F.col("revision") == revision)
-            .withColumns({"change_type": change_type, "new_revenue": _merged_revenue()})
-            .where((was_merged != _is_merged()) | F.expr("old_revenue IS DISTINCT FROM new_revenue"))
-            .select("product_id", "change_type", "old_revenue", "new_revenue")
+            _earnings().alias("old"),
         )
+        written = self.table.apply(revised.select("product_id", "sku", "erp.*", "post.*", "revision", "old"), batch_no)
+        return written.where(F.col("revision") == revision).select("product_id", "old", _earnings().alias("new"))
 
     def read(self) -> DataFrame:
         """The revenue rows that a full merge of the extracts and all applied messages would give."""
-        return self.table.read().where(_is_merged()).withColumn("revenue", revenue()).select(*REVENUE_COLUMNS)
+        return with_revenue(self.table.read().where(_is_merged())).select(*REVENUE_COLUMNS)
+
+
+def open_live_revenue(workspace: Workspace, source_dir: str, name: str) -> LiveRevenue:
+    """The live revenue table called `name`, which a first run stores from the monthly extracts."""
+    live = LiveRevenue(workspace, name)
+    if not live.table.exists():
+        live.reset(clean(read_extracts(workspace.spark, source_dir)))
+    return live
 
 
 def refresh_revenue(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring `live_revenue` and its total up to date from both feeds. Returns the products whose revenue changed.
+    """Bring the stored table `live_revenue` and its total up to date from both change feeds.
 
-    A first run stores the table from the monthly extracts.
+    Returns the products that this refresh 'inserted' into the merge, 'deleted' from it or whose revenue
+    it 'updated', with the revenue before and after. Only revised products are written, and a second
+    refresh from the same feeds finds none. The total is stored as `live_total_revenue`.
     """
     workspace = Workspace(spark, output_dir)
-    live = LiveRevenue(workspace)
-    if not live.table.exists():
-        live.reset(clean(read_extracts(spark, source_dir)))
-    changes = live.apply(*(read_source(spark, source_dir, name) for name in ("erp_changes", "web_changes")))
+    live = open_live_revenue(workspace, source_dir, "live_revenue")
+    revised = live.apply(read_source(spark, source_dir, "erp_changes"), read_source(spark, source_dir, "web_changes"))
     workspace.store("live_total_revenue", live.read().agg(money_sum(F.col("revenue")).alias("total_revenue")))
-    return changes
+
+    old_revenue, new_revenue = F.col("old.revenue"), F.col("new.revenue")
+    change_type = (
+        F.when(F.isnull("old") & F.isnotnull("new"), "inserted")
+        .when(F.isnotnull("old") & F.isnull("new"), "deleted")
+        .when(~old_revenue.eqNullSafe(new_revenue), "updated")
+    )
+    changes = revised.withColumns({"change_type": change_type, "old_revenue": old_revenue, "new_revenue": new_revenue})
+    return changes.where("change_type IS NOT NULL").drop("old", "new")

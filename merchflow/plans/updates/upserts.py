@@ -81,18 +81,28 @@ def in_sending_order(feed: DataFrame, batches: int) -> Iterator[DataFrame]:
 
 
 def upsert_master(spark: SparkSession, source_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
-    """Store the product master, then merge in the ERP feed's inserts, updates and removals batch by batch."""
+    """Merge the ERP feed's inserts, updates and removals into the stored product master, batch by batch.
+
+    A first run stores the master from the monthly extract. Returns the products that are left, each with
+    the `last_change_id` that set its values.
+    """
     master = StoredMaster(Workspace(spark, output_dir))
-    master.reset(clean_master(spark, source_dir))
+    if not master.table.exists():
+        master.reset(clean_master(spark, source_dir))
     for batch in in_sending_order(read_source(spark, source_dir, "erp_changes"), batches):
         master.apply(batch)
     return master.read()
 
 
 def upsert_listing(spark: SparkSession, source_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
-    """Store the listing, then merge in saved posts batch by batch: product posts first, then the newest."""
+    """Merge the shop feed's saved posts into the stored listing, batch by batch.
+
+    A first run stores the listing from the monthly extract. The cleaning rule goes on applying, so neither
+    a new attachment nor a restored old version displaces a newer product post. Returns the listing.
+    """
     listing = StoredListing(Workspace(spark, output_dir))
-    listing.reset(listing_of(read_source(spark, source_dir, "raw_web")))
+    if not listing.table.exists():
+        listing.reset(listing_of(read_source(spark, source_dir, "raw_web")))
     for batch in in_sending_order(read_source(spark, source_dir, "web_changes"), batches):
         listing.apply(batch)
     return listing.read()

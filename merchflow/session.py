@@ -1,4 +1,4 @@
-"""Session settings that suit the jobs, and two helpers for working with a session."""
+"""Session settings that suit the jobs, and helpers for working with a session."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -13,16 +13,19 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join skips its sorts where every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew from the planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The jobs share most of their plans, and so most of their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_INPUT_BYTES_PER_PARTITION = 64 << 20
+_MOST_PARTITIONS = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `settings` override them."""
@@ -30,6 +33,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of shuffle partitions to suit an input. Adaptive execution merges those that stay small."""
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", needed)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few figures already at hand, built through Arrow so that it needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

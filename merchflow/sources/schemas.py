@@ -4,10 +4,6 @@
 Timestamps carry no zone: they are shop time unless the name ends in `_gmt`.
 """
 
-from collections.abc import Iterable
-
-from merchflow.errors import SourceError
-
 ERP_COLUMNS = {
     "product_id": "bigint",
     "onsale_web": "int",
@@ -87,11 +83,3 @@ SCHEMAS = {
 def ddl(columns: dict[str, str]) -> str:
     """Columns in the form that Spark's readers accept as a schema."""
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
-
-
-def require_columns(declared: Iterable[str], found: Iterable[str], path: str) -> None:
-    """Fail, naming them, if declared columns are not among those found at `path`."""
-    present = {name.lower() for name in found}
-    absent = [name for name in declared if name not in present]
-    if absent:
-        raise SourceError(f"{path} lacks the columns {', '.join(absent)}")

@@ -1,7 +1,7 @@
 """The tables of a source folder.
 
-A table is `<name>.parquet` or, as exported from a spreadsheet, `<name>.csv`. Either may be one file or a
-folder of files.
+A table is `<name>.parquet`, a spreadsheet's text export `<name>.csv` or a workbook `<name>.xlsx`.
+Each may be one file or a folder of files.
 """
 
 from functools import partial
@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from merchflow.errors import SourceError
 from merchflow.functions.text import normalise_key
+from merchflow.operators.ordered import number_records
 from merchflow.session import side_by_side
-from merchflow.sources.schemas import SCHEMAS, ddl, require_columns
-from merchflow.sources.sheets import read_sheet
+from merchflow.sources.conform import conform
+from merchflow.sources.schemas import SCHEMAS, ddl
+from merchflow.sources.workbooks import read_workbooks
+from merchflow.storage.delimited import read_sheet_export
 from merchflow.storage.files import Files
 
 EXTRACT_NAMES = ("raw_erp", "raw_liaison", "raw_web")
 ARCHIVE_NAMES = ("erp_archive", "liaison_archive", "web_archive")
 
-_FORMATS = ("parquet", "csv")
+_FORMATS = ("parquet", "csv", "xlsx")
 
 
 class Extracts(NamedTuple):
@@ -46,17 +49,30 @@ def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return path
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str, check_columns: bool = False) -> DataFrame:
-    """Scan one source with its declared schema.
+def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Scan one source with its declared schema. Parquet files are trusted to have it, so this starts no job."""
+    path = source_path(spark, source_dir, name)
+    if path.endswith(".parquet"):
+        return spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
+    return read_checked_source(spark, source_dir, name)
+
 
-    A Parquet scan fills absent columns with nulls. `check_columns` reads a file's footer and fails instead.
+def read_checked_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read one source as it was delivered and hold it to its declared schema.
+
+    Spreadsheet cells are read as text, so an id keeps its leading zeros, and then converted strictly.
+    Where a delivery has no `row_no`, its rows are numbered in the order they are stored.
     """
-    path = source_path(spark, source_dir, name)
-    if not path.endswith(".parquet"):
-        return read_sheet(spark, path, name)
-    if check_columns:
-        require_columns(SCHEMAS[name], spark.read.parquet(path).columns, path)
-    return spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
+    path, declared = source_path(spark, source_dir, name), SCHEMAS[name]
+    if path.endswith(".xlsx"):
+        rows = read_workbooks(spark, path, declared)
+    elif path.endswith(".csv"):
+        rows = read_sheet_export(spark, path)
+    else:
+        rows = spark.read.parquet(path)
+    if "row_no" in declared and "row_no" not in rows.columns:
+        rows = number_records(rows, "row_no")
+    return conform(rows, declared, path)
 
 
 def read_extracts(spark: SparkSession, source_dir: str) -> Extracts:
@@ -65,9 +81,8 @@ def read_extracts(spark: SparkSession, source_dir: str) -> Extracts:
 
 
 def read_checked_extracts(spark: SparkSession, source_dir: str) -> Extracts:
-    """`read_extracts`, failing at once if one of them lacks a column."""
-    reads = [partial(read_source, spark, source_dir, name, check_columns=True) for name in EXTRACT_NAMES]
-    return Extracts(*side_by_side(spark, reads))
+    """`read_extracts` for a new delivery, whose columns and types cannot be trusted yet."""
+    return Extracts(*side_by_side(spark, [partial(read_checked_source, spark, source_dir, n) for n in EXTRACT_NAMES]))
 
 
 def read_archive(spark: SparkSession, source_dir: str) -> Extracts:

@@ -1,0 +1,94 @@
+"""The first sheet of Excel workbooks, as columns of text.
+
+A workbook is a zip archive and cannot be split, but its format limits a sheet to about a million rows.
+A larger source is a folder of workbooks, which are unpacked in parallel.
+"""
+
+import posixpath
+import re
+import string
+import sys
+from collections.abc import Iterator, Mapping
+from io import BytesIO
+from itertools import batched
+from xml.etree.ElementTree import Element, fromstring, iterparse
+from zipfile import ZipFile
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from merchflow.operators.ordered import running_sums
+from merchflow.storage.scratch import materialise
+
+_ROWS_PER_BATCH = 10_000
+
+# The unpacking functions travel to the executors with their tasks, so these need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def read_workbooks(spark: SparkSession, path: str, declared: Mapping[str, str]) -> DataFrame:
+    """The `declared` columns, found by their headers, and as `row_no` each row's place, files in name order."""
+    names = [name for name in declared if name != "row_no"]
+    schema = ", ".join(["_file string", "_line bigint", "_day_zero string", *(f"{name} string" for name in names)])
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file, content in zip(batch["path"], batch["content"]):
+                yield from map(pd.DataFrame, batched(_records(file, content, names), _ROWS_PER_BATCH))
+
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    rows, _ = running_sums(materialise(files.mapInPandas(unpack, schema)), ["_file", "_line"], {"row_no": F.lit(1)})
+    times = {name: _time_text(name) for name in names if declared[name] in ("date", "timestamp_ntz")}
+    return rows.withColumns(times).select("row_no", *names)
+
+
+def _time_text(name: str) -> Column:
+    """A time cell holds either text or the days since the workbook's day zero."""
+    seconds = F.round(F.col(name).try_cast("double") * 86_400, 3)
+    time = F.col("_day_zero").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.coalesce(time.cast("string"), name)
+
+
+def _records(file: str, content: bytes, names: list[str]) -> Iterator[tuple]:
+    with ZipFile(BytesIO(content)) as archive:
+        book = fromstring(archive.read("xl/workbook.xml"))
+        counts_from_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.findall("{*}workbookPr"))
+        day_zero = "1904-01-01" if counts_from_1904 else "1899-12-30"
+        rows = _filled_rows(archive, book)
+        letters = {title.strip().lower(): letter for letter, title in next(rows, {}).items() if title}
+        absent = [name for name in names if name not in letters]
+        if absent:
+            raise ValueError(f"{file} lacks the columns {', '.join(absent)}")
+        for line, row in enumerate(rows):
+            yield file, line, day_zero, *(row.get(letters[name]) for name in names)
+
+
+def _filled_rows(archive: ZipFile, book: Element) -> Iterator[dict[str, str | None]]:
+    """The first sheet's rows that hold anything, each as its cells by column letter."""
+    sheet_id = next(value for key, value in book.find("{*}sheets/{*}sheet").items() if key.endswith("}id"))
+    link = fromstring(archive.read("xl/_rels/workbook.xml.rels")).find(f"*[@Id='{sheet_id}']")
+    has_shared_texts = "xl/sharedStrings.xml" in archive.namelist()
+    shared = list(map(_text, fromstring(archive.read("xl/sharedStrings.xml")))) if has_shared_texts else []
+    for _, element in iterparse(archive.open(posixpath.join("xl", link.get("Target")).lstrip("/"))):
+        if element.tag.endswith("}row"):
+            cells = {cell.get("r").rstrip(string.digits): _value(cell, shared) for cell in element.findall("{*}c")}
+            element.clear()
+            if any(cells.values()):
+                yield cells
+
+
+def _value(cell: Element, shared: list[str]) -> str | None:
+    kind, value = cell.get("t"), cell.findtext("{*}v")
+    if kind == "s":
+        return shared[int(value)]
+    if kind == "inlineStr":
+        return "".join(map(_text, cell.findall("{*}is")))
+    return None if kind == "e" else value
+
+
+def _text(element: Element) -> str:
+    """Plain or formatted text, in which control characters are written like _x000D_."""
+    text = "".join(part.text or "" for part in (*element.findall("{*}t"), *element.findall("{*}r/{*}t")))
+    return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)

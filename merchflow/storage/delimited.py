@@ -1,54 +1,23 @@
-"""Delimited text for spreadsheet users: UTF-8, a header, ';' between cells, text quoted and numbers bare."""
+"""Delimited text for spreadsheet users: UTF-8, a header in every file, ';' between cells, quotes doubled."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-SEPARATOR = ";"
-QUOTE = '"'
+_DIALECT = {"encoding": "UTF-8", "header": True, "sep": ";", "quote": '"', "escape": '"'}
+_STRICT_READING = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
-# Spark's row ids count the rows of a partition in their low 33 bits.
-_ROWS_PER_PARTITION = 1 << 33
 
-
-def _cell(name: str, data_type: str) -> Column:
-    column = F.col(name)
-    if data_type == "string":
-        text = F.concat(F.lit(QUOTE), F.replace(column, F.lit(QUOTE), F.lit(2 * QUOTE)), F.lit(QUOTE))
-    elif data_type == "boolean":
-        text = F.when(column, "True").when(~column, "False")
-    else:
-        text = column.cast("string")
-    return F.coalesce(text, F.lit(2 * QUOTE))
+def write_delimited(rows: DataFrame, path: str) -> None:
+    """Write one file per partition, replacing what `path` held. Every cell is quoted and none is trimmed."""
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.csv(path, mode="overwrite", quoteAll=True, lineSep="\n", **untrimmed, **_DIALECT)
 
 
-def write_delimited(rows: DataFrame, path: str) -> None:
-    """Write one file per partition, each with its header, replacing what `path` held.
-
-    Spark's CSV writer quotes either every cell or only awkward ones. Quoting exactly the text keeps
-    an id such as 004711 apart from a number, so the lines are composed here.
-    """
-    header = SEPARATOR.join(f"{QUOTE}{name}{QUOTE}" for name in rows.columns)
-    line = F.concat_ws(SEPARATOR, *[_cell(name, data_type) for name, data_type in rows.dtypes])
-    opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
-    lines = rows.select(F.concat(F.when(opens_file, header + "\n").otherwise(""), line))
-    options = {"mode": "overwrite", "format": "text", "maxRecordsPerFile": 0}
-    lines.write.save(path, **options)
-    if rows.sparkSession.read.text(path).isEmpty():
-        rows.sparkSession.range(0, 1, 1, 1).select(F.lit(header)).write.save(path, **options)
-
-
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read such files back. Text keeps its spaces, quotes and line breaks; a damaged record fails the read."""
-    return spark.read.csv(
-        path,
-        schema,
-        sep=SEPARATOR,
-        quote=QUOTE,
-        escape=QUOTE,
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        lineSep="\n",
-        mode="FAILFAST",
-    )
+    return spark.read.csv(path, schema, lineSep="\n", **_STRICT_READING, **_DIALECT)
+
+
+def read_sheet_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read what a spreadsheet saved, with any kind of line ends, as text columns named by its header."""
+    return spark.read.csv(path, **_STRICT_READING, **_DIALECT)

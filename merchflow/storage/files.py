@@ -22,6 +22,10 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -36,9 +40,12 @@ class Files:
         finally:
             stream.close()
 
+    def create_folder(self, folder: str) -> None:
+        self._system.mkdirs(self._path(folder))
+
     def create_temporary(self, folder: str) -> None:
         """Create a folder that must not exist yet and that is removed when the application ends."""
         if self.exists(folder):
             raise FileExistsError(folder)
-        self._system.mkdirs(self._path(folder))
+        self.create_folder(folder)
         self._system.deleteOnExit(self._path(folder))

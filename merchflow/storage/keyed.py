@@ -19,6 +19,10 @@ def _next_version(layers: list[Record]) -> int:
     return layers[-1].labels["version"] + 1 if layers else 0
 
 
+def _is_applied(layers: list[Record], batch_no: int | None) -> bool:
+    return bool(layers) and batch_no is not None and batch_no == layers[-1].labels["batch_no"]
+
+
 class KeyedTable:
     """A snapshot and the batches applied since, which a read merges with `combine`.
 
@@ -37,8 +41,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._layers())
 
-    def next_version(self) -> int:
-        return _next_version(self._layers())
+    def version_for(self, batch_no: int | None) -> int:
+        """The version under which `apply` will store a batch, or has stored it."""
+        layers = self._layers()
+        return layers[-1].labels["version"] if _is_applied(layers, batch_no) else _next_version(layers)
 
     def reset(self, rows: DataFrame) -> None:
         """Start again from `rows`, which have one row per key."""
@@ -50,7 +56,7 @@ class KeyedTable:
         Streams pass their `batch_no`, so that the last batch is not applied again when a restart repeats it.
         """
         layers = self._layers()
-        if layers and batch_no is not None and batch_no == layers[-1].labels["batch_no"]:
+        if _is_applied(layers, batch_no):
             return self.workspace.open(layers[-1])
         is_snapshot = not layers or len(layers) >= SNAPSHOT_EVERY
         if is_snapshot:

@@ -27,12 +27,12 @@ class MessageLog:
 
     def append(self, messages: DataFrame, span: TimeSpan) -> None:
         """Store those of `messages`, all within `span`, that are not stored yet."""
-        new = messages.distinct()
+        new = messages.distinct().withColumn("week", _week(F.col(self.time)))
         if self.workspace.has(self.name):
             new = new.join(self.read(span).select(self.key), self.key, "left_anti")
-        weekly = new.withColumn("week", _week(F.col(self.time)))
-        weekly.write.parquet(self.workspace.claim(self.name), mode="append", partitionBy="week")
-        self.workspace.register(self.name, weekly.schema)
+        # Registered first, so that a repeat of the very first batch also sees what it has already written.
+        self.workspace.register(self.name, new.schema)
+        new.write.parquet(self.workspace.path(self.name), mode="append", partitionBy="week")
 
     def read(self, span: TimeSpan | None = None) -> DataFrame:
         """The stored messages, or those within `span`."""

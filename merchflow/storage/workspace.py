@@ -91,15 +91,16 @@ class Workspace:
         for record in records:
             self.files.write_text(self._record_path(record.name), json.dumps(asdict(replace(record, labels=labels))))
 
-    def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, delimited: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write and commit a table that needs no check, and return it as stored."""
-        record = self.write(name, rows, partition_by=partition_by)
+        record = self.write(name, rows, delimited=delimited, partition_by=partition_by)
         self.commit([record])
         return self.open(record)
 
     def register(self, name: str, schema: StructType) -> None:
-        """Make a claimed folder, which its writer extends in place, present as a table."""
+        """Make present a table that its writer extends in place, even before it has any rows."""
         if not self.has(name):
+            self.files.create_folder(self.claim(name))
             self.commit([Record(name, None, schema.jsonValue())])
 
     def discard(self, names: Iterable[str]) -> None:

@@ -22,9 +22,15 @@ def _best_posts(rows: DataFrame) -> DataFrame:
     return keep_best_and_count(rows, "sku", post_rank(), "rows_seen")
 
 
-def stream_ingest_erp_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep `depot_master` from the readable lines of arriving ERP files; the others go to `depot_quarantine`."""
-    job = StreamJob(spark, "depot_master", source_dir, output_dir)
+def stream_ingest_erp_files(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep a product master from the readable lines of ERP files as they arrive.
+
+    Returns `depot_master`: each product's earliest readable line and how many it has had. Unreadable
+    lines go to `depot_quarantine`, once each.
+    """
+    job = StreamJob(spark, "depot_master", source_dir, output_dir, every)
     master = KeyedTable(job.workspace, "depot_master", "product_id", _first_lines)
     quarantine = PartitionedTable(job.workspace, "depot_quarantine", "batch_no")
 
@@ -39,9 +45,14 @@ def stream_ingest_erp_files(spark: SparkSession, source_dir: str, output_dir: st
     return master.read().select(*ERP_COLUMNS, "file_name", "accepted_lines")
 
 
-def stream_clean_listing(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep `streamed_listing`, the best post so far and the number of posts seen for each sku."""
-    job = StreamJob(spark, "streamed_listing", source_dir, output_dir)
+def stream_clean_listing(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep the best post of each sku while posts arrive in any order.
+
+    Returns `streamed_listing`, which also counts each sku's posts and can be read between batches.
+    """
+    job = StreamJob(spark, "streamed_listing", source_dir, output_dir, every)
     listing = KeyedTable(job.workspace, "streamed_listing", "sku", _best_posts)
     posts = job.open("raw_web", ["sku", "row_no", "post_type", "post_title", "total_sales", "post_modified"])
     job.run(blanks_to_null(keyed_posts(posts)).withColumn("rows_seen", F.lit(1)), listing.apply)

@@ -6,20 +6,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from merchflow.sources.tables import read_source, source_path
+from merchflow.storage.files import Files
 from merchflow.storage.workspace import Workspace
 
 # The files that are waiting when a job starts are taken in about this many micro-batches.
 BACKLOG_BATCHES = 3
 
+# By default Spark passes over a file that turns up dated a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 class StreamJob:
-    """A named job whose progress is kept in `output_dir`, so that running it again continues where it stopped."""
+    """A named job whose progress is kept in `output_dir`, so that running it again continues where it stopped.
+
+    It ends when no file is left waiting, unless `every` gives an interval, such as '1 minute', at which
+    to keep looking for new ones.
+    """
 
-    def __init__(self, spark: SparkSession, name: str, source_dir: str, output_dir: str | None):
+    def __init__(self, spark: SparkSession, name: str, source_dir: str, output_dir: str | None, every: str | None):
         self.spark = spark
         self.name = name
         self.source_dir = source_dir
         self.workspace = Workspace(spark, output_dir)
+        self.every = every
 
     def open(self, source: str, columns: list[str] | None = None) -> DataFrame:
         """A source, or some of its columns, as a stream with its declared schema.
@@ -29,22 +38,26 @@ class StreamJob:
         """
         path = source_path(self.spark, self.source_dir, source)
         rows = read_source(self.spark, self.source_dir, source).select(columns or "*")
-        if not (path.endswith(".parquet") and self.workspace.files.is_folder(path)):
+        if not (path.endswith(".parquet") and Files(self.spark, path).is_folder(path)):
             recording = f"recordings/{self.name}_{source}"
             if not self.workspace.has(recording):
                 piece = math.ceil(rows.count() / BACKLOG_BATCHES)
                 self.workspace.commit([self.workspace.write(recording, rows, rows_per_file=piece)])
             path, rows = self.workspace.path(recording), self.workspace.read(recording)
-        files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / BACKLOG_BATCHES))
-        return self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
-    def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Hand each waiting micro-batch and its number to `handle`, and return when none is left.
+        reader = self.spark.readStream.schema(rows.schema).option("maxFileAge", _ANY_FILE_AGE)
+        if self.every is None:
+            reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(len(rows.inputFiles()) / BACKLOG_BATCHES)))
+        return reader.parquet(path)
+
+    def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
+        """Hand each micro-batch and its number to `handle`.
 
         After a failure Spark repeats the unfinished batch under the same number, which `handle` must allow for.
         """
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", self.workspace.claim(f"checkpoints/{self.name}"))
-        query = writer.trigger(availableNow=True).foreachBatch(handle).start()
+        query = writer.trigger(**trigger).foreachBatch(handle).start()
         try:
             query.awaitTermination()
         finally:

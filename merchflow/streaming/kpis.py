@@ -1,50 +1,86 @@
-"""The summary figures between monthly runs."""
+"""The summary figures between monthly runs.
 
-from pyspark.sql import DataFrame, SparkSession
+Any price change moves the premium cutoff, so the segment sizes cannot simply be counted up. The job keeps
+the products and revenue at each price instead. A batch moves only its own products between those levels,
+and the figures are read off the levels rather than off the catalogue.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchflow.functions.money import money_sum
+from merchflow.functions.money import cents
 from merchflow.operators.scoring import Spread
-from merchflow.plans.catalogue.cleaning import clean
 from merchflow.plans.catalogue.products import is_premium
-from merchflow.plans.updates.live_revenue import LiveRevenue
+from merchflow.plans.updates.live_revenue import LiveRevenue, open_live_revenue
 from merchflow.session import side_by_side
-from merchflow.sources.tables import read_extracts
+from merchflow.storage.keyed import KeyedTable
 from merchflow.storage.partitioned import PartitionedTable
 from merchflow.streaming.feeds import StreamJob
 
+_FEEDS = ("erp_changes", "web_changes")
+
+
+def _level_changes(products: DataFrame) -> DataFrame:
+    """What products add to their price level if their `sign` is 1, or take from it if it is -1."""
+    sign = F.col("sign").cast("bigint")
+    return products.select(
+        "price",
+        sign.alias("products"),
+        F.when(F.isnotnull("revenue"), sign).alias("earners"),
+        (sign * cents(F.col("revenue"))).alias("revenue_cents"),
+    )
+
+
+def _sum_per_price(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("price").agg(*[F.sum(name).alias(name) for name in ("products", "earners", "revenue_cents")])
+
+
+def _summarise(levels: DataFrame) -> DataFrame:
+    occupied = levels.where("products > 0")
+    premium = is_premium(Spread.of_histogram(occupied.where("price IS NOT NULL"), "price", "products"))
+
+    def products_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("products"))))
 
-def summarise(products: DataFrame) -> DataFrame:
-    """Total revenue and the segment sizes of stored products, from two scans of their prices and revenues."""
-    premium = is_premium(Spread.of(products, "price"))
-    return products.agg(
-        money_sum(F.col("revenue")).alias("total_revenue"),
-        F.count("*").alias("products_count"),
-        F.count_if(premium).alias("premium_count"),
-        F.count_if(~premium).alias("ordinary_count"),
+    return occupied.agg(
+        F.when(F.sum("earners") > 0, F.sum("revenue_cents") / 100).alias("total_revenue"),
+        F.zeroifnull(F.sum("products")).alias("products_count"),
+        products_where(premium).alias("premium_count"),
+        products_where(~premium).alias("ordinary_count"),
     )
 
 
-def stream_live_kpis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow both feeds from the monthly extracts on, adding the figures after each batch to `live_kpis`.
+def stream_live_kpis(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep total revenue and the segment sizes current from the ERP and shop feeds together.
 
-    Returns the latest total revenue and segment sizes.
+    Starts from the monthly extracts and adds one row of figures to `live_kpis` after each batch.
+    Returns the latest, which are those a close of the extracts with all messages applied would give.
     """
-    job = StreamJob(spark, "live_kpis", source_dir, output_dir)
-    live = LiveRevenue(job.workspace)
+    job = StreamJob(spark, "live_kpis", source_dir, output_dir, every)
+    levels = KeyedTable(job.workspace, "live_price_levels", "price", _sum_per_price)
     published = PartitionedTable(job.workspace, "live_kpis", "batch_no")
 
-    def start() -> None:
-        if not live.table.exists():
-            live.reset(clean(read_extracts(spark, source_dir)))
+    def open_tables() -> LiveRevenue:
+        live = open_live_revenue(job.workspace, source_dir, "streamed_revenue")
+        if not levels.exists():
+            levels.reset(_sum_per_price(_level_changes(live.read().withColumn("sign", F.lit(1)))))
+        return live
 
-    def packed(source: str) -> DataFrame:
-        return job.open(source).select(F.struct("*").alias(source))
+    def open_feeds() -> DataFrame:
+        erp, web = (job.open(feed).select(F.struct("*").alias(feed)) for feed in _FEEDS)
+        return erp.unionByName(web, allowMissingColumns=True)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        live.apply(*(batch.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in ("erp_changes", "web_changes")))
-        published.replace(batch_no, summarise(live.read()))
+        # Spark knows the size of a stored batch, and joins a small one without shuffling the catalogue.
+        stored = job.workspace.store("live_batch", batch)
+        erp_feed, web_feed = (stored.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in _FEEDS)
+        revised = live.apply(erp_feed, web_feed, batch_no)
+        moves = revised.selectExpr("stack(2, -1, old, 1, new) AS (sign, earnings)").where("earnings IS NOT NULL")
+        levels.apply(_level_changes(moves.select("sign", "earnings.*")), batch_no)
+        published.replace(batch_no, _summarise(levels.read()))
 
-    _, erp, web = side_by_side(spark, [start, lambda: packed("erp_changes"), lambda: packed("web_changes")])
-    job.run(erp.unionByName(web, allowMissingColumns=True), update)
+    live, feeds = side_by_side(spark, [open_tables, open_feeds])
+    job.run(feeds, update)
     return published.read().orderBy(F.desc("batch_no")).limit(1).drop("batch_no")

@@ -19,15 +19,21 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 _MESSAGE_COUNTS = ["messages", "missing_sku", "undated", "late_messages"]
 
 
-def stream_land_changes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the ERP feed in `landed_changes`, and its messages without a product in `quarantined_changes`."""
-    job = StreamJob(spark, "landed_changes", source_dir, output_dir)
+def stream_land_changes(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Land every message of the ERP feed exactly once, however late it comes or comes again.
+
+    Returns the table `landed_changes`. Messages that name no product go to `quarantined_changes`.
+    """
+    job = StreamJob(spark, "landed_changes", source_dir, output_dir, every)
     landed = MessageLog(job.workspace, "landed_changes", "change_id", "sent_at")
     quarantine = MessageLog(job.workspace, "quarantined_changes", "change_id", "sent_at")
 
     def land(batch: DataFrame, _batch_no: int) -> None:
-        span, keyless = TimeSpan.of(batch, "sent_at"), batch.where("product_id IS NULL")
-        side_by_side(spark, [lambda: landed.append(erp_messages(batch), span), lambda: quarantine.append(keyless, span)])
+        span = TimeSpan.of(batch, "sent_at")
+        keyed, keyless = erp_messages(batch), batch.where("product_id IS NULL")
+        side_by_side(spark, [lambda: landed.append(keyed, span), lambda: quarantine.append(keyless, span)])
 
     job.run(job.open("erp_changes"), land)
     return landed.read()
@@ -38,9 +44,15 @@ def _hourly_sums(rows: DataFrame) -> DataFrame:
     return rows.groupBy("hour_start").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
 
 
-def stream_feed_quality(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep `feed_quality`: per hour, the shop feed's deliveries, distinct messages and those that are faulty."""
-    job = StreamJob(spark, "feed_quality", source_dir, output_dir)
+def stream_feed_quality(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Watch the shop feed's volume and faults hour by hour.
+
+    Returns `feed_quality`: per hour of sending, the deliveries, the distinct messages, and how many of
+    those have no sku, no date, or were sent more than a day after the post was saved.
+    """
+    job = StreamJob(spark, "feed_quality", source_dir, output_dir, every)
     seen = MessageLog(job.workspace, "seen_web_messages", "change_id", "hour_start")
     hours = KeyedTable(job.workspace, "feed_quality", "hour_start", _hourly_sums)
 
@@ -61,12 +73,15 @@ def stream_feed_quality(spark: SparkSession, source_dir: str, output_dir: str |
     return hours.read()
 
 
-def stream_premium_alerts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append to `premium_alerts` each price change that takes a product across the month's premium cutoff.
+def stream_premium_alerts(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Raise an alert for each price change that takes a product across the month's premium cutoff.
 
-    The first run stores the month's prices, so that a restart judges by the same cutoff.
+    Returns the table `premium_alerts`, which holds each such message once. The first run stores the
+    month's prices, so that a restart judges by the same cutoff.
     """
-    job = StreamJob(spark, "premium_alerts", source_dir, output_dir)
+    job = StreamJob(spark, "premium_alerts", source_dir, output_dir, every)
     workspace = job.workspace
     if not workspace.has("monthly_prices"):
         rows = read_prices(spark, source_dir).withColumnRenamed("price", "monthly_price")
