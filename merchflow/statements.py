@@ -7,9 +7,12 @@ from pathlib import Path
 _SHARED = Path(__file__).parent / "plans" / "shared_tables.sql"
 
 
+def with_shared_tables(query: str) -> str:
+    """A query preceded by the cleaned, merged and updated tables that it may use."""
+    return f"{_SHARED.read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
+
+
 def statement_of(job: Callable) -> str | None:
-    """The query in the `.sql` file of the job's name beside its module, with the shared tables it may use."""
+    """The complete query for the `.sql` file of the job's name beside its module, if there is one."""
     path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    return f"{_SHARED.read_text(encoding='utf-8')}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return with_shared_tables(path.read_text(encoding="utf-8")) if path.exists() else None

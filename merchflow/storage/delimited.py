@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _DIALECT = {"encoding": "UTF-8", "header": True, "sep": ";", "quote": '"', "escape": '"'}
-_STRICT_READING = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+
+# Without the last option the reader takes U+0000 for an escape character and drops it from quoted text.
+_STRICT_READING = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
 
 def write_delimited(rows: DataFrame, path: str) -> None:

@@ -1,4 +1,4 @@
-"""Comparing a job's result with its SQL statement run by DuckDB."""
+"""Comparing rows, files, and a job's result with its SQL statement run by DuckDB."""
 
 import math
 from collections.abc import Callable, Iterable
@@ -23,6 +23,11 @@ def run_sql(source_dir: str, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def files_under(folder: str) -> dict[Path, int]:
+    """Every file under a folder with the time it was written, to tell whether any has changed."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is None, round(value, 4) if isinstance(value, float) else value) for value in row)
 
