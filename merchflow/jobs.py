@@ -5,7 +5,7 @@ from merchflow.plans.history import backfill, changes, counters, trends
 from merchflow.plans.models import forecast, price_estimate, segments
 from merchflow.plans.monthly import runs, stages
 from merchflow.plans.quality import controls, duplicates, links, monitoring
-from merchflow.plans.reports import prices, revenue, stock
+from merchflow.plans.reports import leaders, prices, revenue, stock
 from merchflow.plans.updates import live_revenue, price_in_force, upserts
 from merchflow.streaming import catalogue, kpis, messages
 
@@ -37,11 +37,11 @@ TOPICS = {
     ),
     "Reports": (
         revenue.total_revenue,
-        revenue.top_revenue_products,
+        leaders.top_revenue_products,
         revenue.revenue_by_segment,
         revenue.revenue_concentration,
         prices.price_statistics,
-        prices.top_premium_products,
+        leaders.top_premium_products,
         prices.premium_threshold_sweep,
         prices.zscore_by_listing_year,
         prices.price_outliers_iqr,

@@ -16,6 +16,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     just been reduced to one row per key needs no shuffle, so a plain join would leave a hot key to one
     task. Joining on a hash of the key as well meets both conditions. Whether a side is small enough to
     broadcast instead is left to Spark, which checks its size.
+
+    A second lookup on the same key would rely on the first one's partitioning. Join the two tables to each
+    other instead, and look up once.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     for name in on:

@@ -79,6 +79,11 @@ def clean(raw: Extracts, per: Sequence[str] = ()) -> Extracts:
     return Extracts(master_of(raw.erp, per), bridge_of(raw.bridge, per), listing_of(raw.web, per))
 
 
+def clean_without_posts(raw: Extracts, per: Sequence[str] = ()) -> Extracts:
+    """`clean` with only the listing's skus, for jobs that need no other shop column."""
+    return Extracts(master_of(raw.erp, per), bridge_of(raw.bridge, per), skus_of(raw.web, per))
+
+
 def inspect_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, columns and blank cells per column of the three extracts, to look at before loading them.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from merchflow.functions.money import line_value
 from merchflow.operators.joins import lookup
 from merchflow.operators.scoring import Spread, exceeds, measure
-from merchflow.plans.catalogue.cleaning import bridge_of, clean, master_of, skus_of
+from merchflow.plans.catalogue.cleaning import clean, clean_without_posts
 from merchflow.plans.settings import PREMIUM_THRESHOLD
 from merchflow.sources.schemas import ERP_COLUMNS, POST_COLUMNS, ddl
 from merchflow.sources.tables import Extracts, read_extracts
@@ -55,7 +55,7 @@ def merge(cleaned: Extracts, per: Sequence[str] = ()) -> DataFrame:
 
 def listed_products(raw: Extracts, per: Sequence[str] = ()) -> DataFrame:
     """The same products as `merge` gives, with their sku but no other shop column, for jobs about prices."""
-    return merge(Extracts(master_of(raw.erp, per), bridge_of(raw.bridge, per), skus_of(raw.web, per)), per)
+    return merge(clean_without_posts(raw, per), per)
 
 
 def revenue() -> Column:

@@ -23,16 +23,24 @@ def counter_steps(listings: DataFrame) -> DataFrame:
 def sales_rates(posts: DataFrame) -> DataFrame:
     """Per sku counted in the last archived extract: that `counter`, its `last_rise` and its `monthly_units`.
 
-    `monthly_units` is the mean rise between consecutive extracts, or null if none was seen. A fall is a
-    reset or a refund and says nothing about demand, so it is left out.
+    `monthly_units` is the mean rise between consecutive extracts. A fall says nothing about demand, and
+    neither does the rise after it, which is mostly the counter being put right, so both are left out.
+    A sku that is new in the last extract has sold its whole counter in one month. Without either, it is null.
     """
-    steps = counter_steps(listing_of(posts, [MONTH])).join(F.broadcast(calendar(posts, MONTH)), MONTH)
-    units, is_last = F.col("units_sold"), F.isnull("next_date")
+    history = Window.partitionBy("sku").orderBy(MONTH)
+    counter, units, is_last = F.col("total_sales"), F.col("units_sold"), F.isnull("next_date")
+    steps = (
+        counter_steps(listing_of(posts, [MONTH]))
+        .withColumn("follows_fall", F.lag(F.least(counter, units) < 0, default=False).over(history))
+        .join(F.broadcast(calendar(posts, MONTH)), MONTH)
+    )
     rise = F.when((F.col("since_date") == F.col("previous_date")) & (units >= 0), units)
+    is_new = is_last & F.isnull("since_date") & F.isnotnull("previous_date")
+    demand = F.when(is_new & (counter >= 0), counter).when(~F.col("follows_fall"), rise)
     rates = steps.groupBy("sku").agg(
-        F.max(F.when(is_last, F.col("total_sales"))).cast("bigint").alias("counter"),
+        F.max(F.when(is_last, counter)).cast("bigint").alias("counter"),
         F.max(F.when(is_last, rise)).alias("last_rise"),
-        F.avg(rise).alias("monthly_units"),
+        F.avg(demand).alias("monthly_units"),
     )
     return rates.where("counter IS NOT NULL")
 

@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.functions.money import money_sum
-from merchflow.operators.ordered import exact_quantiles, top
+from merchflow.operators.ordered import exact_quantiles
 from merchflow.operators.scoring import exceeds, measure, spread_aggregates, with_period_spread
 from merchflow.operators.stacking import union_all
 from merchflow.plans.catalogue.products import (
-    highest_first,
     is_premium,
     read_measured_products,
     read_prices,
     read_products,
     segment_name,
-    with_segment,
 )
 from merchflow.plans.settings import PREMIUM_THRESHOLD
 from merchflow.storage.scratch import materialise
@@ -37,13 +35,6 @@ def price_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def top_premium_products(spark: SparkSession, source_dir: str, size: int = 10) -> DataFrame:
-    """The most expensive premium products, with their z-scores to two decimals."""
-    products, prices = read_measured_products(spark, source_dir, ["product_id", "sku", "post_title", "price"])
-    premium = with_segment(products, prices).where("is_premium").drop("is_premium")
-    return top(premium, highest_first("price"), size).withColumn("price_zscore", F.round("price_zscore", 2))
-
-
 def premium_threshold_sweep(
     spark: SparkSession, source_dir: str, thresholds: Sequence[float] = (1.0, 1.5, 2.0, 2.5, 3.0)
 ) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from merchflow.functions.money import value_sum
 from merchflow.operators.checks import broken_rules
-from merchflow.plans.catalogue.cleaning import clean, clean_master, skus_of
+from merchflow.plans.catalogue.cleaning import clean_master, clean_without_posts
 from merchflow.plans.catalogue.products import merge
 from merchflow.plans.history.counters import sales_rates
-from merchflow.sources.tables import read_extracts, read_source
+from merchflow.sources.tables import Extracts, read_extracts, read_source
 
 # The stock statuses that the shop understands.
 STOCK_STATUSES = ("instock", "outofstock", "onbackorder")
@@ -39,8 +39,8 @@ def stock_cover(spark: SparkSession, source_dir: str, reorder_months: float = 2.
     The `outlook` is 'sold_out', 'unknown' without a stock figure or a rate, 'dormant' if the stock does not
     sell, 'reorder' if it lasts less than `reorder_months`, and otherwise 'covered'.
     """
-    raw = read_extracts(spark, source_dir)
-    rated = skus_of(raw.web).join(sales_rates(read_source(spark, source_dir, "web_archive")), "sku", "left")
+    master, bridge, skus = clean_without_posts(read_extracts(spark, source_dir))
+    rated = skus.join(sales_rates(read_source(spark, source_dir, "web_archive")), "sku", "left")
     stock, rate = F.col("stock_quantity"), F.col("monthly_units")
     cover = F.try_divide(F.when(stock < 0, 0).otherwise(stock), rate)
     outlook = (
@@ -50,7 +50,7 @@ def stock_cover(spark: SparkSession, source_dir: str, reorder_months: float = 2.
         .when(cover < reorder_months, "reorder")
         .otherwise("covered")
     )
-    products = merge(clean(raw)._replace(web=rated))
+    products = merge(Extracts(master, bridge, rated))
     return products.select("product_id", "sku", stock, rate, cover.alias("months_of_cover"), outlook.alias("outlook"))
 
 

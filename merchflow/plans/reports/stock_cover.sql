@@ -1,16 +1,17 @@
 WITH dates AS (
-    SELECT extract_date, lag(extract_date) OVER (ORDER BY extract_date) AS previous_date
-    FROM web_archive GROUP BY extract_date
+    SELECT extract_date, row_number() OVER (ORDER BY extract_date DESC) AS age FROM web_archive GROUP BY extract_date
+), readings AS (
+    SELECT sku, age, total_sales::BIGINT AS counter,
+           counter < greatest(lag(total_sales) OVER (PARTITION BY sku ORDER BY extract_date), 0) AS has_fallen
+    FROM monthly_listing JOIN dates USING (extract_date) WHERE total_sales IS NOT NULL
 ), rates AS (
-    SELECT n.sku, avg(n.total_sales::BIGINT - o.total_sales) AS monthly_units
-    FROM monthly_listing n
-    JOIN dates USING (extract_date)
-    JOIN monthly_listing o ON o.sku = n.sku AND o.extract_date = previous_date AND o.total_sales <= n.total_sales
-    WHERE n.sku IN (
-        SELECT sku FROM monthly_listing
-        WHERE total_sales IS NOT NULL AND extract_date = (SELECT max(extract_date) FROM dates)
-    )
+    SELECT n.sku, CASE WHEN count(*) > 1 THEN avg(n.counter - o.counter)
+                       WHEN max(n.counter) >= 0 AND (SELECT count(*) > 1 FROM dates) THEN max(n.counter)
+                  END AS monthly_units
+    FROM readings n
+    LEFT JOIN readings o ON o.sku = n.sku AND o.age = n.age + 1 AND NOT (o.has_fallen OR n.has_fallen)
     GROUP BY n.sku
+    HAVING min(n.age) = 1
 )
 SELECT product_id, sku, stock_quantity, monthly_units,
        if(stock_quantity < 0, 0, stock_quantity) / nullif(monthly_units, 0) AS months_of_cover,

@@ -12,20 +12,23 @@ from pyspark.sql import functions as F
 from merchflow.functions.money import value_sum
 from merchflow.operators.joins import lookup
 from merchflow.operators.ordered import previous_value
-from merchflow.plans.catalogue.products import listed_products
+from merchflow.plans.catalogue.cleaning import clean_without_posts
+from merchflow.plans.catalogue.products import merge
 from merchflow.plans.updates.upserts import erp_messages, web_messages
-from merchflow.sources.tables import read_extracts, read_source
+from merchflow.sources.tables import Extracts, read_extracts, read_source
 from merchflow.storage.scratch import materialise
 
 
-def value_sales(products: DataFrame, readings: DataFrame, price_changes: DataFrame) -> DataFrame:
-    """Units and revenue of each product (`product_id`, `sku`, `price`) whose counter was read more than once.
+def value_sales(cleaned: Extracts, readings: DataFrame, price_changes: DataFrame) -> DataFrame:
+    """Units and revenue of each merged product whose counter was read more than once.
 
     `readings` give a sku's `counter` and `price_changes` a product's `price`, each with `time` and `change_id`.
     """
     reading = F.struct("time", "change_id", "counter")
     spans = readings.groupBy("sku").agg(F.min(reading).alias("first"), F.max(reading).alias("last"))
-    selling = materialise(lookup(products, spans.where("first != last"), ["sku"]))
+    selling_skus = cleaned.web.join(spans.where("first != last"), "sku")
+    merged = merge(Extracts(cleaned.erp, cleaned.bridge, selling_skus))
+    selling = materialise(merged.select("product_id", "sku", "price", "first", "last"))
 
     new_prices = price_changes.groupBy("product_id", "time").agg(F.max_by("price", "change_id").alias("new_price"))
     repriced = previous_value(new_prices, "product_id", ["time"], "new_price", "old_price")
@@ -38,7 +41,8 @@ def value_sales(products: DataFrame, readings: DataFrame, price_changes: DataFra
         previous_value(timeline, "sku", ["time", "counter", "product_id"], "counter", "counter_before")
         .where("product_id IS NOT NULL")
         .withColumn("to_come", F.col("last.counter") - F.coalesce("counter_before", "first.counter"))
-        .selectExpr("product_id", "stack(2, new_price, to_come, coalesce(old_price, price), -to_come) AS (price, units)")
+        .withColumn("old_price", F.coalesce("old_price", "price"))
+        .selectExpr("product_id", "stack(2, new_price, to_come, old_price, -to_come) AS (price, units)")
     )
     return (
         selling.selectExpr("product_id", "price", "last.counter - first.counter AS units")
@@ -49,8 +53,12 @@ def value_sales(products: DataFrame, readings: DataFrame, price_changes: DataFra
 
 
 def sales_at_price_in_force(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales reported in the shop feed per product, valued at the ERP price in force when they happened."""
-    products = listed_products(read_extracts(spark, source_dir)).select("product_id", "sku", "price")
+    """The sales reported in the shop feed per product, valued at the ERP price in force when they happened.
+
+    A sale is the change of a sku's counter from one saved product post to the next. Until the ERP feed
+    has given a product another price, that of the monthly extract holds.
+    """
+    cleaned = clean_without_posts(read_extracts(spark, source_dir))
     readings = (
         web_messages(read_source(spark, source_dir, "web_changes"))
         .where("post_type = 'product'")
@@ -61,4 +69,4 @@ def sales_at_price_in_force(spark: SparkSession, source_dir: str) -> DataFrame:
         .where("NOT is_deleted")
         .selectExpr("product_id", "changed_at AS time", "change_id", "price")
     )
-    return value_sales(products, readings.dropna(), price_changes.dropna())
+    return value_sales(cleaned, readings.dropna(), price_changes.dropna())

@@ -12,8 +12,6 @@ from merchflow.storage.workspace import Record, Workspace
 # Up to this many updated keys are broadcast, as 8-byte hashes, to spare the other rows a shuffle.
 BROADCAST_KEYS = 1_000_000
 
-SNAPSHOT_EVERY = 16
-
 
 def _next_version(layers: list[Record]) -> int:
     return layers[-1].labels["version"] + 1 if layers else 0
@@ -28,15 +26,23 @@ class KeyedTable:
 
     `combine` reduces any rows to one per key, and must give the same result when applied to a union of its
     own results. A batch is written beside the snapshot, so it costs its own size and a stop in the middle
-    of it harms nothing. Every `SNAPSHOT_EVERY` versions the merged table is written instead. Versions take
+    of it harms nothing. Every `snapshot_every` versions the merged table is written instead. Versions take
     turns in a fixed set of folders, so storage stays bounded.
     """
 
-    def __init__(self, workspace: Workspace, name: str, key: str, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        key: str,
+        combine: Callable[[DataFrame], DataFrame],
+        snapshot_every: int = 16,
+    ):
         self.workspace = workspace
         self.name = name
         self.key = key
         self.combine = combine
+        self.snapshot_every = snapshot_every
 
     def exists(self) -> bool:
         return bool(self._layers())
@@ -58,7 +64,7 @@ class KeyedTable:
         layers = self._layers()
         if _is_applied(layers, batch_no):
             return self.workspace.open(layers[-1])
-        is_snapshot = not layers or len(layers) >= SNAPSHOT_EVERY
+        is_snapshot = not layers or len(layers) >= self.snapshot_every
         if is_snapshot:
             rows = union_all([*map(self.workspace.open, layers), rows])
         return self._add(self.combine(rows), layers, is_snapshot, batch_no)
@@ -81,7 +87,7 @@ class KeyedTable:
 
     def _add(self, rows: DataFrame, layers: list[Record], is_snapshot: bool, batch_no: int | None) -> DataFrame:
         version = _next_version(layers)
-        record = self.workspace.write(f"{self.name}/part_{version % (2 * SNAPSHOT_EVERY)}", rows)
+        record = self.workspace.write(f"{self.name}/part_{version % (2 * self.snapshot_every)}", rows)
         self.workspace.commit([record], version=version, is_snapshot=is_snapshot, batch_no=batch_no)
         return self.workspace.open(record)
 

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from merchflow.sources.tables import read_source, source_path
 from merchflow.storage.files import Files
@@ -41,8 +42,7 @@ class StreamJob:
         if not (path.endswith(".parquet") and Files(self.spark, path).is_folder(path)):
             recording = f"recordings/{self.name}_{source}"
             if not self.workspace.has(recording):
-                piece = math.ceil(rows.count() / BACKLOG_BATCHES)
-                self.workspace.commit([self.workspace.write(recording, rows, rows_per_file=piece)])
+                self._store_in_pieces(recording, rows)
             path, rows = self.workspace.path(recording), self.workspace.read(recording)
 
         reader = self.spark.readStream.schema(rows.schema).option("maxFileAge", _ANY_FILE_AGE)
@@ -62,3 +62,9 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _store_in_pieces(self, name: str, rows: DataFrame) -> None:
+        """Every task cuts its own share, so that each batch is read by as many tasks as the whole would be."""
+        largest_share = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+        record = self.workspace.write(name, rows, rows_per_file=math.ceil(largest_share / BACKLOG_BATCHES))
+        self.workspace.commit([record])

@@ -59,7 +59,7 @@ def stream_live_kpis(
     Returns the latest, which are those a close of the extracts with all messages applied would give.
     """
     job = StreamJob(spark, "live_kpis", source_dir, output_dir, every)
-    levels = KeyedTable(job.workspace, "live_price_levels", "price", _sum_per_price)
+    levels = KeyedTable(job.workspace, "live_price_levels", "price", _sum_per_price, snapshot_every=1)
     published = PartitionedTable(job.workspace, "live_kpis", "batch_no")
 
     def open_tables() -> LiveRevenue:

@@ -157,6 +157,17 @@ def test_the_forecast_beats_repeating_last_month(spark, data_dir, scale):
     assert errors["forecast_units"] <= 0.9 * errors["baseline_units"]
 
 
+def test_a_dip_of_the_counter_is_no_demand_and_a_new_sku_has_some(spark, tmp_path):
+    counters = {"dipped": [100, 110, 40, 130, 140], "new": [None] * 4 + [6], "reset": [None, None, 90, 3, 7]}
+    posts = [
+        {"sku": sku, "extract_date": month, "total_sales": counter}
+        for sku, readings in counters.items()
+        for month, counter in zip(OddShop.MONTHS, readings)
+    ]
+    found = forecast_sku_sales(spark, write_sources(tmp_path, web_archive=posts))
+    assert in_order(found.select("sku", "forecast_units")) == [("dipped", 10.0), ("new", 6.0), ("reset", 0.0)]
+
+
 def test_forecasts_stand_beside_the_true_baseline_and_outcome(spark, sources):
     query = """
         WITH ranked AS (

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from merchflow.errors import MissingTables, UnsafeOutput
 from merchflow.operators.spans import TimeSpan
 from merchflow.session import small_frame
-from merchflow.storage import keyed
 from merchflow.storage.keyed import KeyedTable
 from merchflow.storage.message_log import MessageLog
 from merchflow.storage.partitioned import PartitionedTable
@@ -88,9 +87,8 @@ def test_an_empty_delimited_table_still_has_its_header(spark, workspace):
     assert [file.read_text() for file in Path(workspace.path("nothing")).glob("*.csv")] == ['"key";"amount"\n']
 
 
-def test_a_keyed_table_stays_right_and_bounded_through_its_snapshots(spark, workspace, monkeypatch):
-    monkeypatch.setattr(keyed, "SNAPSHOT_EVERY", 3)
-    table, wanted = KeyedTable(workspace, "sums", "key", sum_per_key), dict.fromkeys(range(100), 1)
+def test_a_keyed_table_stays_right_and_bounded_through_its_snapshots(spark, workspace):
+    table, wanted = KeyedTable(workspace, "sums", "key", sum_per_key, snapshot_every=3), dict.fromkeys(range(100), 1)
     table.reset(amounts(spark, wanted.items()))
     for batch_no in range(8):
         batch = [(batch_no, 5), (batch_no, 5), (100 + batch_no, 7)]
