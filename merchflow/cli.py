@@ -8,11 +8,13 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from merchflow.errors import MerchflowError
 from merchflow.jobs import JOBS, TOPICS
 from merchflow.operators.checks import Checks
+from merchflow.outputs import open_output
 from merchflow.plans.catalogue.products import highest_first
 from merchflow.plans.monthly import deliverables
 from merchflow.plans.monthly.close import STAGES, MonthlyClose
@@ -34,13 +36,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except MerchflowError as error:
         log.error("%s", error)
         return 1
+    except (AnalysisException, SparkRuntimeException) as error:
+        log.error("%s", str(error).splitlines()[0])
+        return 1
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="merchflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    pairs = {"action": "append", "default": [], "type": _name_and_value, "metavar": "NAME=VALUE"}
+    repeatable = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
 
     def command(name: str, function: Callable, *positional: str) -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
@@ -50,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     close = command("close", _close, "source_dir", "output_dir")
-    close.add_argument("--expect", help="a table's row count or the total_revenue; may be repeated", **pairs)
+    close.add_argument("--expect", type=_figure, help="a table's row count, or the total_revenue", **repeatable)
     close.add_argument("--start", choices=STAGES, default="load", help="the first stage to run")
     close.add_argument("--until", choices=STAGES, default="export", help="the last stage to run")
     close.add_argument("--resume", action="store_true", help="finish a stopped run instead of choosing stages")
@@ -58,9 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     close.add_argument("--report-as-text", action="store_true", help="publish the report as delimited text")
 
     run = command("run", _run, "job", "source_dir")
-    run.add_argument("output_dir", nargs="?", help="keeps the job's tables, and its result as results/<job>")
-    run.add_argument("--set", help="one of the job's parameters; may be repeated", **pairs)
-    run.add_argument("--as-text", action="store_true", help="keep the result as delimited text")
+    run.add_argument("output_dir", nargs="?", help="where the job keeps its tables; scratch space by default")
+    run.add_argument("--set", type=_setting, help="one of the job's parameters", **repeatable)
+    run.add_argument("--save", choices=("parquet", "text"), help="store the result as results/<job> in output_dir")
 
     command("list", _list)
     command("describe", _describe, "job")
@@ -70,15 +75,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _name_and_value(text: str) -> tuple[str, object]:
+def _setting(text: str) -> tuple[str, object]:
     """A value is read as JSON if it can be, and as text otherwise."""
-    name, value = text.split("=", 1)
+    name, has_value, value = text.partition("=")
+    if not has_value:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form NAME=VALUE")
     try:
         return name, _with_dates(json.loads(value))
     except json.JSONDecodeError:
         return name, _with_dates(value)
 
 
+def _figure(text: str) -> tuple[str, float]:
+    name, value = _setting(text)
+    if not isinstance(value, int | float):
+        raise argparse.ArgumentTypeError(f"{value} is not a number")
+    return name, value
+
+
 def _with_dates(value: object) -> object:
     if isinstance(value, list):
         return list(map(_with_dates, value))
@@ -121,13 +135,16 @@ def _run(options: argparse.Namespace) -> None:
     parameters = list(inspect.signature(job).parameters)[2:]
     if unknown := settings.keys() - parameters:
         raise MerchflowError(f"{options.job} has no parameter {', '.join(sorted(unknown))}")
+    if options.save and not options.output_dir:
+        raise MerchflowError("Saving the result needs an output_dir.")
     if "output_dir" in parameters:
         settings.setdefault("output_dir", options.output_dir)
 
     spark = _session_for(options.source_dir)
     result = job(spark, options.source_dir, **settings)
-    if options.output_dir:
-        result = Workspace(spark, options.output_dir).store(f"results/{options.job}", result, delimited=options.as_text)
+    if options.save:
+        workspace = Workspace(spark, options.output_dir)
+        result = workspace.store(f"results/{options.job}", result, delimited=options.save == "text")
     _show(options.job, result)
 
 
@@ -154,11 +171,11 @@ def _verify(options: argparse.Namespace) -> None:
 
 def _tables(options: argparse.Namespace) -> None:
     """List the tables of an output folder with their sizes."""
-    workspace = Workspace(build_session(), options.output_dir)
+    workspace = open_output(build_session(), options.output_dir)
     for name in workspace.tables():
         print(f"{name:40}{workspace.count(name):>16,}")
 
 
 def _sql(options: argparse.Namespace) -> None:
     """Query the tables of an output folder by name, with '_' for the '/' in a name."""
-    _show(options.query, Workspace(build_session(), options.output_dir).sql(options.query))
+    _show(options.query, open_output(build_session(), options.output_dir).sql(options.query))

@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     edges, size = _counted(edges.toDF("a", "b"))
     while size > remainder_edges:
         steps.append(materialise(_leaders(edges, seed=len(steps))))
-        edges, size = _counted(_contract(edges, steps[-1]))
+        edges, size = _counted(_edges_between_leaders(edges, steps[-1]))
 
     labels = materialise(_label_remainder(edges))
     for leaders in reversed(steps):
@@ -47,7 +47,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _edges_between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), [end])
     ends = ("leader_a", "leader_b")

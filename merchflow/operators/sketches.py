@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# 2^15 registers give distinct counts a standard error of 0.6%.
-_REGISTER_BITS = 15
+# 2^14 registers give distinct counts a standard error of 0.8%.
+_REGISTER_BITS = 14
 
 # The tasks' frequency sketches are merged in this many groups, so that no task receives them all.
 _MERGE_GROUPS = 256

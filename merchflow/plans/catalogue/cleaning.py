@@ -33,10 +33,15 @@ def post_order() -> list[Column]:
     return [*(merit.desc() for merit in post_merit()), F.col("row_no")]
 
 
+def earliness() -> Column:
+    """A value that is greatest for the row delivered first. Unlike a negation, flipping the bits cannot overflow."""
+    return F.bitwise_not("row_no")
+
+
 def post_rank() -> Column:
     """`post_order` as one value that is greatest for the best post, for use in aggregates."""
     is_product, modified = post_merit()
-    return F.struct(is_product.alias("is_product"), modified, F.bitwise_not("row_no").alias("earliness"))
+    return F.struct(is_product.alias("is_product"), modified, earliness().alias("earliness"))
 
 
 def with_normal_keys(raw: Extracts) -> Extracts:

@@ -36,7 +36,9 @@ def estimate_prices(products: DataFrame) -> DataFrame:
         encoded = encoder.transform(examples)
         # Spark scales the penalty by the number of rows and divides it by the label's deviation.
         penalty = PRIOR_PRODUCTS * known.std / known.count
-        ridge = LinearRegression(labelCol="log_price", solver="normal", regParam=penalty, standardization=False)
+        ridge = LinearRegression(
+            labelCol="log_price", solver="normal", regParam=penalty, standardization=False, aggregationDepth=3
+        )
         examples = ridge.fit(encoded.where("is_training")).transform(encoded)
         log_estimate = F.least(F.greatest("prediction", F.lit(known.low)), F.lit(known.high))
     else:

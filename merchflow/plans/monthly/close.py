@@ -95,6 +95,9 @@ class MonthlyClose:
 
         What an earlier run left from `start` on is discarded first, so it can never pass for this run's result.
         """
+        stages = _stages_between(start, until)
+        if not stages:
+            raise MerchflowError(f"Stage '{until}' comes before '{start}', so there is nothing to run.")
         if start == "load" and sources is None:
             raise SourceError("The extracts have to be loaded first, but no sources were given.")
         steps = {
@@ -105,7 +108,7 @@ class MonthlyClose:
             "export": self.export,
         }
         self._discard_from(start)
-        for stage in _stages_between(start, until):
+        for stage in stages:
             log.info("Stage %s, attempt %d", stage, self.attempt)
             steps[stage]()
 

@@ -7,7 +7,8 @@ WITH outcome AS (
     FROM scored
 )
 SELECT stage_no, stage_name,
-       CASE WHEN stage_no = failed_stage THEN 'failed' WHEN stage_no > failed_stage THEN 'skipped' ELSE 'passed' END AS status,
+       CASE WHEN stage_no = failed_stage THEN 'failed' WHEN stage_no > failed_stage THEN 'skipped' ELSE 'passed' END
+           AS status,
        CASE WHEN stage_no = failed_stage THEN failure END AS failed_check
 FROM (
     SELECT *, unnest([1, 2, 3, 4, 5]) AS stage_no, unnest(['load', 'clean', 'merge', 'segment', 'export']) AS stage_name

@@ -1,8 +1,10 @@
 SELECT * FROM (
-    SELECT 'raw_erp', product_id::VARCHAR, count(*), count(DISTINCT row(onsale_web, price, stock_quantity, stock_status))
+    SELECT 'raw_erp', product_id::VARCHAR, count(*),
+           count(DISTINCT row(onsale_web, price, stock_quantity, stock_status))
     FROM erp_rows GROUP BY product_id
     UNION ALL
-    SELECT 'raw_liaison', product_id::VARCHAR, count(*), count(DISTINCT row(id_web)) FROM bridge_rows GROUP BY product_id
+    SELECT 'raw_liaison', product_id::VARCHAR, count(*), count(DISTINCT row(id_web))
+    FROM bridge_rows GROUP BY product_id
     UNION ALL
     SELECT 'raw_web', sku, count(*), count(DISTINCT row(total_sales, post_title))
     FROM (

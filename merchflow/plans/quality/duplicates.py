@@ -8,7 +8,7 @@ from merchflow.operators.dedup import conflicting_keys, dropped_rows
 from merchflow.operators.joins import lookup
 from merchflow.operators.profile import blanks_to_null
 from merchflow.operators.stacking import stack
-from merchflow.plans.catalogue.cleaning import listing_of, post_merit, post_rank, with_normal_keys
+from merchflow.plans.catalogue.cleaning import earliness, listing_of, post_merit, post_rank, with_normal_keys
 from merchflow.sources.schemas import ERP_VALUES
 from merchflow.sources.tables import read_extracts, read_source
 from merchflow.storage.scratch import materialise
@@ -20,10 +20,9 @@ def dropped_rows_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     The reason is a 'missing_key', or a 'repeated_key' along with the row that was kept in its place.
     """
     raw = with_normal_keys(read_extracts(spark, source_dir))
-    earliness = F.bitwise_not("row_no")
     dropped = {
-        "raw_erp": dropped_rows(raw.erp, "product_id", "row_no", earliness),
-        "raw_liaison": dropped_rows(raw.bridge, "product_id", "row_no", earliness),
+        "raw_erp": dropped_rows(raw.erp, "product_id", "row_no", earliness()),
+        "raw_liaison": dropped_rows(raw.bridge, "product_id", "row_no", earliness()),
         "raw_web": dropped_rows(raw.web, "sku", "row_no", post_rank()),
     }
     return stack(dropped, "source_name")

@@ -67,7 +67,8 @@ monthly_merged AS (
     SELECT m.extract_date, product_id, sku, price, total_sales,
            round(price::VARCHAR::DECIMAL(26, 10) * total_sales, 2) AS revenue,
            coalesce(min(price) OVER month < max(price) OVER month
-                    AND round((price - avg(price) OVER month) / stddev_pop(price) OVER month, 10) > 2, false) AS is_premium
+                    AND round((price - avg(price) OVER month) / stddev_pop(price) OVER month, 10) > 2, false)
+               AS is_premium
     FROM monthly_master m
     JOIN monthly_bridge USING (extract_date, product_id)
     JOIN monthly_listing l ON l.extract_date = m.extract_date AND sku = id_web
@@ -80,7 +81,9 @@ archived_keys AS (
 ),
 erp_messages AS (
     SELECT DISTINCT * REPLACE (
-        coalesce(is_deleted, false) AS is_deleted, if(isnan(price), NULL, price) AS price, nullif(stock_status, '') AS stock_status
+        coalesce(is_deleted, false) AS is_deleted,
+        if(isnan(price), NULL, price) AS price,
+        nullif(stock_status, '') AS stock_status
     )
     FROM erp_changes WHERE product_id IS NOT NULL
 ),

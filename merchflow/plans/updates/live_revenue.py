@@ -30,16 +30,16 @@ def _earnings() -> Column:
     return F.when(_is_merged(), F.struct("price", revenue().alias("revenue")))
 
 
-class LiveRevenue:
+class LiveRevenue(KeyedTable):
     """A stored table of every bridge link with the best known versions of both its ends.
 
     Links whose product or listing does not exist yet are kept too, since a later message may supply it.
     """
 
     def __init__(self, workspace: Workspace, name: str):
-        self.table = KeyedTable(workspace, name, "product_id", _latest_revision)
+        super().__init__(workspace, name, "product_id", _latest_revision)
 
-    def reset(self, cleaned: Extracts) -> None:
+    def start_from(self, cleaned: Extracts) -> None:
         """Start from a month's master, bridge and listing."""
         links = cleaned.bridge.where("id_web IS NOT NULL").withColumnRenamed("id_web", "sku")
         priced = links.join(cleaned.erp.withColumn("in_erp", F.lit(True)), "product_id", "left")
@@ -53,9 +53,9 @@ class LiveRevenue:
                 "old": F.lit(None).cast("struct<price: double, revenue: double>"),
             }
         )
-        self.table.reset(untouched.select("product_id", "sku", *_ERP_STATE, *_POST_STATE, "revision", "old"))
+        self.reset(untouched.select("product_id", "sku", *_ERP_STATE, *_POST_STATE, "revision", "old"))
 
-    def apply(self, erp_feed: DataFrame, web_feed: DataFrame, batch_no: int | None = None) -> DataFrame:
+    def apply_messages(self, erp_feed: DataFrame, web_feed: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Store the products that these messages revise, and return each with its `old` and `new` earnings.
 
         Earnings are a price and a revenue, and null while a product is not merged. Only a message that
@@ -68,10 +68,10 @@ class LiveRevenue:
             {"web_change_id": F.col("change_id"), "is_product": is_product_post()}
         )
         erp, post = F.struct(*_ERP_STATE), F.struct(*_POST_STATE)
-        offered = self.table.read().join(erp_versions.select("product_id", erp.alias("new_erp")), "product_id", "left")
+        offered = super().read().join(erp_versions.select("product_id", erp.alias("new_erp")), "product_id", "left")
         offered = lookup(offered, post_versions.select("sku", post.alias("new_post")), ["sku"], "left")
 
-        revision = self.table.version_for(batch_no)
+        revision = self.version_for(batch_no)
         revised = offered.where((F.col("new_erp") > erp) | (F.col("new_post") > post)).select(
             "product_id",
             "sku",
@@ -80,19 +80,19 @@ class LiveRevenue:
             F.lit(revision).alias("revision"),
             _earnings().alias("old"),
         )
-        written = self.table.apply(revised.select("product_id", "sku", "erp.*", "post.*", "revision", "old"), batch_no)
+        written = self.apply(revised.select("product_id", "sku", "erp.*", "post.*", "revision", "old"), batch_no)
         return written.where(F.col("revision") == revision).select("product_id", "old", _earnings().alias("new"))
 
     def read(self) -> DataFrame:
         """The revenue rows that a full merge of the extracts and all applied messages would give."""
-        return with_revenue(self.table.read().where(_is_merged())).select(*REVENUE_COLUMNS)
+        return with_revenue(super().read().where(_is_merged())).select(*REVENUE_COLUMNS)
 
 
 def open_live_revenue(workspace: Workspace, source_dir: str, name: str) -> LiveRevenue:
     """The live revenue table called `name`, which a first run stores from the monthly extracts."""
     live = LiveRevenue(workspace, name)
-    if not live.table.exists():
-        live.reset(clean(read_extracts(workspace.spark, source_dir)))
+    if not live.exists():
+        live.start_from(clean(read_extracts(workspace.spark, source_dir)))
     return live
 
 
@@ -105,7 +105,8 @@ def refresh_revenue(spark: SparkSession, source_dir: str, output_dir: str | None
     """
     workspace = Workspace(spark, output_dir)
     live = open_live_revenue(workspace, source_dir, "live_revenue")
-    revised = live.apply(read_source(spark, source_dir, "erp_changes"), read_source(spark, source_dir, "web_changes"))
+    erp_feed, web_feed = read_source(spark, source_dir, "erp_changes"), read_source(spark, source_dir, "web_changes")
+    revised = live.apply_messages(erp_feed, web_feed)
     workspace.store("live_total_revenue", live.read().agg(money_sum(F.col("revenue")).alias("total_revenue")))
 
     old_revenue, new_revenue = F.col("old.revenue"), F.col("new.revenue")

@@ -41,37 +41,37 @@ def best_per_sku(rows: DataFrame) -> DataFrame:
     return keep_first(rows, ["sku"], [*(merit.desc() for merit in post_merit()), F.desc("change_id")])
 
 
-class StoredMaster:
+class StoredMaster(KeyedTable):
     """One row per ERP product, in the workspace table `master`."""
 
     def __init__(self, workspace: Workspace):
-        self.table = KeyedTable(workspace, "master", "product_id", last_per_product)
+        super().__init__(workspace, "master", "product_id", last_per_product)
 
-    def reset(self, master: DataFrame) -> None:
+    def start_from(self, master: DataFrame) -> None:
         unchanged = ["false AS is_deleted", "NULL::timestamp_ntz AS changed_at", "NULL::bigint AS change_id"]
-        self.table.reset(master.selectExpr(*ERP_COLUMNS, *unchanged))
+        self.reset(master.selectExpr(*ERP_COLUMNS, *unchanged))
 
-    def apply(self, feed: DataFrame) -> None:
-        self.table.apply(erp_messages(feed).drop("sent_at"))
+    def apply_messages(self, feed: DataFrame) -> None:
+        self.apply(erp_messages(feed).drop("sent_at"))
 
     def read(self) -> DataFrame:
-        return self.table.read().where("NOT is_deleted").selectExpr(*ERP_COLUMNS, "change_id AS last_change_id")
+        return super().read().where("NOT is_deleted").selectExpr(*ERP_COLUMNS, "change_id AS last_change_id")
 
 
-class StoredListing:
+class StoredListing(KeyedTable):
     """One row per sku, in the workspace table `listing`."""
 
     def __init__(self, workspace: Workspace):
-        self.table = KeyedTable(workspace, "listing", "sku", best_per_sku)
+        super().__init__(workspace, "listing", "sku", best_per_sku)
 
-    def reset(self, listing: DataFrame) -> None:
-        self.table.reset(listing.selectExpr(*LISTING_COLUMNS, "NULL::bigint AS change_id"))
+    def start_from(self, listing: DataFrame) -> None:
+        self.reset(listing.selectExpr(*LISTING_COLUMNS, "NULL::bigint AS change_id"))
 
-    def apply(self, feed: DataFrame) -> None:
-        self.table.apply(web_messages(feed).drop("sent_at"))
+    def apply_messages(self, feed: DataFrame) -> None:
+        self.apply(web_messages(feed).drop("sent_at"))
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr(*LISTING_COLUMNS, "change_id AS last_change_id")
+        return super().read().selectExpr(*LISTING_COLUMNS, "change_id AS last_change_id")
 
 
 def in_sending_order(feed: DataFrame, batches: int) -> Iterator[DataFrame]:
@@ -87,10 +87,10 @@ def upsert_master(spark: SparkSession, source_dir: str, output_dir: str | None =
     the `last_change_id` that set its values.
     """
     master = StoredMaster(Workspace(spark, output_dir))
-    if not master.table.exists():
-        master.reset(clean_master(spark, source_dir))
+    if not master.exists():
+        master.start_from(clean_master(spark, source_dir))
     for batch in in_sending_order(read_source(spark, source_dir, "erp_changes"), batches):
-        master.apply(batch)
+        master.apply_messages(batch)
     return master.read()
 
 
@@ -101,8 +101,8 @@ def upsert_listing(spark: SparkSession, source_dir: str, output_dir: str | None
     a new attachment nor a restored old version displaces a newer product post. Returns the listing.
     """
     listing = StoredListing(Workspace(spark, output_dir))
-    if not listing.table.exists():
-        listing.reset(listing_of(read_source(spark, source_dir, "raw_web")))
+    if not listing.exists():
+        listing.start_from(listing_of(read_source(spark, source_dir, "raw_web")))
     for batch in in_sending_order(read_source(spark, source_dir, "web_changes"), batches):
-        listing.apply(batch)
+        listing.apply_messages(batch)
     return listing.read()

@@ -128,10 +128,11 @@ class Workspace:
         return name in self._views or self.record(name) is not None
 
     def tables(self) -> list[str]:
-        """The names of all present tables."""
+        """The names of all present tables. A bound frame hides the stored parts it is made of."""
         entries = self.files.names(f"{self.root}/_records")
         recorded = (entry.removesuffix(".json").replace(".", "/") for entry in entries)
-        return sorted(filter(self.has, {*recorded, *self._views}))
+        stored = [name for name in recorded if name.split("/")[0] not in self._views and self.has(name)]
+        return sorted([*stored, *self._views])
 
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming all of them, if any of these tables is missing."""
@@ -160,8 +161,9 @@ class Workspace:
         return self.read(name).count() if record is None or record.rows is None else record.rows
 
     def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL in which the workspace's tables go by their names."""
-        with temporary_views({name.replace("/", "_"): self.read(name) for name in self.tables()}):
+        """Run Spark SQL in which the workspace's tables go by their names, with '_' for any '/'."""
+        tables = {name.replace("/", "_"): name for name in self.tables()}
+        with temporary_views({view: self.read(name) for view, name in tables.items() if view in query.lower()}):
             return self.spark.sql(query)
 
     def _record_path(self, name: str) -> str:

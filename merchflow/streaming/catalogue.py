@@ -1,25 +1,32 @@
 """The product master and the listing, built up continuously from rows that arrive in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.operators.dedup import keep_best_and_count
 from merchflow.operators.profile import blanks_to_null
-from merchflow.plans.catalogue.cleaning import keyed_posts, post_rank
+from merchflow.plans.catalogue.cleaning import earliness, keyed_posts, post_rank
 from merchflow.session import side_by_side
 from merchflow.sources.erp_lines import accepted_rows, parse_lines, rejected_lines
 from merchflow.sources.schemas import ERP_COLUMNS
 from merchflow.storage.keyed import KeyedTable
 from merchflow.storage.partitioned import PartitionedTable
+from merchflow.storage.workspace import Workspace
 from merchflow.streaming.feeds import StreamJob
 
 
-def _first_lines(rows: DataFrame) -> DataFrame:
-    return keep_best_and_count(rows, "product_id", F.bitwise_not("row_no"), "accepted_lines")
+def depot_master(workspace: Workspace) -> KeyedTable:
+    """Each product's earliest readable line, with the number of its `accepted_lines`."""
+    first_line = partial(keep_best_and_count, key="product_id", rank=earliness(), count="accepted_lines")
+    return KeyedTable(workspace, "depot_master", "product_id", first_line)
 
 
-def _best_posts(rows: DataFrame) -> DataFrame:
-    return keep_best_and_count(rows, "sku", post_rank(), "rows_seen")
+def streamed_listing(workspace: Workspace) -> KeyedTable:
+    """Each sku's best post so far, with the number of `rows_seen` for it."""
+    best_post = partial(keep_best_and_count, key="sku", rank=post_rank(), count="rows_seen")
+    return KeyedTable(workspace, "streamed_listing", "sku", best_post)
 
 
 def stream_ingest_erp_files(
@@ -31,7 +38,7 @@ def stream_ingest_erp_files(
     lines go to `depot_quarantine`, once each.
     """
     job = StreamJob(spark, "depot_master", source_dir, output_dir, every)
-    master = KeyedTable(job.workspace, "depot_master", "product_id", _first_lines)
+    master = depot_master(job.workspace)
     quarantine = PartitionedTable(job.workspace, "depot_quarantine", "batch_no")
 
     def load(lines: DataFrame, batch_no: int) -> None:
@@ -53,7 +60,7 @@ def stream_clean_listing(
     Returns `streamed_listing`, which also counts each sku's posts and can be read between batches.
     """
     job = StreamJob(spark, "streamed_listing", source_dir, output_dir, every)
-    listing = KeyedTable(job.workspace, "streamed_listing", "sku", _best_posts)
+    listing = streamed_listing(job.workspace)
     posts = job.open("raw_web", ["sku", "row_no", "post_type", "post_title", "total_sales", "post_modified"])
     job.run(blanks_to_null(keyed_posts(posts)).withColumn("rows_seen", F.lit(1)), listing.apply)
     return listing.read()

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchflow.session import small_frame
 from merchflow.sources.tables import read_source, source_path
 from merchflow.storage.files import Files
 from merchflow.storage.workspace import Workspace
@@ -30,6 +31,7 @@ class StreamJob:
         self.source_dir = source_dir
         self.workspace = Workspace(spark, output_dir)
         self.every = every
+        self._files_found = 0
 
     def open(self, source: str, columns: list[str] | None = None) -> DataFrame:
         """A source, or some of its columns, as a stream with its declared schema.
@@ -47,21 +49,27 @@ class StreamJob:
 
         reader = self.spark.readStream.schema(rows.schema).option("maxFileAge", _ANY_FILE_AGE)
         if self.every is None:
-            reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(len(rows.inputFiles()) / BACKLOG_BATCHES)))
+            files = len(rows.inputFiles())
+            self._files_found += files
+            reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(files / BACKLOG_BATCHES)))
         return reader.parquet(path)
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Hand each micro-batch and its number to `handle`.
 
         After a failure Spark repeats the unfinished batch under the same number, which `handle` must allow for.
+        If no file has arrived yet, an empty batch numbered -1 lets the job create its tables.
         """
+        checkpoint = self.workspace.claim(f"checkpoints/{self.name}")
+        is_first_run = not self.workspace.files.exists(checkpoint)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", self.workspace.claim(f"checkpoints/{self.name}"))
-        query = writer.trigger(**trigger).foreachBatch(handle).start()
+        query = stream.writeStream.trigger(**trigger).foreachBatch(handle).start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        if is_first_run and self.every is None and not self._files_found:
+            handle(small_frame(self.spark, [], stream.schema), -1)
 
     def _store_in_pieces(self, name: str, rows: DataFrame) -> None:
         """Every task cuts its own share, so that each batch is read by as many tasks as the whole would be."""

@@ -12,6 +12,7 @@ from merchflow.plans.updates.upserts import erp_messages
 from merchflow.session import side_by_side
 from merchflow.storage.keyed import KeyedTable
 from merchflow.storage.message_log import MessageLog
+from merchflow.storage.workspace import Workspace
 from merchflow.streaming.feeds import StreamJob
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -44,6 +45,11 @@ def _hourly_sums(rows: DataFrame) -> DataFrame:
     return rows.groupBy("hour_start").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
 
 
+def feed_quality(workspace: Workspace) -> KeyedTable:
+    """The shop feed's counts per hour, to which each batch adds its own."""
+    return KeyedTable(workspace, "feed_quality", "hour_start", _hourly_sums)
+
+
 def stream_feed_quality(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -54,7 +60,7 @@ def stream_feed_quality(
     """
     job = StreamJob(spark, "feed_quality", source_dir, output_dir, every)
     seen = MessageLog(job.workspace, "seen_web_messages", "change_id", "hour_start")
-    hours = KeyedTable(job.workspace, "feed_quality", "hour_start", _hourly_sums)
+    hours = feed_quality(job.workspace)
 
     def count(deliveries: DataFrame, batch_no: int) -> None:
         span = TimeSpan.of(deliveries, "hour_start")

@@ -31,13 +31,20 @@ def test_a_failed_close_exits_with_an_error_and_can_be_resumed(sources, workspac
 
 
 def test_a_job_takes_parameters_and_keeps_its_result(sources, workspace):
-    assert main(["run", "top_revenue_products", sources, workspace.root, "--set", "size=2", "--as-text"]) == 0
+    assert main(["run", "top_revenue_products", sources, workspace.root, "--set", "size=2", "--save", "text"]) == 0
     assert in_order(workspace.read("results/top_revenue_products").select("rank_no", "product_id")) == [(1, 10), (2, 1)]
 
     assert main(["run", "append_history_month", sources, workspace.root, "--set", "extract_date=2026-08-15"]) == 0
     assert in_order(workspace.read("revenue_history").select("extract_date").distinct()) == [(date(2026, 8, 15),)]
 
 
+def test_a_table_that_takes_updates_is_listed_as_one(sources, workspace, capsys):
+    assert main(["run", "upsert_master", sources, workspace.root]) == 0
+    capsys.readouterr()
+    assert main(["tables", workspace.root]) == 0
+    assert capsys.readouterr().out.split() == ["master", "10"]
+
+
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize("setting", ['expected={"products_merged": 11}', "colour=red"])
 def test_a_failed_check_or_an_unknown_parameter_is_an_error(sources, setting):

@@ -86,6 +86,12 @@ def test_segmenting_and_exporting_check_before_they_write(closed):
     assert files_under(closed.root) == before
 
 
+def test_stages_in_the_wrong_order_discard_nothing(closed):
+    with pytest.raises(MerchflowError, match="nothing to run"):
+        MonthlyClose(closed).run(start="export", until="clean")
+    assert closed.tables() == tables_of(*STAGES)
+
+
 def test_a_misspelt_figure_is_refused(workspace):
     with pytest.raises(MerchflowError, match="premium_wine"):
         MonthlyClose(workspace, Checks({"premium_wine": 30}))

@@ -9,7 +9,8 @@ from merchflow.jobs import JOBS
 from merchflow.operators.ordered import sort_into_files
 from merchflow.plans.catalogue.cleaning import clean, clean_listing
 from merchflow.plans.catalogue.products import merge
-from merchflow.plans.reports.revenue import top_revenue_products, total_revenue
+from merchflow.plans.reports.leaders import top_revenue_products
+from merchflow.plans.reports.revenue import total_revenue
 from merchflow.session import size_shuffles
 from merchflow.sources.tables import Extracts
 
@@ -83,7 +84,8 @@ def test_jobs_with_a_row_per_product_use_no_single_task_no_pairing_and_no_python
 
 def test_sorted_files_never_outnumber_what_their_names_can_order(spark, configure, plan_of):
     configure({"spark.sql.shuffle.partitions": "250000"})
-    assert re.search(r"rangepartitioning\(.*, 100000\)", plan_of(sort_into_files(spark.range(9).repartition(2), ["id"])))
+    plan = plan_of(sort_into_files(spark.range(9).repartition(2), ["id"]))
+    assert re.search(r"rangepartitioning\(.*, 100000\)", plan)
 
 
 def test_shuffles_are_widened_for_large_inputs_only(spark, configure):

@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from merchflow.outputs import open_output
 from merchflow.statements import with_shared_tables
 from merchflow.streaming.catalogue import stream_clean_listing, stream_ingest_erp_files
 from merchflow.streaming.feeds import StreamJob
 from merchflow.streaming.kpis import stream_live_kpis
 from merchflow.streaming.messages import stream_feed_quality, stream_land_changes, stream_premium_alerts
 from tests.comparing import assert_agrees_with_statement, assert_same_rows, in_order, run_sql
-from tests.made_up import as_table
+from tests.made_up import as_table, catalogue
 
 # For the jobs that store more than they return: a column of that other table, and what it must hold.
 SIDE_TABLES = {
@@ -74,6 +75,15 @@ def test_each_run_takes_only_the_new_files_however_old_they_are(spark, tmp_path,
     assert listing() == [("a", 2, 2)]
 
 
+def test_before_any_message_the_live_figures_are_those_of_the_month(spark, tmp_path):
+    for name, rows in catalogue([1.0, 2.5]).items():
+        pq.write_table(as_table(name, rows), tmp_path / f"{name}.parquet")
+    for feed in ("erp_changes", "web_changes"):
+        (tmp_path / f"{feed}.parquet").mkdir()
+    assert in_order(stream_live_kpis(spark, str(tmp_path))) == [(7.0, 2, 0, 2)]
+    assert stream_land_changes(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_job_with_an_interval_keeps_watching_its_folder(spark, tmp_path, workspace):
     deliver(tmp_path, "first.parquet", [{"row_no": 1, "sku": "a"}])
     with ThreadPoolExecutor() as pool:
@@ -83,6 +93,7 @@ def test_a_job_with_an_interval_keeps_watching_its_folder(spark, tmp_path, works
         [query] = spark.streams.active
         try:
             query.processAllAvailable()
+            assert open_output(spark, workspace.root).count("streamed_listing") == 1
             deliver(tmp_path, "second.parquet", [{"row_no": 2, "sku": "b"}])
             # The first wait may be answered by a look at the folder that began before the delivery.
             query.processAllAvailable()

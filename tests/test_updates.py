@@ -4,7 +4,8 @@ from datetime import datetime
 
 import pytest
 
-from merchflow.plans.updates.live_revenue import LiveRevenue, refresh_revenue
+from merchflow.outputs import open_output
+from merchflow.plans.updates.live_revenue import refresh_revenue
 from merchflow.plans.updates.price_in_force import sales_at_price_in_force
 from merchflow.plans.updates.upserts import upsert_listing, upsert_master
 from merchflow.statements import with_shared_tables
@@ -38,8 +39,9 @@ def test_refreshed_revenue_equals_a_recomputation_and_then_stays(spark, odd_sour
     total = "SELECT sum(revenue)::DOUBLE FROM updated_merged"
     for is_repeat in (False, True):
         assert refresh_revenue(spark, odd_sources, workspace.root).isEmpty() == is_repeat
-        assert_same_rows(LiveRevenue(workspace, "live_revenue").read(), run_sql(odd_sources, with_shared_tables(rows)))
-        assert_same_rows(workspace.read("live_total_revenue"), run_sql(odd_sources, with_shared_tables(total)))
+        stored = open_output(spark, workspace.root)
+        assert_same_rows(stored.read("live_revenue"), run_sql(odd_sources, with_shared_tables(rows)))
+        assert_same_rows(stored.read("live_total_revenue"), run_sql(odd_sources, with_shared_tables(total)))
 
 
 def test_a_sale_takes_the_price_set_at_or_before_its_moment(spark, tmp_path):
