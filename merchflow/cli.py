@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         return 1
     except (AnalysisException, SparkRuntimeException) as error:
-        log.error("%s", str(error).splitlines()[0])
+        log.error("%s", str(error).strip().splitlines()[0])
         return 1
     return 0
 

@@ -1,38 +1,53 @@
 """Money arithmetic.
 
-Amounts are doubles, but they are multiplied and added as whole cents. A double holds those exactly up
-to some 90 trillion euros, so a total does not depend on how its rows were partitioned. The rare price
-with a fraction of a cent takes a slower way through decimals, where half cents round as on paper.
+Amounts are doubles, but they are multiplied as whole cents, which is exact up to some 90 trillion euros a
+line, and added as decimals, so that a total of any size does not depend on how its rows were partitioned.
+The rare price with a fraction of a cent takes a slower way, on which half cents round as they do on paper.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def cents(amount: Column) -> Column:
-    """An amount as the nearest whole number of cents."""
+def _nearest_cents(amount: Column) -> Column:
     return F.rint(amount * 100)
 
 
+def _as_decimal(whole_number: Column) -> Column:
+    """By way of a bigint where it fits, since a direct cast formats every double as text."""
+    return F.coalesce(whole_number.try_cast("bigint"), whole_number.cast("decimal(28,0)"))
+
+
 def _fractional_value(price: Column, units: Column) -> Column:
     """Price times units as a decimal; null where the price is whole cents."""
-    return F.when(cents(price) / 100 != price, price.try_cast("decimal(26,12)") * units.cast("decimal(11,0)"))
+    is_fractional = _nearest_cents(price) / 100 != price
+    return F.when(is_fractional, price.try_cast("decimal(26,12)") * units.cast("decimal(11,0)"))
+
+
+def cents(amount: Column) -> Column:
+    """An amount as the nearest whole number of cents, in a type that adds up exactly."""
+    return _as_decimal(_nearest_cents(amount))
+
+
+def euros(whole_cents: Column) -> Column:
+    """The amount that a number of `cents` stands for."""
+    return (whole_cents / 100).cast("double")
 
 
 def line_value(price: Column, units: Column) -> Column:
     """Price times units, rounded half away from zero to cents; null if either is null, and never -0."""
     fractional = F.round(_fractional_value(price, units), 2).cast("double")
-    return F.coalesce(fractional, cents(price) * units / 100 + 0.0)
+    return F.coalesce(fractional, _nearest_cents(price) * units / 100 + 0.0)
 
 
 def money_sum(amount: Column) -> Column:
     """Aggregate: the sum of amounts that are already rounded to cents; null without values."""
-    return F.sum(cents(amount)) / 100
+    return euros(F.sum(cents(amount)))
 
 
 def value_sum(price: Column, units: Column) -> Column:
     """Aggregate: the sum of price times units, of which only the sum is rounded to cents; null without values."""
     fractional = _fractional_value(price, units)
-    whole = F.sum(F.when(fractional.isNull(), cents(price) * units)) / 100
-    mixed = F.sum(fractional) + F.zeroifnull(whole).try_cast("decimal(28,2)")
-    return F.coalesce(F.round(mixed, 2).cast("double"), whole)
+    whole = F.sum(F.when(fractional.isNull(), _as_decimal(_nearest_cents(price) * units)))
+    mixed = F.sum(fractional) + F.zeroifnull(whole / 100).cast("decimal(28,2)")
+    return F.coalesce(F.round(mixed, 2).cast("double"), euros(whole))

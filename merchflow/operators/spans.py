@@ -33,5 +33,5 @@ class TimeSpan(NamedTuple):
             return []
         ticks = (self.last - self.first) // _TICK + 1
         borders = sorted({ticks * part // parts for part in range(parts + 1)})
-        starts = [self.first + border * _TICK for border in borders]
-        return [TimeSpan(start, following - _TICK) for start, following in pairwise(starts)]
+        offsets = [(start * _TICK, (following - 1) * _TICK) for start, following in pairwise(borders)]
+        return [TimeSpan(self.first + start, self.first + end) for start, end in offsets]

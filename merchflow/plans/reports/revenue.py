@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from merchflow.functions.money import cents, money_sum
+from merchflow.functions.money import cents, euros, money_sum
 from merchflow.operators.ordered import running_sums
 from merchflow.plans.catalogue.products import (
     highest_first,
@@ -51,6 +51,6 @@ def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
         "product_id",
         "revenue_rank",
         "revenue",
-        (F.col("running_cents") / 100).alias("running_revenue"),
-        (F.col("running_cents") / totals["running_cents"]).alias("running_share"),
+        euros(F.col("running_cents")).alias("running_revenue"),
+        (F.col("running_cents").cast("double") / float(totals["running_cents"])).alias("running_share"),
     )

@@ -8,7 +8,7 @@ and the figures are read off the levels rather than off the catalogue.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchflow.functions.money import cents
+from merchflow.functions.money import cents, euros
 from merchflow.operators.scoring import Spread
 from merchflow.plans.catalogue.products import is_premium
 from merchflow.plans.updates.live_revenue import LiveRevenue, open_live_revenue
@@ -27,7 +27,7 @@ def _level_changes(products: DataFrame) -> DataFrame:
         "price",
         sign.alias("products"),
         F.when(F.isnotnull("revenue"), sign).alias("earners"),
-        (sign * cents(F.col("revenue"))).alias("revenue_cents"),
+        cents(sign * F.col("revenue")).alias("revenue_cents"),
     )
 
 
@@ -43,7 +43,7 @@ def _summarise(levels: DataFrame) -> DataFrame:
         return F.zeroifnull(F.sum(F.when(condition, F.col("products"))))
 
     return occupied.agg(
-        F.when(F.sum("earners") > 0, F.sum("revenue_cents") / 100).alias("total_revenue"),
+        F.when(F.sum("earners") > 0, euros(F.sum("revenue_cents"))).alias("total_revenue"),
         F.zeroifnull(F.sum("products")).alias("products_count"),
         products_where(premium).alias("premium_count"),
         products_where(~premium).alias("ordinary_count"),

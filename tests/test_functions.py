@@ -86,3 +86,9 @@ def test_money_sums_equal_decimal_arithmetic_under_any_partitioning(spark, parti
 
     assert of_rounded_lines == float(sum(Decimal(repr(to_cents(value))) for value in exact))
     assert rounded_once == to_cents(sum(exact))
+
+
+def test_no_cent_is_lost_beside_a_sum_that_a_double_cannot_hold(spark):
+    amounts = [*[8e13] * 50, *[0.01] * 7, *[-8e13] * 50]
+    rows = small_frame(spark, [(amount,) for amount in amounts], "amount double").coalesce(1)
+    assert tuple(rows.agg(money_sum(F.col("amount")), value_sum(F.col("amount"), F.lit(1))).first()) == (0.07, 0.07)

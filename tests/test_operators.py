@@ -162,6 +162,7 @@ def test_a_split_span_has_neither_gaps_nor_overlaps():
     assert (len(parts), parts[0].first, parts[-1].last) == (3, start, start + 10 * tick)
     assert all(earlier.last + tick == later.first for earlier, later in pairwise(parts))
     assert TimeSpan(start, start).split(3) == [TimeSpan(start, start)]
+    assert TimeSpan(datetime.min, datetime.max).split(2)[-1].last == datetime.max
     assert TimeSpan(None, None).split(3) == []
 
 
