@@ -16,9 +16,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     just been reduced to one row per key needs no shuffle, so a plain join would leave a hot key to one
     task. Joining on a hash of the key as well meets both conditions. Whether a side is small enough to
     broadcast instead is left to Spark, which checks its size.
-
-    A second lookup on the same key would rely on the first one's partitioning. Join the two tables to each
-    other instead, and look up once.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     for name in on:
@@ -26,6 +23,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
             raise TypeError(f"Key {name} is {row_types[name]} on one side and {table_types[name]} on the other.")
 
     table_keys = {name: f"_table_{name}" for name in on}
-    same_hash = F.xxhash64(*on) == F.xxhash64(*table_keys.values())
+    # With a seed of its own, a later lookup on the same key cannot rely on this one's partitioning either.
+    seed = F.lit(str(rows.semanticHash()))
+    same_hash = F.xxhash64(seed, *on) == F.xxhash64(seed, *table_keys.values())
     same_key = [F.col(name) == F.col(table_key) for name, table_key in table_keys.items()]
     return rows.join(table.withColumnsRenamed(table_keys), [same_hash, *same_key], how).drop(*table_keys.values())

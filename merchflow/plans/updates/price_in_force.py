@@ -31,8 +31,11 @@ def value_sales(cleaned: Extracts, readings: DataFrame, price_changes: DataFrame
     selling = materialise(merged.select("product_id", "sku", "price", "first", "last"))
 
     new_prices = price_changes.groupBy("product_id", "time").agg(F.max_by("price", "change_id").alias("new_price"))
-    repriced = previous_value(new_prices, "product_id", ["time"], "new_price", "old_price")
-    repriced = lookup(repriced, selling, ["product_id"]).where("time <= last.time")
+    repriced = (
+        lookup(previous_value(new_prices, "product_id", ["time"], "new_price", "old_price"), selling, ["product_id"])
+        .withColumn("old_price", F.coalesce("old_price", "price"))
+        .where("time <= last.time AND new_price IS DISTINCT FROM old_price")
+    )
 
     # A price change has no counter, so it sorts before a reading of the same moment and governs that sale too.
     counters = readings.groupBy("sku", "time").agg(F.max_by("counter", "change_id").alias("counter"))
@@ -41,7 +44,6 @@ def value_sales(cleaned: Extracts, readings: DataFrame, price_changes: DataFrame
         previous_value(timeline, "sku", ["time", "counter", "product_id"], "counter", "counter_before")
         .where("product_id IS NOT NULL")
         .withColumn("to_come", F.col("last.counter") - F.coalesce("counter_before", "first.counter"))
-        .withColumn("old_price", F.coalesce("old_price", "price"))
         .selectExpr("product_id", "stack(2, new_price, to_come, old_price, -to_come) AS (price, units)")
     )
     return (

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from merchflow.jobs import JOBS
+from merchflow.operators.joins import lookup
 from merchflow.operators.ordered import sort_into_files
 from merchflow.plans.catalogue.cleaning import clean, clean_listing
 from merchflow.plans.catalogue.products import merge
@@ -42,14 +43,30 @@ def test_master_and_bridge_are_joined_where_cleaning_left_them(spark, sample_sou
     assert plan_of(total_revenue(spark, sample_sources)).count("Exchange hashpartitioning(product_id") == 2
 
 
-def test_the_merge_splits_a_web_id_that_a_third_of_the_products_share(spark, configure, plan_of):
+@pytest.fixture
+def small_skew_limits(configure):
     configure(
         {
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
+
+
+@pytest.mark.usefixtures("small_skew_limits")
+def test_two_lookups_on_one_hot_key_are_both_split(spark, plan_of):
+    numbers = spark.range(90_000, numPartitions=4)
+    rows = numbers.selectExpr("xxhash64(id) AS payload", "if(id % 3 = 0, 0, id) AS key")
+    table = numbers.selectExpr("id % 90000 AS key").distinct()
+    size = lookup(lookup(rows, table, ["key"]), table, ["key"]).selectExpr("count(DISTINCT payload)")
+    assert size.collect()[0][0] == 90_000
+    assert plan_of(size).count("Join(skew=true)") == 2
+
+
+@pytest.mark.usefixtures("small_skew_limits")
+def test_the_merge_splits_a_web_id_that_a_third_of_the_products_share(spark, plan_of):
     numbers = spark.range(90_000, numPartitions=4).selectExpr("id AS row_no", "id AS product_id")
     bridge = numbers.selectExpr("*", "string(if(product_id % 3 = 0, 0, product_id)) AS id_web")
     posts = numbers.selectExpr("row_no", "string(product_id) AS sku", "'product' AS post_type", "1 AS post_modified")
