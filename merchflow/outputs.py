@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from merchflow.errors import SourceError
-from merchflow.plans.updates.live_revenue import LiveRevenue
+from merchflow.plans.updates.live_revenue import live_revenue
 from merchflow.plans.updates.upserts import StoredListing, StoredMaster
 from merchflow.storage.workspace import Workspace
 from merchflow.streaming.catalogue import depot_master, streamed_listing
@@ -18,8 +18,7 @@ def open_output(spark: SparkSession, output_dir: str) -> Workspace:
     updated_tables = (
         StoredMaster(workspace),
         StoredListing(workspace),
-        LiveRevenue(workspace, "live_revenue"),
-        LiveRevenue(workspace, "streamed_revenue"),
+        live_revenue(workspace),
         depot_master(workspace),
         streamed_listing(workspace),
         feed_quality(workspace),

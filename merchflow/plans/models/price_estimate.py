@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from merchflow.functions.text import words
 from merchflow.operators.scoring import measure
 from merchflow.plans.catalogue.products import read_products
+from merchflow.storage.scratch import materialise
 
 # Regions, ranges, bottle sizes and vintages are frequent words. With this few, the regression is solved
 # from one pass over the products, in which each task adds up a matrix of one megabyte.
@@ -33,7 +34,7 @@ def estimate_prices(products: DataFrame) -> DataFrame:
     vocabulary = _frequent_words(examples.where("is_training")) if known.std else []
     if vocabulary:
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        encoded = encoder.transform(examples)
+        encoded = materialise(encoder.transform(examples).drop("words"))
         # Spark scales the penalty by the number of rows and divides it by the label's deviation.
         penalty = PRIOR_PRODUCTS * known.std / known.count
         ridge = LinearRegression(

@@ -1,5 +1,7 @@
 """Revenue per product, kept current from both change feeds without going back to the extracts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from merchflow.functions.money import money_sum
 from merchflow.operators.dedup import keep_first
 from merchflow.operators.joins import lookup
 from merchflow.plans.catalogue.cleaning import clean, is_product_post
-from merchflow.plans.catalogue.products import REVENUE_COLUMNS, revenue, with_revenue
+from merchflow.plans.catalogue.products import revenue, with_revenue
 from merchflow.plans.updates.upserts import best_per_sku, erp_messages, last_per_product, web_messages
 from merchflow.sources.tables import Extracts, read_extracts, read_source
 from merchflow.storage.keyed import KeyedTable
@@ -15,7 +17,7 @@ from merchflow.storage.workspace import Workspace
 
 # What is kept of a product's ERP row and of its post. Each list starts with what ranks one version above another.
 _ERP_STATE = ["changed_at", "erp_change_id", "in_erp", "price"]
-_POST_STATE = ["is_product", "post_modified", "web_change_id", "post_title", "total_sales"]
+_POST_STATE = ["is_product", "post_modified", "web_change_id", "total_sales"]
 
 
 def _latest_revision(rows: DataFrame) -> DataFrame:
@@ -34,10 +36,12 @@ class LiveRevenue(KeyedTable):
     """A stored table of every bridge link with the best known versions of both its ends.
 
     Links whose product or listing does not exist yet are kept too, since a later message may supply it.
+    `details` are shop columns to carry along besides the sales.
     """
 
-    def __init__(self, workspace: Workspace, name: str):
+    def __init__(self, workspace: Workspace, name: str, details: Sequence[str] = ()):
         super().__init__(workspace, name, "product_id", _latest_revision)
+        self.details = details
 
     def start_from(self, cleaned: Extracts) -> None:
         """Start from a month's master, bridge and listing."""
@@ -53,7 +57,7 @@ class LiveRevenue(KeyedTable):
                 "old": F.lit(None).cast("struct<price: double, revenue: double>"),
             }
         )
-        self.reset(untouched.select("product_id", "sku", *_ERP_STATE, *_POST_STATE, "revision", "old"))
+        self.reset(untouched.select("product_id", "sku", *_ERP_STATE, *_POST_STATE, *self.details, "revision", "old"))
 
     def apply_messages(self, erp_feed: DataFrame, web_feed: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Store the products that these messages revise, and return each with its `old` and `new` earnings.
@@ -67,7 +71,7 @@ class LiveRevenue(KeyedTable):
         post_versions = best_per_sku(web_messages(web_feed)).withColumns(
             {"web_change_id": F.col("change_id"), "is_product": is_product_post()}
         )
-        erp, post = F.struct(*_ERP_STATE), F.struct(*_POST_STATE)
+        erp, post = F.struct(*_ERP_STATE), F.struct(*_POST_STATE, *self.details)
         offered = super().read().join(erp_versions.select("product_id", erp.alias("new_erp")), "product_id", "left")
         offered = lookup(offered, post_versions.select("sku", post.alias("new_post")), ["sku"], "left")
 
@@ -85,15 +89,13 @@ class LiveRevenue(KeyedTable):
 
     def read(self) -> DataFrame:
         """The revenue rows that a full merge of the extracts and all applied messages would give."""
-        return with_revenue(super().read().where(_is_merged())).select(*REVENUE_COLUMNS)
+        merged = super().read().where(_is_merged())
+        return with_revenue(merged.select("product_id", "sku", *self.details, "price", "total_sales"))
 
 
-def open_live_revenue(workspace: Workspace, source_dir: str, name: str) -> LiveRevenue:
-    """The live revenue table called `name`, which a first run stores from the monthly extracts."""
-    live = LiveRevenue(workspace, name)
-    if not live.exists():
-        live.start_from(clean(read_extracts(workspace.spark, source_dir)))
-    return live
+def live_revenue(workspace: Workspace) -> LiveRevenue:
+    """The up-to-date counterpart of the close's `revenue_by_product`."""
+    return LiveRevenue(workspace, "live_revenue", ["post_title"])
 
 
 def refresh_revenue(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,7 +106,9 @@ def refresh_revenue(spark: SparkSession, source_dir: str, output_dir: str | None
     refresh from the same feeds finds none. The total is stored as `live_total_revenue`.
     """
     workspace = Workspace(spark, output_dir)
-    live = open_live_revenue(workspace, source_dir, "live_revenue")
+    live = live_revenue(workspace)
+    if not live.exists():
+        live.start_from(clean(read_extracts(spark, source_dir)))
     erp_feed, web_feed = read_source(spark, source_dir, "erp_changes"), read_source(spark, source_dir, "web_changes")
     revised = live.apply_messages(erp_feed, web_feed)
     workspace.store("live_total_revenue", live.read().agg(money_sum(F.col("revenue")).alias("total_revenue")))

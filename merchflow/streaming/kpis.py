@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 
 from merchflow.functions.money import cents, euros
 from merchflow.operators.scoring import Spread
+from merchflow.plans.catalogue.cleaning import clean
 from merchflow.plans.catalogue.products import is_premium
-from merchflow.plans.updates.live_revenue import LiveRevenue, open_live_revenue
+from merchflow.plans.updates.live_revenue import LiveRevenue
 from merchflow.session import side_by_side
+from merchflow.sources.tables import read_extracts
 from merchflow.storage.keyed import KeyedTable
 from merchflow.storage.partitioned import PartitionedTable
 from merchflow.streaming.feeds import StreamJob
 
-_FEEDS = ("erp_changes", "web_changes")
+# The columns of each feed that bear on the figures.
+_FEEDS = {
+    "erp_changes": ["change_id", "product_id", "is_deleted", "price", "changed_at"],
+    "web_changes": ["change_id", "sku", "post_type", "total_sales", "post_modified"],
+}
 
 
 def _level_changes(products: DataFrame) -> DataFrame:
@@ -59,17 +65,18 @@ def stream_live_kpis(
     Returns the latest, which are those a close of the extracts with all messages applied would give.
     """
     job = StreamJob(spark, "live_kpis", source_dir, output_dir, every)
+    live = LiveRevenue(job.workspace, "live_kpi_products")
     levels = KeyedTable(job.workspace, "live_price_levels", "price", _sum_per_price, snapshot_every=1)
     published = PartitionedTable(job.workspace, "live_kpis", "batch_no")
 
-    def open_tables() -> LiveRevenue:
-        live = open_live_revenue(job.workspace, source_dir, "streamed_revenue")
+    def start_from_extracts() -> None:
+        if not live.exists():
+            live.start_from(clean(read_extracts(spark, source_dir)))
         if not levels.exists():
             levels.reset(_sum_per_price(_level_changes(live.read().withColumn("sign", F.lit(1)))))
-        return live
 
     def open_feeds() -> DataFrame:
-        erp, web = (job.open(feed).select(F.struct("*").alias(feed)) for feed in _FEEDS)
+        erp, web = (job.open(feed, columns).select(F.struct("*").alias(feed)) for feed, columns in _FEEDS.items())
         return erp.unionByName(web, allowMissingColumns=True)
 
     def update(batch: DataFrame, batch_no: int) -> None:
@@ -81,6 +88,6 @@ def stream_live_kpis(
         levels.apply(_level_changes(moves.select("sign", "earnings.*")), batch_no)
         published.replace(batch_no, _summarise(levels.read()))
 
-    live, feeds = side_by_side(spark, [open_tables, open_feeds])
+    _, feeds = side_by_side(spark, [start_from_extracts, open_feeds])
     job.run(feeds, update)
     return published.read().orderBy(F.desc("batch_no")).limit(1).drop("batch_no")
