@@ -84,6 +84,6 @@ def required_tables_check(spark: SparkSession, source_dir: str, output_dir: str
         close.export()
     except MissingTables as refusal:
         log.warning("%s", refusal)
-    counts = {name: workspace.count(name) for name in EXPORT_INPUTS if workspace.has(name)}
+    counts = {name: workspace.read(name).count() for name in workspace.tables() if name in EXPORT_INPUTS}
     found = [(name, name in counts, counts.get(name)) for name in EXPORT_INPUTS]
     return small_frame(spark, found, "table_name string, is_present boolean, row_count bigint")

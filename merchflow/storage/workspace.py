@@ -7,8 +7,7 @@ is missing to every later job, in this application or the next.
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -161,24 +160,18 @@ class Workspace:
         return self.read(name).count() if record is None or record.rows is None else record.rows
 
     def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL in which the workspace's tables go by their names, with '_' for any '/'."""
-        tables = {name.replace("/", "_"): name for name in self.tables()}
-        with temporary_views({view: self.read(name) for view, name in tables.items() if view in query.lower()}):
-            return self.spark.sql(query)
+        """Run a Spark SQL query in which the workspace's tables go by their names, with '_' for any '/'.
+
+        The names hold for this query alone, so they neither clash with the session's views nor replace them.
+        """
+        names = {name.replace("/", "_"): name for name in self.tables()}
+        frames = {alias: self.read(name) for alias, name in names.items() if alias in query.lower()}
+        if not frames:
+            return self.spark.sql(f"({query}\n)")
+        definitions = ", ".join(f"{alias} AS (SELECT * FROM {{_{alias}}})" for alias in frames)
+        literal_query = query.replace("{", "{{").replace("}", "}}")
+        placeholders = {f"_{alias}": frame for alias, frame in frames.items()}
+        return self.spark.sql(f"WITH {definitions} ({literal_query}\n)", **placeholders)
 
     def _record_path(self, name: str) -> str:
         return f"{self.root}/_records/{name.replace('/', '.')}.json"
-
-
-@contextmanager
-def temporary_views(frames: Mapping[str, DataFrame]) -> Iterator[None]:
-    """Make frames visible to SQL inside the block. A view that the session already has is not replaced."""
-    created = []
-    try:
-        for name, frame in frames.items():
-            frame.createTempView(name)
-            created.append(name)
-        yield
-    finally:
-        for name in created:
-            frames[name].sparkSession.catalog.dropTempView(name)

@@ -1,6 +1,7 @@
 """The command line, on a made-up catalogue of nine ordinary products and one premium one."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -28,6 +29,8 @@ def test_a_failed_close_exits_with_an_error_and_can_be_resumed(sources, workspac
     assert "segment_files/ordinary_wines" in capsys.readouterr().out
     assert main(["sql", workspace.root, "SELECT max(sku) FROM premium_wines"]) == 0
     assert "w10" in capsys.readouterr().out
+    assert main(["sql", workspace.root, "SELECT * FROM cheap_wines"]) == 1
+    assert "`cheap_wines` cannot be found" in caplog.text
 
 
 def test_a_job_takes_parameters_and_keeps_its_result(sources, workspace):
@@ -55,3 +58,6 @@ def test_every_job_is_listed_and_described(capsys):
     assert main(["list"]) == 0
     listed = capsys.readouterr().out.split()
     assert all(name in listed and main(["describe", name]) == 0 for name in JOBS)
+
+    guide = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in guide] == []

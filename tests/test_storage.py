@@ -41,12 +41,16 @@ def test_a_table_is_present_only_between_its_commit_and_its_discard(spark, works
         reopened.read("numbers")
 
 
-def test_tables_can_be_queried_by_name_without_leaving_views_behind(spark, workspace):
+def test_tables_can_be_queried_by_name_without_touching_the_sessions_views(spark, workspace):
+    spark.range(100).createTempView("wanted")
     workspace.store("report/numbers", spark.range(4))
     workspace.bind({"wanted": spark.range(2, 9)})
-    result = workspace.sql("SELECT sum(id) FROM report_numbers JOIN wanted USING (id)")
-    assert not spark.catalog.tableExists("report_numbers")
-    assert result.first()[0] == 5
+    query = "WITH common AS (FROM report_numbers JOIN wanted USING (id)) SELECT id, '{x}' FROM common ORDER BY id DESC"
+    result = workspace.sql(query)
+    views = [view.name for view in spark.catalog.listTables()]
+    spark.catalog.dropTempView("wanted")
+    assert views == ["wanted"]
+    assert list(map(tuple, result.collect())) == [(3, "{x}"), (2, "{x}")]
 
 
 def test_a_folder_that_no_workspace_made_is_never_overwritten(spark, workspace):
