@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from merchflow.operators.joins import lookup
 from merchflow.storage.scratch import materialise, materialise_observing
 
-# Contraction stops once the counted edges fit one task comfortably: these take 8 MB.
-REMAINDER_EDGES = 500_000
+# Contraction stops once the counted edges are too few to be worth more shuffles: these take 1.6 MB.
+REMAINDER_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:

@@ -1,7 +1,7 @@
 """The tables of a source folder.
 
 A table is `<name>.parquet`, a spreadsheet's text export `<name>.csv` or a workbook `<name>.xlsx`.
-Each may be one file or a folder of files.
+Each may be one file or a folder of files, which may be partitioned by any column.
 """
 
 from functools import partial
@@ -53,7 +53,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Scan one source with its declared schema. Parquet files are trusted to have it, so this starts no job."""
     path = source_path(spark, source_dir, name)
     if path.endswith(".parquet"):
-        return spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
+        return spark.read.schema(ddl(SCHEMAS[name])).parquet(path).selectExpr(*SCHEMAS[name])
     return read_checked_source(spark, source_dir, name)
 
 

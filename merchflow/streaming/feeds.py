@@ -52,7 +52,7 @@ class StreamJob:
             files = len(rows.inputFiles())
             self._files_found += files
             reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(files / BACKLOG_BATCHES)))
-        return reader.parquet(path)
+        return reader.parquet(path).select(rows.columns)
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Hand each micro-batch and its number to `handle`.

@@ -80,9 +80,7 @@ def stream_live_kpis(
         return erp.unionByName(web, allowMissingColumns=True)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        # Spark knows the size of a stored batch, and joins a small one without shuffling the catalogue.
-        stored = job.workspace.store("live_batch", batch)
-        erp_feed, web_feed = (stored.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in _FEEDS)
+        erp_feed, web_feed = (batch.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in _FEEDS)
         revised = live.apply_messages(erp_feed, web_feed, batch_no)
         moves = revised.selectExpr("stack(2, -1, old, 1, new) AS (sign, earnings)").where("earnings IS NOT NULL")
         levels.apply(_level_changes(moves.select("sign", "earnings.*")), batch_no)

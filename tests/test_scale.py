@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -10,10 +11,12 @@ from merchflow.operators.joins import lookup
 from merchflow.operators.ordered import sort_into_files
 from merchflow.plans.catalogue.cleaning import clean, clean_listing
 from merchflow.plans.catalogue.products import merge
+from merchflow.plans.history.months import read_monthly_products
 from merchflow.plans.reports.leaders import top_revenue_products
 from merchflow.plans.reports.revenue import total_revenue
 from merchflow.session import size_shuffles
-from merchflow.sources.tables import Extracts
+from merchflow.sources.tables import ARCHIVE_NAMES, Extracts
+from tests.made_up import OddShop, as_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -75,6 +78,15 @@ def test_the_merge_splits_a_web_id_that_a_third_of_the_products_share(spark, pla
     assert "Join(skew=true)" in plan_of(size)
 
 
+def test_one_month_of_a_partitioned_archive_is_read_alone(spark, tmp_path, plan_of):
+    tables, month = OddShop(seed=1).tables(), OddShop.MONTHS[2]
+    for name in ARCHIVE_NAMES:
+        pq.write_to_dataset(as_table(name, tables[name]), tmp_path / f"{name}.parquet", ["extract_date"])
+    products = read_monthly_products(spark, str(tmp_path), [month])
+    assert len(re.findall(rf"PartitionFilters: .*= {month}", plan_of(products, "formatted"))) == 3
+    assert [row[0] for row in products.select("extract_date").distinct().collect()] == [month]
+
+
 def test_a_top_list_sorts_nothing_whole(spark, sample_sources, plan_of):
     plan = plan_of(top_revenue_products(spark, sample_sources))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

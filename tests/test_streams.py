@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from merchflow.outputs import open_output
+from merchflow.sources.schemas import SCHEMAS
+from merchflow.sources.tables import read_source
 from merchflow.statements import with_shared_tables
 from merchflow.streaming.catalogue import stream_clean_listing, stream_ingest_erp_files
 from merchflow.streaming.feeds import StreamJob
@@ -75,6 +78,15 @@ def test_each_run_takes_only_the_new_files_however_old_they_are(spark, tmp_path,
     assert listing() == [("a", 2, 2)]
 
 
+def test_a_feed_may_arrive_in_folders_named_by_an_undeclared_column(spark, tmp_path):
+    folder = tmp_path / "erp_changes.parquet" / "depot=north"
+    folder.mkdir(parents=True)
+    message = {"change_id": 1, "product_id": 7, "changed_at": datetime(2026, 8, 1), "sent_at": datetime(2026, 8, 2)}
+    pq.write_table(as_table("erp_changes", [message]), folder / "first.parquet")
+    for rows in (stream_land_changes(spark, str(tmp_path)), read_source(spark, str(tmp_path), "erp_changes")):
+        assert (rows.columns, rows.count()) == (list(SCHEMAS["erp_changes"]), 1)
+
+
 def test_before_any_message_the_live_figures_are_those_of_the_month(spark, tmp_path):
     for name, rows in catalogue([1.0, 2.5]).items():
         pq.write_table(as_table(name, rows), tmp_path / f"{name}.parquet")
