@@ -14,7 +14,8 @@ def parse_number(text: Column, data_type: str) -> Column:
     # fraction of any length can be cut to two digits before it meets a fixed-size decimal.
     short = F.regexp_replace(text, r"(\.[0-9])0*([1-9]?)[0-9]*", "$1$2")
     rounded = F.bround(short.try_cast("decimal(22,2)")).try_cast(data_type)
-    return F.when(text.rlike(PLAIN_NUMBER), F.coalesce(text.try_cast(data_type), rounded))
+    whole = F.when(text.contains("."), rounded).otherwise(text.try_cast(data_type))
+    return F.when(text.rlike(PLAIN_NUMBER), whole)
 
 
 def round_to_integer(number: Column, data_type: str) -> Column:

@@ -7,7 +7,6 @@ from merchflow.functions.text import loose_id, normalise_key
 from merchflow.operators.components import connected_components
 from merchflow.operators.joins import lookup
 from merchflow.plans.catalogue.cleaning import bridge_of, listing_of, master_of, skus_of
-from merchflow.plans.catalogue.products import linked_products
 from merchflow.sources.tables import Extracts, read_extracts, read_source
 from merchflow.storage.scratch import materialise
 
@@ -118,14 +117,17 @@ def near_miss_links(spark: SparkSession, source_dir: str) -> DataFrame:
     characters, a trailing '.0' or leading zeros. The smallest of them is suggested.
     """
     raw = read_extracts(spark, source_dir)
-    links, skus = linked_products(master_of(raw.erp), bridge_of(raw.bridge)), skus_of(raw.web)
-    unmatched = lookup(links, skus, ["sku"], "left_anti").withColumn("loose_id", loose_id("id_web"))
+    links, skus = _claims(raw).where("in_master").withColumn("sku", F.col("id_web")), skus_of(raw.web)
+    # Never null, or Spark would infer a null test from the join and work the form out for every raw row.
+    form = F.coalesce(loose_id("sku"), F.lit("")).alias("form")
+    unmatched = lookup(links, skus, ["sku"], "left_anti").select("product_id", "id_web", form)
     unclaimed = (
         skus.join(links.select("sku").distinct(), "sku", "left_anti")
-        .groupBy(loose_id("sku").alias("loose_id"))
-        .agg(F.min("sku").alias("suggested_sku"), F.count("*").alias("candidates"))
+        .select("sku", form)
+        .groupBy("form")
+        .agg(F.min("sku").alias("suggested_sku"), F.count_if(F.col("form") != "").alias("candidates"))
     )
-    return lookup(unmatched, unclaimed, ["loose_id"]).select("product_id", "id_web", "suggested_sku", "candidates")
+    return lookup(unmatched, unclaimed.where("candidates > 0"), ["form"]).drop("form")
 
 
 def identifier_groups(links: DataFrame) -> DataFrame:
