@@ -39,7 +39,8 @@ def bridge_relinks(spark: SparkSession, source_dir: str) -> DataFrame:
 
     `previous_holder` names the product that had the new id before, as when a column was pasted one row off.
     """
-    bridge = bridge_of(read_source(spark, source_dir, "liaison_archive"), [MONTH])
+    # The join implies this filter for one of the bridge's two uses. Giving it to both lets them share a shuffle.
+    bridge = bridge_of(read_source(spark, source_dir, "liaison_archive").where(F.isnotnull(MONTH)), [MONTH])
     history = Window.partitionBy("product_id").orderBy(MONTH)
     changes = bridge.select(
         MONTH,

@@ -19,7 +19,7 @@ from merchflow.storage.delimited import read_delimited, write_delimited
 from merchflow.storage.files import Files
 from merchflow.storage.scratch import scratch_folder, write_observing
 
-_TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*(/[a-z][a-z0-9_]*)?")
+_TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*(/[a-z][a-z0-9_]*|\.parquet)?")
 
 
 @dataclass(frozen=True)
@@ -129,7 +129,7 @@ class Workspace:
     def tables(self) -> list[str]:
         """The names of all present tables. A bound frame hides the stored parts it is made of."""
         entries = self.files.names(f"{self.root}/_records")
-        recorded = (entry.removesuffix(".json").replace(".", "/") for entry in entries)
+        recorded = (entry.removesuffix(".json").replace("-", "/") for entry in entries)
         stored = [name for name in recorded if name.split("/")[0] not in self._views and self.has(name)]
         return sorted([*stored, *self._views])
 
@@ -164,7 +164,7 @@ class Workspace:
 
         The names hold for this query alone, so they neither clash with the session's views nor replace them.
         """
-        names = {name.replace("/", "_"): name for name in self.tables()}
+        names = {name.removesuffix(".parquet").replace("/", "_"): name for name in self.tables()}
         frames = {alias: self.read(name) for alias, name in names.items() if alias in query.lower()}
         if not frames:
             return self.spark.sql(f"({query}\n)")
@@ -174,4 +174,4 @@ class Workspace:
         return self.spark.sql(f"WITH {definitions} ({literal_query}\n)", **placeholders)
 
     def _record_path(self, name: str) -> str:
-        return f"{self.root}/_records/{name.replace('/', '.')}.json"
+        return f"{self.root}/_records/{name.replace('/', '-')}.json"

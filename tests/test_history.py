@@ -4,6 +4,8 @@ from datetime import date
 
 import pytest
 
+from merchflow.errors import UnsafeOutput
+from merchflow.plans.history.archive import archive_extracts
 from merchflow.plans.history.backfill import (
     append_history_month,
     backfill_monthly_kpis,
@@ -35,6 +37,22 @@ def sources(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("history"), **archived(months), **catalogue([11.0, 21.0]))
 
 
+def test_months_archived_one_by_one_feed_the_history_jobs(spark, tmp_path, workspace):
+    for month, prices in [(MAY, [1.0, 2.0]), (JUNE, [9.0] * 5), (JUNE, [4.0])]:
+        held = archive_extracts(spark, write_sources(tmp_path / "sources", **catalogue(prices)), workspace.root, month)
+    assert in_order(held) == [(name, *size) for name in ARCHIVE_NAMES for size in [(MAY, 2), (JUNE, 1)]]
+    history = backfill_monthly_kpis(spark, workspace.root)
+    assert in_order(history.select("extract_date", "total_revenue")) == [(MAY, 6.0), (JUNE, 8.0)]
+
+
+def test_an_archive_kept_by_someone_else_is_left_alone(spark, tmp_path):
+    sources = write_sources(tmp_path, **catalogue([1.0]))
+    before = files_under(sources)
+    with pytest.raises(UnsafeOutput):
+        archive_extracts(spark, sources, sources)
+    assert files_under(sources) == before
+
+
 def test_only_released_months_are_published(spark, sources, workspace):
     verdicts = monthly_release_gate(spark, sources, workspace.root)
     assert in_order(verdicts) == [
