@@ -1,7 +1,7 @@
 """Every job by topic and by name. Each takes a session and a source folder, and returns a DataFrame."""
 
 from merchflow.plans.catalogue import cleaning, depot_files, products
-from merchflow.plans.history import archive, backfill, changes, counters, trends
+from merchflow.plans.history import archive, backfill, changes, counters, relinks, trends
 from merchflow.plans.models import forecast, price_estimate, segments
 from merchflow.plans.monthly import runs, stages
 from merchflow.plans.quality import controls, duplicates, links, monitoring
@@ -77,7 +77,8 @@ TOPICS = {
         changes.master_changes_since_archive,
         changes.price_history,
         changes.mistyped_prices,
-        changes.bridge_relinks,
+        relinks.bridge_relinks,
+        relinks.bridge_paste_shifts,
         counters.monthly_sales_revenue,
         counters.sales_counter_falls,
         trends.revenue_change_breakdown,

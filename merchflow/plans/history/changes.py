@@ -1,11 +1,10 @@
-"""What changed in the ERP and the bridge from one extract to the next."""
+"""What changed in the ERP from one extract to the next."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchflow.operators.joins import lookup
 from merchflow.operators.periods import calendar, old_beside_new, validity_periods
-from merchflow.plans.catalogue.cleaning import bridge_of, clean_master, master_of
+from merchflow.plans.catalogue.cleaning import clean_master, master_of
 from merchflow.plans.history.months import MONTH
 from merchflow.sources.schemas import ERP_VALUES
 from merchflow.sources.tables import read_source
@@ -34,30 +33,6 @@ def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return validity_periods(master_of(archive, [MONTH]), "product_id", MONTH, "price", calendar(archive, MONTH))
 
 
-def bridge_relinks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Products whose web id changed between bridges, which moves sales without failing any check.
-
-    `previous_holder` names the product that had the new id before, as when a column was pasted one row off.
-    """
-    # The join implies this filter for one of the bridge's two uses. Giving it to both lets them share a shuffle.
-    bridge = bridge_of(read_source(spark, source_dir, "liaison_archive").where(F.isnotnull(MONTH)), [MONTH])
-    history = Window.partitionBy("product_id").orderBy(MONTH)
-    changes = bridge.select(
-        MONTH,
-        "product_id",
-        F.lag(MONTH).over(history).alias("previous_date"),
-        F.lag("id_web").over(history).alias("old_id_web"),
-        F.col("id_web").alias("new_id_web"),
-    ).where("previous_date IS NOT NULL AND old_id_web IS DISTINCT FROM new_id_web")
-    holders = bridge.groupBy(F.col(MONTH).alias("previous_date"), F.col("id_web").alias("new_id_web")).agg(
-        F.min("product_id").alias("previous_holder")
-    )
-    kind = F.when(F.isnull("old_id_web"), "linked").when(F.isnull("new_id_web"), "unlinked").otherwise("relinked")
-    return lookup(changes, holders, ["previous_date", "new_id_web"], "left").select(
-        MONTH, "product_id", "previous_date", kind.alias("change_type"), "old_id_web", "new_id_web", "previous_holder"
-    )
-
-
 def mistyped_prices(spark: SparkSession, source_dir: str, tolerance: float = 1.5) -> DataFrame:
     """Current ERP prices that look like the product's usual price with the decimal point in the wrong place.
 

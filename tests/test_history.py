@@ -14,6 +14,7 @@ from merchflow.plans.history.backfill import (
 )
 from merchflow.plans.history.changes import mistyped_prices
 from merchflow.plans.history.counters import sales_counter_falls
+from merchflow.plans.history.relinks import bridge_paste_shifts
 from merchflow.plans.reports.stock import stock_cover
 from merchflow.sources.tables import ARCHIVE_NAMES, EXTRACT_NAMES
 from tests.comparing import files_under, in_order
@@ -97,6 +98,16 @@ def test_storing_a_month_again_replaces_it_and_rewrites_no_other(spark, sources,
     assert june and files_under(f"{workspace.path('revenue_history')}/extract_date={JUNE}") == june
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_shifted_block_and_its_repair_are_found_but_not_a_swap(spark, tmp_path):
+    months = {month: catalogue([5.0] * 40) for month in (APRIL, MAY, JUNE)}
+    bridge = months[MAY]["raw_liaison"]
+    for product_id, source in [*((key, key - 1) for key in range(3, 31)), (35, 36), (36, 35)]:
+        bridge[product_id - 1]["id_web"] = f"w{source}"
+    blocks = bridge_paste_shifts(spark, write_sources(tmp_path, **archived(months)))
+    assert in_order(blocks) == [(MAY, 43, 70, 3, 30, 28), (JUNE, 83, 110, 3, 30, 28)]
+
+
 def test_a_slipped_decimal_point_is_told_from_a_price_rise(spark, tmp_path):
     months = {APRIL: catalogue([19.9] * 4), MAY: catalogue([199.0] * 4), JUNE: catalogue([19.9] * 4)}
     sources = write_sources(tmp_path, **archived(months), **catalogue([215.0, 0.2, 19.9, 80.0, 5.0]))
