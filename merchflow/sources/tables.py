@@ -40,13 +40,14 @@ def source_key(name: str) -> Column:
 
 
 def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
-    """Where a source lies; fails naming the path if it is not there."""
-    files = Files(spark, str(source_dir))
+    """Where a source lies. Fails naming the paths if it is not there, or is there in two formats."""
     candidates = [f"{source_dir}/{name}.{suffix}" for suffix in _FORMATS]
-    path = next(filter(files.exists, candidates), None)
-    if path is None:
+    found = list(filter(Files(spark, str(source_dir)).exists, candidates))
+    if not found:
         raise SourceError(f"Source {name} is missing: there is no {' or '.join(candidates)}")
-    return path
+    if len(found) > 1:
+        raise SourceError(f"Source {name} is ambiguous: there are {' and '.join(found)}")
+    return found[0]
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

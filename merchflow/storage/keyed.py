@@ -93,7 +93,8 @@ class KeyedTable:
 
     def _layers(self) -> list[Record]:
         """The latest snapshot and the batches after it, oldest first."""
-        folders = self.workspace.files.names(self.workspace.path(self.name))
+        entries = self.workspace.files.names(self.workspace.path(self.name))
+        folders = [entry for entry in entries if entry.startswith("part_")]
         records = filter(None, (self.workspace.record(f"{self.name}/{folder}") for folder in folders))
         layers = []
         for record in sorted(records, key=lambda record: record.labels["version"]):

@@ -54,6 +54,12 @@ def test_a_missing_source_is_named_with_its_path(spark, tmp_path):
         read_source(spark, str(tmp_path), "raw_web")
 
 
+def test_a_source_in_two_formats_is_refused(spark, tmp_path):
+    (tmp_path / "raw_web.xlsx").touch()
+    with pytest.raises(SourceError, match="raw_web is ambiguous"):
+        read_source(spark, write_sources(tmp_path), "raw_web")
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     pq.write_table(pa.table({"row_no": [1], "product_id": [1]}), tmp_path / "raw_liaison.parquet")
     with pytest.raises(SourceError, match="lacks the columns id_web"):
