@@ -48,7 +48,8 @@ def running_sums(
 
     so_far = Window.partitionBy("_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.sum(term).over(so_far) + F.col("_carried")[name] for name, term in terms.items()}
-    return _attach(ranges, carried, subtotals.schema).withColumns(sums).drop(*_BOOKKEEPING), totals
+    one_per_task = _attach(ranges, carried, subtotals.schema).repartitionById(max(len(carried), 1), "_range")
+    return one_per_task.withColumns(sums).drop(*_BOOKKEEPING), totals
 
 
 def previous_value(rows: DataFrame, key: str, order: Sequence[Column | str], value: str, alias: str) -> DataFrame:
@@ -125,15 +126,19 @@ def number_records(records: DataFrame, alias: str) -> DataFrame:
     """
     metadata = records.metadataColumn("_metadata")
     marked = records.withColumn("_file", metadata["file_path"])
-    if "row_index" in records.select(metadata).schema[0].dataType.names:
-        in_file = metadata["row_index"] + 1
-    else:
-        marked = marked.withColumn("_position", F.monotonically_increasing_id())
-        in_file = F.row_number().over(Window.partitionBy("_file").orderBy("_position"))
     offsets, total = [], 0
-    for path, size in sorted(marked.groupBy("_file").count().collect()):
-        offsets.append((path, total))
+    for file_no, (path, size) in enumerate(sorted(marked.groupBy("_file").count().collect())):
+        offsets.append((path, file_no, total))
         total += size
-    files = small_frame(records.sparkSession, offsets, "_file string, _offset bigint")
-    numbered = marked.withColumn("_in_file", in_file).join(files, "_file")
+    files = small_frame(records.sparkSession, offsets, "_file string, _file_no int, _offset bigint")
+
+    if "row_index" in records.select(metadata).schema[0].dataType.names:
+        numbered = marked.withColumn("_in_file", metadata["row_index"] + 1).join(files, "_file")
+    else:
+        numbered = (
+            marked.withColumn("_position", F.monotonically_increasing_id())
+            .join(files, "_file")
+            .repartitionById(max(len(offsets), 1), "_file_no")
+            .withColumn("_in_file", F.row_number().over(Window.partitionBy("_file_no").orderBy("_position")))
+        )
     return numbered.select((F.col("_offset") + F.col("_in_file")).alias(alias), records["*"])

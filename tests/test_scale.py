@@ -111,6 +111,11 @@ def test_jobs_with_a_row_per_product_use_no_single_task_no_pairing_and_no_python
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
+def test_each_sorted_range_is_summed_by_a_task_of_its_own(spark, sample_sources, plan_of):
+    plan = plan_of(JOBS["revenue_concentration"](spark, sample_sources))
+    assert re.findall(r" Exchange (\w+)", plan) == ["shufflepartitionidpassthrough"]
+
+
 def test_sorted_files_never_outnumber_what_their_names_can_order(spark, configure, plan_of):
     configure({"spark.sql.shuffle.partitions": "250000"})
     plan = plan_of(sort_into_files(spark.range(9).repartition(2), ["id"]))
