@@ -64,6 +64,7 @@ def previous_value(rows: DataFrame, key: str, order: Sequence[Column | str], val
         .agg(F.max_by(F.struct(key, value), "_position").alias("_carried"))
     )
     ending_of = {range_no: ending.asDict() for range_no, ending in endings.collect()}
+    # All ranges after the last one that holds a value inherit the same, so they share one summary.
     last_range = max(ending_of, default=-1) + 1
     carried, latest = [], None
     for range_no in range(last_range + 1):

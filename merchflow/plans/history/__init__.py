@@ -1 +1 @@
-"""Jobs over the archive of earlier extracts. All months are computed together, never in a loop."""
+"""Jobs over the archive of earlier extracts. All months are computed together."""

@@ -30,8 +30,8 @@ def backfill_monthly_kpis(
 ) -> DataFrame:
     """Recompute total revenue and the product and segment counts of archived months, each from its own extracts.
 
-    The figures replace those months, by default all, in the stored history `monthly_kpis`, which is returned.
-    A month that lacks a source has no products and gets no row.
+    The figures replace those months in the stored history `monthly_kpis`, which is returned. By default these
+    are all months that have merged products. A month named in `months` loses its row if it has none.
     """
     products = materialise(read_monthly_products(spark, source_dir, months).select(MONTH, "price", "revenue"))
     figures = (
@@ -45,7 +45,12 @@ def backfill_monthly_kpis(
         )
     )
     history = PartitionedTable(Workspace(spark, output_dir), "monthly_kpis", MONTH)
-    history.replace_found(figures)
+    if months is None:
+        history.replace_found(figures)
+    else:
+        figures = materialise(figures)
+        for month in months:
+            history.replace(month, figures.where(F.col(MONTH) == month).drop(MONTH))
     return history.read()
 
 

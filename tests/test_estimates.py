@@ -150,6 +150,13 @@ def test_estimates_without_prices_or_without_text(spark, tmp_path, prices, wante
     assert_same_rows(found.select("estimated_price"), [(price,) for price in wanted])
 
 
+def test_words_that_every_listing_has_suggest_the_mean_price(spark, tmp_path):
+    tables = catalogue([2.0, 8.0, None])
+    tables["raw_web"] = [{**post, "post_title": "vin rouge"} for post in tables["raw_web"]]
+    found = estimate_price_from_listing(spark, write_sources(tmp_path, **tables))
+    assert [row.estimated_price for row in found.collect()] == pytest.approx([4.0] * 3)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_last_month(spark, data_dir, scale):
     found = forecast_sku_sales(spark, str(data_dir / scale)).where("actual_units >= 0").toPandas()

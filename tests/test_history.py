@@ -87,6 +87,9 @@ def test_one_month_of_figures_can_be_corrected_alone(spark, sources, workspace,
     history = backfill_monthly_kpis(spark, corrected, workspace.root, months=[MAY])
     assert in_order(history.select("extract_date", "total_revenue")) == [(APRIL, 60.0), (MAY, 4.0), (JUNE, 70.0)]
 
+    history = backfill_monthly_kpis(spark, corrected, workspace.root, months=[JUNE])
+    assert in_order(history.select("extract_date")) == [(APRIL,), (MAY,)]
+
 
 def test_storing_a_month_again_replaces_it_and_rewrites_no_other(spark, sources, workspace, tmp_path):
     append_history_month(spark, sources, workspace.root, attempts=1)
