@@ -13,6 +13,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The full URI of a path that may be relative or lack a scheme."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
@@ -34,9 +38,12 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._system.create(self._path(path), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -49,3 +56,8 @@ class Files:
             raise FileExistsError(folder)
         self.create_folder(folder)
         self._system.deleteOnExit(self._path(folder))
+
+    def remove_temporary(self, folder: str) -> None:
+        """Remove a folder early that `create_temporary` made in this application. Any other is left alone."""
+        if self._system.cancelDeleteOnExit(self._path(folder)):
+            self._system.delete(self._path(folder), True)

@@ -3,8 +3,10 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from merchflow.errors import UnsafeOutput
 from merchflow.storage.files import Files
@@ -16,15 +18,19 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise UnsafeOutput("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="merchflow-"))
+    context.setCheckpointDir(_temporary_folder(spark, f"file:{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as the application."""
-    folder = f"{shared_root(spark)}/merchflow-{uuid.uuid4().hex}"
+    return _temporary_folder(spark, shared_root(spark))
+
+
+def _temporary_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/merchflow-{uuid.uuid4().hex}"
     Files(spark, folder).create_temporary(folder)
     return folder
 
@@ -39,15 +45,42 @@ def write_observing(rows: DataFrame, figures: Mapping[str, Column], write: Calla
     return observation.get
 
 
+class Scratch:
+    """A new folder of intermediate tables. As a context manager it is removed on exit, else with the application."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        Files(self._spark, self._folder).remove_temporary(self._folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once for several readers. As Parquet, each reader scans only the columns it needs."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def keep_observing(self, rows: DataFrame, figures: Mapping[str, Column]) -> tuple[DataFrame, dict]:
+        """`keep`, along with aggregates taken during the write."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        observed = write_observing(rows, figures, lambda frame: frame.write.parquet(path))
+        return self._spark.read.schema(rows.schema).parquet(path), observed
+
+    def keep_counting(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """`keep`, along with the number of rows."""
+        stored, figures = self.keep_observing(rows, {"rows": F.count("*")})
+        return stored, figures["rows"]
+
+
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once for several readers. As Parquet, each reader scans only the columns it needs."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Keep `rows` for as long as the application, which a result that is returned to the caller may need."""
+    return Scratch(rows.sparkSession).keep(rows)
 
 
 def materialise_observing(rows: DataFrame, figures: Mapping[str, Column]) -> tuple[DataFrame, dict]:
     """`materialise`, along with aggregates taken during the write."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    observed = write_observing(rows, figures, lambda frame: frame.write.parquet(path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observed
+    return Scratch(rows.sparkSession).keep_observing(rows, figures)
