@@ -5,36 +5,27 @@ removes a constant share of the nodes whatever the graph's shape, so long chains
 many steps. A node with many neighbours is only ever aggregated or looked up, never gathered.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchflow.operators.joins import lookup
-from merchflow.storage.scratch import materialise, materialise_observing
+from merchflow.storage.scratch import Scratch, materialise
 
-# Contraction stops once the counted edges are too few to be worth more shuffles: these take 1.6 MB.
-REMAINDER_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges given as two bigint columns: each `node`, and as `component` one node of its component."""
-    steps = []
-    edges, size = _counted(edges.toDF("a", "b"))
-    while size > remainder_edges:
-        steps.append(materialise(_leaders(edges, seed=len(steps))))
-        edges, size = _counted(_edges_between_leaders(edges, steps[-1]))
-
-    labels = materialise(_label_remainder(edges))
-    for leaders in reversed(steps):
-        inherited = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = materialise(inherited.select("node", F.coalesce("component", "leader").alias("component")))
-    return labels
-
+    with Scratch(edges.sparkSession) as scratch:
+        steps, edges, unfinished = [], scratch.keep(edges.toDF("a", "b")), True
+        while unfinished:
+            # A draw serves two steps: the first moves a hub's edges to its lowest neighbour, the second folds them.
+            steps.append(scratch.keep(_leaders(edges, seed=len(steps) // 2)))
+            edges, unfinished = scratch.keep_counting(_edges_between_leaders(edges, steps[-1]))
 
-def _counted(edges: DataFrame) -> tuple[DataFrame, int]:
-    stored, figures = materialise_observing(edges, {"size": F.count("*")})
-    return stored, figures["size"]
+        labels = steps.pop().withColumnRenamed("leader", "component")
+        while steps:
+            inherited = lookup(steps.pop(), labels.withColumnRenamed("node", "leader"), ["leader"], "left")
+            labels = inherited.select("node", F.coalesce("component", "leader").alias("component"))
+        return materialise(labels)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -52,17 +43,3 @@ def _edges_between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), [end])
     ends = ("leader_a", "leader_b")
     return edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).where("a < b").distinct()
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    # Nested, so that it travels to the executors by value and they need not have this package.
-    def label(table: pa.Table) -> pa.Table:
-        nodes, places = np.unique(np.concatenate([table["a"], table["b"]]), return_inverse=True)
-        ends, root = places.reshape(2, -1), np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table({"node": nodes, "component": nodes[root]})
-
-    return edges.groupBy().applyInArrow(label, "node bigint, component bigint")

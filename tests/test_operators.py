@@ -112,11 +112,10 @@ def test_clipping_goes_on_until_nothing_is_removed(spark):
     assert (kept.count, kept.mean, kept.std) == pytest.approx((30, statistics.mean(core), statistics.pstdev(core)))
 
 
-@pytest.mark.parametrize("remainder_edges", [15, 10_000], ids=["contracted", "small"])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, remainder_edges):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain, star, pair = random.Random(2).sample(range(100), 100), list(range(200, 300)), [-(2**63), 2**63 - 1]
     edges = [*pairwise(chain), *((250, leaf) for leaf in star), pair, pair]
-    labelled = connected_components(small_frame(spark, edges, "a bigint, b bigint"), remainder_edges)
+    labelled = connected_components(small_frame(spark, edges, "a bigint, b bigint"))
     members = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(nodes for _, nodes in members.collect()) == [pair, sorted(chain), star]
 
