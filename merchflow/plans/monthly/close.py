@@ -6,6 +6,7 @@ them. Counts and totals are taken during the writes, so most checks cost no pass
 
 import logging
 from collections.abc import Iterable, Mapping
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,12 @@ EXPORT_INPUTS = ("revenue_by_product", "total_revenue", *SEGMENT_TABLES)
 # What a close can be held to: the rows of each stage table, but for `total_revenue` its amount.
 FIGURES = (*STAGES["load"], *STAGES["clean"], *STAGES["merge"], *STAGES["segment"], "duplicate_skus")
 
+_RUN_NOTE = "monthly_close"
+_NEW_RUN = {"expected": {}, "structural": True, "threshold": PREMIUM_THRESHOLD, "report_as_text": False, "attempt": 0}
+
+# The first stage whose tables depend on each setting.
+_SHAPED_BY = {"threshold": "segment", "report_as_text": "export"}
+
 
 def require_known_figures(names: Iterable[str]) -> None:
     """Fail on an expected figure of another name, since a misspelt one would never be checked."""
@@ -73,28 +80,44 @@ class MonthlyClose:
 
     `threshold` is the z-score above which a product is premium. `report_as_text` publishes the revenue
     report as delimited text, like the segment files, instead of Parquet.
+
+    A run's settings are stored with it, and a restart keeps each one that it is not given anew. That holds for
+    every expected figure by itself: to withdraw one, expect None.
     """
 
     def __init__(
         self,
         workspace: Workspace,
         checks: Checks | None = None,
-        threshold: float = PREMIUM_THRESHOLD,
-        report_as_text: bool = False,
+        threshold: float | None = None,
+        report_as_text: bool | None = None,
     ):
         self.spark = workspace.spark
         self.workspace = workspace
-        self.checks = checks or Checks()
-        self.threshold = threshold
-        self.report_as_text = report_as_text
-        self.attempt = 1
-        require_known_figures(self.checks.expected)
+        given = {**(asdict(checks) if checks else {}), "threshold": threshold, "report_as_text": report_as_text}
+        self._given = {name: value for name, value in given.items() if value is not None}
+        require_known_figures(self._given.get("expected", {}))
+        self._follow(_NEW_RUN)
 
     def run(self, sources: str | Extracts | None = None, start: str = "load", until: str = "export") -> None:
         """Run the stages from `start` to `until`. Only loading needs `sources`: a folder or the three extracts.
 
-        What an earlier run left from `start` on is discarded first, so it can never pass for this run's result.
+        Loading begins a new run, and any later start restarts the stored one. What an earlier run left from
+        `start` on is discarded first, so it can never pass for this run's result.
         """
+        self._attempt(_NEW_RUN if start == "load" else self.workspace.note(_RUN_NOTE), sources, start, until)
+
+    def resume(self, sources: str | Extracts | None = None) -> None:
+        """Continue a stopped run from the first stage that is not completely stored, or whose settings change."""
+        earlier = self.workspace.note(_RUN_NOTE)
+        self._follow(earlier or _NEW_RUN)
+        outdated = {stage for name, stage in _SHAPED_BY.items() if earlier and earlier[name] != getattr(self, name)}
+        for stage, tables in STAGES.items():
+            if stage in outdated or not all(map(self.workspace.record, tables)):
+                self._attempt(earlier, sources, stage, "export")
+                return
+
+    def _attempt(self, earlier: Mapping | None, sources: str | Extracts | None, start: str, until: str) -> None:
         stages = _stages_between(start, until)
         if not stages:
             raise MerchflowError(f"Stage '{until}' comes before '{start}', so there is nothing to run.")
@@ -108,18 +131,24 @@ class MonthlyClose:
             "export": self.export,
         }
         self._discard_from(start)
+        if earlier:
+            self._follow(earlier)
+            self._note_settings()
         for stage in stages:
             log.info("Stage %s, attempt %d", stage, self.attempt)
             steps[stage]()
 
-    def resume(self, sources: str | Extracts | None = None) -> None:
-        """Continue a stopped run, as its next attempt, from the first stage that is not completely stored."""
-        for stage, tables in STAGES.items():
-            records = [self.workspace.record(name) for name in tables]
-            if not all(records):
-                self.run(sources, start=stage)
-                return
-            self.attempt = 1 + max(record.labels.get("attempt", 1) for record in records)
+    def _follow(self, earlier: Mapping) -> None:
+        """Become the attempt after `earlier`, with its settings but for those given anew."""
+        settings, figures = {**earlier, **self._given}, {**earlier["expected"], **self._given.get("expected", {})}
+        expected = {name: value for name, value in figures.items() if value is not None}
+        self.checks = Checks(expected, settings["structural"])
+        self.threshold, self.report_as_text = settings["threshold"], settings["report_as_text"]
+        self.attempt = earlier["attempt"] + 1
+
+    def _note_settings(self) -> None:
+        settings = {"threshold": self.threshold, "report_as_text": self.report_as_text, "attempt": self.attempt}
+        self.workspace.write_note(_RUN_NOTE, {**asdict(self.checks), **settings})
 
     def load(self, sources: str | Extracts) -> None:
         """Stage the extracts as they are but for blank cells, and count each column's missing values on the way."""
@@ -133,6 +162,7 @@ class MonthlyClose:
             return record, self.workspace.open(record).count()
 
         self._discard_from("load")
+        self._note_settings()
         staged = side_by_side(self.spark, [partial(stage, name, rows) for name, rows in zip(EXTRACT_NAMES, sources)])
         gate = Gate("load", self.checks)
         for record, stored_rows in staged:
@@ -204,6 +234,15 @@ class MonthlyClose:
         gate.enforce()
 
         self._discard_from("export")
+        try:
+            return self._publish(total, revenue_rows, premium_rows, ordinary_rows)
+        except Exception:
+            self._discard_from("export")
+            raise
+
+    def _publish(
+        self, total: float | None, revenue_rows: DataFrame, premium_rows: DataFrame, ordinary_rows: DataFrame
+    ) -> DataFrame:
         revenue, premium, ordinary = side_by_side(
             self.spark,
             [

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 
 from merchflow.operators.checks import Checks, Gate
 from merchflow.operators.ordered import sort_into_files
-from merchflow.plans.catalogue.products import highest_first
+from merchflow.plans.catalogue.products import highest_first, with_revenue
 from merchflow.session import side_by_side, small_frame
+from merchflow.storage.delimited import read_delimited
 from merchflow.storage.workspace import Record, Workspace
 
 SEGMENT_TABLES = ("premium_wines", "ordinary_wines")
@@ -76,8 +77,16 @@ def verify(workspace: Workspace, records: Iterable[Record] | None = None) -> Dat
 
 
 def published_products(workspace: Workspace) -> DataFrame:
-    """The records of both segment files, each with its revenue from the report."""
+    """The records of both segment files, each with the revenue that its price and sales make."""
     premium, ordinary = (workspace.read(OUTPUTS[name]) for name in SEGMENT_TABLES)
-    revenue = workspace.read(OUTPUTS["revenue_by_product"]).select("product_id", "revenue")
     *described, score, flag = premium.columns
-    return premium.unionByName(ordinary).join(revenue, "product_id").select(*described, "revenue", score, flag)
+    return with_revenue(premium.unionByName(ordinary)).select(*described, "revenue", score, flag)
+
+
+def count_published(workspace: Workspace, output: str) -> int | None:
+    """The records that a reader finds in one of `OUTPUTS`, going by its files alone; None if there are no files."""
+    path = workspace.path(OUTPUTS[output])
+    if not (names := workspace.files.names(path)):
+        return None
+    is_text = any(name.endswith(".csv") for name in names)
+    return (read_delimited(workspace.spark, path) if is_text else workspace.spark.read.parquet(path)).count()

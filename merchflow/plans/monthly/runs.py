@@ -1,17 +1,19 @@
-"""The whole close, and rehearsals of how it stops and recovers."""
+"""The whole close, and rehearsals of how it stops and recovers. A rehearsal refuses a folder that is in use."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from merchflow.errors import CheckFailed, MissingTables
-from merchflow.operators.checks import NO_CHECKS, no_rows_if_checks_fail
+from merchflow.operators.checks import NO_CHECKS, Checks, no_rows_if_checks_fail
 from merchflow.plans.catalogue.products import SEGMENT_INPUTS, schema_of
 from merchflow.plans.monthly.close import EXPORT_INPUTS, STAGES, MonthlyClose
-from merchflow.plans.monthly.deliverables import published_products
+from merchflow.plans.monthly.deliverables import SEGMENT_TABLES, count_published, published_products
 from merchflow.plans.monthly.stages import Expected, open_close
 from merchflow.plans.settings import CONTROL_FIGURES
-from merchflow.session import small_frame
+from merchflow.session import side_by_side, small_frame
 from merchflow.storage.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -63,7 +65,7 @@ def resume_after_stop(spark: SparkSession, source_dir: str, output_dir: str | No
 
     Returns each stage table's size and the attempt that wrote it, which shows that no work was repeated.
     """
-    workspace = Workspace(spark, output_dir)
+    workspace = Workspace.fresh(spark, output_dir)
     MonthlyClose(workspace, NO_CHECKS).run(source_dir, until="clean")
     MonthlyClose(Workspace(spark, workspace.root), NO_CHECKS).resume()
     records = [workspace.record(name) for stage, tables in STAGES.items() if stage != "export" for name in tables]
@@ -71,13 +73,48 @@ def resume_after_stop(spark: SparkSession, source_dir: str, output_dir: str | No
     return small_frame(spark, stored, "table_name string, attempt int, row_count bigint")
 
 
+def recover_failed_close(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rehearse a failed rerun and its recovery, in four attempts that share one folder.
+
+    A good close is followed by a new one with a higher threshold and an expected premium count. That run is
+    restarted without any settings, and then with only its expectation withdrawn. Returns each attempt's threshold,
+    its failed check, and the records that a reader then finds in the report and in both segment files.
+    """
+    workspace = Workspace.fresh(spark, output_dir)
+
+    def attempt(close: MonthlyClose, action: Callable[[MonthlyClose, str], None]) -> tuple:
+        failed_check = None
+        try:
+            action(close, source_dir)
+        except CheckFailed as error:
+            log.error("%s", error)
+            failed_check = error.failures[0].check
+        counts = [partial(count_published, workspace, name) for name in ("revenue_by_product", *SEGMENT_TABLES)]
+        return close.threshold, failed_check, *side_by_side(spark, counts)
+
+    def expecting(premium_count: int | None) -> Checks:
+        return Checks({"premium_wines": premium_count}, structural=False)
+
+    outcomes = [
+        attempt(MonthlyClose(workspace, NO_CHECKS), MonthlyClose.run),
+        attempt(MonthlyClose(workspace, expecting(CONTROL_FIGURES["premium_wines"]), threshold=3.0), MonthlyClose.run),
+        attempt(MonthlyClose(workspace), MonthlyClose.resume),
+        attempt(MonthlyClose(workspace, expecting(None)), MonthlyClose.resume),
+    ]
+    return small_frame(
+        spark,
+        [(number, *outcome) for number, outcome in enumerate(outcomes, 1)],
+        "attempt int, threshold double, failed_check string, report_rows long, premium_rows long, ordinary_rows long",
+    )
+
+
 def required_tables_check(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse a refusal: ask for an export before the segmentation has run.
 
     The export names the tables it lacks and writes nothing. Returns which of the tables it needs are
     present, and their sizes.
     """
-    workspace = Workspace(spark, output_dir)
+    workspace = Workspace.fresh(spark, output_dir)
     close = MonthlyClose(workspace, NO_CHECKS)
     close.run(source_dir, until="merge")
     try:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from merchflow.functions.money import money_sum
 from merchflow.operators.checks import Checks, no_rows_if_checks_fail
 from merchflow.operators.ordered import number_records
-from merchflow.operators.stacking import stack, union_all
+from merchflow.operators.stacking import union_all
 from merchflow.plans.catalogue.products import (
     REVENUE_COLUMNS,
     SEGMENT_COLUMNS,
@@ -32,11 +32,10 @@ from merchflow.storage.workspace import Workspace
 
 Expected = Mapping[str, float] | None
 
-_CLEANED_FROM = {
-    "erp_clean": "raw_erp",
-    "liaison_clean": "raw_liaison",
-    "web_without_missing_sku": "raw_web",
-    "web_clean": "raw_web",
+_CLEANED_INTO = {
+    "raw_erp": ["erp_clean"],
+    "raw_liaison": ["liaison_clean"],
+    "raw_web": ["web_without_missing_sku", "web_clean"],
 }
 
 
@@ -74,16 +73,18 @@ def clean_sources(
     workspace.bind(dict(zip(EXTRACT_NAMES, read_extracts(spark, source_dir))))
     close.clean()
 
-    def account(table: str, source: str) -> DataFrame:
-        rows, keyed, kept = F.count("*"), F.count(source_key(source)), F.lit(workspace.count(table)).cast("bigint")
-        return workspace.read(source).agg(
-            rows.alias("source_rows"),
-            (rows - keyed).alias("missing_key_rows"),
-            (keyed - kept).alias("repeated_key_rows"),
-            kept.alias("row_count"),
-        )
-
-    return stack({table: account(table, source) for table, source in _CLEANED_FROM.items()}, "table_name")
+    def account(source: str, tables: list[str]) -> DataFrame:
+        counts = workspace.read(source).agg(F.count("*"), F.count(source_key(source))).toDF("source_rows", "keyed")
+        stored = F.map_from_arrays(F.lit(tables), F.lit(list(map(workspace.count, tables))).cast("array<bigint>"))
+        return counts.select("*", F.explode(stored).alias("table_name", "row_count"))
+
+    return union_all(account(source, tables) for source, tables in _CLEANED_INTO.items()).selectExpr(
+        "table_name",
+        "source_rows",
+        "source_rows - keyed AS missing_key_rows",
+        "keyed - row_count AS repeated_key_rows",
+        "row_count",
+    )
 
 
 @no_rows_if_checks_fail(schema_of(REVENUE_COLUMNS))

@@ -1,25 +1,66 @@
 """Delimited text for spreadsheet users: UTF-8, a header in every file, ';' between cells, quotes doubled."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StructField, StructType
+
+from merchflow.storage.files import Files
+
+# Set this session option to false if no cell of a source holds a line break. Many tasks can then share one file.
+LINE_BREAKS_IN_CELLS = "spark.merchflow.csv.lineBreaksInCells"
 
 _DIALECT = {"encoding": "UTF-8", "header": True, "sep": ";", "quote": '"', "escape": '"'}
 
 # Without the last option the reader takes U+0000 for an escape character and drops it from quoted text.
-_STRICT_READING = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+_STRICT_READING = {"enforceSchema": False, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+
+
+def _header(columns: Sequence[str]) -> str:
+    return ";".join('"' + name.replace('"', '""') + '"' for name in columns)
+
+
+def _cell(column: StructField) -> Column:
+    text, quote = F.col(column.name).cast("string"), F.lit('"')
+    if not isinstance(column.dataType, NumericType | BooleanType):
+        text = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.coalesce(text, F.lit('""'))
+
+
+def _write_lines(lines: DataFrame, path: str) -> None:
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep="\n")
+    files = Files(lines.sparkSession, path)
+    for name in files.names(path):
+        if name.endswith(".txt"):
+            files.move(f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.csv")
 
 
 def write_delimited(rows: DataFrame, path: str) -> None:
-    """Write one file per partition, replacing what `path` held. Every cell is quoted and none is trimmed."""
-    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.csv(path, mode="overwrite", quoteAll=True, lineSep="\n", **untrimmed, **_DIALECT)
+    """Write one file per partition, replacing what `path` held. Text is quoted, and numbers and flags are bare.
+
+    Spark's CSV writer cannot choose quotes by type, so the lines are put together here.
+    """
+    # The lower 33 bits of this id count the rows of a partition.
+    header = F.when(F.monotonically_increasing_id() % (1 << 33) == 0, _header(rows.columns))
+    _write_lines(rows.select(F.concat_ws("\n", header, F.concat_ws(";", *map(_cell, rows.schema)))), path)
+
 
+def write_header(spark: SparkSession, columns: Sequence[str], path: str) -> None:
+    """Write the one file of a table without rows."""
+    _write_lines(spark.range(1, numPartitions=1).select(F.lit(_header(columns))), path)
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read such files back. Text keeps its spaces, quotes and line breaks; a damaged record fails the read."""
-    return spark.read.csv(path, schema, lineSep="\n", **_STRICT_READING, **_DIALECT)
+    return spark.read.csv(path, schema, multiLine=True, lineSep="\n", **_STRICT_READING, **_DIALECT)
+
+
+def sheet_options(spark: SparkSession) -> dict[str, object]:
+    """The options with which a batch or a stream reads what a spreadsheet saved."""
+    return {"multiLine": spark.conf.get(LINE_BREAKS_IN_CELLS, "true"), **_STRICT_READING, **_DIALECT}
 
 
 def read_sheet_export(spark: SparkSession, path: str) -> DataFrame:
     """Read what a spreadsheet saved, with any kind of line ends, as text columns named by its header."""
-    return spark.read.csv(path, **_STRICT_READING, **_DIALECT)
+    return spark.read.csv(path, **sheet_options(spark))

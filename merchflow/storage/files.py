@@ -30,6 +30,10 @@ class Files:
         """The bytes in a file, or in all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def modified(self, path: str) -> int:
+        """When a file was last written, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -50,6 +54,15 @@ class Files:
     def create_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def move(self, path: str, target: str) -> None:
+        self.create_folder(target.rpartition("/")[0])
+        if not self._system.rename(self._path(path), self._path(target)):
+            raise OSError(f"Cannot move {path} to {target}")
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that the caller has made."""
+        self._system.delete(self._path(folder), True)
+
     def create_temporary(self, folder: str) -> None:
         """Create a folder that must not exist yet and that is removed when the application ends."""
         if self.exists(folder):
@@ -60,4 +73,4 @@ class Files:
     def remove_temporary(self, folder: str) -> None:
         """Remove a folder early that `create_temporary` made in this application. Any other is left alone."""
         if self._system.cancelDeleteOnExit(self._path(folder)):
-            self._system.delete(self._path(folder), True)
+            self.remove(folder)

@@ -3,24 +3,32 @@
 Beside the tables lies one small record for each. A table counts as present only while its record
 says that it was committed, so one that is half written, has failed its checks or has been discarded
 is missing to every later job, in this application or the next.
+
+A discarded table also leaves its place, so that no reader of the files can take it for a current one. The library
+deletes only what the running program has written; what an earlier program wrote is kept under `_superseded`.
 """
 
 import json
 import re
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from merchflow.errors import MissingTables, UnsafeOutput
-from merchflow.storage.delimited import read_delimited, write_delimited
+from merchflow.storage.delimited import read_delimited, write_delimited, write_header
 from merchflow.storage.files import Files
 from merchflow.storage.scratch import scratch_folder, write_observing
 
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*(/[a-z][a-z0-9_]*|\.parquet)?")
 
+# The table folders that this program has made.
+_made_here: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Record:
@@ -47,6 +55,14 @@ class Workspace:
         self.files = Files(spark, self.root)
         self._views: dict[str, DataFrame] = {}
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, root: str | None = None) -> "Workspace":
+        """A workspace that holds no table yet, for a job that must not disturb another's results."""
+        workspace = cls(spark, root)
+        if tables := workspace.tables():
+            raise UnsafeOutput(f"{workspace.root} already holds {', '.join(tables)}. Choose a new folder.")
+        return workspace
+
     def path(self, name: str) -> str:
         if not _TABLE_NAME.fullmatch(name):
             raise UnsafeOutput(f"Not a table name: {name!r}")
@@ -69,20 +85,22 @@ class Workspace:
         *,
         delimited: bool = False,
         partition_by: Sequence[str] = (),
-        rows_per_file: int = 0,
     ) -> Record:
         """Replace a table. It is missing from now until the returned record is committed."""
-        self.discard([name])
+        self._withdraw(name)
         path = self.claim(name)
 
         def save(frame: DataFrame) -> None:
             if delimited:
                 write_delimited(frame, path)
             else:
-                writer = frame.write.options(partitionOverwriteMode="static", maxRecordsPerFile=rows_per_file)
+                writer = frame.write.options(partitionOverwriteMode="static")
                 writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
         observed = write_observing(rows, {"_rows": F.count("*"), **(figures or {})}, save)
+        _made_here.add(path)
+        if delimited and not observed["_rows"]:
+            write_header(self.spark, rows.columns, path)
         return Record(name, observed.pop("_rows"), rows.schema.jsonValue(), delimited, observed)
 
     def commit(self, records: Iterable[Record], **labels: object) -> None:
@@ -103,11 +121,31 @@ class Workspace:
             self.commit([Record(name, None, schema.jsonValue())])
 
     def discard(self, names: Iterable[str]) -> None:
-        """Withdraw tables, present or not. Their files are replaced when they are next written."""
-        for name in names:
-            self._views.pop(name, None)
-            if self.files.exists(self._record_path(name)):
-                self.files.write_text(self._record_path(name), "")
+        """Take tables out of the workspace, committed or not. A folder that no workspace has made stays."""
+        superseded = f"{self.root}/_superseded/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        for name in [name for name in names if self._withdraw(name)]:
+            path = self.path(name)
+            if path in _made_here:
+                self.files.remove(path)
+                _made_here.discard(path)
+            elif self.files.exists(path):
+                self.files.move(path, f"{superseded}/{name}")
+
+    def _withdraw(self, name: str) -> bool:
+        """Make a table missing, and tell whether its folder is this workspace's."""
+        self._views.pop(name, None)
+        is_claimed = self.files.exists(self._record_path(name))
+        if is_claimed:
+            self.files.write_text(self._record_path(name), "")
+        return is_claimed
+
+    def note(self, name: str) -> dict | None:
+        """What a job has noted for its later runs, if anything."""
+        path = f"{self.root}/_notes/{name}.json"
+        return json.loads(self.files.read_text(path)) if self.files.exists(path) else None
+
+    def write_note(self, name: str, content: Mapping[str, object]) -> None:
+        self.files.write_text(f"{self.root}/_notes/{name}.json", json.dumps(content))
 
     def bind(self, frames: Mapping[str, DataFrame]) -> None:
         """Let frames stand in for tables without storing them, for as long as this object lives."""

@@ -6,12 +6,12 @@ from shutil import copytree
 
 import pytest
 
-from merchflow.errors import CheckFailed, MerchflowError, MissingTables, SourceError
+from merchflow.errors import CheckFailed, MerchflowError, MissingTables, SourceError, UnsafeOutput
 from merchflow.operators.checks import Checks
 from merchflow.plans.monthly import deliverables
 from merchflow.plans.monthly.close import STAGES, MonthlyClose
 from merchflow.plans.monthly.deliverables import OUTPUTS
-from merchflow.plans.monthly.runs import monthly_close, stop_on_failed_check
+from merchflow.plans.monthly.runs import monthly_close, required_tables_check, resume_after_stop, stop_on_failed_check
 from merchflow.plans.monthly.stages import export_revenue_report, export_segment_files, load_staging
 from merchflow.plans.quality.controls import quality_check_report
 from merchflow.plans.settings import CONTROL_FIGURES
@@ -157,6 +157,58 @@ def test_a_rerun_leaves_nothing_of_the_earlier_run_and_spares_the_sources(spark,
     assert files_under(source_dir) == sources
 
 
+def test_a_failed_rerun_leaves_no_deliverable_file_and_spares_foreign_ones(spark, tmp_path, workspace):
+    tables, root = catalogue([5.0, 7.0]), Path(workspace.root)
+    assert monthly_close(spark, write_sources(tmp_path / "good", **tables), workspace.root).count() == 2
+    (root / "segment_files" / "letter.txt").touch()
+    tables["raw_liaison"][1]["id_web"] = "w1"
+    assert monthly_close(spark, write_sources(tmp_path / "bad", **tables), workspace.root).isEmpty()
+    assert [path.name for path in [*root.rglob("segment_files/*"), *root.rglob("revenue_report/*")]] == ["letter.txt"]
+
+
+def test_what_an_earlier_program_published_is_set_aside_and_not_deleted(closed, tmp_path):
+    published = {file.name for file in files_under(closed.path(OUTPUTS["premium_wines"]))}
+    with pytest.raises(SourceError):
+        MonthlyClose(closed).run(str(tmp_path / "not_delivered"))
+    assert not any(Path(closed.path(table)).exists() for table in tables_of(*STAGES))
+    [kept] = Path(closed.root).glob(f"_superseded/*/{OUTPUTS['premium_wines']}")
+    assert {file.name for file in files_under(kept)} == published
+
+
+def test_deliverables_that_do_not_read_back_are_taken_away(closed, monkeypatch):
+    verify = deliverables.verify
+    monkeypatch.setattr(deliverables, "verify", lambda workspace, records: verify(workspace, records[1:]))
+    with pytest.raises(CheckFailed):
+        MonthlyClose(closed).export()
+    assert not any(Path(closed.path(table)).exists() for table in tables_of("export"))
+
+
+@pytest.mark.parametrize("rehearsal", [required_tables_check, resume_after_stop])
+def test_a_rehearsal_refuses_the_folder_of_a_real_close(spark, control_month, closed, rehearsal):
+    before = files_under(closed.root)
+    with pytest.raises(UnsafeOutput, match="already holds"):
+        rehearsal(spark, control_month, closed.root)
+    assert files_under(closed.root) == before
+
+
+def test_a_restart_keeps_every_setting_that_it_is_not_given(closed):
+    with pytest.raises(CheckFailed, match="premium_count: expected 30, found 0"):
+        MonthlyClose(closed, threshold=9.0, report_as_text=True).resume()
+    with pytest.raises(CheckFailed, match="premium_count: expected 30, found 0"):
+        MonthlyClose(closed).resume()
+    with pytest.raises(CheckFailed, match="ordinary_wines_rows: expected 684, found 714"):
+        MonthlyClose(closed, Checks({"premium_wines": None})).resume()
+    assert closed.tables() == tables_of("load", "clean", "merge")
+
+    MonthlyClose(closed, Checks({"ordinary_wines": 714})).resume()
+    assert closed.count(OUTPUTS["premium_wines"]) == 0 and closed.record(OUTPUTS["summary"]).delimited
+
+
+def test_segment_files_quote_text_and_leave_numbers_bare(closed):
+    header, first, *_ = min(Path(closed.path(OUTPUTS["premium_wines"])).glob("*.csv")).read_text().splitlines()
+    assert header.startswith('"product_id";"sku";') and first.startswith('1;"w1";"";300.0;2;"";"";4.7')
+
+
 def test_a_restart_rebuilds_a_half_written_stage_and_no_finished_one(spark, closed):
     closed.write("revenue_by_product", spark.range(1))
     finished = {table: files_under(closed.path(table)) for table in tables_of("load", "clean")}
