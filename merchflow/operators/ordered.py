@@ -119,27 +119,29 @@ def sort_into_files(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
     return rows.repartitionByRange(_FILES_IN_NAME_ORDER, *order).sortWithinPartitions(*order)
 
 
-def number_records(records: DataFrame, alias: str) -> DataFrame:
-    """Number the records of a file scan from 1: files in name order, records in the order they are stored.
+def with_origin(records: DataFrame) -> DataFrame:
+    """Add to a file scan, or a stream of one, the `_file` and the `_split` of it that each record comes from."""
+    metadata = records.metadataColumn("_metadata")
+    return records.withColumns({"_file": metadata["file_path"], "_split": metadata["file_block_start"]})
+
 
-    The scan must be of Parquet, or of a format read one whole file at a time. Only the list of
-    files, which Spark already holds to plan the scan, is put in order centrally.
+def number_records(records: DataFrame, alias: str, first: int = 1) -> DataFrame:
+    """Number the records of a file scan: files in name order, records in the order they are stored.
+
+    No record is shuffled. Only the list of splits, which Spark already holds to plan the scan, is put in order
+    centrally. Text has no row index, so its records are stored once with the places at which they were parsed.
     """
-    metadata = records.metadataColumn("_metadata")
-    marked = records.withColumn("_file", metadata["file_path"])
-    offsets, total = [], 0
-    for file_no, (path, size) in enumerate(sorted(marked.groupBy("_file").count().collect())):
-        offsets.append((path, file_no, total))
-        total += size
-    files = small_frame(records.sparkSession, offsets, "_file string, _file_no int, _offset bigint")
-
-    if "row_index" in records.select(metadata).schema[0].dataType.names:
-        numbered = marked.withColumn("_in_file", metadata["row_index"] + 1).join(files, "_file")
-    else:
-        numbered = (
-            marked.withColumn("_position", F.monotonically_increasing_id())
-            .join(files, "_file")
-            .repartitionById(max(len(offsets), 1), "_file_no")
-            .withColumn("_in_file", F.row_number().over(Window.partitionBy("_file_no").orderBy("_position")))
-        )
-    return numbered.select((F.col("_offset") + F.col("_in_file")).alias(alias), records["*"])
+    if "_file" not in records.columns:
+        metadata = records.metadataColumn("_metadata")
+        has_index = "row_index" in records.select(metadata).schema[0].dataType.names
+        records = with_origin(records.withColumn("_position", metadata["row_index"]) if has_index else records)
+    if "_position" not in records.columns:
+        records = materialise(records.withColumn("_position", F.monotonically_increasing_id()))
+
+    offsets, splits = [], records.groupBy("_file", "_split").agg(F.min("_position"), F.count("*"))
+    for path, split, position, size in sorted(splits.collect()):
+        offsets.append((path, split, first - position))
+        first += size
+    shifts = small_frame(records.sparkSession, offsets, "_file string, _split bigint, _offset bigint")
+    numbered = records.join(shifts, ["_file", "_split"]).select(F.expr("_offset + _position").alias(alias), "*")
+    return numbered.drop("_file", "_split", "_position", "_offset")

@@ -4,6 +4,7 @@ Every function also takes `per`, columns such as an extract date within which ke
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from merchflow.functions.text import has_key, normalise_key
 from merchflow.operators.dedup import keep_first
 from merchflow.operators.profile import blanks_to_null, missing_values
 from merchflow.operators.stacking import stack
-from merchflow.sources.tables import EXTRACT_NAMES, Extracts, read_checked_extracts, read_source
+from merchflow.session import side_by_side
+from merchflow.sources.schemas import SCHEMAS
+from merchflow.sources.tables import EXTRACT_NAMES, Extracts, read_delivered, read_source
 
 
 def is_product_post() -> Column:
@@ -92,10 +95,16 @@ def clean_without_posts(raw: Extracts, per: Sequence[str] = ()) -> Extracts:
 def inspect_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, columns and blank cells per column of the three extracts, to look at before loading them.
 
-    A cell is blank if it is null, NaN or empty text; spaces and zeros are values.
+    A cell is blank if it is null, NaN or empty text; spaces and zeros are values. No cell is converted, so a
+    delivery that the load would refuse can still be looked at.
     """
-    extracts = zip(EXTRACT_NAMES, read_checked_extracts(spark, source_dir))
-    return stack({name: missing_values(rows.drop("row_no")) for name, rows in extracts}, "source_name")
+
+    def profile(name: str) -> DataFrame:
+        columns = [column for column in SCHEMAS[name] if column != "row_no"]
+        return missing_values(read_delivered(spark, source_dir, name).selectExpr(*columns))
+
+    profiles = side_by_side(spark, [partial(profile, name) for name in EXTRACT_NAMES])
+    return stack(dict(zip(EXTRACT_NAMES, profiles)), "source_name")
 
 
 def clean_master(spark: SparkSession, source_dir: str) -> DataFrame:

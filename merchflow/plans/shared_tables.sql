@@ -74,6 +74,10 @@ monthly_merged AS (
     JOIN monthly_listing l ON l.extract_date = m.extract_date AND sku = id_web
     WINDOW month AS (PARTITION BY m.extract_date)
 ),
+monthly_costs AS (
+    SELECT DISTINCT ON (product_id, price_month) product_id, price_month, purchase_price AS cost
+    FROM purchase_prices WHERE product_id IS NOT NULL AND NOT isnan(purchase_price) ORDER BY row_no
+),
 archived_keys AS (
     SELECT 'erp_archive' AS source_name, extract_date, product_id::VARCHAR AS key FROM erp_archive
     UNION ALL SELECT 'liaison_archive', extract_date, product_id::VARCHAR FROM liaison_archive

@@ -1,6 +1,6 @@
 """Bringing a table of loosely typed cells to its declared schema, without silently losing a value."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,27 +13,34 @@ _INTEGERS = ("int", "bigint")
 _FLOATING = ("float", "double")
 
 
-def conform(rows: DataFrame, declared: Mapping[str, str], path: str) -> DataFrame:
-    """The `declared` columns of the table found at `path`, converted to their types.
+def require_columns(rows: DataFrame, names: Iterable[str], path: str) -> None:
+    """Fail, naming all of them, if the table found at `path` lacks any of these columns."""
+    found = {name.lower() for name in rows.columns}
+    if absent := [name for name in names if name not in found]:
+        raise SourceError(f"{path} lacks the columns {', '.join(absent)}")
+
 
-    An absent column fails at once; a value that cannot be converted fails the job, naming its column.
+def conform(rows: DataFrame, declared: Mapping[str, str], key: str | None = None) -> list[Column]:
+    """The `declared` columns of `rows`, converted to their types.
+
+    A value that cannot be converted fails the job, naming its column. In a row whose `key` is blank it becomes null.
     """
     found = {name.lower(): data_type for name, data_type in rows.dtypes}
-    absent = [name for name in declared if name not in found]
-    if absent:
-        raise SourceError(f"{path} lacks the columns {', '.join(absent)}")
-    return rows.select(*[_converted(name, found[name], data_type) for name, data_type in declared.items()])
+    matters = _filled(key, found[key]).isNotNull() if key else F.lit(True)
+    return [_converted(name, found[name], data_type, matters) for name, data_type in declared.items()]
 
 
-def _converted(name: str, found: str, wanted: str) -> Column:
-    cell = F.col(name)
-    if found == wanted:
-        return cell
+def _filled(name: str, found: str) -> Column:
+    """A cell, or null if it is blank."""
     if found == "string":
-        cell = normalise_key(cell)
-    elif found in _FLOATING:
-        cell = F.when(~F.isnan(cell), cell)
+        return normalise_key(name)
+    return F.when(~F.isnan(name), F.col(name)) if found in _FLOATING else F.col(name)
+
 
+def _converted(name: str, found: str, wanted: str, matters: Column) -> Column:
+    if found == wanted:
+        return F.col(name)
+    cell = _filled(name, found)
     if wanted in _INTEGERS and found == "string":
         value = parse_number(cell, wanted)
     elif wanted in _INTEGERS and found.startswith((*_FLOATING, "decimal")):
@@ -43,4 +50,4 @@ def _converted(name: str, found: str, wanted: str) -> Column:
         value = F.lit(None).cast(wanted)
     else:
         value = cell.try_cast(wanted)
-    return or_fail(value, cell, name).alias(name)
+    return F.when(matters, or_fail(value, cell, name)).otherwise(value).alias(name)

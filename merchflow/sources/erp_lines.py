@@ -1,6 +1,6 @@
 """ERP rows as depots send them: lines of unquoted cells between semicolons."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchflow.functions.numbers import parse_number
@@ -56,3 +56,15 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The readable lines as typed ERP rows."""
     return parsed.where("reject_reason IS NULL").select("row_no", "file_name", *ERP_COLUMNS)
+
+
+def uncast_rows(lines: DataFrame) -> DataFrame:
+    """The lines of five cells as rows of trimmed text, in which an empty cell is null."""
+    split = lines.where(F.col("line_text") != HEADER).withColumn("_cells", F.split("line_text", ";"))
+    cells = [normalise_key(F.get("_cells", index)).alias(name) for index, name in enumerate(ERP_COLUMNS)]
+    return split.where(F.size("_cells") == len(ERP_COLUMNS)).select("row_no", "file_name", *cells)
+
+
+def named_product(line_text: str) -> Column:
+    """The product that a line begins with, readable or not, if its first cell is a whole number."""
+    return F.regexp_extract(line_text, r"\A *(-?[0-9]+)(\.0+)? *(;|\z)", 1).try_cast("bigint")

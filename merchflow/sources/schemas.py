@@ -64,6 +64,7 @@ SCHEMAS = {
     "erp_archive": _ARCHIVE | ERP_COLUMNS,
     "liaison_archive": _ARCHIVE | BRIDGE_COLUMNS,
     "web_archive": _ARCHIVE | _post_columns("sku", "post_type", "post_modified", "total_sales"),
+    "purchase_prices": _EXTRACT | {"price_month": "date", "product_id": "bigint", "purchase_price": "double"},
     "erp_changes": {
         "change_id": "bigint",
         "product_id": "bigint",

@@ -1,9 +1,10 @@
 """The tables of a source folder.
 
-A table is `<name>.parquet`, a spreadsheet's text export `<name>.csv` or a workbook `<name>.xlsx`.
+A table is `<name>.parquet` or a spreadsheet's text export `<name>.csv`.
 Each may be one file or a folder of files, which may be partitioned by any column.
 """
 
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -14,16 +15,15 @@ from merchflow.errors import SourceError
 from merchflow.functions.text import normalise_key
 from merchflow.operators.ordered import number_records
 from merchflow.session import side_by_side
-from merchflow.sources.conform import conform
+from merchflow.sources.conform import conform, require_columns
 from merchflow.sources.schemas import SCHEMAS, ddl
-from merchflow.sources.workbooks import read_workbooks
 from merchflow.storage.delimited import read_sheet_export
 from merchflow.storage.files import Files
 
 EXTRACT_NAMES = ("raw_erp", "raw_liaison", "raw_web")
 ARCHIVE_NAMES = ("erp_archive", "liaison_archive", "web_archive")
 
-_FORMATS = ("parquet", "csv", "xlsx")
+_FORMATS = ("parquet", "csv")
 
 
 class Extracts(NamedTuple):
@@ -39,6 +39,10 @@ def source_key(name: str) -> Column:
     return normalise_key("sku") if "sku" in SCHEMAS[name] else F.col("product_id")
 
 
+def has_source(spark: SparkSession, source_dir: str, name: str) -> bool:
+    return any(Files(spark, str(source_dir)).exists(f"{source_dir}/{name}.{suffix}") for suffix in _FORMATS)
+
+
 def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Where a source lies. Fails naming the paths if it is not there, or is there in two formats."""
     candidates = [f"{source_dir}/{name}.{suffix}" for suffix in _FORMATS]
@@ -58,22 +62,31 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_checked_source(spark, source_dir, name)
 
 
+def read_delivered(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Scan one source without converting a cell. It must have its declared columns, but may lack `row_no`."""
+    path = source_path(spark, source_dir, name)
+    rows = read_sheet_export(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    require_columns(rows, [column for column in SCHEMAS[name] if column != "row_no"], path)
+    return rows
+
+
+def typed_columns(rows: DataFrame, name: str, columns: Iterable[str]) -> list[Column]:
+    """Columns of a delivery, converted strictly. An extract's keyless rows, which cleaning drops, may be unreadable."""
+    declared, key = SCHEMAS[name], "sku" if "sku" in SCHEMAS[name] else "product_id"
+    is_extract = name in (*EXTRACT_NAMES, *ARCHIVE_NAMES)
+    return conform(rows, {column: declared[column] for column in columns}, key if is_extract else None)
+
+
 def read_checked_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source as it was delivered and hold it to its declared schema.
 
     Spreadsheet cells are read as text, so an id keeps its leading zeros, and then converted strictly.
     Where a delivery has no `row_no`, its rows are numbered in the order they are stored.
     """
-    path, declared = source_path(spark, source_dir, name), SCHEMAS[name]
-    if path.endswith(".xlsx"):
-        rows = read_workbooks(spark, path, declared)
-    elif path.endswith(".csv"):
-        rows = read_sheet_export(spark, path)
-    else:
-        rows = spark.read.parquet(path)
-    if "row_no" in declared and "row_no" not in rows.columns:
+    rows = read_delivered(spark, source_dir, name)
+    if "row_no" in SCHEMAS[name] and "row_no" not in rows.columns:
         rows = number_records(rows, "row_no")
-    return conform(rows, declared, path)
+    return rows.select(*typed_columns(rows, name, SCHEMAS[name]))
 
 
 def read_extracts(spark: SparkSession, source_dir: str) -> Extracts:

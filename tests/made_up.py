@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 from merchflow.sources.erp_lines import HEADER
 from merchflow.sources.schemas import SCHEMAS
+from merchflow.sources.tables import ARCHIVE_NAMES, EXTRACT_NAMES
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -71,6 +72,14 @@ def catalogue(prices: Iterable[float | None], first_id: int = 1) -> dict[str, li
     }
 
 
+def archived(months: Mapping[date, dict]) -> dict[str, list[dict]]:
+    """The archive tables that hold each month's three extracts."""
+    return {
+        archive: [{**row, "extract_date": month} for month, tables in months.items() for row in tables[extract]]
+        for archive, extract in zip(ARCHIVE_NAMES, EXTRACT_NAMES)
+    }
+
+
 class OddShop:
     """Random tables with few distinct keys and times, so that nulls, ties and collisions are everywhere."""
 
@@ -92,6 +101,7 @@ class OddShop:
             "web_archive": self._archive((self._post() for _ in range(15 * size)), self.MONTHS),
             "erp_changes": self._feed(self._erp_change() for _ in range(3 * size)),
             "web_changes": self._feed(self._post() for _ in range(8 * size)),
+            "purchase_prices": self._delivery(self._cost() for _ in range(8 * size)),
         }
 
     def _mostly(self, usual: object, *odd: object) -> object:
@@ -119,6 +129,10 @@ class OddShop:
             "stock_status": self._mostly("instock", "outofstock", None, "", " ", "InStock "),
         }
 
+    def _cost(self) -> dict:
+        row, month = self._erp_row(), date(2026, self.random.randrange(1, 9), self._mostly(1, 15))
+        return {"product_id": row["product_id"], "price_month": month, "purchase_price": row["price"]}
+
     def _bridge_row(self) -> dict:
         key = self._product_id()
         return {"product_id": key, "id_web": self._sku(self._mostly(key, key, key, self._product_id()))}
