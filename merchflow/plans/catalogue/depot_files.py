@@ -1,27 +1,50 @@
 """Loading the text files in which depots send their ERP rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchflow.functions.numbers import parse_number
+from merchflow.functions.text import normalise_key
 from merchflow.operators.dedup import keep_first
 from merchflow.operators.joins import lookup
 from merchflow.plans.catalogue.cleaning import clean_master
-from merchflow.session import side_by_side
-from merchflow.sources.erp_lines import NUMBER_COLUMNS, accepted_rows, parse_lines, read_cells, rejected_lines
+from merchflow.session import cached, side_by_side, small_frame
+from merchflow.sources.erp_lines import (
+    NUMBER_COLUMNS,
+    accepted_rows,
+    named_product,
+    parse_lines,
+    read_cells,
+    rejected_lines,
+    uncast_rows,
+)
+from merchflow.sources.schemas import ERP_COLUMNS
 from merchflow.sources.tables import read_source
 from merchflow.storage.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
+# The values that both sources give for a product, by their short names in the order they are compared.
+_COMPARED = {"price": "price", "stock": "stock_quantity", "onsale": "onsale_web", "status": "stock_status"}
+
+_PROFILE = (
+    "column_name string, row_count bigint, missing_count bigint, unreadable_count bigint, blocking_count bigint, "
+    "first_blocking_row_no bigint, first_blocking_text string"
+)
+
 
 def load_readable_lines(lines: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     """Store readable lines as `erp_staged` and the others as `erp_quarantine`, and return both."""
-    parsed = parse_lines(lines)
-    staged, quarantine = side_by_side(
-        workspace.spark,
-        [
-            lambda: workspace.store("erp_staged", accepted_rows(parsed)),
-            lambda: workspace.store("erp_quarantine", rejected_lines(parsed)),
-        ],
-    )
+    with cached(parse_lines(lines)) as parsed:
+        staged, quarantine = side_by_side(
+            workspace.spark,
+            [
+                lambda: workspace.store("erp_staged", accepted_rows(parsed)),
+                lambda: workspace.store("erp_quarantine", rejected_lines(parsed)),
+            ],
+        )
     return staged, quarantine
 
 
@@ -63,24 +86,64 @@ def erp_file_verdicts(spark: SparkSession, source_dir: str, output_dir: str | No
     return load_whole_files(read_source(spark, source_dir, "erp_files"), Workspace(spark, output_dir))
 
 
+def _value(name: str) -> Column:
+    return parse_number(F.col(name), ERP_COLUMNS[name]) if name in NUMBER_COLUMNS else F.col(name)
+
+
+def _is_unreadable(name: str) -> Column:
+    return F.isnotnull(name) & _value(name).isNull()
+
+
+def screen_text_delivery(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Profile the depots' files as one delivery before any cast, and load it unless a row that counts is unreadable.
+
+    The cells are staged as text in `erp_uncast`. Cleaning keeps the first row of each product id as it is written,
+    so only an unreadable cell in such a row blocks the typed table `erp_typed`. Returns each column's missing,
+    unreadable and blocking cells, and the first that blocks.
+    """
+    workspace = Workspace(spark, output_dir)
+    workspace.discard(["erp_typed"])
+    staged = workspace.store("erp_uncast", uncast_rows(read_source(spark, source_dir, "erp_files")))
+    kept = keep_first(staged.where("product_id IS NOT NULL"), ["product_id"], ["row_no"])
+
+    def faults(name: str) -> Column:
+        return F.struct(F.count_if(F.isnull(name)), F.count_if(_is_unreadable(name)))
+
+    def blocking(name: str) -> Column:
+        row_no = F.when(_is_unreadable(name), F.col("row_no"))
+        return F.struct(F.count(row_no), F.min(row_no), F.min_by(name, row_no))
+
+    profiles = staged.agg(*map(faults, ERP_COLUMNS)), kept.agg(*map(blocking, ERP_COLUMNS))
+    counts, blocks = side_by_side(spark, [profile.first for profile in profiles])
+    refusals = [f"{name} in row {row} is {text!r}" for name, (cells, row, text) in zip(ERP_COLUMNS, blocks) if cells]
+    if refusals:
+        log.error("The delivery is not loaded: %s", "; ".join(refusals))
+    else:
+        workspace.store("erp_typed", kept.withColumns({name: _value(name) for name in NUMBER_COLUMNS}))
+    size = workspace.count("erp_uncast")
+    return small_frame(spark, [(name, size, *counts[at], *blocks[at]) for at, name in enumerate(ERP_COLUMNS)], _PROFILE)
+
+
 def depot_discrepancies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products on which the depots' files and the ERP extract disagree, to settle before the month is closed.
 
     A product's first readable line counts. The `finding` is the first that applies of 'only_in_erp',
-    'only_in_depots', 'price_differs' and 'stock_differs'.
+    'unreadable_line' if the depots name the product in rejected lines alone, 'only_in_depots', 'price_differs',
+    'stock_differs', 'onsale_differs' and 'status_differs'. Both sides of all four values are shown.
     """
-    lines = accepted_rows(parse_lines(read_source(spark, source_dir, "erp_files"))).where("product_id IS NOT NULL")
-    depots = keep_first(lines, ["product_id"], ["row_no"]).selectExpr(
-        "product_id", "price AS depot_price", "stock_quantity AS depot_stock", "file_name"
-    )
-    erp = clean_master(spark, source_dir).selectExpr(
-        "product_id", "price AS erp_price", "stock_quantity AS erp_stock", "true AS in_erp"
-    )
+    lines = parse_lines(read_source(spark, source_dir, "erp_files"))
+    named = lines.withColumn("product_id", F.nvl2("reject_reason", named_product("line_text"), "product_id"))
+    depots = keep_first(named.where("product_id IS NOT NULL"), ["product_id"], [F.isnotnull("reject_reason"), "row_no"])
+    # A depot's cells are trimmed, so spaces around the ERP's status are no disagreement.
+    erp = clean_master(spark, source_dir).withColumn("stock_status", normalise_key("stock_status"))
+
     finding = (
         F.when(F.isnull("file_name"), "only_in_erp")
-        .when(F.isnull("in_erp"), "only_in_depots")
-        .when(F.expr("erp_price IS DISTINCT FROM depot_price"), "price_differs")
-        .when(F.expr("erp_stock IS DISTINCT FROM depot_stock"), "stock_differs")
+        .when(F.isnotnull("reject_reason"), "unreadable_line")
+        .when(F.isnull("erp.product_id"), "only_in_depots")
     )
-    compared = erp.join(depots, "product_id", "full").withColumn("finding", finding).where("finding IS NOT NULL")
-    return compared.select("product_id", "finding", "erp_price", "depot_price", "erp_stock", "depot_stock", "file_name")
+    for short, name in _COMPARED.items():
+        finding = finding.when(F.expr(f"erp.{name} IS DISTINCT FROM depot.{name}"), f"{short}_differs")
+    values = [f"{side}.{name} AS {side}_{short}" for short, name in _COMPARED.items() for side in ("erp", "depot")]
+    both = erp.alias("erp").join(depots.alias("depot"), "product_id", "full").withColumn("finding", finding)
+    return both.where("finding IS NOT NULL").selectExpr("product_id", "finding", *values, "file_name", "reject_reason")

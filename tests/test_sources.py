@@ -1,9 +1,6 @@
 """Reading deliveries in each format. All rows, including the damaged ones, are made up."""
 
 import math
-from datetime import date, datetime
-from pathlib import Path
-from zipfile import ZipFile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,42 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from merchflow.errors import SourceError
-from merchflow.plans.catalogue.depot_files import erp_file_verdicts, ingest_erp_files
+from merchflow.plans.catalogue.cleaning import inspect_sources
+from merchflow.plans.catalogue.depot_files import erp_file_verdicts, ingest_erp_files, screen_text_delivery
+from merchflow.plans.monthly.stages import load_staging
 from merchflow.sources.erp_lines import HEADER
-from merchflow.sources.tables import read_checked_source, read_source
+from merchflow.sources.tables import read_checked_source, read_delivered, read_source
+from merchflow.storage.delimited import LINE_BREAKS_IN_CELLS
 from tests.comparing import in_order
-from tests.made_up import write_sources
-
-SPREADSHEET = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-LINKS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-
-
-def write_workbook(path: Path, rows: list[list], properties: str = "") -> None:
-    """A minimal workbook whose header is inline text and whose other texts are shared. None leaves a cell out."""
-    shared = []
-
-    def cell(place: str, value: object, is_header: bool) -> str:
-        if is_header:
-            return f'<c r="{place}" t="inlineStr"><is><t>{value}</t></is></c>'
-        if isinstance(value, str):
-            shared.append(f"<si><r><t>{value[:1]}</t></r><r><t>{value[1:]}</t></r></si>")
-            return f'<c r="{place}" t="s"><v>{len(shared) - 1}</v></c>'
-        return "" if value is None else f'<c r="{place}"><v>{value}</v></c>'
-
-    sheet = "".join(
-        "<row>" + "".join(cell(f"{letter}{line}", value, line == 1) for letter, value in zip("ABCDEF", row)) + "</row>"
-        for line, row in enumerate(rows, 1)
-    )
-    sheets = '<sheets><sheet name="Export" sheetId="4" r:id="rId7"/></sheets>'
-    link = '<Relationship Id="rId7" Target="worksheets/sheet4.xml"/>'
-    path.parent.mkdir(exist_ok=True)
-    with ZipFile(path, "w") as archive:
-        archive.writestr("xl/workbook.xml", f"<workbook {SPREADSHEET} {LINKS}>{properties}{sheets}</workbook>")
-        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{link}</Relationships>")
-        archive.writestr("xl/sharedStrings.xml", f"<sst {SPREADSHEET}>{''.join(shared)}</sst>")
-        archive.writestr(
-            "xl/worksheets/sheet4.xml", f"<worksheet {SPREADSHEET}><sheetData>{sheet}</sheetData></worksheet>"
-        )
+from tests.made_up import as_table, write_sources
 
 
 def test_a_missing_source_is_named_with_its_path(spark, tmp_path):
@@ -55,7 +24,7 @@ def test_a_missing_source_is_named_with_its_path(spark, tmp_path):
 
 
 def test_a_source_in_two_formats_is_refused(spark, tmp_path):
-    (tmp_path / "raw_web.xlsx").touch()
+    (tmp_path / "raw_web.csv").touch()
     with pytest.raises(SourceError, match="raw_web is ambiguous"):
         read_source(spark, write_sources(tmp_path), "raw_web")
 
@@ -91,23 +60,30 @@ def test_text_exports_keep_ids_as_text_and_count_in_file_order(spark, tmp_path):
     assert in_order(rows) == [(1, 12, "004711"), (2, None, 'é;"x"'), (3, 3, None)]
 
 
-def test_workbooks_are_read_by_header_with_mixed_ids_and_serial_dates(spark, tmp_path):
-    header = ["total_sales", "sku", "remark", "post_type", "post_modified", "extract_date"]
-    first = [header, [3, 15298, "x", "product", 46218.5, 46218], [], [None, " gift_x000D_", None, None, None, 46218]]
-    second = [header[::-1], [44756, "2026-07-01 08:00:00", "attachment", None, "007", 2.5]]
-    write_workbook(tmp_path / "web_archive.xlsx" / "a.xlsx", first)
-    write_workbook(tmp_path / "web_archive.xlsx" / "b.xlsx", second, '<workbookPr date1904="1"/>')
-    assert in_order(read_source(spark, str(tmp_path), "web_archive")) == [
-        (1, date(2026, 7, 15), "15298", "product", datetime(2026, 7, 15, 12), 3),
-        (2, date(2026, 7, 15), " gift\r", None, None, None),
-        (3, date(2026, 7, 15), "007", "attachment", datetime(2026, 7, 1, 8), 2),
-    ]
+def test_one_text_file_is_shared_between_tasks_and_numbered_without_a_shuffle(spark, tmp_path, configure, capsys):
+    lines = "".join(f"{key};w{key}\n" for key in range(1, 3_001))
+    (tmp_path / "raw_liaison.csv").write_text(f"product_id;id_web\n{lines}")
+    spark.conf.set(LINE_BREAKS_IN_CELLS, "true")
+    configure({LINE_BREAKS_IN_CELLS: "false", "spark.sql.files.maxPartitionBytes": "8k"})
+    assert read_delivered(spark, str(tmp_path), "raw_liaison").rdd.getNumPartitions() > 3
+    rows = read_source(spark, str(tmp_path), "raw_liaison")
+    assert in_order(rows) == [(key, key, f"w{key}") for key in range(1, 3_001)]
+    rows.explain()
+    assert " Exchange" not in capsys.readouterr().out
 
 
-def test_a_workbook_without_a_declared_column_fails(spark, tmp_path):
-    write_workbook(tmp_path / "raw_liaison.xlsx", [["product_id"], [1]])
-    with pytest.raises(Exception, match="raw_liaison.xlsx lacks the columns id_web"):
-        read_source(spark, str(tmp_path), "raw_liaison")
+def test_a_word_among_numbers_is_profiled_and_refused_unless_its_row_has_no_key(spark, tmp_path):
+    def deliver(*lines: str) -> str:
+        (tmp_path / "raw_erp.csv").write_text("\n".join([HEADER, *lines]))
+        return str(tmp_path)
+
+    for name in ("raw_liaison", "raw_web"):
+        pq.write_table(as_table(name, []), tmp_path / f"{name}.parquet")
+    profile = inspect_sources(spark, deliver("1;1;dear;3;instock", "2;1;;3;instock")).where("column_name = 'price'")
+    assert in_order(profile) == [("raw_erp", "price", 3, 2, 1)]
+    with pytest.raises(PySparkException, match="Cannot convert column price: dear"):
+        load_staging(spark, str(tmp_path))
+    assert load_staging(spark, deliver(" ;1;dear;3;instock", "2;1;;3;instock")).first()[:2] == ("raw_erp", 2)
 
 
 @pytest.fixture
@@ -136,3 +112,16 @@ def test_a_strict_load_stages_no_row_of_a_faulty_file(spark, depot_sources, work
     verdicts = erp_file_verdicts(spark, depot_sources, workspace.root)
     assert in_order(verdicts) == [("faulty.csv", 3, 1, 0, 1, 1, 0, False), ("sound.csv", 1, 0, 0, 0, 0, 0, True)]
     assert in_order(workspace.read("erp_staged").select("file_name", "product_id")) == [("sound.csv", 1)]
+
+
+def test_only_an_unreadable_cell_in_a_kept_row_blocks_a_delivery(spark, tmp_path, workspace, caplog):
+    def screen(*lines: str) -> tuple:
+        sources = write_sources(tmp_path, erp_files=[{"file_name": "a.csv", "line_text": line} for line in lines])
+        return tuple(screen_text_delivery(spark, sources, workspace.root).where("column_name = 'price'").first())
+
+    harmless = [HEADER, "12;1;9.5;2.5;instock", "12;1;dear;1;", ";1;dear;1;", "12.0;1;;1;", "13;dear"]
+    assert screen(*harmless) == ("price", 4, 1, 2, 0, None, None)
+    assert in_order(workspace.read("erp_typed").select("product_id", "stock_quantity")) == [(12, 1), (12, 2)]
+
+    assert screen(*harmless, "14;1; 9,5 ;1;") == ("price", 5, 1, 3, 1, 7, "9,5")
+    assert "price in row 7 is '9,5'" in caplog.text and workspace.tables() == ["erp_uncast"]
