@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,3 +30,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     same_hash = F.xxhash64(seed, *on) == F.xxhash64(seed, *table_keys.values())
     same_key = [F.col(name) == F.col(table_key) for name, table_key in table_keys.items()]
     return rows.join(table.withColumnsRenamed(table_keys), [same_hash, *same_key], how).drop(*table_keys.values())
+
+
+def optional_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left `lookup` in which the rows with a null key, which can match nothing, go round the join."""
+    is_keyless = reduce(or_, map(F.isnull, on))
+    looked_up = lookup(rows.where(~is_keyless), table, on, "left")
+    return looked_up.unionByName(rows.where(is_keyless), allowMissingColumns=True)

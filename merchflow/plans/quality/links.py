@@ -1,12 +1,15 @@
 """Where the hand-kept bridge loses products and sales, or counts them twice."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.functions.text import loose_id, normalise_key
 from merchflow.operators.components import connected_components
-from merchflow.operators.joins import lookup
+from merchflow.operators.joins import lookup, optional_lookup
 from merchflow.plans.catalogue.cleaning import bridge_of, listing_of, master_of, skus_of
+from merchflow.session import side_by_side
 from merchflow.sources.tables import Extracts, read_extracts, read_source
 from merchflow.storage.scratch import materialise
 
@@ -40,7 +43,7 @@ def product_match_status(spark: SparkSession, source_dir: str) -> DataFrame:
         .when(F.isnull("sku"), "no_listing")
         .otherwise("matched")
     )
-    traced = lookup(bridged, _listed_ids(raw), ["id_web"], "left")
+    traced = optional_lookup(bridged, _listed_ids(raw), ["id_web"])
     return traced.select("product_id", status.alias("match_status"), "id_web", "onsale_web", "price")
 
 
@@ -97,7 +100,7 @@ def shared_web_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     rows, such as placeholders and retired products, are harmless for now.
     """
     raw = read_extracts(spark, source_dir)
-    claims = _claims(raw)
+    claims = materialise(_claims(raw))
     shared = (
         claims.groupBy("id_web")
         .agg(F.count("*").alias("sharing_products"), F.count_if("in_master").alias("sharing_in_master"))
@@ -117,7 +120,8 @@ def near_miss_links(spark: SparkSession, source_dir: str) -> DataFrame:
     characters, a trailing '.0' or leading zeros. The smallest of them is suggested.
     """
     raw = read_extracts(spark, source_dir)
-    links, skus = _claims(raw).where("in_master").withColumn("sku", F.col("id_web")), skus_of(raw.web)
+    claims = _claims(raw).where("in_master").withColumn("sku", F.col("id_web"))
+    links, skus = side_by_side(spark, [partial(materialise, rows) for rows in (claims, skus_of(raw.web))])
     # Never null, or Spark would infer a null test from the join and work the form out for every raw row.
     form = F.coalesce(loose_id("sku"), F.lit("")).alias("form")
     unmatched = lookup(links, skus, ["sku"], "left_anti").select("product_id", "id_web", form)
@@ -139,7 +143,7 @@ def identifier_groups(links: DataFrame) -> DataFrame:
     keyed = links.where("product_id IS NOT NULL")
     pairs = keyed.select("product_id", normalise_key("id_web").alias("id_web")).distinct()
     anchors = pairs.groupBy("id_web").agg(F.min("product_id").alias("anchor"))
-    ties = materialise(lookup(pairs, anchors, ["id_web"], "left").select("product_id", "anchor"))
+    ties = materialise(optional_lookup(pairs, anchors, ["id_web"]).select("product_id", "anchor"))
     products = ties.groupBy("product_id").agg(F.count_if(F.col("anchor") == F.col("product_id")).alias("anchored_ids"))
 
     tangled = connected_components(ties.where("anchor != product_id")).withColumnRenamed("node", "product_id")

@@ -1,7 +1,7 @@
 """The leading products.
 
 Titles are most of a product's bytes. Products are therefore merged and ranked with only the number of their
-post, and the few titles that are needed are fetched afterwards by a scan without a shuffle.
+post, and the few titles that are needed are fetched afterwards by a filter that reaches the scan.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from merchflow.operators.profile import blanks_to_null
 from merchflow.operators.scoring import measure
 from merchflow.plans.catalogue.cleaning import clean, keyed_posts
 from merchflow.plans.catalogue.products import highest_first, merge, with_revenue, with_segment
+from merchflow.session import small_frame
 from merchflow.sources.tables import Extracts, read_extracts
 
 
@@ -21,8 +22,11 @@ def _merged_with_post_no(raw: Extracts) -> DataFrame:
 
 def _titled_leaders(products: DataFrame, posts: DataFrame, by: str, size: int) -> DataFrame:
     figures = products.drop("product_id", "post_no").columns
-    titles = blanks_to_null(keyed_posts(posts)).selectExpr("row_no AS post_no", "sku", "post_title")
-    leaders = top(products, highest_first(by), size).join(titles, "post_no")
+    ranked = top(products, highest_first(by), size)
+    found = ranked.collect()
+    wanted = posts.where(F.col("row_no").isin([row.post_no for row in found]))
+    titles = blanks_to_null(keyed_posts(wanted)).selectExpr("row_no AS post_no", "sku", "post_title")
+    leaders = titles.join(F.broadcast(small_frame(products.sparkSession, found, ranked.schema)), "post_no")
     return leaders.select("rank_no", "product_id", "sku", "post_title", *figures).orderBy("rank_no").limit(size)
 
 

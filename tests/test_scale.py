@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from merchflow.jobs import JOBS
-from merchflow.operators.joins import lookup
-from merchflow.operators.ordered import sort_into_files
+from merchflow.operators.joins import lookup, optional_lookup
+from merchflow.operators.ordered import sort_into_files, top
 from merchflow.plans.catalogue.cleaning import clean, clean_listing
-from merchflow.plans.catalogue.products import merge
+from merchflow.plans.catalogue.products import merge, read_products
 from merchflow.plans.history.months import read_monthly_products
 from merchflow.plans.reports.leaders import top_revenue_products
 from merchflow.plans.reports.revenue import total_revenue
@@ -87,9 +87,27 @@ def test_one_month_of_a_partitioned_archive_is_read_alone(spark, tmp_path, plan_
     assert [row[0] for row in products.select("extract_date").distinct().collect()] == [month]
 
 
-def test_a_top_list_sorts_nothing_whole(spark, sample_sources, plan_of):
-    plan = plan_of(top_revenue_products(spark, sample_sources))
-    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+def test_a_top_list_sorts_nothing_whole_and_fetches_only_its_own_titles(spark, sample_sources, plan_of):
+    ranking = plan_of(top(read_products(spark, sample_sources), ["revenue"], 10))
+    assert "TakeOrderedAndProject" in ranking and "rangepartitioning" not in ranking
+    titles = plan_of(top_revenue_products(spark, sample_sources), "formatted")
+    assert re.search(r"PushedFilters: .*In\(row_no", titles) and "partitioning" not in titles
+
+
+@pytest.mark.parametrize(
+    ("name", "scans", "joins"),
+    [("monthly_close", 2, 0), ("clean_sources", 3, 0), ("shared_web_ids", 3, 2), ("near_miss_links", 4, 3)],
+)
+def test_results_are_read_with_few_scans_and_joins(spark, sample_sources, plan_of, name, scans, joins):
+    plan = plan_of(JOBS[name](spark, sample_sources))
+    assert (plan.count("FileScan"), plan.count("Join ")) == (scans, joins)
+
+
+def test_null_keys_go_round_an_optional_lookup(spark, plan_of):
+    rows = spark.range(4).selectExpr("id", "nullif(id % 2, 0) AS key")
+    found = optional_lookup(rows, spark.range(2).selectExpr("id AS key", "'odd' AS name"), ["key"])
+    assert sorted(map(tuple, found.collect())) == [(0, None, None), (1, 1, "odd"), (2, None, None), (3, 1, "odd")]
+    assert "Union" in plan_of(found)
 
 
 @pytest.mark.parametrize(
