@@ -11,7 +11,7 @@ from merchflow.plans.history.months import MONTH
 from merchflow.plans.settings import CURRENT_EXTRACT_DATE
 from merchflow.session import side_by_side
 from merchflow.sources.schemas import SCHEMAS
-from merchflow.sources.tables import ARCHIVE_NAMES, read_checked_extracts
+from merchflow.sources.tables import ARCHIVE_NAMES, has_source, read_checked_extracts, read_source
 from merchflow.storage.partitioned import PartitionedTable
 from merchflow.storage.workspace import Workspace
 
@@ -22,12 +22,15 @@ def archive_extracts(
     """Add the three current extracts, uncleaned, to the archive that the other history jobs read.
 
     The archive tables are written in the form of sources, one folder per month, so `output_dir` can serve as
-    a source folder or be the same one. Archiving a date again replaces it. Returns the rows held for each month.
+    a source folder. Months that only the archive in `source_dir` has are copied over first, and that archive is
+    left as it is. Archiving a date again replaces it. Returns the rows held for each month.
     """
     workspace = Workspace(spark, output_dir)
 
     def archive(name: str, extract: DataFrame) -> DataFrame:
         table = PartitionedTable(workspace, f"{name}.parquet", MONTH)
+        if has_source(spark, source_dir, name):
+            table.add_missing(read_source(spark, source_dir, name).where(F.col(MONTH) != extract_date))
         table.replace(extract_date, extract.select([column for column in SCHEMAS[name] if column != MONTH]))
         return table.read().groupBy(MONTH).agg(F.count("*").alias("row_count"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from merchflow.functions.money import money_sum
 from merchflow.operators.joins import lookup
-from merchflow.operators.stacking import stack
+from merchflow.operators.stacking import stack, union_all
 from merchflow.plans.catalogue.products import read_products
 from merchflow.plans.history.months import MONTH, read_monthly_products, with_monthly_segment
 from merchflow.plans.settings import CURRENT_EXTRACT_DATE
@@ -25,13 +25,17 @@ def _monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_monthly_products(spark, source_dir).select(MONTH, *HISTORY_COLUMNS)
 
 
+def _months_of(*tables: DataFrame) -> set[date]:
+    return {row[MONTH] for row in union_all(table.select(MONTH) for table in tables).distinct().collect()}
+
+
 def backfill_monthly_kpis(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, months: Sequence[date] | None = None
 ) -> DataFrame:
     """Recompute total revenue and the product and segment counts of archived months, each from its own extracts.
 
     The figures replace those months in the stored history `monthly_kpis`, which is returned. By default these
-    are all months that have merged products. A month named in `months` loses its row if it has none.
+    are all months that occur in any archive table. A month without merged products loses its row.
     """
     products = materialise(read_monthly_products(spark, source_dir, months).select(MONTH, "price", "revenue"))
     figures = (
@@ -45,12 +49,12 @@ def backfill_monthly_kpis(
         )
     )
     history = PartitionedTable(Workspace(spark, output_dir), "monthly_kpis", MONTH)
-    if months is None:
-        history.replace_found(figures)
-    else:
-        figures = materialise(figures)
-        for month in months:
-            history.replace(month, figures.where(F.col(MONTH) == month).drop(MONTH))
+    stored = set(map(date.fromisoformat, history.stored_values()))
+    history.replace_found(figures)
+    if stored:
+        recomputed = _months_of(*read_archive(spark, source_dir)) if months is None else set(months)
+        for month in (stored & recomputed) - _months_of(products):
+            history.replace(month, figures.drop(MONTH).limit(0))
     return history.read()
 
 
@@ -128,7 +132,7 @@ def append_history_month(
     extract_date: date = CURRENT_EXTRACT_DATE,
     attempts: int = 2,
 ) -> DataFrame:
-    """Add the current month to `revenue_history`, which a first run fills from the archive, and return it all.
+    """Add the current month to `revenue_history`, with any archived months it lacks, and return it all.
 
     Storing a month replaces whatever the history held for it and touches no other. By default the month is
     stored twice, as a scheduler's retry would, so that the result shows it is not doubled.
@@ -136,14 +140,13 @@ def append_history_month(
     workspace = Workspace(spark, output_dir)
     history = PartitionedTable(workspace, "revenue_history", MONTH)
 
-    def fill_if_new() -> None:
-        if not workspace.has(history.name):
-            history.replace_found(_monthly_revenue(spark, source_dir))
+    def add_archived() -> None:
+        history.add_missing(_monthly_revenue(spark, source_dir))
 
     def merge_current() -> DataFrame:
         return materialise(read_products(spark, source_dir).select(*HISTORY_COLUMNS))
 
-    _, current = side_by_side(spark, [fill_if_new, merge_current])
+    _, current = side_by_side(spark, [add_archived, merge_current])
     for _ in range(attempts):
         history.replace(extract_date, current)
     return history.read()

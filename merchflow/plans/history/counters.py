@@ -23,20 +23,22 @@ def counter_steps(listings: DataFrame) -> DataFrame:
 def sales_rates(posts: DataFrame) -> DataFrame:
     """Per sku counted in the last archived extract: that `counter`, its `last_rise` and its `monthly_units`.
 
-    `monthly_units` is the mean rise between consecutive extracts. A fall says nothing about demand, and
-    neither does the rise after it, which is mostly the counter being put right, so both are left out.
-    A sku that is new in the last extract has sold its whole counter in one month. Without either, it is null.
+    `monthly_units` is the mean of the rises between readings, each divided by the months it took. A fall says
+    nothing about demand, and neither does the rise after it, which is mostly the counter being put right, so both
+    are left out. A sku that no earlier extract has at all sold its whole counter since the extract before.
+    Without either, it is null.
     """
     history = Window.partitionBy("sku").orderBy(MONTH)
     counter, units, is_last = F.col("total_sales"), F.col("units_sold"), F.isnull("next_date")
     steps = (
-        counter_steps(listing_of(posts, [MONTH]))
+        counter_steps(listing_of(posts, [MONTH]).withColumn("is_first", F.row_number().over(history) == 1))
         .withColumn("follows_fall", F.lag(F.least(counter, units) < 0, default=False).over(history))
         .join(F.broadcast(calendar(posts, MONTH)), MONTH)
     )
     rise = F.when((F.col("since_date") == F.col("previous_date")) & (units >= 0), units)
-    is_new = is_last & F.isnull("since_date") & F.isnotnull("previous_date")
-    demand = F.when(is_new & (counter >= 0), counter).when(~F.col("follows_fall"), rise)
+    is_new, is_steady = is_last & F.col("is_first") & (counter >= 0), (units >= 0) & ~F.col("follows_fall")
+    demand = F.when(is_new, counter / F.months_between(MONTH, "previous_date", roundOff=False))
+    demand = demand.when(is_steady, units / F.months_between(MONTH, "since_date", roundOff=False))
     rates = steps.groupBy("sku").agg(
         F.max(F.when(is_last, counter)).cast("bigint").alias("counter"),
         F.max(F.when(is_last, rise)).alias("last_rise"),

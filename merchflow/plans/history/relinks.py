@@ -1,23 +1,30 @@
 """Web ids that changed from one archived bridge to the next, which moves sales without failing any check."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from merchflow.operators.joins import lookup
+from merchflow.operators.joins import optional_lookup
 from merchflow.operators.ordered import previous_value, running_sums
 from merchflow.plans.catalogue.cleaning import bridge_of
 from merchflow.plans.history.months import MONTH
 from merchflow.sources.tables import read_source
 from merchflow.storage.scratch import materialise
 
+_IS_CHANGED = "old_id_web IS DISTINCT FROM new_id_web"
 
-def _link_changes(bridges: DataFrame) -> DataFrame:
-    """The rows of cleaned monthly bridges whose web id differs from the product's at its `previous_date`."""
+
+def _link_steps(bridges: DataFrame) -> DataFrame:
+    """The rows of cleaned monthly bridges beside the product's web id at its `previous_date`, if it has one.
+
+    `is_restored` says whether the new id is the one from before that date.
+    """
     history = Window.partitionBy("product_id").orderBy(MONTH)
+    has_older, older_id = F.lag(MONTH, 2).over(history).isNotNull(), F.lag("id_web", 2).over(history)
     return (
         bridges.withColumns({"previous_date": F.lag(MONTH).over(history), "old_id_web": F.lag("id_web").over(history)})
+        .withColumn("is_restored", has_older & older_id.eqNullSafe(F.col("id_web")))
         .withColumnRenamed("id_web", "new_id_web")
-        .where("previous_date IS NOT NULL AND old_id_web IS DISTINCT FROM new_id_web")
+        .where("previous_date IS NOT NULL")
     )
 
 
@@ -33,7 +40,7 @@ def bridge_relinks(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min("product_id").alias("previous_holder")
     )
     kind = F.when(F.isnull("old_id_web"), "linked").when(F.isnull("new_id_web"), "unlinked").otherwise("relinked")
-    return lookup(_link_changes(bridges), holders, ["previous_date", "new_id_web"], "left").select(
+    return optional_lookup(_link_steps(bridges).where(_IS_CHANGED), holders, ["previous_date", "new_id_web"]).select(
         MONTH, "product_id", "previous_date", kind.alias("change_type"), "old_id_web", "new_id_web", "previous_holder"
     )
 
@@ -41,22 +48,34 @@ def bridge_relinks(spark: SparkSession, source_dir: str) -> DataFrame:
 def bridge_paste_shifts(spark: SparkSession, source_dir: str, min_products: int = 3) -> DataFrame:
     """Blocks of a bridge whose web ids moved by one row, as when the column was pasted one cell off.
 
-    Among a month's changed rows in their order of delivery, a row continues a block if it took the old id of
-    the one before it, or passed its own old id to that one. Returns the rows and products at which each
-    block of at least `min_products` begins and ends, so that it can be put right in one go.
+    Among a month's changed rows in their order of delivery, the ids moved 'down' where each row took the old id of
+    the one before it, and 'up' where it passed its own to that one. A blank id moves like any other, but since many
+    rows are blank, it ties two rows only if no unchanged id stands between them.
+
+    Returns the rows and products at which each block of at least `min_products` begins and ends, so that it can be
+    put right in one go. A block that `is_repair` mostly brings back the ids from before, and needs no more work.
     """
     archive = read_source(spark, source_dir, "liaison_archive").withColumn("place", F.col("row_no"))
-    ids = F.struct("old_id_web", "new_id_web").alias("ids")
-    changes = materialise(_link_changes(bridge_of(archive, [MONTH])).select(MONTH, "place", "product_id", ids))
-
+    change = F.when(F.expr(_IS_CHANGED), F.struct("old_id_web", "new_id_web"))
+    steps = _link_steps(bridge_of(archive, [MONTH])).where("coalesce(old_id_web, new_id_web) IS NOT NULL")
+    steps = materialise(steps.select(MONTH, "place", "product_id", "is_restored", change.alias("ids")))
+    lined_up, _ = running_sums(steps, [MONTH, "place"], {"line": F.lit(1)})
+    changes = lined_up.where("ids IS NOT NULL").withColumn("ids", F.col("ids").withField("line", F.col("line")))
     neighbours = previous_value(changes, MONTH, ["place"], "ids", "above")
-    continues = F.expr("ids.new_id_web = above.old_id_web OR ids.old_id_web = above.new_id_web")
-    numbered, _ = running_sums(neighbours, [MONTH, "place"], {"block_no": F.when(continues, 0).otherwise(1)})
-    blocks = numbered.groupBy(MONTH, "block_no").agg(
+
+    def starts_block(own_id: str, id_above: str) -> Column:
+        same = F.expr(f"ids.{own_id} <=> above.{id_above} AND (ids.{own_id} IS NOT NULL OR line = above.line + 1)")
+        return F.when(same, 0).otherwise(1)
+
+    starts = {"down": starts_block("new_id_web", "old_id_web"), "up": starts_block("old_id_web", "new_id_web")}
+    numbered, _ = running_sums(neighbours, [MONTH, "place"], starts)
+    members = numbered.unpivot([MONTH, "place", "product_id", "is_restored"], list(starts), "direction", "block_no")
+    blocks = members.groupBy(MONTH, "direction", "block_no").agg(
         F.min("place").alias("first_row_no"),
         F.max("place").alias("last_row_no"),
         F.min_by("product_id", "place").alias("first_product_id"),
         F.max_by("product_id", "place").alias("last_product_id"),
         F.count("*").alias("products_count"),
+        (2 * F.count_if("is_restored") > F.count("*")).alias("is_repair"),
     )
     return blocks.where(F.col("products_count") >= min_products).drop("block_no")

@@ -30,5 +30,20 @@ class PartitionedTable:
         writer.parquet(self.workspace.claim(self.name), mode="overwrite", partitionBy=self.column)
         self.workspace.register(self.name, rows.schema)
 
+    def add_missing(self, rows: DataFrame) -> None:
+        """Store those partitions of `rows` that the table lacks. The filter reaches the scan of their source."""
+        self.replace_found(rows.where(~F.col(self.column).isin(self.stored_values())))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to the partitions of a table that is present."""
+        self.workspace.require([self.name])
+        rows.write.parquet(self.workspace.path(self.name), mode="append", partitionBy=self.column)
+
+    def stored_values(self) -> list[str]:
+        """The values of `column` that have a folder, as text."""
+        prefix = f"{self.column}="
+        names = self.workspace.files.names(self.workspace.path(self.name)) if self.workspace.has(self.name) else []
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
     def read(self) -> DataFrame:
         return self.workspace.read(self.name)

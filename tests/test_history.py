@@ -16,20 +16,13 @@ from merchflow.plans.history.changes import mistyped_prices
 from merchflow.plans.history.counters import sales_counter_falls
 from merchflow.plans.history.relinks import bridge_paste_shifts
 from merchflow.plans.reports.stock import stock_cover
-from merchflow.sources.tables import ARCHIVE_NAMES, EXTRACT_NAMES
+from merchflow.sources.tables import ARCHIVE_NAMES
 from tests.comparing import files_under, in_order
-from tests.made_up import catalogue, write_sources
+from tests.made_up import archived, catalogue, write_sources
 
 APRIL, MAY, JUNE, JULY = (date(2026, month, 15) for month in range(4, 8))
 
 
-def archived(months: dict[date, dict]) -> dict[str, list[dict]]:
-    return {
-        archive: [{**row, "extract_date": month} for month, tables in months.items() for row in tables[extract]]
-        for archive, extract in zip(ARCHIVE_NAMES, EXTRACT_NAMES)
-    }
-
-
 @pytest.fixture(scope="module")
 def sources(tmp_path_factory) -> str:
     """In May, products 1 and 2 share a sku."""
@@ -46,6 +39,16 @@ def test_months_archived_one_by_one_feed_the_history_jobs(spark, tmp_path, works
     assert in_order(history.select("extract_date", "total_revenue")) == [(MAY, 6.0), (JUNE, 8.0)]
 
 
+def test_the_new_archive_holds_the_earlier_months_too_and_the_old_one_is_untouched(spark, sources, workspace):
+    before = files_under(sources)
+    for _ in range(2):
+        held = archive_extracts(spark, sources, workspace.root)
+    sizes = [(APRIL, 2), (MAY, 3), (JUNE, 2), (JULY, 2)]
+    assert in_order(held) == [(name, *size) for name in ARCHIVE_NAMES for size in sizes]
+    assert [row[1] for row in in_order(backfill_monthly_kpis(spark, workspace.root))] == [60.0, 120.0, 70.0, 64.0]
+    assert files_under(sources) == before
+
+
 def test_an_archive_kept_by_someone_else_is_left_alone(spark, tmp_path):
     sources = write_sources(tmp_path, **catalogue([1.0]))
     before = files_under(sources)
@@ -91,6 +94,19 @@ def test_one_month_of_figures_can_be_corrected_alone(spark, sources, workspace,
     assert in_order(history.select("extract_date")) == [(APRIL,), (MAY,)]
 
 
+def test_a_month_that_has_lost_a_source_loses_its_figures(spark, sources, workspace, tmp_path):
+    backfill_monthly_kpis(spark, sources, workspace.root)
+    months = {APRIL: catalogue([1.0]), MAY: catalogue([2.0]) | {"raw_liaison": []}}
+    history = backfill_monthly_kpis(spark, write_sources(tmp_path, **archived(months)), workspace.root)
+    assert in_order(history.select("extract_date", "total_revenue")) == [(APRIL, 2.0), (JUNE, 70.0)]
+
+
+def test_a_month_archived_after_the_first_run_enters_the_history(spark, sources, workspace, tmp_path):
+    append_history_month(spark, write_sources(tmp_path, **archived({APRIL: catalogue([1.0])})), workspace.root)
+    history = append_history_month(spark, sources, workspace.root)
+    assert in_order(history.groupBy("extract_date").count()) == [(APRIL, 1), (MAY, 3), (JUNE, 2), (JULY, 2)]
+
+
 def test_storing_a_month_again_replaces_it_and_rewrites_no_other(spark, sources, workspace, tmp_path):
     append_history_month(spark, sources, workspace.root, attempts=1)
     june = files_under(f"{workspace.path('revenue_history')}/extract_date={JUNE}")
@@ -108,7 +124,18 @@ def test_a_shifted_block_and_its_repair_are_found_but_not_a_swap(spark, tmp_path
     for product_id, source in [*((key, key - 1) for key in range(3, 31)), (35, 36), (36, 35)]:
         bridge[product_id - 1]["id_web"] = f"w{source}"
     blocks = bridge_paste_shifts(spark, write_sources(tmp_path, **archived(months)))
-    assert in_order(blocks) == [(MAY, 43, 70, 3, 30, 28), (JUNE, 83, 110, 3, 30, 28)]
+    assert in_order(blocks) == [(MAY, "down", 43, 70, 3, 30, 28, False), (JUNE, "up", 83, 110, 3, 30, 28, True)]
+
+
+def test_blank_ids_neither_cut_a_block_nor_tie_it_to_a_distant_change(spark, tmp_path):
+    months = {month: catalogue([5.0] * 20) for month in (APRIL, MAY)}
+    old, new = (months[month]["raw_liaison"] for month in (APRIL, MAY))
+    for product_id in (1, 4, 8, 12):
+        old[product_id - 1]["id_web"] = " "
+    for place in range(3, 17):
+        new[place]["id_web"] = old[max(place - 1, 3)]["id_web"]
+    blocks = bridge_paste_shifts(spark, write_sources(tmp_path, **archived(months)))
+    assert in_order(blocks) == [(MAY, "down", 25, 37, 5, 17, 13, False)]
 
 
 def test_a_slipped_decimal_point_is_told_from_a_price_rise(spark, tmp_path):
@@ -133,3 +160,13 @@ def test_counters_give_stock_cover_and_falls(spark, tmp_path):
         ("w6", 6, "reset"),
         ("w7", 11, "below_zero"),
     ]
+
+
+def test_a_rate_of_sales_allows_for_skipped_months_and_for_counters_that_were_missing(spark, tmp_path):
+    april, june, july = (catalogue([5.0] * size) for size in (2, 3, 3))
+    april["raw_web"][1]["total_sales"] = None
+    for post, product, counter in zip(june["raw_web"], july["raw_erp"], [22, 5_000, 30]):
+        post["total_sales"], product["stock_quantity"] = counter, 25
+    cover = stock_cover(spark, write_sources(tmp_path, **archived({APRIL: april, JUNE: june}), **july))
+    found = in_order(cover.select("product_id", "monthly_units", "outlook"))
+    assert found == [(1, 10.0, "covered"), (2, None, "unknown"), (3, 15.0, "reorder")]
