@@ -5,18 +5,24 @@ from pyspark.sql import functions as F
 
 from merchflow.plans.catalogue.cleaning import listing_of
 from merchflow.plans.history.counters import sales_rates
+from merchflow.plans.history.months import MONTH
 from merchflow.sources.tables import read_source
 
 
-def forecast_sku_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_sku_sales(spark: SparkSession, source_dir: str, backtest: bool = False) -> DataFrame:
     """Each sku's forecast units for the month after the archive, beside last month's and the actual units.
 
     A sku's sales are taken as Poisson counts at a steady rate. The forecast is their median, close to the
     rate plus a third rounded down, because the median has the least absolute error. The current extract
-    supplies the actual units and nothing else.
+    supplies the actual units and nothing else. A `backtest` holds out the last archived month and forecasts that.
     """
-    rates = sales_rates(read_source(spark, source_dir, "web_archive"))
-    return rates.join(listing_of(read_source(spark, source_dir, "raw_web")), "sku", "left").select(
+    archive = read_source(spark, source_dir, "web_archive")
+    if backtest:
+        is_held_out = F.col(MONTH) == archive.agg(F.max(MONTH)).first()[0]
+        archive, outcome = archive.where(~is_held_out), archive.where(is_held_out)
+    else:
+        outcome = read_source(spark, source_dir, "raw_web")
+    return sales_rates(archive).join(listing_of(outcome), "sku", "left").select(
         "sku",
         F.zeroifnull("last_rise").alias("baseline_units"),
         (F.col("total_sales") - F.col("counter")).alias("actual_units"),

@@ -1,6 +1,6 @@
 """The price that a listing's words suggest: a ridge regression of log price on the words it contains."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +10,13 @@ from merchflow.operators.scoring import measure
 from merchflow.plans.catalogue.products import read_products
 from merchflow.storage.scratch import materialise
 
-# Regions, ranges, bottle sizes and vintages are frequent words. With this few, the regression is solved
-# from one pass over the products, in which each task adds up a matrix of one megabyte.
-VOCABULARY_SIZE = 512
+# Every word is hashed to one of this many coefficients, so the model has a fixed size whatever the vocabulary.
+WORD_SLOTS = 1 << 18
 
 # A word is treated as if this many more products had shown it to make no difference.
 PRIOR_PRODUCTS = 3.0
 
 
-def _frequent_words(training: DataFrame) -> list[str]:
-    counts = training.select(F.explode("words").alias("word")).groupBy("word").count()
-    return [word for word, _ in counts.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-
-
 def estimate_prices(products: DataFrame) -> DataFrame:
     """Replace the products' `text` by an `estimated_price`, learnt from the prices of those with `is_training`.
 
@@ -31,14 +25,13 @@ def estimate_prices(products: DataFrame) -> DataFrame:
     log_price = F.when(F.col("is_training"), F.ln("price"))
     examples = products.withColumns({"words": words("text"), "log_price": log_price}).drop("text")
     examples, known = measure(examples, "log_price")
-    vocabulary = _frequent_words(examples.where("is_training")) if known.std else []
-    if vocabulary:
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    if known.std:
+        encoder = HashingTF(numFeatures=WORD_SLOTS, binary=True, inputCol="words", outputCol="features")
         encoded = materialise(encoder.transform(examples).drop("words"))
         # Spark scales the penalty by the number of rows and divides it by the label's deviation.
         penalty = PRIOR_PRODUCTS * known.std / known.count
         ridge = LinearRegression(
-            labelCol="log_price", solver="normal", regParam=penalty, standardization=False, aggregationDepth=3
+            labelCol="log_price", solver="l-bfgs", regParam=penalty, standardization=False, tol=1e-5, aggregationDepth=3
         )
         examples = ridge.fit(encoded.where("is_training")).transform(encoded)
         log_estimate = F.least(F.greatest("prediction", F.lit(known.low)), F.lit(known.high))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from merchflow.plans.models.forecast import forecast_sku_sales
-from merchflow.plans.models.price_estimate import estimate_price_from_listing
+from merchflow.plans.models.price_estimate import estimate_price_from_listing, estimate_prices
 from merchflow.plans.models.segments import price_tiers, with_price_tier
 from merchflow.plans.quality.monitoring import approx_heavy_skus, approx_key_profile, approx_price_quantiles
 from merchflow.session import small_frame
@@ -157,22 +157,33 @@ def test_words_that_every_listing_has_suggest_the_mean_price(spark, tmp_path):
     assert [row.estimated_price for row in found.collect()] == pytest.approx([4.0] * 3)
 
 
+def test_a_rare_word_among_thousands_moves_an_estimate(spark):
+    titles = [(f"cuvée{key % 3_000} clos{key % 2_999}", 10.0) for key in range(12_000)]
+    titles += [("cuvée1 rarissime", 200.0)] * 3
+    rows = [*((*title, True) for title in titles), ("cuvée2", None, False), ("cuvée2 rarissime", None, False)]
+    found = estimate_prices(small_frame(spark, rows, "text string, price double, is_training boolean"))
+    plain, rare = sorted(row.estimated_price for row in found.where("NOT is_training").collect())
+    assert plain == pytest.approx(10, rel=0.05) and rare > 30
+
+
+@pytest.mark.parametrize("backtest", [False, True])
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_the_forecast_beats_repeating_last_month(spark, data_dir, scale):
-    found = forecast_sku_sales(spark, str(data_dir / scale)).where("actual_units >= 0").toPandas()
+def test_the_forecast_beats_repeating_last_month(spark, data_dir, scale, backtest):
+    found = forecast_sku_sales(spark, str(data_dir / scale), backtest).where("actual_units >= 0").toPandas()
     errors = {name: (found[name] - found.actual_units).abs().mean() for name in ("forecast_units", "baseline_units")}
     assert errors["forecast_units"] <= 0.9 * errors["baseline_units"]
 
 
 def test_a_dip_of_the_counter_is_no_demand_and_a_new_sku_has_some(spark, tmp_path):
-    counters = {"dipped": [100, 110, 40, 130, 140], "new": [None] * 4 + [6], "reset": [None, None, 90, 3, 7]}
+    counters = {"dipped": [100, 110, 40, 130, 140], "uncounted": [None] * 4 + [6], "reset": [None, None, 90, 3, 7]}
     posts = [
         {"sku": sku, "extract_date": month, "total_sales": counter}
         for sku, readings in counters.items()
         for month, counter in zip(OddShop.MONTHS, readings)
     ]
-    found = forecast_sku_sales(spark, write_sources(tmp_path, web_archive=posts))
-    assert in_order(found.select("sku", "forecast_units")) == [("dipped", 10.0), ("new", 6.0), ("reset", 0.0)]
+    posts.append({"sku": "new", "extract_date": OddShop.MONTHS[-1], "total_sales": 6})
+    found = forecast_sku_sales(spark, write_sources(tmp_path, web_archive=posts)).select("sku", "forecast_units")
+    assert in_order(found) == [("dipped", 10.0), ("new", 6.0), ("reset", 0.0), ("uncounted", 0.0)]
 
 
 def test_forecasts_stand_beside_the_true_baseline_and_outcome(spark, sources):
