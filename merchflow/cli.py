@@ -6,6 +6,7 @@ import json
 import logging
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -22,6 +23,7 @@ from merchflow.plans.settings import PREMIUM_THRESHOLD
 from merchflow.session import build_session, size_shuffles
 from merchflow.storage.files import Files
 from merchflow.storage.workspace import Workspace
+from merchflow.streaming.feeds import Intake
 
 log = logging.getLogger("merchflow")
 
@@ -55,12 +57,12 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     close = command("close", _close, "source_dir", "output_dir")
-    close.add_argument("--expect", type=_figure, help="a table's row count, or the total_revenue", **repeatable)
+    close.add_argument("--expect", type=_figure, help="a row count or total_revenue; null withdraws it", **repeatable)
     close.add_argument("--start", choices=STAGES, default="load", help="the first stage to run")
     close.add_argument("--until", choices=STAGES, default="export", help="the last stage to run")
     close.add_argument("--resume", action="store_true", help="finish a stopped run instead of choosing stages")
-    close.add_argument("--threshold", type=float, default=PREMIUM_THRESHOLD, help="the premium z-score")
-    close.add_argument("--report-as-text", action="store_true", help="publish the report as delimited text")
+    close.add_argument("--threshold", type=float, help=f"the premium z-score; {PREMIUM_THRESHOLD} in a new run")
+    close.add_argument("--report-as-text", action=argparse.BooleanOptionalAction, help="a report as delimited text")
 
     run = command("run", _run, "job", "source_dir")
     run.add_argument("output_dir", nargs="?", help="where the job keeps its tables; scratch space by default")
@@ -86,9 +88,9 @@ def _setting(text: str) -> tuple[str, object]:
         return name, _with_dates(value)
 
 
-def _figure(text: str) -> tuple[str, float]:
+def _figure(text: str) -> tuple[str, float | None]:
     name, value = _setting(text)
-    if not isinstance(value, int | float):
+    if not isinstance(value, int | float | None):
         raise argparse.ArgumentTypeError(f"{value} is not a number")
     return name, value
 
@@ -133,8 +135,13 @@ def _run(options: argparse.Namespace) -> None:
     """Run any job and show the first rows of its result."""
     job, settings = inspect.unwrap(JOBS[options.job]), dict(options.set)
     parameters = list(inspect.signature(job).parameters)[2:]
+    if "intake" in parameters:
+        given = {field.name: settings.pop(field.name) for field in fields(Intake) if field.name in settings}
+        settings["intake"] = Intake(**given)
     if unknown := settings.keys() - parameters:
         raise MerchflowError(f"{options.job} has no parameter {', '.join(sorted(unknown))}")
+    if "extract_date" in parameters and "output_dir" in parameters and "extract_date" not in settings:
+        raise MerchflowError(f"{options.job} replaces a stored month, so it needs --set extract_date=YYYY-MM-DD")
     if options.save and not options.output_dir:
         raise MerchflowError("Saving the result needs an output_dir.")
     if "output_dir" in parameters:

@@ -12,7 +12,9 @@ from merchflow.plans.catalogue.cleaning import clean, is_product_post
 from merchflow.plans.catalogue.products import revenue, with_revenue
 from merchflow.plans.updates.upserts import best_per_sku, erp_messages, last_per_product, web_messages
 from merchflow.sources.tables import Extracts, read_extracts, read_source
+from merchflow.storage.buckets import BUCKET, Buckets
 from merchflow.storage.keyed import KeyedTable
+from merchflow.storage.scratch import materialise
 from merchflow.storage.workspace import Workspace
 
 # What is kept of a product's ERP row and of its post. Each list starts with what ranks one version above another.
@@ -36,16 +38,22 @@ class LiveRevenue(KeyedTable):
     """A stored table of every bridge link with the best known versions of both its ends.
 
     Links whose product or listing does not exist yet are kept too, since a later message may supply it.
-    `details` are shop columns to carry along besides the sales.
+    `details` are shop columns to carry along besides the sales. The links lie in buckets by product, beside an
+    index in buckets by sku, so a batch of messages reads only the buckets that it touches.
     """
 
     def __init__(self, workspace: Workspace, name: str, details: Sequence[str] = ()):
-        super().__init__(workspace, name, "product_id", _latest_revision)
+        super().__init__(workspace, name, "product_id", _latest_revision, bucketed=True)
         self.details = details
+        self._index = f"{name}/by_sku"
+
+    def _sku_buckets(self) -> Buckets:
+        return self._buckets()._replace(key="sku")
 
     def start_from(self, cleaned: Extracts) -> None:
         """Start from a month's master, bridge and listing."""
         links = cleaned.bridge.where("id_web IS NOT NULL").withColumnRenamed("id_web", "sku")
+        self.workspace.store(self._index, self._sku_buckets().deal(links), partition_by=[BUCKET])
         priced = links.join(cleaned.erp.withColumn("in_erp", F.lit(True)), "product_id", "left")
         both_ends = lookup(priced, cleaned.web.withColumn("is_product", is_product_post()), ["sku"], "left")
         untouched = both_ends.withColumns(
@@ -72,8 +80,12 @@ class LiveRevenue(KeyedTable):
             {"web_change_id": F.col("change_id"), "is_product": is_product_post()}
         )
         erp, post = F.struct(*_ERP_STATE), F.struct(*_POST_STATE, *self.details)
-        offered = super().read().join(erp_versions.select("product_id", erp.alias("new_erp")), "product_id", "left")
-        offered = lookup(offered, post_versions.select("sku", post.alias("new_post")), ["sku"], "left")
+        new_erp = materialise(erp_versions.select("product_id", erp.alias("new_erp")))
+        new_posts = materialise(post_versions.select("sku", post.alias("new_post")))
+        index = self.workspace.read(self._index).where(self._sku_buckets().holding(new_posts))
+        linked = lookup(index, new_posts, ["sku"], "left_semi")
+        touched = self.read_for(linked.select("product_id").union(new_erp.select("product_id")).distinct())
+        offered = lookup(touched.join(new_erp, "product_id", "left"), new_posts, ["sku"], "left")
 
         revision = self.version_for(batch_no)
         revised = offered.where((F.col("new_erp") > erp) | (F.col("new_post") > post)).select(

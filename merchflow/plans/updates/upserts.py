@@ -20,6 +20,9 @@ from merchflow.storage.workspace import Workspace
 
 LISTING_COLUMNS = ["sku", "post_type", "post_title", "total_sales", "post_modified"]
 
+# What makes a row of the ERP extract look like a message that came before all others.
+FROM_EXTRACT = ["false AS is_deleted", "NULL::timestamp_ntz AS changed_at", "NULL::bigint AS change_id"]
+
 
 def erp_messages(feed: DataFrame) -> DataFrame:
     """The ERP feed's messages that name a product, with blanks as null and `is_deleted` never null."""
@@ -48,8 +51,7 @@ class StoredMaster(KeyedTable):
         super().__init__(workspace, "master", "product_id", last_per_product)
 
     def start_from(self, master: DataFrame) -> None:
-        unchanged = ["false AS is_deleted", "NULL::timestamp_ntz AS changed_at", "NULL::bigint AS change_id"]
-        self.reset(master.selectExpr(*ERP_COLUMNS, *unchanged))
+        self.reset(master.selectExpr(*ERP_COLUMNS, *FROM_EXTRACT))
 
     def apply_messages(self, feed: DataFrame) -> None:
         self.apply(erp_messages(feed).drop("sent_at"))

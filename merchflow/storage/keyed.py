@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from merchflow.errors import MissingTables
 from merchflow.operators.stacking import union_all
+from merchflow.storage.buckets import BUCKET, Buckets
 from merchflow.storage.workspace import Record, Workspace
 
 # Up to this many updated keys are broadcast, as 8-byte hashes, to spare the other rows a shuffle.
@@ -27,7 +28,8 @@ class KeyedTable:
     `combine` reduces any rows to one per key, and must give the same result when applied to a union of its
     own results. A batch is written beside the snapshot, so it costs its own size and a stop in the middle
     of it harms nothing. Every `snapshot_every` versions the merged table is written instead. Versions take
-    turns in a fixed set of folders, so storage stays bounded.
+    turns in a fixed set of folders, so storage stays bounded. In a `bucketed` table, every version is stored by a
+    hash of the key, and `read_for` reads only the buckets of the keys it is asked for.
     """
 
     def __init__(
@@ -37,12 +39,14 @@ class KeyedTable:
         key: str,
         combine: Callable[[DataFrame], DataFrame],
         snapshot_every: int = 16,
+        bucketed: bool = False,
     ):
         self.workspace = workspace
         self.name = name
         self.key = key
         self.combine = combine
         self.snapshot_every = snapshot_every
+        self.bucketed = bucketed
 
     def exists(self) -> bool:
         return bool(self._layers())
@@ -63,10 +67,10 @@ class KeyedTable:
         """
         layers = self._layers()
         if _is_applied(layers, batch_no):
-            return self.workspace.open(layers[-1])
+            return self._open(layers[-1])
         is_snapshot = not layers or len(layers) >= self.snapshot_every
         if is_snapshot:
-            rows = union_all([*map(self.workspace.open, layers), rows])
+            rows = union_all([*map(self._open, layers), rows])
         return self._add(self.combine(rows), layers, is_snapshot, batch_no)
 
     def read(self) -> DataFrame:
@@ -74,7 +78,7 @@ class KeyedTable:
         layers = self._layers()
         if not layers:
             raise MissingTables([self.name], self.workspace.root)
-        snapshot, *batches = map(self.workspace.open, layers)
+        snapshot, *batches = map(self._open, layers)
         if not batches:
             return snapshot
         updates = union_all(batches)
@@ -85,11 +89,27 @@ class KeyedTable:
         contested = snapshot.join(touched, matches, "left_semi").unionByName(updates)
         return snapshot.join(touched, matches, "left_anti").unionByName(self.combine(contested))
 
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """The rows of some distinct keys in a `bucketed` table."""
+        nearby = union_all(map(self.workspace.open, self._layers())).where(self._buckets().holding(keys))
+        return self.combine(nearby.drop(BUCKET).join(keys, self.key, "left_semi"))
+
+    def _buckets(self) -> Buckets:
+        return Buckets.of(self.workspace, self.name, self.key)
+
+    def _open(self, layer: Record) -> DataFrame:
+        rows = self.workspace.open(layer)
+        return rows.drop(BUCKET) if self.bucketed else rows
+
     def _add(self, rows: DataFrame, layers: list[Record], is_snapshot: bool, batch_no: int | None) -> DataFrame:
         version = _next_version(layers)
-        record = self.workspace.write(f"{self.name}/part_{version % (2 * self.snapshot_every)}", rows)
+        part = f"{self.name}/part_{version % (2 * self.snapshot_every)}"
+        if self.bucketed:
+            record = self.workspace.write(part, self._buckets().deal(rows), partition_by=[BUCKET])
+        else:
+            record = self.workspace.write(part, rows)
         self.workspace.commit([record], version=version, is_snapshot=is_snapshot, batch_no=batch_no)
-        return self.workspace.open(record)
+        return self._open(record)
 
     def _layers(self) -> list[Record]:
         """The latest snapshot and the batches after it, oldest first."""

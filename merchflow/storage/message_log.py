@@ -15,8 +15,8 @@ class MessageLog:
     """An append-only table that holds each message once, however often and however late it is delivered.
 
     Copies of a message are equal, so they carry the same non-null `time`. A batch is therefore compared only
-    with the stored messages of its own time span, which weekly folders and Parquet statistics find without
-    a scan of the rest. The same comparison makes it safe to append a batch again after a stop.
+    with the stored messages of the weeks that occur in it, which have folders of their own. The same comparison
+    makes it safe to append a batch again after a stop.
     """
 
     def __init__(self, workspace: Workspace, name: str, key: str, time: str):
@@ -25,18 +25,22 @@ class MessageLog:
         self.key = key
         self.time = time
 
-    def append(self, messages: DataFrame, span: TimeSpan) -> None:
-        """Store those of `messages`, all within `span`, that are not stored yet."""
+    def near(self, messages: DataFrame) -> Column:
+        """A filter for the stored messages that these could be copies of. It prunes folders, and files by time."""
+        time = F.col(self.time)
+        weeks, *ends = messages.agg(F.collect_set(_week(time)), F.min(time), F.max(time)).first()
+        return F.col("week").isin(sorted(weeks)) & TimeSpan(*ends).holds(self.time)
+
+    def append(self, messages: DataFrame, near: Column) -> None:
+        """Store those of `messages` that are not stored yet. `near` is the filter for them, or for more."""
         new = messages.distinct().withColumn("week", _week(F.col(self.time)))
         if self.workspace.has(self.name):
-            new = new.join(self.read(span).select(self.key), self.key, "left_anti")
+            new = new.join(self.read(near).select(self.key), self.key, "left_anti")
         # Registered first, so that a repeat of the very first batch also sees what it has already written.
         self.workspace.register(self.name, new.schema)
         new.write.parquet(self.workspace.path(self.name), mode="append", partitionBy="week")
 
-    def read(self, span: TimeSpan | None = None) -> DataFrame:
-        """The stored messages, or those within `span`."""
+    def read(self, near: Column | None = None) -> DataFrame:
+        """The stored messages, or those that pass a filter from `near`."""
         stored = self.workspace.read(self.name)
-        if span is not None:
-            stored = stored.where(F.col("week").between(*map(_week, span.ends())) & span.holds(self.time))
-        return stored.drop("week")
+        return (stored if near is None else stored.where(near)).drop("week")

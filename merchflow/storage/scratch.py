@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -62,13 +64,13 @@ class Scratch:
         """Compute `rows` once for several readers. As Parquet, each reader scans only the columns it needs."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def keep_observing(self, rows: DataFrame, figures: Mapping[str, Column]) -> tuple[DataFrame, dict]:
         """`keep`, along with aggregates taken during the write."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
         observed = write_observing(rows, figures, lambda frame: frame.write.parquet(path))
-        return self._spark.read.schema(rows.schema).parquet(path), observed
+        return rows.sparkSession.read.schema(rows.schema).parquet(path), observed
 
     def keep_counting(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """`keep`, along with the number of rows."""
@@ -76,11 +78,25 @@ class Scratch:
         return stored, figures["rows"]
 
 
+_scope: ContextVar[Scratch | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materialises within a block when it ends, as a job that runs for weeks has to."""
+    with Scratch(spark) as scratch:
+        outer = _scope.set(scratch)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
-    """Keep `rows` for as long as the application, which a result that is returned to the caller may need."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Keep `rows` until the `scratch_scope` ends, or else the application, since a returned result may need them."""
+    return (_scope.get() or Scratch(rows.sparkSession)).keep(rows)
 
 
 def materialise_observing(rows: DataFrame, figures: Mapping[str, Column]) -> tuple[DataFrame, dict]:
     """`materialise`, along with aggregates taken during the write."""
-    return Scratch(rows.sparkSession).keep_observing(rows, figures)
+    return (_scope.get() or Scratch(rows.sparkSession)).keep_observing(rows, figures)

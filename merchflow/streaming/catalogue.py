@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from merchflow.operators.dedup import keep_best_and_count
 from merchflow.operators.profile import blanks_to_null
 from merchflow.plans.catalogue.cleaning import earliness, keyed_posts, post_rank
-from merchflow.session import side_by_side
+from merchflow.session import cached, side_by_side
 from merchflow.sources.erp_lines import accepted_rows, parse_lines, rejected_lines
 from merchflow.sources.schemas import ERP_COLUMNS
 from merchflow.storage.keyed import KeyedTable
 from merchflow.storage.partitioned import PartitionedTable
 from merchflow.storage.workspace import Workspace
-from merchflow.streaming.feeds import StreamJob
+from merchflow.streaming.feeds import Intake, StreamJob
+
+_POST_COLUMNS = ["sku", "row_no", "post_type", "post_title", "total_sales", "post_modified"]
 
 
 def depot_master(workspace: Workspace) -> KeyedTable:
@@ -30,37 +32,40 @@ def streamed_listing(workspace: Workspace) -> KeyedTable:
 
 
 def stream_ingest_erp_files(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Keep a product master from the readable lines of ERP files as they arrive.
 
     Returns `depot_master`: each product's earliest readable line and how many it has had. Unreadable
     lines go to `depot_quarantine`, once each.
     """
-    job = StreamJob(spark, "depot_master", source_dir, output_dir, every)
+    job = StreamJob(spark, "depot_master", source_dir, output_dir, intake)
     master = depot_master(job.workspace)
     quarantine = PartitionedTable(job.workspace, "depot_quarantine", "batch_no")
 
     def load(lines: DataFrame, batch_no: int) -> None:
-        parsed = parse_lines(lines)
-        rows = accepted_rows(parsed).where("product_id IS NOT NULL").withColumn("accepted_lines", F.lit(1))
-        side_by_side(
-            spark, [lambda: master.apply(rows, batch_no), lambda: quarantine.replace(batch_no, rejected_lines(parsed))]
-        )
+        with cached(parse_lines(lines)) as parsed:
+            rows = accepted_rows(parsed).where("product_id IS NOT NULL").withColumn("accepted_lines", F.lit(1))
+            set_aside = partial(quarantine.replace, batch_no, rejected_lines(parsed))
+            side_by_side(spark, [partial(master.apply, rows, batch_no), set_aside])
 
     job.run(job.open("erp_files"), load)
     return master.read().select(*ERP_COLUMNS, "file_name", "accepted_lines")
 
 
 def stream_clean_listing(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Keep the best post of each sku while posts arrive in any order.
 
     Returns `streamed_listing`, which also counts each sku's posts and can be read between batches.
     """
-    job = StreamJob(spark, "streamed_listing", source_dir, output_dir, every)
+    job = StreamJob(spark, "streamed_listing", source_dir, output_dir, intake)
     listing = streamed_listing(job.workspace)
-    posts = job.open("raw_web", ["sku", "row_no", "post_type", "post_title", "total_sales", "post_modified"])
-    job.run(blanks_to_null(keyed_posts(posts)).withColumn("rows_seen", F.lit(1)), listing.apply)
+
+    def add(posts: DataFrame, batch_no: int) -> None:
+        keyed = blanks_to_null(keyed_posts(posts.select(*_POST_COLUMNS)))
+        listing.apply(keyed.withColumn("rows_seen", F.lit(1)), batch_no)
+
+    job.run(job.open("raw_web", _POST_COLUMNS), add)
     return listing.read()

@@ -1,58 +1,77 @@
 """Reading sources as streams, and running a job over them with a checkpoint."""
 
-import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from merchflow.errors import SourceError
+from merchflow.operators.ordered import number_records, with_origin
 from merchflow.session import small_frame
-from merchflow.sources.tables import read_source, source_path
+from merchflow.sources.schemas import SCHEMAS, ddl
+from merchflow.sources.tables import read_delivered, source_path, typed_columns
+from merchflow.storage.delimited import sheet_options
 from merchflow.storage.files import Files
+from merchflow.storage.scratch import scratch_scope
 from merchflow.storage.workspace import Workspace
 
-# The files that are waiting when a job starts are taken in about this many micro-batches.
-BACKLOG_BATCHES = 3
-
 # By default Spark passes over a file that turns up dated a week before the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
+# Rows that arrive without a `row_no` are numbered within their batch, and each batch has room for this many.
+_ROWS_PER_BATCH = 10**12
 
-class StreamJob:
-    """A named job whose progress is kept in `output_dir`, so that running it again continues where it stopped.
 
-    It ends when no file is left waiting, unless `every` gives an interval, such as '1 minute', at which
-    to keep looking for new ones.
+@dataclass(frozen=True)
+class Intake:
+    """How a job takes in its feeds.
+
+    It ends when no file is left waiting, unless `every` gives an interval, such as '1 minute', at which to keep
+    looking for new ones. A batch takes up to `batch_bytes` of each feed's files, or one larger file, and the rest
+    wait for the next. The feeds lie in `feed_dir`, by default beside the other sources.
     """
 
-    def __init__(self, spark: SparkSession, name: str, source_dir: str, output_dir: str | None, every: str | None):
+    every: str | None = None
+    batch_bytes: int = 32 << 30
+    feed_dir: str | None = None
+
+
+class StreamJob:
+    """A named job whose progress is kept in `output_dir`, so that running it again continues where it stopped."""
+
+    def __init__(self, spark: SparkSession, name: str, source_dir: str, output_dir: str | None, intake: Intake):
         self.spark = spark
         self.name = name
-        self.source_dir = source_dir
+        self.feed_dir = intake.feed_dir or source_dir
         self.workspace = Workspace(spark, output_dir)
-        self.every = every
-        self._files_found = 0
+        self.intake = intake
+        self._single_files: list[str] = []
 
     def open(self, source: str, columns: list[str] | None = None) -> DataFrame:
-        """A source, or some of its columns, as a stream with its declared schema.
+        """A source, or some of its columns, as a stream with its declared schema. It is read where it lies.
 
-        A folder of Parquet files is watched where it lies. Anything else is a finished recording, which is
-        cut into pieces once and replayed from the workspace.
+        A folder, of Parquet or of text files, is watched for new files. A source that is one file is read once,
+        and the job fails if that file changes afterwards. Text files must all have the header of the first; if it
+        has no `row_no`, that column is added to each batch instead of to the stream.
         """
-        path = source_path(self.spark, self.source_dir, source)
-        rows = read_source(self.spark, self.source_dir, source).select(columns or "*")
-        if not (path.endswith(".parquet") and Files(self.spark, path).is_folder(path)):
-            recording = f"recordings/{self.name}_{source}"
-            if not self.workspace.has(recording):
-                self._store_in_pieces(recording, rows)
-            path, rows = self.workspace.path(recording), self.workspace.read(recording)
-
-        reader = self.spark.readStream.schema(rows.schema).option("maxFileAge", _ANY_FILE_AGE)
-        if self.every is None:
-            files = len(rows.inputFiles())
-            self._files_found += files
-            reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(files / BACKLOG_BATCHES)))
-        return reader.parquet(path).select(rows.columns)
+        path, declared = source_path(self.spark, self.feed_dir, source), SCHEMAS[source]
+        files, columns = Files(self.spark, path), columns or list(declared)
+        pattern = path
+        if not files.is_folder(path):
+            self._single_files.append(path)
+            # Spark streams from folders and patterns, so the file is named by a pattern that matches it alone.
+            pattern = f"{path[:-1]}[{path[-1]}]"
+        reader = self.spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=self.intake.batch_bytes)
+        if path.endswith(".parquet"):
+            return reader.schema(ddl(declared)).parquet(pattern).select(columns)
+
+        header = read_delivered(self.spark, self.feed_dir, source).columns if files.size(path) else declared
+        as_text = ddl({f"`{name}`": "string" for name in header})
+        cells = reader.options(**sheet_options(self.spark)).csv(pattern, as_text)
+        if "row_no" in header or "row_no" not in columns:
+            return cells.select(*typed_columns(cells, source, columns))
+        delivered = [name for name in columns if name != "row_no"]
+        return with_origin(cells).select(*typed_columns(cells, source, delivered), "_file", "_split")
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Hand each micro-batch and its number to `handle`.
@@ -60,19 +79,34 @@ class StreamJob:
         After a failure Spark repeats the unfinished batch under the same number, which `handle` must allow for.
         If no file has arrived yet, an empty batch numbered -1 lets the job create its tables.
         """
+
+        def take(batch: DataFrame, batch_no: int) -> None:
+            self._require_unchanged_files()
+            with scratch_scope(self.spark):
+                if "_file" in batch.columns:
+                    batch = number_records(batch, "row_no", first=batch_no * _ROWS_PER_BATCH + 1)
+                handle(batch, batch_no)
+
+        self._require_unchanged_files()
         checkpoint = self.workspace.claim(f"checkpoints/{self.name}")
-        is_first_run = not self.workspace.files.exists(checkpoint)
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = stream.writeStream.trigger(**trigger).foreachBatch(handle).start(checkpointLocation=checkpoint)
+        trigger = {"processingTime": self.intake.every} if self.intake.every else {"availableNow": True}
+        query = stream.writeStream.trigger(**trigger).foreachBatch(take).start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        if is_first_run and self.every is None and not self._files_found:
-            handle(small_frame(self.spark, [], stream.schema), -1)
-
-    def _store_in_pieces(self, name: str, rows: DataFrame) -> None:
-        """Every task cuts its own share, so that each batch is read by as many tasks as the whole would be."""
-        largest_share = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
-        record = self.workspace.write(name, rows, rows_per_file=math.ceil(largest_share / BACKLOG_BATCHES))
-        self.workspace.commit([record])
+        if not self.workspace.files.names(f"{checkpoint}/offsets"):
+            take(small_frame(self.spark, [], stream.schema), -1)
+
+    def _require_unchanged_files(self) -> None:
+        """The checkpoint knows files by their names alone, so it would hide rows that were added to one."""
+        note = f"{self.name}_files"
+        known = self.workspace.note(note) or {}
+        for path in self._single_files:
+            files = Files(self.spark, path)
+            state = {"bytes": files.size(path), "modified": files.modified(path)}
+            if path not in known:
+                known[path] = state
+                self.workspace.write_note(note, known)
+            elif known[path] != state:
+                raise SourceError(f"{path} has changed since it was read. Deliver new rows as new files in a folder.")

@@ -17,7 +17,7 @@ from merchflow.session import side_by_side
 from merchflow.sources.tables import read_extracts
 from merchflow.storage.keyed import KeyedTable
 from merchflow.storage.partitioned import PartitionedTable
-from merchflow.streaming.feeds import StreamJob
+from merchflow.streaming.feeds import Intake, StreamJob
 
 # The columns of each feed that bear on the figures.
 _FEEDS = {
@@ -57,14 +57,14 @@ def _summarise(levels: DataFrame) -> DataFrame:
 
 
 def stream_live_kpis(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Keep total revenue and the segment sizes current from the ERP and shop feeds together.
 
     Starts from the monthly extracts and adds one row of figures to `live_kpis` after each batch.
     Returns the latest, which are those a close of the extracts with all messages applied would give.
     """
-    job = StreamJob(spark, "live_kpis", source_dir, output_dir, every)
+    job = StreamJob(spark, "live_kpis", source_dir, output_dir, intake)
     live = LiveRevenue(job.workspace, "live_kpi_products")
     levels = KeyedTable(job.workspace, "live_price_levels", "price", _sum_per_price, snapshot_every=1)
     published = PartitionedTable(job.workspace, "live_kpis", "batch_no")

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from merchflow.functions.text import has_key
 from merchflow.operators.joins import lookup
 from merchflow.operators.scoring import Spread, spread_aggregates
-from merchflow.operators.spans import TimeSpan
 from merchflow.plans.catalogue.products import is_premium, read_prices, segment_name
 from merchflow.plans.updates.upserts import erp_messages
 from merchflow.session import side_by_side
 from merchflow.storage.keyed import KeyedTable
 from merchflow.storage.message_log import MessageLog
 from merchflow.storage.workspace import Workspace
-from merchflow.streaming.feeds import StreamJob
+from merchflow.streaming.feeds import Intake, StreamJob
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -21,20 +20,20 @@ _MESSAGE_COUNTS = ["messages", "missing_sku", "undated", "late_messages"]
 
 
 def stream_land_changes(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Land every message of the ERP feed exactly once, however late it comes or comes again.
 
     Returns the table `landed_changes`. Messages that name no product go to `quarantined_changes`.
     """
-    job = StreamJob(spark, "landed_changes", source_dir, output_dir, every)
+    job = StreamJob(spark, "landed_changes", source_dir, output_dir, intake)
     landed = MessageLog(job.workspace, "landed_changes", "change_id", "sent_at")
     quarantine = MessageLog(job.workspace, "quarantined_changes", "change_id", "sent_at")
 
     def land(batch: DataFrame, _batch_no: int) -> None:
-        span = TimeSpan.of(batch, "sent_at")
+        near = landed.near(batch)
         keyed, keyless = erp_messages(batch), batch.where("product_id IS NULL")
-        side_by_side(spark, [lambda: landed.append(keyed, span), lambda: quarantine.append(keyless, span)])
+        side_by_side(spark, [lambda: landed.append(keyed, near), lambda: quarantine.append(keyless, near)])
 
     job.run(job.open("erp_changes"), land)
     return landed.read()
@@ -51,21 +50,21 @@ def feed_quality(workspace: Workspace) -> KeyedTable:
 
 
 def stream_feed_quality(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Watch the shop feed's volume and faults hour by hour.
 
     Returns `feed_quality`: per hour of sending, the deliveries, the distinct messages, and how many of
     those have no sku, no date, or were sent more than a day after the post was saved.
     """
-    job = StreamJob(spark, "feed_quality", source_dir, output_dir, every)
+    job = StreamJob(spark, "feed_quality", source_dir, output_dir, intake)
     seen = MessageLog(job.workspace, "seen_web_messages", "change_id", "hour_start")
     hours = feed_quality(job.workspace)
 
     def count(deliveries: DataFrame, batch_no: int) -> None:
-        span = TimeSpan.of(deliveries, "hour_start")
-        seen.append(deliveries.withColumn("batch_no", F.lit(batch_no)), span)
-        first_seen = seen.read(span).where(F.col("batch_no") == batch_no).select("hour_start", *_MESSAGE_COUNTS)
+        near = seen.near(deliveries)
+        seen.append(deliveries.withColumn("batch_no", F.lit(batch_no)), near)
+        first_seen = seen.read(near).where(F.col("batch_no") == batch_no).select("hour_start", *_MESSAGE_COUNTS)
         delivered = deliveries.selectExpr("hour_start", "1 AS deliveries")
         hours.apply(delivered.unionByName(first_seen, allowMissingColumns=True), batch_no)
 
@@ -80,14 +79,14 @@ def stream_feed_quality(
 
 
 def stream_premium_alerts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Raise an alert for each price change that takes a product across the month's premium cutoff.
 
     Returns the table `premium_alerts`, which holds each such message once. The first run stores the
     month's prices, so that a restart judges by the same cutoff.
     """
-    job = StreamJob(spark, "premium_alerts", source_dir, output_dir, every)
+    job = StreamJob(spark, "premium_alerts", source_dir, output_dir, intake)
     workspace = job.workspace
     if not workspace.has("monthly_prices"):
         rows = read_prices(spark, source_dir).withColumnRenamed("price", "monthly_price")
@@ -103,7 +102,7 @@ def stream_premium_alerts(
             .select("change_id", "product_id", "changed_at", "monthly_price", "new_price")
             .withColumn("new_segment", segment_name(now_premium))
         )
-        alerts.append(crossings, TimeSpan.of(changes, "changed_at"))
+        alerts.append(crossings, alerts.near(changes))
 
     feed = erp_messages(job.open("erp_changes", ["change_id", "product_id", "is_deleted", "price", "changed_at"]))
     job.run(feed.where("price IS NOT NULL AND NOT is_deleted").withColumnRenamed("price", "new_price"), alert)

@@ -1,7 +1,8 @@
 """Comparing rows, files, and a job's result with its SQL statement run by DuckDB."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -28,6 +29,18 @@ def files_under(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill some files with made-up bytes for the length of a block, so that it fails if it opens any of them."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is None, round(value, 4) if isinstance(value, float) else value) for value in row)
 

@@ -22,7 +22,8 @@ def test_a_failed_close_exits_with_an_error_and_can_be_resumed(sources, workspac
     assert "premium_count: expected 2, found 1" in caplog.text
     assert main(["verify", workspace.root]) == 1
 
-    assert main([*close, "--resume"]) == 0
+    assert main([*close, "--resume"]) == 1
+    assert main([*close, "--resume", "--expect", "premium_wines=null"]) == 0
     assert "premium_wines_count" in capsys.readouterr().out
     assert main(["verify", workspace.root]) == 0
     assert main(["tables", workspace.root]) == 0
@@ -37,10 +38,17 @@ def test_a_job_takes_parameters_and_keeps_its_result(sources, workspace):
     assert main(["run", "top_revenue_products", sources, workspace.root, "--set", "size=2", "--save", "text"]) == 0
     assert in_order(workspace.read("results/top_revenue_products").select("rank_no", "product_id")) == [(1, 10), (2, 1)]
 
+    assert main(["run", "append_history_month", sources, workspace.root]) == 1
     assert main(["run", "append_history_month", sources, workspace.root, "--set", "extract_date=2026-08-15"]) == 0
     assert in_order(workspace.read("revenue_history").select("extract_date").distinct()) == [(date(2026, 8, 15),)]
 
 
+def test_a_stream_takes_its_intake_from_the_settings(sources, workspace):
+    settings = ["--set", f"feed_dir={sources}", "--set", "batch_bytes=1000000", "--save", "parquet"]
+    assert main(["run", "stream_clean_listing", f"{sources}/elsewhere", workspace.root, *settings]) == 0
+    assert workspace.count("results/stream_clean_listing") == 10
+
+
 def test_a_table_that_takes_updates_is_listed_as_one(sources, workspace, capsys):
     assert main(["run", "upsert_master", sources, workspace.root]) == 0
     capsys.readouterr()

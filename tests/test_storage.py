@@ -9,14 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from merchflow.errors import MissingTables, UnsafeOutput
-from merchflow.operators.spans import TimeSpan
 from merchflow.session import small_frame
 from merchflow.storage.keyed import KeyedTable
 from merchflow.storage.message_log import MessageLog
 from merchflow.storage.partitioned import PartitionedTable
-from merchflow.storage.scratch import materialise, shared_root
+from merchflow.storage.scratch import materialise, scratch_scope, shared_root
 from merchflow.storage.workspace import Workspace
-from tests.comparing import files_under, in_order
+from tests.comparing import files_under, in_order, unreadable
 from tests.made_up import AWKWARD_TEXTS
 
 
@@ -72,6 +71,17 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(shared_root(spark) in file for file in materialise(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def files_exist(rows) -> bool:
+        return all(Path(file.removeprefix("file:")).exists() for file in rows.inputFiles())
+
+    lasting = materialise(spark.range(3))
+    with scratch_scope(spark):
+        passing = materialise(spark.range(3))
+        assert files_exist(passing)
+    assert files_exist(lasting) and not files_exist(passing)
+
+
 def test_any_text_survives_a_delimited_round_trip(spark, workspace):
     draw = random.Random(4)
     scrambled = ["".join(draw.choices('";\\\n\r \t#,\0é', k=draw.randrange(1, 7))) for _ in range(3_000)]
@@ -136,5 +146,16 @@ def test_a_message_is_logged_once_however_late_it_comes_again(spark, workspace):
     old, new = (1, datetime(2019, 1, 6, 23, 59, 59, 999_999)), (2, datetime(2026, 3, 29, 2, 30))
     for batch in ([old, old], [new], [], [old], [old, new]):
         messages = small_frame(spark, batch, "id int, time timestamp_ntz")
-        log.append(messages, TimeSpan.of(messages, "time"))
+        log.append(messages, log.near(messages))
     assert in_order(log.read()) == [old, new]
+
+
+def test_an_old_redelivery_reads_its_own_week_and_not_those_since(spark, workspace):
+    log = MessageLog(workspace, "messages", "id", "time")
+    rows = [(day, datetime(2026, 8, day)) for day in (3, 10, 17, 18)]
+    messages = small_frame(spark, rows, "id int, time timestamp_ntz")
+    log.append(messages.where("id != 18"), log.near(messages))
+    batch = messages.where("id IN (3, 18)")
+    with unreadable(Path(workspace.path("messages")).glob("week=2026-08-10/*.parquet")):
+        log.append(batch, log.near(batch))
+    assert in_order(log.read()) == in_order(messages)

@@ -10,16 +10,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from merchflow.errors import SourceError
 from merchflow.outputs import open_output
 from merchflow.sources.schemas import SCHEMAS
 from merchflow.sources.tables import read_source
 from merchflow.statements import with_shared_tables
 from merchflow.streaming.catalogue import stream_clean_listing, stream_ingest_erp_files
-from merchflow.streaming.feeds import StreamJob
+from merchflow.streaming.feeds import Intake, StreamJob
 from merchflow.streaming.kpis import stream_live_kpis
 from merchflow.streaming.messages import stream_feed_quality, stream_land_changes, stream_premium_alerts
+from merchflow.streaming.stockouts import stream_stockout_periods
 from tests.comparing import assert_agrees_with_statement, assert_same_rows, in_order, run_sql
-from tests.made_up import as_table, catalogue
+from tests.made_up import OddShop, as_table, catalogue, write_sources
 
 # For the jobs that store more than they return: a column of that other table, and what it must hold.
 SIDE_TABLES = {
@@ -42,8 +44,21 @@ def deliver(source_dir: Path, file_name: str, posts: list[dict], days_old: int =
     draft.rename(folder / file_name)
 
 
-@pytest.mark.parametrize("job", [*SIDE_TABLES, stream_clean_listing, stream_feed_quality, stream_premium_alerts])
-def test_a_batch_repeated_after_a_stop_counts_once(spark, odd_sources, workspace, monkeypatch, job):
+@pytest.fixture(scope="module")
+def three_files(tmp_path_factory) -> Intake:
+    """Takes each feed of the odd tables from three files, one at a time."""
+    feed_dir, tables = tmp_path_factory.mktemp("feeds"), OddShop(seed=1).tables()
+    for name in ("erp_files", "raw_web", "erp_changes", "web_changes"):
+        (feed_dir / f"{name}.parquet").mkdir()
+        for part in range(3):
+            pq.write_table(as_table(name, tables[name][part::3]), feed_dir / f"{name}.parquet" / f"{part}.parquet")
+    return Intake(batch_bytes=1, feed_dir=str(feed_dir))
+
+
+@pytest.mark.parametrize(
+    "job", [*SIDE_TABLES, stream_clean_listing, stream_feed_quality, stream_premium_alerts, stream_stockout_periods]
+)
+def test_a_batch_repeated_after_a_stop_counts_once(spark, odd_sources, three_files, workspace, monkeypatch, job):
     handled, run = [], StreamJob.run
 
     def run_with_one_stop(stream_job, stream, handle):
@@ -57,8 +72,8 @@ def test_a_batch_repeated_after_a_stop_counts_once(spark, odd_sources, workspace
 
     monkeypatch.setattr(StreamJob, "run", run_with_one_stop)
     with pytest.raises(StreamingQueryException, match="stopped before"):
-        job(spark, odd_sources, workspace.root)
-    result = job(spark, odd_sources, workspace.root)
+        job(spark, odd_sources, workspace.root, three_files)
+    result = job(spark, odd_sources, workspace.root, three_files)
 
     assert handled == [0, 1, 1, 2]
     assert_agrees_with_statement(job, odd_sources, result)
@@ -78,6 +93,58 @@ def test_each_run_takes_only_the_new_files_however_old_they_are(spark, tmp_path,
     assert listing() == [("a", 2, 2)]
 
 
+@pytest.mark.parametrize("numbered", [True, False])
+def test_a_text_file_that_arrives_between_runs_is_ingested_once(spark, tmp_path, workspace, numbered):
+    def master() -> list[tuple]:
+        rows = stream_ingest_erp_files(spark, str(tmp_path), workspace.root)
+        return in_order(rows.select("product_id", "price", "accepted_lines"))
+
+    def send(name: str, lines: dict[int, str]) -> None:
+        rows = [("row_no", "file_name", "line_text"), *((str(no), name, f'"{line}"') for no, line in lines.items())]
+        (tmp_path / "erp_files.csv" / name).write_text("\n".join(";".join(row[not numbered :]) for row in rows))
+
+    (tmp_path / "erp_files.csv").mkdir()
+    assert master() == []
+    send("south.csv", {1: "7;1;1.5;1;instock"})
+    assert master() == [(7, 1.5, 1)]
+    send("north.csv", {2: "7;1;2.5;1;instock", 3: "8;1;3.5;1;instock", 4: "8;1;4.5;1;instock"})
+    assert master() == master() == [(7, 1.5, 2), (8, 3.5, 2)]
+
+
+def test_a_single_file_that_has_changed_fails_the_next_run(spark, tmp_path, workspace):
+    messages = [{"change_id": key, "product_id": key, "sent_at": datetime(2026, 8, 1)} for key in range(3)]
+    sources = write_sources(tmp_path, erp_changes=messages[:1])
+    assert [stream_land_changes(spark, sources, workspace.root).count() for _ in range(2)] == [1, 1]
+    with pytest.raises(SourceError, match="erp_changes.parquet has changed"):
+        stream_land_changes(spark, write_sources(tmp_path, erp_changes=messages), workspace.root)
+
+
+@pytest.mark.parametrize("backlog", [4, 12])
+def test_a_batch_does_not_grow_with_the_backlog(spark, tmp_path, backlog):
+    for number in range(backlog):
+        deliver(tmp_path, f"{number}.parquet", [{"sku": "a"}])
+    two_files = 2 * (tmp_path / "raw_web.parquet" / "0.parquet").stat().st_size
+    job, sizes = StreamJob(spark, "sizes", str(tmp_path), None, Intake(batch_bytes=two_files)), []
+    job.run(job.open("raw_web"), lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [2] * (backlog // 2)
+
+
+def test_a_late_message_splits_a_published_stockout(spark, tmp_path, workspace):
+    def periods_after(*changes: tuple) -> list[tuple]:
+        rows = [{"change_id": day, "product_id": 1, "changed_at": datetime(2026, 8, day), **to} for day, to in changes]
+        pq.write_table(as_table("erp_changes", rows), feed / f"{changes[0][0]}.parquet")
+        found = in_order(stream_stockout_periods(spark, str(tmp_path), workspace.root))
+        return [(key, no, start and start.day, end and end.day, reason) for key, no, start, end, reason in found]
+
+    (feed := tmp_path / "erp_changes.parquet").mkdir()
+    sold_out = [{"product_id": key, "stock_quantity": 0} for key in (1, 2)]
+    pq.write_table(as_table("raw_erp", sold_out), tmp_path / "raw_erp.parquet")
+    unbroken, lasting = (1, 1, None, 9, "removed"), (2, 1, None, None, None)
+    assert periods_after((5, {"stock_quantity": -1}), (9, {"is_deleted": True})) == [unbroken, lasting]
+    corrected = [(1, 1, None, 3, "restocked"), (1, 2, 5, 9, "removed"), lasting]
+    assert periods_after((3, {"stock_quantity": 6}), (7, {})) == corrected
+
+
 def test_a_feed_may_arrive_in_folders_named_by_an_undeclared_column(spark, tmp_path):
     folder = tmp_path / "erp_changes.parquet" / "depot=north"
     folder.mkdir(parents=True)
@@ -99,7 +166,7 @@ def test_before_any_message_the_live_figures_are_those_of_the_month(spark, tmp_p
 def test_a_job_with_an_interval_keeps_watching_its_folder(spark, tmp_path, workspace):
     deliver(tmp_path, "first.parquet", [{"row_no": 1, "sku": "a"}])
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(stream_clean_listing, spark, str(tmp_path), workspace.root, every="100 milliseconds")
+        running = pool.submit(stream_clean_listing, spark, str(tmp_path), workspace.root, Intake("100 milliseconds"))
         while not (spark.streams.active or running.done()):
             time.sleep(0.05)
         [query] = spark.streams.active

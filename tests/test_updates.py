@@ -1,15 +1,19 @@
 """Stored tables under late, repeated and differently batched messages."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from merchflow.outputs import open_output
-from merchflow.plans.updates.live_revenue import refresh_revenue
+from merchflow.plans.catalogue.cleaning import clean
+from merchflow.plans.updates.live_revenue import live_revenue, refresh_revenue
 from merchflow.plans.updates.price_in_force import sales_at_price_in_force
 from merchflow.plans.updates.upserts import upsert_listing, upsert_master
+from merchflow.sources.tables import read_extracts, read_source
 from merchflow.statements import with_shared_tables
-from tests.comparing import assert_agrees_with_statement, assert_same_rows, in_order, run_sql
+from tests.comparing import assert_agrees_with_statement, assert_same_rows, in_order, run_sql, unreadable
 from tests.made_up import catalogue, write_sources
 
 
@@ -44,6 +48,19 @@ def test_refreshed_revenue_equals_a_recomputation_and_then_stays(spark, odd_sour
         assert_same_rows(stored.read("live_total_revenue"), run_sql(odd_sources, with_shared_tables(total)))
 
 
+def test_one_message_reads_only_the_buckets_of_its_sku_and_its_product(spark, tmp_path, workspace):
+    sale = {"change_id": 1, "sku": "w7", "post_type": "product", "total_sales": 5, "post_modified": day(1)}
+    sources = write_sources(tmp_path, web_changes=[sale], **catalogue([10.0] * 200))
+    live = live_revenue(workspace)
+    live.start_from(clean(read_extracts(spark, sources)))
+    stored = list(Path(workspace.path(live.name)).rglob("*.parquet"))
+    others = [path for path in stored if 7 not in pq.read_table(path)["product_id"].to_pylist()]
+    assert (len(stored), len(others)) == (16, 14)
+    with unreadable(others):
+        revised = live.apply_messages(*(read_source(spark, sources, feed) for feed in ("erp_changes", "web_changes")))
+        assert in_order(revised.select("product_id", "old.revenue", "new.revenue")) == [(7, 20.0, 50.0)]
+
+
 def test_a_sale_takes_the_price_set_at_or_before_its_moment(spark, tmp_path):
     readings = {day(1): 10, day(2): 11, day(3): 13, day(5): 17}
     posts = [
