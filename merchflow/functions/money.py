@@ -8,6 +8,9 @@ The rare price with a fraction of a cent takes a slower way, on which half cents
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Sums take amounts below this, which leaves them ten digits to grow by.
+LARGEST_AMOUNT = 1e26
+
 
 def _nearest_cents(amount: Column) -> Column:
     return F.rint(amount * 100)

@@ -5,9 +5,9 @@ from merchflow.plans.history import archive, backfill, changes, counters, relink
 from merchflow.plans.models import forecast, price_estimate, segments
 from merchflow.plans.monthly import runs, stages
 from merchflow.plans.quality import controls, duplicates, links, monitoring
-from merchflow.plans.reports import leaders, prices, revenue, stock
+from merchflow.plans.reports import costs, leaders, prices, revenue, stock
 from merchflow.plans.updates import live_revenue, price_in_force, upserts
-from merchflow.streaming import catalogue, kpis, messages
+from merchflow.streaming import catalogue, kpis, messages, stockouts
 
 TOPICS = {
     "Monthly close": (
@@ -22,6 +22,7 @@ TOPICS = {
         stages.verify_outputs,
         runs.stop_on_failed_check,
         runs.resume_after_stop,
+        runs.recover_failed_close,
         runs.required_tables_check,
     ),
     "Catalogue": (
@@ -33,6 +34,7 @@ TOPICS = {
         products.merge_products,
         depot_files.ingest_erp_files,
         depot_files.erp_file_verdicts,
+        depot_files.screen_text_delivery,
         depot_files.depot_discrepancies,
     ),
     "Reports": (
@@ -40,6 +42,7 @@ TOPICS = {
         leaders.top_revenue_products,
         revenue.revenue_by_segment,
         revenue.revenue_concentration,
+        revenue.revenue_by_colour_and_vintage,
         prices.price_statistics,
         leaders.top_premium_products,
         prices.premium_threshold_sweep,
@@ -49,6 +52,9 @@ TOPICS = {
         stock.stock_value_rollup,
         stock.stock_cover,
         stock.stock_conflicts,
+        costs.gross_margin_by_segment,
+        costs.stock_roll_forward,
+        costs.cost_pass_through,
     ),
     "Data quality": (
         controls.quality_check_report,
@@ -97,6 +103,7 @@ TOPICS = {
         messages.stream_feed_quality,
         messages.stream_premium_alerts,
         kpis.stream_live_kpis,
+        stockouts.stream_stockout_periods,
     ),
     "Models": (
         segments.iterated_premium_zscore,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchflow.functions.money import line_value
+from merchflow.functions.money import LARGEST_AMOUNT, line_value
 from merchflow.operators.joins import lookup
 from merchflow.operators.scoring import Spread, exceeds, measure
 from merchflow.plans.catalogue.cleaning import clean, clean_without_posts
@@ -59,8 +59,13 @@ def listed_products(raw: Extracts, per: Sequence[str] = ()) -> DataFrame:
 
 
 def revenue() -> Column:
-    """A product's ERP price times the units that its listing has ever sold."""
-    return line_value(F.col("price"), F.col("total_sales"))
+    """A product's ERP price times the units that its listing has ever sold.
+
+    An amount too large to be added up fails the job with the check 'revenue_in_range', naming the product.
+    """
+    price, units = F.col("price"), F.col("total_sales")
+    message = F.format_string("revenue_in_range: product %s has the price %s and %s sales", "product_id", price, units)
+    return F.when(F.abs(price * units) >= LARGEST_AMOUNT, F.raise_error(message)).otherwise(line_value(price, units))
 
 
 def with_revenue(products: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchflow.functions.money import cents, euros, money_sum
+from merchflow.functions.text import compose_accents
 from merchflow.operators.ordered import running_sums
 from merchflow.plans.catalogue.products import (
     highest_first,
@@ -13,6 +14,9 @@ from merchflow.plans.catalogue.products import (
     segment_name,
 )
 
+# The words by which the shop's titles give a wine's colour.
+COLOURS = ("rouge", "blanc", "rosé", "pétillant")
+
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shop's total revenue: each merged product's price times its lifetime sales, to the cent.
@@ -54,3 +58,21 @@ def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
         euros(F.col("running_cents")).alias("running_revenue"),
         (F.col("running_cents").cast("double") / float(totals["running_cents"])).alias("running_share"),
     )
+
+
+def revenue_by_colour_and_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products, units and revenue by the colour and the vintage in their shop titles, with subtotals under 'all'.
+
+    Titles end with these, after estates that may be named for a colour or a year, so the last such word counts.
+    A title without one gives 'unknown'.
+    """
+    words = F.regexp_extract_all(F.lower(compose_accents("post_title")), F.lit(r"[\p{L}0-9]+"), 0)
+    tests = {"colour": lambda word: word.isin(*COLOURS), "vintage": lambda word: word.rlike("^(19|20)[0-9]{2}$")}
+    labels = {name: F.try_element_at(F.filter("words", test), F.lit(-1)) for name, test in tests.items()}
+    wines = read_products(spark, source_dir).withColumn("words", words).withColumns(labels).fillna("unknown")
+    totals = wines.cube(*labels).agg(
+        F.count("*").alias("products_count"),
+        F.sum("total_sales").alias("units_sold"),
+        money_sum(F.col("revenue")).alias("revenue"),
+    )
+    return totals.fillna("all")
