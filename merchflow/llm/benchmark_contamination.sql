@@ -3,16 +3,19 @@ WITH texts AS (
            regexp_extract_all(
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents)
+    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark
+          UNION ALL SELECT false, doc_id, text FROM documents)
 ), item_windows AS (
     SELECT id AS item_id, least(len(words), 10) AS size,
-           unnest([array_to_string(words[place : place + 9], ' ') FOR place IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+           unnest([array_to_string(words[place : place + 9], ' ')
+                   FOR place IN range(1, greatest(len(words) - 8, 2))]) AS phrase
     FROM texts
     WHERE is_item AND len(words) > 0
 ), document_words AS (
     SELECT id AS doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts WHERE NOT is_item
 ), document_windows AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
     FROM document_words
 ), hits AS (
     SELECT doc_id, item_id, unnest(range(place, place + size)) AS hit
