@@ -141,7 +141,7 @@ judged_lines AS (
     GROUP BY row_no, file_name
 ),
 accepted_lines AS (
-    SELECT row_no, file_name, numbers[1]::BIGINT AS product_id, numbers[2]::INT AS onsale_web,
+    SELECT row_no, file_name, try_cast(numbers[1] AS BIGINT) AS product_id, numbers[2]::INT AS onsale_web,
            price_cell::DOUBLE AS price, numbers[4]::INT AS stock_quantity,
            nullif(trim(status_cell, ' '), '') AS stock_status
     FROM judged_lines WHERE reject_reason IS NULL
