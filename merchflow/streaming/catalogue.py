@@ -16,7 +16,7 @@ from merchflow.storage.partitioned import PartitionedTable
 from merchflow.storage.workspace import Workspace
 from merchflow.streaming.feeds import Intake, StreamJob
 
-_POST_COLUMNS = ["sku", "row_no", "post_type", "post_title", "total_sales", "post_modified"]
+STREAMED_COLUMNS = ["sku", "row_no", "post_type", "post_title", "total_sales", "post_modified"]
 
 
 def depot_master(workspace: Workspace) -> KeyedTable:
@@ -64,8 +64,8 @@ def stream_clean_listing(
     listing = streamed_listing(job.workspace)
 
     def add(posts: DataFrame, batch_no: int) -> None:
-        keyed = blanks_to_null(keyed_posts(posts.select(*_POST_COLUMNS)))
+        keyed = blanks_to_null(keyed_posts(posts.select(*STREAMED_COLUMNS)))
         listing.apply(keyed.withColumn("rows_seen", F.lit(1)), batch_no)
 
-    job.run(job.open("raw_web", _POST_COLUMNS), add)
+    job.run(job.open("raw_web", STREAMED_COLUMNS), add)
     return listing.read()
