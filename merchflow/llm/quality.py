@@ -1,10 +1,11 @@
 """A quality classifier: the labelled texts nearest to a document in a latent semantic space vote on it.
 
 A text is a TF-IDF vector over hashed terms: its words, their shapes and lengths, and how soon they recur. A truncated
-singular value decomposition of a bounded sample of labelled texts gives the space. The sample's vectors are
-broadcast, and every document is compared with all of them exactly, one block of cosine products at a time.
+singular value decomposition of all the corpus's vectors gives the space. A bounded sample of labelled texts is
+broadcast in it, and every document is compared with all of them exactly, one block of cosine products at a time.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,11 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchflow.llm.blocks import block_function, with_fields
+from merchflow.llm.blocks import block_function, block_slices, ship_package, with_fields
 from merchflow.llm.words import WHITESPACE, Texts, hash_words
 from merchflow.storage.scratch import Scratch
 
-# The sample's term counts take 34 MB, and its broadcast vectors 4 MB.
+# The vectors of this many labelled texts take 4 MB.
 SAMPLE_SIZE = 8192
 DIMENSIONS = 64
 NEIGHBOURS = 15
@@ -27,6 +28,9 @@ _TERMS = _WORD_TERMS + _SHAPE_TERMS + _LENGTH_TERMS + _RECURRENCE_TERMS
 _ROW_BYTES = 4 * _TERMS
 _ROWS_PER_PRODUCT = 128
 
+# Unit vectors are rounded to this many steps, so that their sums are exact however the corpus is partitioned.
+_UNIT_STEPS = 256
+
 # Capitals become A and digits 0; small letters, and the bytes of characters beyond ASCII, become a.
 _SHAPE_OF_BYTE = bytes.maketrans(
     bytes([*range(65, 91), *range(48, 58), *range(97, 123), *range(128, 256)]), b"A" * 26 + b"0" * 10 + b"a" * 154
@@ -73,6 +77,54 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _embed(texts: pa.Array, projection: np.ndarray) -> np.ndarray:
+    return _unit_rows(np.sqrt(term_counts(texts)) @ projection)
+
+
+def _matrix(rows: pa.Array, width: int) -> np.ndarray:
+    return np.frombuffer(Texts.of(rows).content).reshape(len(rows), width)
+
+
+def _term_rows(sums: np.ndarray) -> pa.RecordBatch:
+    terms = np.flatnonzero(sums[:, -1])
+    return pa.record_batch({"term": terms, "sums": pa.array(map(np.ndarray.tobytes, sums[terms]), pa.binary())})
+
+
+def _sum_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's row for each term: its products with all terms, and last the number of texts that have it."""
+    sums = np.zeros((_TERMS, _TERMS + 1))
+    for texts in (batch["text"] for batch in batches):
+        for part in block_slices(texts, row_bytes=_ROW_BYTES):
+            counts = term_counts(texts[part])
+            vectors = np.rint(_UNIT_STEPS * _unit_rows(np.sqrt(counts, dtype=float)))
+            sums[:, :-1] += vectors.T @ vectors
+            sums[:, -1] += np.count_nonzero(counts, axis=0)
+    yield _term_rows(sums)
+
+
+def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros((_TERMS, _TERMS + 1))
+    for batch in batches:
+        np.add.at(sums, batch["term"].to_numpy(), _matrix(batch["sums"], _TERMS + 1))
+    yield _term_rows(sums)
+
+
+def learn_space(documents: DataFrame, text: str = "text", dimensions: int = DIMENSIONS) -> np.ndarray:
+    """The matrix that takes square roots of term counts into the latent space, from one pass over all documents.
+
+    The singular vectors are those of the terms' Gram matrix, which tasks add up and which always takes 8 MB.
+    """
+    ship_package(documents.sparkSession)
+    partial = documents.select(F.col(text).alias("text")).mapInArrow(_sum_texts, "term bigint, sums binary")
+    totals = partial.repartition("term").mapInArrow(_sum_rows, partial.schema).toArrow()
+    sums = np.zeros((_TERMS, _TERMS + 1))
+    sums[totals["term"].to_numpy()] = _matrix(totals["sums"].combine_chunks(), _TERMS + 1)
+
+    rarity = 1 + np.log((1 + sums[:, -1:].max()) / (1 + sums[:, -1:]))
+    strengths, directions = np.linalg.eigh(rarity * sums[:, :-1] * rarity.T)
+    return rarity * directions[:, strengths > 1e-9 * strengths[-1]][:, -dimensions:]
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """The map from terms into the latent space, and the unit vectors and labels of the sample."""
@@ -81,17 +133,6 @@ class QualityModel:
     vectors: np.ndarray
     labels: np.ndarray
 
-    @classmethod
-    def of(cls, counts: np.ndarray, labels: np.ndarray, dimensions: int) -> "QualityModel":
-        rarity = (1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))).astype(np.float32)
-        weighted = _unit_rows(np.sqrt(counts) * rarity)
-        strengths, directions = np.linalg.eigh((weighted.T @ weighted).astype(float))
-        basis = directions[:, strengths > 1e-6 * strengths[-1]][:, -dimensions:]
-        return cls(rarity[:, None] * basis, _unit_rows(weighted @ basis.astype(np.float32)).astype(float), labels)
-
-    def embed(self, texts: pa.Array) -> np.ndarray:
-        return _unit_rows(np.sqrt(term_counts(texts)) @ self.projection)
-
     def vote(self, vectors: np.ndarray, neighbours: int) -> np.ndarray:
         """The mean label of each vector's nearest neighbours and of all tied with the last, weighted by cosine."""
         prior = (self.labels.sum() + 0.5) / (len(self.labels) + 1)
@@ -113,25 +154,28 @@ def learn_quality(
     sample_size: int = SAMPLE_SIZE,
     dimensions: int = DIMENSIONS,
 ) -> QualityModel:
-    """Fit the model to at most `sample_size` labelled documents, drawn by a hash of their keys.
+    """Learn the space from all documents, and place in it up to `sample_size` labelled ones, drawn by a hash.
 
     Only labels of 0 or 1 with a key count. A key labelled both ways has their mean, and one with several texts
     lends just one. A label without a document, or whose text has no word, teaches nothing.
     """
     usable = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).dropna()
     marks = usable.where(F.col("label").isin(0, 1)).distinct().groupBy("key").agg(F.avg("label").alias("label"))
-    count = block_function(
-        lambda block: {"counts": [row.tobytes() for row in term_counts(block)]}, "counts binary", row_bytes=_ROW_BYTES
+    projection = learn_space(documents, text, dimensions)
+    embed = block_function(
+        lambda block: {"vector": [row.tobytes() for row in _embed(block, projection)]},
+        "vector binary",
+        row_bytes=_ROW_BYTES,
     )
 
     with Scratch(documents.sparkSession) as scratch:
         chosen = scratch.keep(marks.orderBy(F.xxhash64("key"), "key").limit(sample_size))
         texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
-        counted = texts.withColumn("counts", count("text")["counts"]).groupBy("key", "label")
-        sample = counted.agg(F.max("counts").alias("counts")).toArrow().sort_by("key")
-    counts = np.frombuffer(Texts.of(sample["counts"].combine_chunks()).content, np.float32).reshape(-1, _TERMS)
-    has_words = counts.any(axis=1)
-    return QualityModel.of(counts[has_words], sample["label"].to_numpy()[has_words], dimensions)
+        embedded = with_fields(texts, embed("text")).groupBy("key", "label")
+        sample = embedded.agg(F.max("vector").alias("vector")).toArrow().sort_by("key")
+    vectors = _matrix(sample["vector"].combine_chunks(), projection.shape[1])
+    has_words = vectors.any(axis=1)
+    return QualityModel(projection, vectors[has_words], sample["label"].to_numpy()[has_words])
 
 
 def score_quality(rows: DataFrame, model: QualityModel, text: str = "text", neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -144,7 +188,8 @@ def score_quality(rows: DataFrame, model: QualityModel, text: str = "text", neig
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def scores(block: pa.Array) -> dict[str, np.ndarray]:
-        parts = np.split(shared.value.embed(block), range(_ROWS_PER_PRODUCT, len(block), _ROWS_PER_PRODUCT))
+        vectors = _embed(block, shared.value.projection)
+        parts = np.split(vectors, range(_ROWS_PER_PRODUCT, len(block), _ROWS_PER_PRODUCT))
         return {"quality_score": np.concatenate([shared.value.vote(part, neighbours) for part in parts])}
 
     return with_fields(rows, block_function(scores, "quality_score double", row_bytes=_ROW_BYTES)(text))

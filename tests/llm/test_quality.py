@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from merchflow.llm.quality import QualityModel, learn_quality, score_quality
+from merchflow.llm.quality import QualityModel, learn_quality, learn_space, score_quality
 from merchflow.session import small_frame
 from tests.llm.corpus import documents, prose
 
@@ -38,6 +38,12 @@ def test_the_vote_is_that_of_the_nearest_by_a_full_sort():
     assert QualityModel(np.eye(8), labelled, marks).vote(asking, 7) == pytest.approx(wanted)
 
 
+def test_the_space_spans_every_document_however_they_are_partitioned(spark):
+    rows = documents(spark, [(key, prose(key, 30)) for key in range(12)])
+    space = learn_space(rows)
+    assert space.shape[1] == 12 and (space == learn_space(rows.coalesce(1))).all()
+
+
 def test_unseen_texts_are_told_apart_from_a_bounded_sample(spark, model):
     good, bad, repeated = scores(spark, model, [prose(900, 50), spam(901, 300), prose(900, 50)])
     assert len(model.vectors) == 90 and good == repeated > 0.9 and bad < 0.1
