@@ -34,7 +34,6 @@ from merchflow.storage.files import Files
 from merchflow.storage.scratch import Scratch
 
 MIN_REVISIT_BYTES = 1000
-SPLIT_BYTES = 16 << 20
 
 _RECORDS = (
     "path string, offset bigint, record_type string, record_id string, refers_to string, url string, "
@@ -44,6 +43,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ_BYTES = 1 << 14
+_SMALLEST_SPLIT, _LARGEST_SPLIT = 128 << 10, 128 << 20
 
 # Deflate copies incompressible bytes, such as an archive inside a payload, in blocks of at most this size.
 _STORED_BLOCK_BYTES = 65_535
@@ -222,9 +222,11 @@ def _read_ranges(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
     """Every record of the `.warc.gz` files at `path`, once, with one task for each `split_bytes` of a file.
 
+    By default a split is small enough to give every core a few, and at most 128 MB.
+
     A row has the record's `path` and `offset`, `record_type`, `record_id`, `refers_to`, `url`, all `headers` by
     their lower-case names, and its `payload`, which for an HTTP message is the body as it was sent. A damaged
     file fails the read, naming the place. An empty folder gives no rows.
@@ -232,6 +234,9 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
     ship_package(spark)
     listing = spark.read.load(path, format="binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     files = listing.where("length > 0").select(F.col("_metadata.file_path").alias("uri"), F.col("length").alias("size"))
+    if split_bytes is None:
+        share = (files.agg(F.sum("size")).first()[0] or 0) // (4 * spark.sparkContext.defaultParallelism)
+        split_bytes = min(max(share, _SMALLEST_SPLIT), _LARGEST_SPLIT)
     ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))))
     ranges = ranges.withColumn("end", F.least(F.col("start") + split_bytes, "size"))
     read = partial(_read_ranges, schema=to_arrow_schema(StructType.fromDDL(_RECORDS)))
