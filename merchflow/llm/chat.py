@@ -22,6 +22,22 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _sums_before(numbers: Column, run: int = 256) -> Column:
+    """For each number the sum of those before it. Subtotals of runs keep this quick for very many numbers."""
+
+    def total(values: Column, skip: Column, count: Column | int) -> Column:
+        return F.aggregate(F.slice(values, skip + 1, count), F.lit(0), lambda so_far, value: so_far + value)
+
+    def from_subtotals(subtotals: Column) -> Column:
+        def before(_: Column, at: Column) -> Column:
+            return total(subtotals, F.lit(0), (at / run).cast("int")) + total(numbers, at - at % run, at % run)
+
+        return F.transform(numbers, before)
+
+    starts = F.sequence(F.lit(0), F.array_size(numbers), F.lit(run))
+    return _let(F.transform(starts, lambda start: total(numbers, start, run)), from_subtotals)
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
@@ -134,8 +150,9 @@ def _fingerprint(paths: Column) -> Column:
 
 
 def canonical_turns(records: DataFrame, record: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Add the `fingerprint`, `layout` name and `turns` of each JSON record, replacing columns of those names.
+    """Add the `fingerprint`, `layout` name and `turns` of each record, replacing columns of those names.
 
+    A record is a variant or JSON text; Spark takes JSON with a string of over 20 million characters for malformed.
     Fields that no layout reads, such as ids and licences, do not enter the fingerprint. A record that is null,
     malformed or of no known layout is kept, with null `layout` and `turns`. A message's null role or text is
     empty. Each row is converted by itself, so repeated rows stay and an empty table gives an empty one.
@@ -164,7 +181,8 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: Sequenc
         paths = F.array_intersect(_leaf_paths(parsed, F.lit(None).cast("string"), depth), F.lit(known))
         return _let(_fingerprint(paths), lambda fingerprint: mapped(parsed, fingerprint))
 
-    return with_fields(records, _let(F.try_parse_json(record), converted))
+    is_parsed = records.select(record).dtypes[0][1] == "variant"
+    return with_fields(records, _let(F.col(record) if is_parsed else F.try_parse_json(record), converted))
 
 
 def gather_turns(
@@ -218,17 +236,16 @@ class Template:
             trained = turn["role"].isin(*self.trained_roles)
             return F.struct(head.alias("head"), self.escape(turn["text"]).alias("body"), trained.alias("trained"))
 
-        def advance(so_far: Column, each: Column) -> Column:
-            start = so_far["size"] + F.octet_length(each["head"])
+        def span(each: Column, offset: Column) -> Column:
+            start = offset + F.octet_length(each["head"])
             end = start + F.octet_length(each["body"])
-            longer = F.array_append(so_far["mask"], F.struct(start.alias("start"), end.alias("end")))
-            mask = F.when(each["trained"], longer).otherwise(so_far["mask"])
-            return F.struct((end + F.octet_length(ending)).alias("size"), mask.alias("mask"))
+            return F.when(each["trained"], F.struct(start.alias("start"), end.alias("end")))
 
         def joined(pieces: Column) -> Column:
-            nothing = F.struct(F.lit(0), F.array()).cast("struct<size: int, mask: array<struct<start: int, end: int>>>")
-            text = F.array_join(F.transform(pieces, lambda each: F.concat(each["head"], each["body"], ending)), "")
-            return F.struct(text.alias("formatted"), F.aggregate(pieces, nothing, advance)["mask"].alias("loss_mask"))
+            texts = F.transform(pieces, lambda each: F.concat(each["head"], each["body"], ending))
+            offsets = _let(F.transform(texts, lambda text: F.octet_length(text)), _sums_before)
+            mask = F.array_compact(F.zip_with(pieces, offsets, span))
+            return F.struct(F.array_join(texts, "").alias("formatted"), mask.alias("loss_mask"))
 
         return _let(F.transform(turns, lambda turn: piece(_turn(turn["role"], turn["text"]))), joined)
 

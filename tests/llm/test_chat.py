@@ -82,6 +82,12 @@ def test_any_turns_survive_formatting_and_the_mask_covers_just_the_answers(spark
         assert (row.loss_chars, row.loss_sha256) == (len(answers), sha256(answers.encode()).hexdigest())
 
 
+def test_a_variant_record_may_hold_a_text_of_any_length(spark):
+    record = F.expr("to_variant_object(named_struct('prompt', 'q', 'completion', repeat('a', 21000000 + int(id))))")
+    formatted = format_chats(spark.range(1).withColumn("record", record))
+    assert formatted.select("loss_mask").first()[0] == [(46, 21_000_046)]
+
+
 def test_only_control_strings_are_escaped(spark):
     row = format_chats(records(spark, [messages([("assistant", r"a\b <b> </turn> <\turn>")])])).first()
     assert row.formatted == "<turn>assistant<text>" + r"a\b <b> <\/turn> <\\turn>" + "</turn>\n"
