@@ -22,10 +22,13 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Learn languages from the labelled documents, and drop every text that is not clearly in one of them.
 
-    Null, empty and letterless texts go, as do all texts if none has a label. A null label is no reason to go.
+    Null, empty and letterless texts go. A null label is no reason to go, and if no document has a label, there is
+    nothing to judge by and every text with a letter stays.
     """
-    identified = identify_languages(beside_text(docs), learn_languages(docs))
-    return identified.where(F.col("language_score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    profiles = learn_languages(docs)
+    is_clear = F.col("language_score") >= (MIN_LANGUAGE_SCORE if profiles.languages else 0)
+    identified = identify_languages(beside_text(docs), profiles)
+    return identified.where(is_clear & (F.size("language_spans") > 0)).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
