@@ -6,12 +6,14 @@ finds every link, and its candidates are then verified on the fingerprints.
 
 The range join uses unit grids. In so many dimensions a cell has far too many neighbours to probe, but points within
 distance `d` differ on at most `d` axes. So the axes are dealt into groups, with one grid for each way to leave `d`
-groups out: any two such points share a cell in one of the grids. More groups make finer cells in more grids, and
-their number is chosen from the number of points, which changes the work and never the result.
+groups out: any two such points share a cell in one of the grids.
+
+More groups make finer cells in more grids, which changes the work and never the result. Unrelated texts stay at a few
+hundred to a cell up to 200 million texts with 7 groups (35 grids), 2 billion with 8 (70) and 40 billion with 10 (210).
 """
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -27,17 +29,35 @@ from merchflow.operators.joins import lookup
 from merchflow.storage.scratch import Scratch, materialise
 
 SHINGLE_WORDS = 4
-MAX_DISTANCE = 4
-SEGMENT_BITS = 2
-STRIP_POINTS = 2048
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
-_POINTS_PER_CELL = 256
-_MOST_GRIDS = 500
 _TILE = ("grid", "cell", "low_strip", "high_strip")
 
 
+@dataclass(frozen=True)
+class RangeJoin:
+    """Fingerprints are linked at `max_distance` differing bits or fewer. The other settings only shape the work."""
+
+    max_distance: int = 4
+    segment_bits: int = 2
+    axis_groups: int = 7
+    strip_points: int = 2048
+
+    def __post_init__(self) -> None:
+        if self.segment_bits not in (2, 4, 8, 16):
+            raise ValueError("A segment has 2, 4, 8 or 16 bits.")
+        if not 0 <= self.max_distance < self.axis_groups <= 64 // self.segment_bits:
+            raise ValueError("There must be more groups than differing bits, and no more than segments.")
+
+    def grids(self) -> list[int]:
+        """The axes of each grid, as a bit mask."""
+        segments = [((1 << self.segment_bits) - 1) << shift for shift in range(0, 64, self.segment_bits)]
+        groups = [sum(segments[group :: self.axis_groups]) for group in range(self.axis_groups)]
+        masks = map(sum, combinations(groups, self.axis_groups - self.max_distance))
+        return np.fromiter(masks, np.uint64).astype(np.int64).tolist()
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
@@ -72,22 +92,6 @@ def _embedding(fingerprint: Column, segment_bits: int) -> Column:
     return point
 
 
-def plan_grids(points: int, distance: int, segment_bits: int) -> list[int]:
-    """The axes of each grid as a bit mask, for the fewest grids whose cells are small among this many points."""
-    axes = 64 // segment_bits
-    same_count = math.comb(2 * segment_bits, segment_bits) / 4**segment_bits
-    groups = distance + 1
-    while (
-        points * same_count ** (axes * (1 - distance / groups)) > _POINTS_PER_CELL
-        and groups < axes
-        and math.comb(groups + 1, distance) <= _MOST_GRIDS
-    ):
-        groups += 1
-    segments = [((1 << segment_bits) - 1) << shift for shift in range(0, 64, segment_bits)]
-    masks = map(sum, combinations([sum(segments[group::groups]) for group in range(groups)], groups - distance))
-    return np.fromiter(masks, np.uint64).astype(np.int64).tolist()
-
-
 def _tiles(cells: DataFrame, crowded: DataFrame) -> DataFrame:
     """Deal a crowded cell's points into strips, and make each pair of strips a tile. Any other cell is one tile."""
     strips = F.coalesce("strips", F.lit(1))
@@ -132,31 +136,24 @@ def _join_tiles(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa
         yield _spanning_links(rows, np.zeros(len(rows)), distance)
 
 
-def fingerprint_components(
-    fingerprints: DataFrame,
-    max_distance: int = MAX_DISTANCE,
-    segment_bits: int = SEGMENT_BITS,
-    strip_points: int = STRIP_POINTS,
-) -> DataFrame:
-    """Each distinct `fingerprint` that has another within `max_distance` bits, and a label of its `component`.
+def fingerprint_components(fingerprints: DataFrame, join: RangeJoin = RangeJoin()) -> DataFrame:
+    """Each distinct `fingerprint` that is linked to another, and a label of its `component`.
 
     Copies count as one point. A cell of more than `strip_points` is joined in tiles by many tasks, and each tile
     reports a spanning forest instead of its pairs, so no link is lost and no group is gathered.
     """
-    if segment_bits not in (2, 4, 8, 16) or not 0 <= max_distance < 64 // segment_bits:
-        raise ValueError("Segments have 2, 4, 8 or 16 bits, and there must be more of them than differing bits.")
     ship_package(fingerprints.sparkSession)
     with Scratch(fingerprints.sparkSession) as scratch:
-        point = _embedding(F.col("fingerprint"), segment_bits).alias("point")
-        points, size = scratch.keep_counting(fingerprints.select("fingerprint").dropna().distinct().select("*", point))
-        grids = F.lit(plan_grids(size, max_distance, segment_bits)).cast("array<bigint>")
+        point = _embedding(F.col("fingerprint"), join.segment_bits)
+        points = scratch.keep(fingerprints.select("fingerprint").dropna().distinct().withColumn("point", point))
+        grids = F.lit(join.grids()).cast("array<bigint>")
         cells = points.select("*", F.posexplode(grids).alias("grid", "axes"))
         cells = cells.withColumn("cell", F.col("point").bitwiseAND(F.col("axes"))).drop("axes")
 
-        strips = F.ceil(F.count("*") / strip_points).cast("int").alias("strips")
+        strips = F.ceil(F.count("*") / join.strip_points).cast("int").alias("strips")
         crowded = scratch.keep(cells.groupBy("grid", "cell").agg(strips).where("strips > 1"))
         tiles = _tiles(cells, crowded).repartition(*_TILE).sortWithinPartitions(*_TILE, "fingerprint")
-        links = tiles.mapInArrow(partial(_join_tiles, distance=max_distance), "a bigint, b bigint")
+        links = tiles.mapInArrow(partial(_join_tiles, distance=join.max_distance), "a bigint, b bigint")
         return connected_components(links.distinct()).withColumnRenamed("node", "fingerprint")
 
 
@@ -165,7 +162,7 @@ def near_duplicate_classes(
     key: str = "doc_id",
     text: str = "text",
     shingle_words: int = SHINGLE_WORDS,
-    max_distance: int = MAX_DISTANCE,
+    join: RangeJoin = RangeJoin(),
 ) -> DataFrame:
     """Each row's `key`, its `fingerprint`, and as `component_id` the smallest key that chains of links reach.
 
@@ -173,7 +170,7 @@ def near_duplicate_classes(
     class but never names it. Repeated rows stay, other columns are not read, and no rows give no rows.
     """
     prints = materialise(documents.select(F.col(key).alias("key"), simhash(text, shingle_words).alias("fingerprint")))
-    linked = lookup(prints, fingerprint_components(prints, max_distance), ["fingerprint"], "left")
+    linked = lookup(prints, fingerprint_components(prints, join), ["fingerprint"], "left")
     members = linked.withColumn("component", F.coalesce("component", "fingerprint"))
     classes = members.groupBy("component").agg(F.min("key").alias("component_id"), F.count("*").alias("size"))
     named = lookup(members, materialise(classes.where("size > 1").drop("size")), ["component"], "left")
@@ -185,7 +182,7 @@ def drop_near_duplicates(
     key: str = "doc_id",
     text: str = "text",
     shingle_words: int = SHINGLE_WORDS,
-    max_distance: int = MAX_DISTANCE,
+    join: RangeJoin = RangeJoin(),
 ) -> DataFrame:
     """Keep one row of each class, with all its columns: that of the smallest key, null keys last.
 
@@ -194,7 +191,7 @@ def drop_near_duplicates(
     handle = spare_name(documents, "handle")
     identity = F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("version")
     marked = documents.withColumn(handle, F.struct(*identity))
-    classes = near_duplicate_classes(marked, handle, text, shingle_words, max_distance)
+    classes = near_duplicate_classes(marked, handle, text, shingle_words, join)
     verdicts = classes.groupBy(handle).agg(F.count_if(F.col(handle) == F.col("component_id")).alias("leading"))
     surplus = materialise(verdicts.where("leading != 1"))
 
