@@ -17,6 +17,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -61,6 +62,19 @@ class _Grams(NamedTuple):
     suffix: np.ndarray
 
 
+def _sorted_by_hash(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes at some places, and those places, in the order of the hashes.
+
+    Sorting values is several times faster than sorting indexes, so each place rides in the low bits of its hash.
+    The rare hashes that agree in all other bits are put right by a second sort, which finds them almost in order.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    places = (np.sort(hashes[places] & ~low_bits | places.view(np.uint64)) & low_bits).view(np.int64)
+    nearly_sorted = hashes[places]
+    order = np.argsort(nearly_sorted, kind="stable")
+    return nearly_sorted[order], places[order]
+
+
 class _Block:
     """A stored block: its texts as one tape of tokens, in which each text's end is the next one's start."""
 
@@ -72,17 +86,18 @@ class _Block:
         self.is_training = row["training"][0].values.to_numpy(zero_copy_only=False)[self.text]
 
         words = np.frombuffer(row["words"][0].as_py(), np.uint64)
-        root = np.zeros(len(words), np.int32)
+        root, word_hashes = np.zeros(len(words), np.int32), words[self.tokens]
         self.grams = [_Grams(words, self.tokens, np.arange(len(words), dtype=np.int32), root, root)]
         for length in range(2, order + 1):
             shorter = self.grams[-1]
             before = np.roll(shorter.ending_at, 1)
             at = np.flatnonzero((before >= 0) & (~opens_text | (length == 2)))
-            extended = extend_hash(shorter.hashes[before[at]], words[self.tokens[at]])
-            hashes, numbers = np.unique(extended, return_inverse=True)
-            ending_at, place = np.full(len(before), -1, np.int32), np.empty(len(hashes), np.int32)
-            ending_at[at], place[numbers] = numbers, at
-            self.grams.append(_Grams(hashes, ending_at, self.tokens[place], before[place], shorter.ending_at[place]))
+            hashes, at = _sorted_by_hash(extend_hash(shorter.hashes[before], word_hashes), at)
+            is_new = np.append(True, hashes[1:] != hashes[:-1])[: len(at)]
+            ending_at, place = np.full(len(before), -1, np.int32), at[is_new]
+            ending_at[at] = np.cumsum(is_new, dtype=np.int32) - 1
+            parts = self.tokens[place], before[place], shorter.ending_at[place]
+            self.grams.append(_Grams(hashes[is_new], ending_at, *parts))
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,14 +241,14 @@ class _Automaton:
             targets.append(np.where(grams.word == _END, self._start, target)[has_arc])
             arc_weights.append(np.log10(probability[has_arc]))
 
-        order = np.argsort(np.concatenate(labels))
-        arcs = (np.concatenate(each)[order] for each in (labels, targets, arc_weights))
-        self._labels, self._targets, self._weights = arcs
+        self._arcs = pd.Index(np.concatenate(labels))
+        self._targets, self._weights = np.concatenate(targets), np.concatenate(arc_weights)
         self._failures, self._failure_weights = np.concatenate(failures), np.concatenate(failure_weights)
 
     @staticmethod
     def _label(state: np.ndarray, word: np.ndarray) -> np.ndarray:
-        return state.astype(np.int64) << 32 | word
+        """One number for each pair. The odd factor loses nothing, and spreads the numbers over a hash table."""
+        return (state.astype(np.int64) << 32 | word) * 0x2545F4914F6CDD1D
 
     def read(self, tokens: np.ndarray, memory: int) -> np.ndarray:
         """The log10 probability of each token of a tape.
@@ -247,12 +262,11 @@ class _Automaton:
         for step, score in enumerate(scores):
             word, lanes = tape[starts + step], np.arange(len(starts))
             while len(lanes):
-                label = self._label(state[lanes], word[lanes])
-                arc = np.minimum(np.searchsorted(self._labels, label), len(self._labels) - 1)
-                found = self._labels[arc] == label
-                score[lanes] += np.where(found, self._weights[arc], self._failure_weights[state[lanes]])
-                state[lanes] = np.where(found, self._targets[arc], self._failures[state[lanes]])
-                lanes = lanes[~found]
+                arc = self._arcs.get_indexer(self._label(state[lanes], word[lanes]))
+                moving, arc, lanes = lanes[arc >= 0], arc[arc >= 0], lanes[arc < 0]
+                score[moving] += self._weights[arc]
+                score[lanes] += self._failure_weights[state[lanes]]
+                state[moving], state[lanes] = self._targets[arc], self._failures[state[lanes]]
         return scores[memory:].T.ravel()[: len(tokens)]
 
 

@@ -124,6 +124,7 @@ def hash_words(vocabulary: pa.Array) -> np.ndarray:
 def extend_hash(sequence: np.ndarray, item: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of sequences after one more item. The constants are those of the SplitMix64 generator."""
     mixed = sequence * np.uint64(0x9E3779B97F4A7C15) + item + np.uint64(1)
-    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)]:
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(factor)
     return mixed ^ (mixed >> np.uint64(31))
