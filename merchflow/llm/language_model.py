@@ -19,7 +19,6 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +38,16 @@ _COUNT_CLASSES = 64
 _FITTING_STEPS = 200
 _STEPS_PER_OCTAVE = 4
 _LEAST_RATIO = 2.0**-40
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Counting moves more than the corpus's own size, so each shuffle is given up as soon as its result is stored.
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 _BLOCK = "training array<boolean>, words binary, tokens binary, size bigint, training_size bigint"
-_QUESTION = "block bigint, shard bigint, hashes array<bigint>, counts array<int>"
-_ANSWER = "block bigint, shard bigint, counts array<bigint>, seen bigint"
+_QUESTION = "block bigint, shard bigint, hashes binary, counts binary"
+_ANSWER = "block bigint, shard bigint, counts binary, count_type string, seen bigint"
 _EVIDENCE = "length bigint, count_class bigint, step bigint, tokens bigint"
 _SCORES = "is_training boolean, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
@@ -118,6 +122,12 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _pieces(numbers: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Numbers cut into rows of bytes, which Spark moves without looking at each number."""
+    buffers = [None, pa.py_buffer((cuts * numbers.itemsize).astype(np.int32)), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+
+
 def _ask(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Each block's n-grams of one length with their training counts in it, one row per range of hashes."""
     for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
@@ -125,29 +135,40 @@ def _ask(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterato
         hashes, ending_at = block.grams[-1][:2]
         counts = np.bincount(ending_at[block.is_training & (ending_at >= 0)], minlength=len(hashes))
         shard = (hashes >> np.uint64(32)).astype(np.int64) * shards >> 32
-        cuts = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard)).astype(np.int32)
+        cuts = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard))
         yield pa.record_batch(
             {
                 "block": pa.repeat(row["block"][0], len(cuts) - 1),
                 "shard": shard[cuts[:-1]],
-                "hashes": pa.ListArray.from_arrays(cuts, hashes.view(np.int64)),
-                "counts": pa.ListArray.from_arrays(cuts, counts.astype(np.int32)),
+                "hashes": _pieces(hashes, cuts),
+                "counts": _pieces(counts.astype(np.int32), cuts),
             }
         )
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """A shard's total counts, in the order they were asked for. Its first row has its number of `seen` n-grams."""
-    _, numbers = np.unique(pc.list_flatten(asked["hashes"]).to_numpy(), return_inverse=True)
-    totals = np.bincount(numbers, pc.list_flatten(asked["counts"]).to_numpy()).astype(np.int64)
-    cuts = running_total(pc.list_value_length(asked["counts"]).to_numpy()).astype(np.int32)
-    counts = pa.ListArray.from_arrays(cuts, totals[numbers])
-    seen = np.count_nonzero(totals) * (np.arange(len(asked)) == 0)
-    return pa.table({"block": asked["block"], "shard": asked["shard"], "counts": counts, "seen": seen})
+    hashes, counts = (Texts.of(asked[name].combine_chunks()) for name in ("hashes", "counts"))
+    in_order, places = _sorted_by_hash(hashes.octets.view(np.uint64), np.arange(len(hashes.content) // 8))
+    firsts = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
+    totals = np.add.reduceat(counts.octets.view(np.int32)[places], firsts, dtype=np.int64)
+    answers = np.empty(len(places), np.min_scalar_type(totals.max()))
+    answers[places] = np.repeat(totals, np.diff(firsts, append=len(places)))
+    return pa.table(
+        {
+            "block": asked["block"],
+            "shard": asked["shard"],
+            "counts": _pieces(answers, hashes.offsets // 8),
+            "count_type": pa.repeat(answers.dtype.str, len(asked)),
+            "seen": np.count_nonzero(totals) * (np.arange(len(asked)) == 0),
+        }
+    )
 
 
 def _counts_by_length(answers: pa.Table, block: _Block) -> list[np.ndarray]:
-    counts = pc.list_flatten(answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"]).to_numpy()
+    answers = answers.sort_by([("length", "ascending"), ("shard", "ascending")])
+    pieces = map(np.frombuffer, answers["counts"].to_pylist(), answers["count_type"].to_pylist())
+    counts = np.concatenate([piece.astype(np.int64) for piece in pieces])
     return np.split(counts, np.cumsum([len(grams.hashes) for grams in block.grams[:-1]], dtype=int))
 
 
@@ -323,8 +344,7 @@ def score_texts(
     blocks, figures = materialise_observing(numbered, {"tokens": F.sum("size"), "training": F.sum("training_size")})
     shards = math.ceil((figures["tokens"] or 1) / shard_ngrams)
 
-    # Each of these shuffles is larger than the corpus, so it is given up as soon as its result is stored.
-    with configured(spark, _FREE_SHUFFLES):
+    with configured(spark, _SPARING_DISK):
         answers = [_corpus_counts(blocks, length, shards) for length in range(1, order + 1)]
         corpus = _Corpus(order, figures["training"] or 0, answers[0].agg(F.sum("seen")).first()[0] or 0)
         counted = blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block"))
