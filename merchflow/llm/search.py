@@ -139,15 +139,15 @@ class DualSearch:
                 self._compare(asking[first : first + 2 * _QUERIES_AT_ONCE], rows[part][alive.any(axis=0)])
 
     def _compare(self, queries: np.ndarray, rows: np.ndarray) -> None:
+        """Score some queries against some rows, and merge that into their best so far."""
         scores = self._queries[queries] @ self._data[rows].T
         self.products += scores.size
-        scores[(rows >= self._barred[queries, :1]) & (rows < self._barred[queries, 1:])] = self._lowest
-        scores = np.hstack([self.scores[queries], scores])
+        is_barred = (rows >= self._barred[queries, :1]) & (rows < self._barred[queries, 1:])
+        scores = np.hstack([self.scores[queries], np.where(is_barred, self._lowest, scores)])
+        rows = np.hstack([self.rows[queries], np.where(is_barred, -1, rows)])
+
         query, column = np.nonzero(scores >= np.partition(scores, -self._k)[:, -self._k, None])
-        score = scores[query, column]
-        row = np.append(np.zeros(self._k, int), rows)[column]
-        row[column < self._k] = self.rows[queries[query[column < self._k]], column[column < self._k]]
-        row[score == self._lowest] = -1
+        score, row = scores[query, column], rows[query, column]
         firsts = np.searchsorted(query, np.arange(len(queries)))
         best = np.lexsort((row, -score, query))[firsts[:, None] + np.arange(self._k)]
         self.scores[queries], self.rows[queries] = score[best], row[best]
@@ -163,21 +163,23 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 def _search_block(asked: pa.Table, held: pa.Table, k: int, width: int, exclude_own: bool) -> pa.Table:
     held = held.sort_by("id")
     queries, data = _matrix(asked["vector"], width), _matrix(held["vector"], width)
-    score_type, query, row, score = data.dtype, *np.empty((3, 0), int)
-    if len(queries) and len(data):
-        reach = math.prod(np.linalg.norm(side.astype(float), axis=1).max() for side in (queries, data))
-        if not reach < (np.inf if score_type.kind == "f" else 2.0**63):
-            raise OverflowError("The vectors are too long for their inner products to be represented.")
-        if reach < 2.0**52:
-            # Doubles hold such integers exactly, and are multiplied much faster.
-            queries, data = queries.astype(float), data.astype(float)
-        sides = ("left", "right" if exclude_own else "left")
-        barred = np.stack([np.searchsorted(held["id"].to_numpy(), asked["id"].to_numpy(), side) for side in sides], 1)
-        found = DualSearch(queries, data, barred, k)
-        filled = found.rows >= 0
-        query, row, score = np.nonzero(filled)[0], found.rows[filled], found.scores[filled]
-    ids = {"query_id": asked["id"].take(query), "id": held["id"].take(row)}
-    return pa.table({**ids, "score": score.astype(score_type)})
+    score_type = data.dtype
+    if not (len(queries) and len(data)):
+        return pa.table({"query_id": asked["id"][:0], "id": held["id"][:0], "score": np.empty(0, score_type)})
+
+    reach = math.prod(np.linalg.norm(side.astype(float), axis=1).max() for side in (queries, data))
+    if not reach < (np.inf if score_type.kind == "f" else 2.0**63):
+        raise OverflowError("The vectors are too long for their inner products to be represented.")
+    if reach < 2.0**52:
+        # Doubles hold such integers exactly, and are multiplied much faster.
+        queries, data = queries.astype(float), data.astype(float)
+
+    sides = ("left", "right" if exclude_own else "left")
+    barred = np.stack([np.searchsorted(held["id"].to_numpy(), asked["id"].to_numpy(), side) for side in sides], axis=1)
+    found = DualSearch(queries, data, barred, k)
+    query, place = np.nonzero(found.rows >= 0)
+    ids = {"query_id": asked["id"].take(query), "id": held["id"].take(found.rows[query, place])}
+    return pa.table({**ids, "score": found.scores[query, place].astype(score_type)})
 
 
 def _is_finite(vector: Column) -> Column:
@@ -206,7 +208,7 @@ def top_inner_products(
 
     A row takes no part if its key or vector is null or a component is null or not finite. A shorter vector counts
     as padded with zeros. A repeated row counts once, and different queries under one key share one ranking. Other
-    columns are not read, and an empty side gives no rows.
+    columns are not read, and an empty side gives no rows. Products beyond the range of a bigint fail the job.
     """
     ship_package(data.sparkSession)
     integral = all(isinstance(side.schema[vector].dataType.elementType, IntegralType) for side in (queries, data))
