@@ -46,3 +46,8 @@ def test_any_stage_takes_a_row_of_nulls_and_no_rows(spark, sample_sources, stage
     drops_blanks = stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.mix_to_weights)
     assert stage(spark, nulls, sample_sources).count() == (0 if drops_blanks else 1)
     assert stage(spark, documents(spark, [], COLUMNS), sample_sources).isEmpty()
+
+
+def test_without_any_language_label_only_letterless_texts_go(spark):
+    docs = documents(spark, [(1, "some words", None, None, None), (2, "42", None, None, None)], COLUMNS)
+    assert in_order(corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id")) == [(1,)]
