@@ -160,22 +160,34 @@ def learn_languages(examples: DataFrame, text: str = "text", language: str = "la
     return LanguageProfiles(languages, np.log(smoothed).astype(np.float32), scripts >= _LEAST_SCRIPT_SHARE)
 
 
-def best_spans(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the language of each span on the Viterbi paths of a block's texts, in reading order.
+def _lags(scores: np.ndarray, bounds: np.ndarray, penalty: float, lane_words: int) -> np.ndarray:
+    """Viterbi's forward pass: at each word, how far the best path in each language lags behind the best of all.
 
-    `scores` has a row per word and a column per language. All texts advance together, one word per step.
+    Lanes start at every text and every `lane_words` words, and advance together, so a long text takes no more steps
+    than a short one. A lane that starts inside a text has to guess, but the one behind it runs on and corrects its
+    figures until the two agree, which makes the result exact.
     """
-    lengths = np.diff(bounds)
-    longest_first = np.argsort(-lengths)
-    unfinished = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-    starts, lag = bounds[longest_first], np.empty_like(scores)
-    behind = np.zeros((len(lengths), scores.shape[1]), scores.dtype)
-    for step, count in enumerate(unfinished):
-        at = starts[:count] + step
-        behind = np.maximum(behind[:count], -penalty) + scores[at]
+    ends_text = np.zeros(len(scores) + 1, bool)
+    ends_text[bounds] = True
+    at = np.union1d(bounds[bounds < len(scores)], np.arange(0, len(scores), lane_words))
+    lag, behind = np.full_like(scores, np.nan), np.zeros((len(at), scores.shape[1]), scores.dtype)
+    while len(at):
+        behind = np.maximum(behind, -penalty) + scores[at]
         behind -= behind.max(axis=1, keepdims=True)
+        runs_on = (behind != lag[at]).any(axis=1) & ~ends_text[at + 1]
         lag[at] = behind
+        at, behind = at[runs_on] + 1, behind[runs_on]
+    return lag
+
 
+def best_spans(
+    scores: np.ndarray, bounds: np.ndarray, penalty: float, lane_words: int = 500
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the language of each span on the Viterbi paths of a block's texts, in reading order.
+
+    `scores` has a row per word and a column per language.
+    """
+    lag = _lags(scores, bounds, penalty, lane_words)
     # Backwards, a language lasts until it lags behind the best one by more than a switch costs.
     entered = np.maximum.accumulate((lag < -penalty) * np.arange(1, len(lag) + 1, dtype=np.int32)[:, None], axis=0)
     opens = np.full(len(lag), -1, np.int16)

@@ -21,12 +21,13 @@ def identify(spark, profiles, texts):
     return identify_languages(documents(spark, enumerate(texts)), profiles).orderBy("doc_id").collect()
 
 
-def test_the_spans_lie_on_the_best_of_all_paths():
+@pytest.mark.parametrize("lane_words", [1, 2, 3, 100])
+def test_the_spans_lie_on_the_best_of_all_paths(lane_words):
     draw, bounds = np.random.default_rng(1), np.array([0, 0, 1, 7, 7, 12, 16])
     for _ in range(20):
         scores = draw.normal(size=(16, 3)) * 2
         scores[draw.integers(16, size=4), 0] = -np.inf
-        firsts, languages = best_spans(scores, bounds, penalty=1.5)
+        firsts, languages = best_spans(scores, bounds, 1.5, lane_words)
         found = np.repeat(languages, np.diff(firsts, append=16))
         for start, end in pairwise(bounds):
             gains = {
@@ -36,6 +37,12 @@ def test_the_spans_lie_on_the_best_of_all_paths():
             assert tuple(found[start:end]) == max(gains, key=gains.get)
 
 
+def test_lanes_change_nothing_even_where_paths_are_slow_to_agree():
+    scores, bounds = np.random.default_rng(2).normal(size=(6_000, 4)), np.array([0, 10, 4_500, 6_000])
+    in_lanes, in_one_go = (best_spans(scores, bounds, 25.0, lane_words) for lane_words in (7, 6_000))
+    assert len(in_lanes[0]) > 3 and np.array_equal(in_lanes, in_one_go)
+
+
 def test_a_mixed_text_is_cut_into_spans_and_named_after_most_of_its_letters(spark, profiles):
     parts = [(prose(10, 12, "south"), "south"), (prose(11, 60, "north"), "north"), (prose(12, 1, "east"), "east")]
     [row] = identify(spark, profiles, [" — 42 ".join(text for text, _ in parts)])
