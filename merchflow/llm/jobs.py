@@ -15,7 +15,7 @@ from merchflow.llm.mixing import mix_sources, prose_quality, weights_in_turn, wo
 from merchflow.llm.quality import learn_quality, score_quality
 from merchflow.llm.repeats import remove_repeats
 from merchflow.llm.search import quantise, top_inner_products
-from merchflow.llm.simhash import near_duplicate_classes
+from merchflow.llm.simhash import RangeJoin, near_duplicate_classes
 from merchflow.llm.warc import read_warc, resolve_revisits, write_warc
 from merchflow.storage.scratch import materialise, scratch_folder
 
@@ -47,9 +47,9 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+def near_duplicate_documents(spark: SparkSession, source_dir: str, join: RangeJoin = RangeJoin()) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal, and the smallest id in its class of near duplicates."""
-    classes = near_duplicate_classes(read_table(spark, source_dir, "documents"))
+    classes = near_duplicate_classes(read_table(spark, source_dir, "documents"), join=join)
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

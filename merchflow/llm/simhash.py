@@ -8,8 +8,9 @@ The range join uses unit grids. In so many dimensions a cell has far too many ne
 distance `d` differ on at most `d` axes. So the axes are dealt into groups, with one grid for each way to leave `d`
 groups out: any two such points share a cell in one of the grids.
 
-More groups make finer cells in more grids, which changes the work and never the result. Unrelated texts stay at a few
-hundred to a cell up to 200 million texts with 7 groups (35 grids), 2 billion with 8 (70) and 40 billion with 10 (210).
+More groups make finer cells in more grids, which changes the work and never the result. With random fingerprints, a
+cell is expected to hold a few hundred at 200 million texts and 7 groups (35 grids), at 2 billion and 8 (70), and at
+40 billion and 10 (210).
 """
 
 from collections.abc import Iterator
