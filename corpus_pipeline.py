@@ -13,11 +13,14 @@ from merchflow.llm.jobs import SOURCE_WEIGHTS, read_table
 from merchflow.llm.language import identify_languages, learn_languages
 from merchflow.llm.mixing import expand_epochs, mix_sources, prose_quality, weights_in_turn, word_count
 from merchflow.llm.repeats import remove_repeats
-from merchflow.llm.simhash import drop_near_duplicates
+from merchflow.llm.simhash import RangeJoin, drop_near_duplicates
 from merchflow.storage.scratch import scratch_folder
 
 MIN_LANGUAGE_SCORE = 0.4
 
+# Suits up to some 200 million documents. A larger corpus wants more `axis_groups`, and gets the same classes.
+RANGE_JOIN = RangeJoin()
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Learn languages from the labelled documents, and drop every text that is not clearly in one of them.
@@ -33,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash class, null ids last, and one of any repeated rows."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, join=RANGE_JOIN)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
