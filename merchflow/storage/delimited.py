@@ -29,7 +29,7 @@ def _cell(column: StructField) -> Column:
 
 
 def _write_lines(lines: DataFrame, path: str) -> None:
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep="\n")
+    lines.write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
     files = Files(lines.sparkSession, path)
     for name in files.names(path):
         if name.endswith(".txt"):

@@ -28,8 +28,8 @@ class KeyedTable:
     `combine` reduces any rows to one per key, and must give the same result when applied to a union of its
     own results. A batch is written beside the snapshot, so it costs its own size and a stop in the middle
     of it harms nothing. Every `snapshot_every` versions the merged table is written instead. Versions take
-    turns in a fixed set of folders, so storage stays bounded. In a `bucketed` table, every version is stored by a
-    hash of the key, and `read_for` reads only the buckets of the keys it is asked for.
+    turns in a fixed set of folders, so a run's storage stays bounded. In a `bucketed` table, every version is stored
+    by a hash of the key, and `read_for` reads only the buckets of the keys it is asked for.
     """
 
     def __init__(

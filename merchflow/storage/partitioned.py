@@ -21,13 +21,12 @@ class PartitionedTable:
         """Replace one partition with `rows`, which lack the column, even if there are none."""
         if type(value) not in (date, int):
             raise UnsafeOutput(f"A partition is named by a date or a number, not by {value!r}")
-        rows.write.parquet(f"{self.workspace.claim(self.name)}/{self.column}={value}", mode="overwrite")
+        self.workspace.replace_partitions(self.name, lambda new: rows.write.parquet(f"{new}/{self.column}={value}"))
         self.workspace.register(self.name, rows.select(F.lit(value).alias(self.column), "*").schema)
 
     def replace_found(self, rows: DataFrame) -> None:
         """Replace every partition that occurs in `rows`, in one write."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.workspace.claim(self.name), mode="overwrite", partitionBy=self.column)
+        self.workspace.replace_partitions(self.name, rows.write.partitionBy(self.column).parquet)
         self.workspace.register(self.name, rows.schema)
 
     def add_missing(self, rows: DataFrame) -> None:

@@ -4,14 +4,14 @@ Beside the tables lies one small record for each. A table counts as present only
 says that it was committed, so one that is half written, has failed its checks or has been discarded
 is missing to every later job, in this application or the next.
 
-A discarded table also leaves its place, so that no reader of the files can take it for a current one. The library
+What is discarded or replaced leaves its place, so that no reader of the files can take it for current. The library
 deletes only what the running program has written; what an earlier program wrote is kept under `_superseded`.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
@@ -26,7 +26,7 @@ from merchflow.storage.scratch import scratch_folder, write_observing
 
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*(/[a-z][a-z0-9_]*|\.parquet)?")
 
-# The table folders that this program has made.
+# The folders of tables and partitions that this program has made.
 _made_here: set[str] = set()
 
 
@@ -87,22 +87,36 @@ class Workspace:
         partition_by: Sequence[str] = (),
     ) -> Record:
         """Replace a table. It is missing from now until the returned record is committed."""
-        self._withdraw(name)
+        self.discard([name])
         path = self.claim(name)
+        _made_here.add(path)
 
         def save(frame: DataFrame) -> None:
             if delimited:
                 write_delimited(frame, path)
             else:
-                writer = frame.write.options(partitionOverwriteMode="static")
-                writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+                frame.write.parquet(path, partitionBy=list(partition_by))
 
         observed = write_observing(rows, {"_rows": F.count("*"), **(figures or {})}, save)
-        _made_here.add(path)
         if delimited and not observed["_rows"]:
+            self.files.remove(path)
             write_header(self.spark, rows.columns, path)
         return Record(name, observed.pop("_rows"), rows.schema.jsonValue(), delimited, observed)
 
+    def replace_partitions(self, name: str, write: Callable[[str], None]) -> None:
+        """Let `write` fill a new folder with partitions, and only then put them in the place of the table's own."""
+        path, staging = self.claim(name), f"{self.root}/_staging-{uuid.uuid4().hex}"
+        self.files.create_temporary(staging)
+        try:
+            write(f"{staging}/new")
+            partitions = [entry for entry in self.files.names(f"{staging}/new") if "=" in entry]
+            self._vacate(f"{path}/{partition}" for partition in partitions)
+            for partition in partitions:
+                self.files.move(f"{staging}/new/{partition}", f"{path}/{partition}")
+                _made_here.add(f"{path}/{partition}")
+        finally:
+            self.files.remove_temporary(staging)
+
     def commit(self, records: Iterable[Record], **labels: object) -> None:
         """Make written tables present."""
         for record in records:
@@ -122,14 +136,17 @@ class Workspace:
 
     def discard(self, names: Iterable[str]) -> None:
         """Take tables out of the workspace, committed or not. A folder that no workspace has made stays."""
+        self._vacate([self.path(name) for name in names if self._withdraw(name)])
+
+    def _vacate(self, folders: Iterable[str]) -> None:
+        """Delete those of some folders under the root that this program has made, and set the others aside."""
         superseded = f"{self.root}/_superseded/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        for name in [name for name in names if self._withdraw(name)]:
-            path = self.path(name)
+        for path in folders:
             if path in _made_here:
                 self.files.remove(path)
                 _made_here.discard(path)
             elif self.files.exists(path):
-                self.files.move(path, f"{superseded}/{name}")
+                self.files.move(path, superseded + path.removeprefix(self.root))
 
     def _withdraw(self, name: str) -> bool:
         """Make a table missing, and tell whether its folder is this workspace's."""

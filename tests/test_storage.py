@@ -159,3 +159,30 @@ def test_an_old_redelivery_reads_its_own_week_and_not_those_since(spark, workspa
     with unreadable(Path(workspace.path("messages")).glob("week=2026-08-10/*.parquet")):
         log.append(batch, log.near(batch))
     assert in_order(log.read()) == in_order(messages)
+
+
+@pytest.mark.parametrize("way", ["store", "replace", "replace_found"])
+def test_a_rewrite_deletes_its_own_files_but_sets_aside_those_of_an_earlier_program(spark, workspace, monkeypatch, way):
+    table = PartitionedTable(workspace, "months", "month")
+    write = {
+        "store": lambda rows: workspace.store(table.name, rows),
+        "replace": lambda rows: table.replace(7, rows),
+        "replace_found": lambda rows: table.replace_found(rows.withColumn("month", F.lit(7))),
+    }[way]
+    write(spark.range(1, 2))
+    monkeypatch.setattr("merchflow.storage.workspace._made_here", set())
+    write(spark.range(2, 3))
+    write(spark.range(3, 4))
+
+    everything = spark.read.parquet(*map(str, Path(workspace.root).rglob("*.parquet")))
+    assert in_order(table.read().select("id")) == [(3,)]
+    assert in_order(everything.select("id", F.input_file_name().contains("_superseded"))) == [(1, True), (3, False)]
+
+
+def test_a_failed_write_leaves_a_partition_as_it_was(spark, workspace):
+    table = PartitionedTable(workspace, "months", "month")
+    table.replace(7, spark.range(1))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace(7, spark.range(1).select(F.raise_error("made-up failure").cast("long").alias("id")))
+    assert in_order(table.read()) == [(7, 0)]
+    assert workspace.files.names(workspace.root) == ["_records", "months"]
