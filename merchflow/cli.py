@@ -20,8 +20,7 @@ from merchflow.plans.catalogue.products import highest_first
 from merchflow.plans.monthly import deliverables
 from merchflow.plans.monthly.close import STAGES, MonthlyClose
 from merchflow.plans.settings import PREMIUM_THRESHOLD
-from merchflow.session import build_session, size_shuffles
-from merchflow.storage.files import Files
+from merchflow.session import build_session, session_for
 from merchflow.storage.workspace import Workspace
 from merchflow.streaming.feeds import Intake
 
@@ -102,14 +101,6 @@ def _with_dates(value: object) -> object:
     return date.fromisoformat(value) if is_date else value
 
 
-def _session_for(source_dir: str) -> SparkSession:
-    spark = build_session()
-    files = Files(spark, source_dir)
-    if files.exists(source_dir):
-        size_shuffles(spark, files.size(source_dir))
-    return spark
-
-
 def _show(title: str, rows: DataFrame) -> None:
     print(title)
     rows.show(truncate=60)
@@ -117,7 +108,7 @@ def _show(title: str, rows: DataFrame) -> None:
 
 def _close(options: argparse.Namespace) -> None:
     """Close the month, or run some of its stages."""
-    workspace = Workspace(_session_for(options.source_dir), options.output_dir)
+    workspace = Workspace(session_for(options.source_dir), options.output_dir)
     close = MonthlyClose(workspace, Checks(dict(options.expect)), options.threshold, options.report_as_text)
     if options.resume:
         close.resume(options.source_dir)
@@ -147,7 +138,7 @@ def _run(options: argparse.Namespace) -> None:
     if "output_dir" in parameters:
         settings.setdefault("output_dir", options.output_dir)
 
-    spark = _session_for(options.source_dir)
+    spark = session_for(options.source_dir)
     result = job(spark, options.source_dir, **settings)
     if options.save:
         workspace = Workspace(spark, options.output_dir)

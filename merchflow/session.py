@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from merchflow.storage.files import Files
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -41,6 +43,15 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set("spark.sql.shuffle.partitions", needed)
 
 
+def session_for(source_dir: str) -> SparkSession:
+    """A session with the recommended settings, and shuffles wide enough for the tables in a folder."""
+    spark = build_session()
+    files = Files(spark, source_dir)
+    if files.exists(source_dir):
+        size_shuffles(spark, files.size(source_dir))
+    return spark
+
+
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Hold session options for the length of a block."""
