@@ -8,13 +8,14 @@ The range join uses unit grids. In so many dimensions a cell has far too many ne
 distance `d` differ on at most `d` axes. So the axes are dealt into groups, with one grid for each way to leave `d`
 groups out: any two such points share a cell in one of the grids.
 
-More groups make finer cells in more grids, which changes the work and never the result. With random fingerprints, a
-cell is expected to hold a few hundred at 200 million texts and 7 groups (35 grids), at 2 billion and 8 (70), and at
-40 billion and 10 (210).
+More groups make finer cells in more grids, which changes the work and never the result. Their number follows that
+of the distinct fingerprints, so that a cell is expected to hold a few hundred at most: 7 groups (35 grids) up to
+200 million, 8 (70) at a billion, and 10 (210) at 40 billion.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -35,6 +36,9 @@ _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _TILE = ("grid", "cell", "low_strip", "high_strip")
 
+# Shuffling and sorting a point is taken to cost as much as comparing it within a cell of this many.
+_SHUFFLE_COST = 256
+
 
 @dataclass(frozen=True)
 class RangeJoin:
@@ -51,6 +55,17 @@ class RangeJoin:
         if not 0 <= self.max_distance < self.axis_groups <= 64 // self.segment_bits:
             raise ValueError("There must be more groups than differing bits, and no more than segments.")
 
+    def fitted_to(self, points: int) -> "RangeJoin":
+        """The same join with as many more `axis_groups` as make it cheapest for so many random fingerprints."""
+        segments = 64 // self.segment_bits
+        same_count = math.comb(2 * self.segment_bits, self.segment_bits) / 4**self.segment_bits
+
+        def cost(groups: int) -> float:
+            in_cell = points * same_count ** (segments * (1 - self.max_distance / groups))
+            return math.comb(groups, self.max_distance) * (_SHUFFLE_COST + in_cell)
+
+        return replace(self, axis_groups=min(range(self.axis_groups, segments + 1), key=cost))
+
     def grids(self) -> list[int]:
         """The axes of each grid, as a bit mask."""
         segments = [((1 << self.segment_bits) - 1) << shift for shift in range(0, 64, self.segment_bits)]
@@ -145,9 +160,9 @@ def fingerprint_components(fingerprints: DataFrame, join: RangeJoin = RangeJoin(
     """
     ship_package(fingerprints.sparkSession)
     with Scratch(fingerprints.sparkSession) as scratch:
-        point = _embedding(F.col("fingerprint"), join.segment_bits)
-        points = scratch.keep(fingerprints.select("fingerprint").dropna().distinct().withColumn("point", point))
-        grids = F.lit(join.grids()).cast("array<bigint>")
+        point = _embedding(F.col("fingerprint"), join.segment_bits).alias("point")
+        points, count = scratch.keep_counting(fingerprints.select("fingerprint").dropna().distinct().select("*", point))
+        grids = F.lit(join.fitted_to(count).grids()).cast("array<bigint>")
         cells = points.select("*", F.posexplode(grids).alias("grid", "axes"))
         cells = cells.withColumn("cell", F.col("point").bitwiseAND(F.col("axes"))).drop("axes")
 

@@ -40,7 +40,16 @@ def test_whichever_four_axes_differ_some_grid_leaves_them_all_out(axis_groups):
         assert any(not grid & differing for grid in grids)
 
 
-@pytest.mark.parametrize("join", [RangeJoin(strip_points=16), RangeJoin(segment_bits=8, axis_groups=5)])
+def test_more_points_get_finer_grids_and_never_coarser_ones_than_were_asked_for():
+    sizes = [0, 10**8, 10**9, 4 * 10**10]
+    assert [RangeJoin().fitted_to(points).axis_groups for points in sizes] == [7, 7, 8, 10]
+    assert RangeJoin(axis_groups=9).fitted_to(1_000) == RangeJoin(axis_groups=9)
+    assert RangeJoin(segment_bits=8).fitted_to(10**12) == RangeJoin(segment_bits=8, axis_groups=8)
+
+
+@pytest.mark.parametrize(
+    "join", [RangeJoin(strip_points=16), RangeJoin(segment_bits=8, axis_groups=5), RangeJoin(axis_groups=10)]
+)
 def test_no_link_is_lost_between_tiles_or_batches(spark, configure, join):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     draw = random.Random(5)
