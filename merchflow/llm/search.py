@@ -83,6 +83,9 @@ class DualSearch:
     def __init__(self, queries: np.ndarray, data: np.ndarray, barred: np.ndarray, k: int, leaf_size: int = LEAF_SIZE):
         self._queries, self._data, self._barred, self._k = queries, data, barred, k
         self._asking, self._held = CoverTree(queries, leaf_size), CoverTree(data, leaf_size)
+        # Equal points tie, and lie in their leaf in the order of their rows, so only the first few can ever win.
+        contenders = np.minimum(self._held.stop, self._held.start + k + np.diff(barred).max())
+        self._held.stop = np.where(self._held.radius == 0, contenders, self._held.stop)
         self._lowest = -np.inf if data.dtype.kind == "f" else -np.iinfo(np.int64).max
         self.scores, self.rows = np.full((len(queries), k), self._lowest), np.full((len(queries), k), -1)
         self.products = 0

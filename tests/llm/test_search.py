@@ -53,6 +53,14 @@ def test_clustered_data_is_mostly_pruned():
     assert found.products < 0.15 * 2_000 * 20_000
 
 
+def test_copies_of_a_vector_cost_no_more_than_the_few_that_can_win():
+    data = clustered(9_000, 8, 40)
+    data[::3] = 500
+    found = DualSearch(data[:1], data, np.array([[0, 1]]), 5)
+    assert found.rows.tolist() == best_rows(data[:1], data, 5) == [[3, 6, 9, 12, 15]]
+    assert found.products < len(data[::3])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_blocks_of_queries_and_data_merge_to_the_exact_ranking(spark):
     data = clustered(500, 4, 1)
