@@ -112,7 +112,8 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa
 def _later_occurrences(documents: DataFrame, units: Units) -> DataFrame:
     """Per `key` and `version`, the byte `spans` of the units that occur earlier in the corpus.
 
-    Each block enters a digest into the ranking once, so a line on every page makes no hot group.
+    Each block enters a digest into the ranking once, so a line on every page makes no hot group. A span is listed
+    once however often its row is repeated, so a list is never longer than one text has units.
     """
     found = StructType.fromDDL("digest binary, start int, end int")
     schema = StructType([*documents.select(*_DOCUMENT_ORDER).schema, *found]).toNullable()
@@ -121,7 +122,7 @@ def _later_occurrences(documents: DataFrame, units: Units) -> DataFrame:
     same_unit = Window.partitionBy("digest", F.when(repeated_nearby, F.col("version")))
     place = F.rank().over(same_unit.orderBy(*map(F.asc_nulls_last, _DOCUMENT_ORDER), "start"))
     later = occurrences.withColumn("place", place).where(repeated_nearby | (F.col("place") > 1))
-    return later.groupBy("key", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return later.groupBy("key", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _cut(block: pa.Array, spans: pa.Array) -> dict[str, object]:
