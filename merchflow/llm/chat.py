@@ -5,7 +5,7 @@ mapping. Everything is a Spark SQL expression over one record, so formatting nee
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -66,22 +66,27 @@ class Turn:
 
 @dataclass(frozen=True)
 class Messages:
-    """One turn per item of the list at `path`. `roles` renames speakers; any other keeps its name."""
+    """One turn per item of the list at `path`. `roles` renames speakers; any other keeps its name.
+
+    An item that has nothing at `text` is read at the first of the `other_texts` that it has.
+    """
 
     path: str
     role: str
     text: str
     roles: Mapping[str, str] = field(default_factory=dict)
+    other_texts: Sequence[str] = ()
 
     @property
     def paths(self) -> Sequence[str]:
-        return f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"
+        return [f"{self.path}[].{name}" for name in (self.role, self.text, *self.other_texts)]
 
     def read(self, record: Column) -> Column:
         def turn(item: Column) -> Column:
             speaker = _text_at(item, self.role)
             renamed = [F.when(speaker == name, role) for name, role in self.roles.items()]
-            return _turn(F.coalesce(*renamed, speaker), _text_at(item, self.text))
+            texts = [_text_at(item, path) for path in (self.text, *self.other_texts)]
+            return _turn(F.coalesce(*renamed, speaker), F.coalesce(*texts))
 
         return F.transform(F.try_variant_get(record, f"$.{self.path}", "array<variant>"), turn)
 
@@ -111,6 +116,11 @@ _SYSTEM = Turn("system", ["system"])
 LAYOUTS = (
     Layout("messages", [_SYSTEM, Messages("messages", "role", "content")], ["system"]),
     Layout("message_parts", [_SYSTEM, Messages("messages", "role", "content[].text")], ["system"]),
+    Layout(
+        "mixed_messages",
+        [_SYSTEM, Messages("messages", "role", "content[].text", other_texts=["content"])],
+        ["system"],
+    ),
     Layout(
         "speakers",
         [_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})],
@@ -149,13 +159,19 @@ def _fingerprint(paths: Column) -> Column:
     return F.xxhash64(F.array_sort(paths))
 
 
+def _fingerprints(shapes: Iterable[Sequence[str]]) -> list[Column]:
+    return [_fingerprint(F.lit(list(shape))) for shape in shapes]
+
+
 def canonical_turns(records: DataFrame, record: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Add the `fingerprint`, `layout` name and `turns` of each record, replacing columns of those names.
 
     A record is a variant or JSON text; Spark takes JSON with a string of over 20 million characters for malformed.
-    Fields that no layout reads, such as ids and licences, do not enter the fingerprint. A record that is null,
-    malformed or of no known layout is kept, with null `layout` and `turns`. A message's null role or text is
-    empty. Each row is converted by itself, so repeated rows stay and an empty table gives an empty one.
+    Fields that no layout reads, such as ids and licences, do not enter the fingerprint. Nor do null fields outside
+    lists if no layout fits with them, since a union of datasets gives every record the fields of all the others.
+
+    A record that is null, malformed or of no known layout is kept, with null `layout` and `turns`. A message's null
+    role or text is empty. Each row is converted by itself, so repeated rows stay and no rows give no rows.
     """
     shapes = [shape for layout in layouts for shape in layout.shapes()]
     if len(set(shapes)) < len(shapes):
@@ -170,7 +186,7 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: Sequenc
 
         choices = [
             F.when(
-                fingerprint.isin([_fingerprint(F.lit(list(shape))) for shape in layout.shapes()]),
+                fingerprint.isin(_fingerprints(layout.shapes())),
                 result(layout.name, F.concat(*[part.read(parsed) for part in layout.parts])),
             )
             for layout in layouts
@@ -178,8 +194,16 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: Sequenc
         return F.coalesce(*choices, result(None, F.lit(None)))
 
     def converted(parsed: Column) -> Column:
+        def is_filled(path: Column) -> Column:
+            value = F.try_variant_get(parsed, F.concat(F.lit("$."), path), "string")
+            return F.when(path.contains("[]"), True).otherwise(value.isNotNull())
+
+        def fingerprint_of(paths: Column) -> Column:
+            fits = _fingerprint(paths).isin(_fingerprints(shapes))
+            return _fingerprint(F.when(fits, paths).otherwise(F.filter(paths, is_filled)))
+
         paths = F.array_intersect(_leaf_paths(parsed, F.lit(None).cast("string"), depth), F.lit(known))
-        return _let(_fingerprint(paths), lambda fingerprint: mapped(parsed, fingerprint))
+        return _let(_let(paths, fingerprint_of), lambda fingerprint: mapped(parsed, fingerprint))
 
     is_parsed = records.select(record).dtypes[0][1] == "variant"
     return with_fields(records, _let(F.col(record) if is_parsed else F.try_parse_json(record), converted))

@@ -49,6 +49,22 @@ def test_each_layout_is_recognised_by_its_fields_whatever_their_order_and_compan
     assert found[4].fingerprint == found[5].fingerprint != found[6].fingerprint
 
 
+def test_messages_may_mix_plain_texts_with_lists_of_parts(spark):
+    mixed = messages([("user", [{"type": "image"}, {"text": "q"}]), ("assistant", "a"), ("tool", None)])
+    row = canonical_turns(records(spark, [mixed])).first()
+    assert (row.layout, row.turns) == ("mixed_messages", [*EXCHANGE, ("tool", "")])
+
+
+def test_the_null_fields_that_a_union_of_datasets_adds_do_not_hide_a_layout(spark):
+    prompts = small_frame(spark, [("q", "a")], "prompt string, completion string")
+    orders = small_frame(spark, [("q", "a")], "instruction string, output string")
+    chats = small_frame(spark, [([("user", None)],)], "messages array<struct<role: string, content: string>>")
+    united = prompts.unionByName(orders, True).unionByName(chats, True)
+    found = canonical_turns(united.select(F.to_variant_object(F.struct("*")).alias("record")))
+    wanted = {"completion": EXCHANGE, "instruction": EXCHANGE, "messages": [("user", "")]}
+    assert dict(found.select("layout", "turns").collect()) == wanted
+
+
 def test_records_of_no_known_layout_are_kept_without_turns(spark):
     odd = [None, "", "{", "[]", "null", "{}", '{"prompt": "q"}', '{"prompt": {"a": 1}, "completion": "a"}']
     found = format_chats(records(spark, odd)).select("layout", "turns", "formatted", "loss_mask").collect()
