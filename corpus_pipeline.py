@@ -4,6 +4,11 @@ Every stage takes the session, the documents so far and the source folder, and i
 one reads it. All but the last return the columns they were given. No documents give no rows.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from itertools import dropwhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +18,14 @@ from merchflow.llm.jobs import SOURCE_WEIGHTS, read_table
 from merchflow.llm.language import identify_languages, learn_languages
 from merchflow.llm.mixing import expand_epochs, mix_sources, prose_quality, weights_in_turn, word_count
 from merchflow.llm.repeats import remove_repeats
-from merchflow.llm.simhash import RangeJoin, drop_near_duplicates
-from merchflow.storage.scratch import scratch_folder
+from merchflow.llm.simhash import drop_near_duplicates
+from merchflow.session import session_for
+from merchflow.storage.scratch import scratch_scope
+from merchflow.storage.workspace import Workspace
 
 MIN_LANGUAGE_SCORE = 0.4
 
-# Suits up to some 200 million documents. A larger corpus wants more `axis_groups`, and gets the same classes.
-RANGE_JOIN = RangeJoin()
+log = logging.getLogger("merchflow")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -36,7 +42,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash class, null ids last, and one of any repeated rows."""
-    return drop_near_duplicates(docs, join=RANGE_JOIN)
+    return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -71,10 +77,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to a folder's `documents`, storing each in a new folder of its name under `output_dir`."""
-    docs, folder = read_table(spark, sf_dir, "documents"), output_dir or scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to a folder's `documents`, storing each as Parquet under its name in `output_dir`.
+
+    With `resume`, the stages that a stopped run has finished there for the same source folder are not run again.
+    """
+    docs, workspace = read_table(spark, sf_dir, "documents"), Workspace(spark, output_dir)
+
+    def is_finished(name: str) -> bool:
+        record = workspace.record(name) if resume else None
+        return record is not None and record.labels.get("source") == str(sf_dir)
+
+    pending = list(dropwhile(is_finished, (name for name, _ in STAGES)))
+    workspace.discard(pending)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if name in pending:
+            with scratch_scope(spark):
+                workspace.commit([workspace.write(name, stage(spark, docs, sf_dir))], source=str(sf_dir))
+        log.info("%s leaves %d rows", name, workspace.count(name))
+        docs = spark.read.parquet(workspace.path(name))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="where each stage is stored; the last one is the mix")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run has finished")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(session_for(options.source_dir), options.source_dir, options.output_dir, options.resume)
+
+
+if __name__ == "__main__":
+    main()
