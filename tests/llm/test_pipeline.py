@@ -1,5 +1,7 @@
 """The corpus pipeline on made-up documents, each planted to meet one stage."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +53,25 @@ def test_any_stage_takes_a_row_of_nulls_and_no_rows(spark, sample_sources, stage
 def test_without_any_language_label_only_letterless_texts_go(spark):
     docs = documents(spark, [(1, "some words", None, None, None), (2, "42", None, None, None)], COLUMNS)
     assert in_order(corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id")) == [(1,)]
+
+
+def test_a_resumed_run_repeats_only_the_stages_that_were_not_stored_for_its_corpus(spark, tmp_path, monkeypatch):
+    calls, broken, output = [], {"second"}, f"{tmp_path}/output"
+
+    def stage(name, _spark, docs, _source_dir):
+        calls.append(name)
+        text = F.raise_error("made-up failure") if name in broken else F.lit(name)
+        return docs.withColumn("text", text.cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in ("first", "second")])
+    for key in (1, 2):
+        documents(spark, [(key, "raw")]).write.parquet(f"{tmp_path}/{key}/documents.parquet")
+    with pytest.raises(Exception, match="made-up failure"):
+        corpus_pipeline.run(spark, f"{tmp_path}/1", output)
+
+    broken.clear()
+    corpus_pipeline.main([f"{tmp_path}/1", output, "--resume"])
+    assert (calls, in_order(spark.read.parquet(f"{output}/second"))) == (["first", "second", "second"], [(1, "second")])
+    assert in_order(corpus_pipeline.run(spark, f"{tmp_path}/2", output, resume=True)) == [(2, "second")]
+    corpus_pipeline.run(spark, f"{tmp_path}/2", output)
+    assert calls[3:] == ["first", "second"] * 2
