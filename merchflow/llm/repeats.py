@@ -33,13 +33,16 @@ _DOCUMENT_ORDER = ("rank", "key", "version")
 class Units:
     """What counts as a repeat.
 
-    A line or paragraph is compared if it has at least `min_words`; shorter ones, such as headings, repeat by nature.
+    Lines or paragraphs of every length are compared, and their copies counted over the whole corpus. The later
+    copies go if together they hold at least `min_words`: by default, if a line of eight words or more occurs twice,
+    one of four words three times, or a single word nine times. Rarer ones are headings or repeat by chance.
+
     Any repeated passage of `passage_words` or more is found wherever it lies, and removed but for at most
     `edge_words` at either end. With `passage_words=None` only whole lines or paragraphs are compared.
     """
 
     kind: Literal["line", "paragraph"] = "line"
-    min_words: int = 20
+    min_words: int = 8
     passage_words: int | None = 50
     edge_words: int = 12
 
@@ -58,14 +61,14 @@ def _normalised(words: Words) -> np.ndarray:
 
 
 def _whole_units(texts: Texts, words: Words, units: Units) -> np.ndarray:
-    """Rows of first word, end word, start byte and end byte for the lines or paragraphs that are long enough."""
+    """Rows of first word, end word, start byte and end byte for all lines or paragraphs that have a word."""
     breaks = np.concatenate([[0], np.flatnonzero(texts.octets == ord("\n")) + 1, [len(texts.content)]])
     line, owners = np.searchsorted(breaks, words.starts, side="right") - 1, words.owners
     first = np.flatnonzero((np.diff(line, prepend=0) >= _BREAKS[units.kind]) | (np.diff(owners, prepend=-1) > 0))
     end = np.append(first, len(line))[1:]
     start_byte = np.maximum(breaks[line[first]], texts.offsets[owners[first]])
     end_byte = np.minimum(breaks[line[end - 1] + 1], texts.offsets[owners[first] + 1])
-    return np.stack([first, end, start_byte, end_byte])[:, end - first >= units.min_words]
+    return np.stack([first, end, start_byte, end_byte])
 
 
 def _word_runs(texts: Texts, words: Words, hashes: np.ndarray, units: Units) -> np.ndarray:
@@ -83,8 +86,35 @@ def _word_runs(texts: Texts, words: Words, hashes: np.ndarray, units: Units) ->
     return np.stack([first, first + length, words.starts[first], end_byte])
 
 
+def _digested(
+    block: pa.RecordBatch, texts: Texts, words: Words, hashes: np.ndarray, found: np.ndarray, min_words: int, seed: int
+) -> pa.RecordBatch:
+    """Units with their digests, and how many copies are `needed` for the later ones to go.
+
+    If the block itself has that many, none are needed, and all but its first are `repeated_nearby`.
+    """
+    first, end, start_byte, end_byte = found
+    content = memoryview(hashes)
+    digests = [xxhash.xxh3_128_digest(content[a:b], seed) for a, b in zip(first.tolist(), end.tolist())]
+    digests = pa.array(digests, pa.binary())
+    earliest = pc.index_in(digests, digests).to_numpy()
+    needed = 1 + np.ceil(max(min_words, 1) / (end - first)).astype(np.int32)
+    has_enough = np.bincount(earliest)[earliest] >= needed
+    owners = np.searchsorted(words.bounds, first, side="right") - 1
+    return pa.record_batch(
+        {
+            **{name: block[name].take(owners) for name in _DOCUMENT_ORDER},
+            "digest": digests,
+            "start": (start_byte - texts.offsets[owners]).astype(np.int32),
+            "end": (end_byte - texts.offsets[owners]).astype(np.int32),
+            "needed": np.where(has_enough, 0, needed),
+            "repeated_nearby": has_enough & (earliest != np.arange(len(digests))),
+        }
+    )
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
-    """Every unit with its digest. One that already repeats within its block has none: it needs no grouping."""
+    """Every line or paragraph, and every winnowed run."""
     for block in text_blocks(batches):
         identities = zip(block["key"].to_pylist(), block["version"].to_pylist())
         distinct = list({identity: row for row, identity in enumerate(identities)}.values())
@@ -92,36 +122,29 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa
         texts = Texts.of(block["text"])
         words = texts.words(NON_ALPHANUMERIC)
         hashes = _normalised(words)
-        for seed, found in enumerate([_whole_units(texts, words, units), _word_runs(texts, words, hashes, units)]):
-            first, end, start_byte, end_byte = found
-            content = memoryview(hashes)
-            digests = [xxhash.xxh3_128_digest(content[a:b], seed) for a, b in zip(first.tolist(), end.tolist())]
-            digests = pa.array(digests, pa.binary())
-            is_first = pc.index_in(digests, digests).to_numpy() == np.arange(len(digests))
-            owners = np.searchsorted(words.bounds, first, side="right") - 1
-            yield pa.record_batch(
-                {
-                    **{name: block[name].take(owners) for name in _DOCUMENT_ORDER},
-                    "digest": pc.if_else(is_first, digests, None),
-                    "start": (start_byte - texts.offsets[owners]).astype(np.int32),
-                    "end": (end_byte - texts.offsets[owners]).astype(np.int32),
-                }
-            )
+        yield _digested(block, texts, words, hashes, _whole_units(texts, words, units), units.min_words, seed=0)
+        yield _digested(block, texts, words, hashes, _word_runs(texts, words, hashes, units), min_words=1, seed=1)
 
 
 def _later_occurrences(documents: DataFrame, units: Units) -> DataFrame:
-    """Per `key` and `version`, the byte `spans` of the units that occur earlier in the corpus.
+    """Per `key` and `version`, the byte `spans` of the units that occur earlier in the corpus, and often enough.
 
-    Each block enters a digest into the ranking once, so a line on every page makes no hot group. A span is listed
-    once however often its row is repeated, so a list is never longer than one text has units.
+    A block enters a digest into the ranking once, or else fewer times than are needed, so a line on every page makes
+    no hot group. A span is listed once however often its row is repeated, so a list is never longer than one text
+    has units.
     """
-    found = StructType.fromDDL("digest binary, start int, end int")
+    found = StructType.fromDDL("digest binary, start int, end int, needed int, repeated_nearby boolean")
     schema = StructType([*documents.select(*_DOCUMENT_ORDER).schema, *found]).toNullable()
     occurrences = documents.mapInArrow(partial(_occurrences, units=units), schema)
-    repeated_nearby = F.col("digest").isNull()
-    same_unit = Window.partitionBy("digest", F.when(repeated_nearby, F.col("version")))
-    place = F.rank().over(same_unit.orderBy(*map(F.asc_nulls_last, _DOCUMENT_ORDER), "start"))
-    later = occurrences.withColumn("place", place).where(repeated_nearby | (F.col("place") > 1))
+    repeated_nearby = F.col("repeated_nearby")
+    same_unit = Window.partitionBy("digest", "apart")
+    place = F.dense_rank().over(same_unit.orderBy(*map(F.asc_nulls_last, _DOCUMENT_ORDER), "start"))
+    later = (
+        occurrences.withColumn("apart", F.when(repeated_nearby, F.col("version")))
+        .withColumn("place", place)
+        .withColumn("has_enough", F.max("place").over(same_unit) >= F.min("needed").over(same_unit))
+        .where(F.col("has_enough") & (repeated_nearby | (F.col("place") > 1)))
+    )
     return later.groupBy("key", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 

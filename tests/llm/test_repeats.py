@@ -53,6 +53,23 @@ def test_short_lines_and_short_passages_may_repeat(spark):
     assert kept(documents(spark, enumerate(texts))) == list(enumerate(texts))
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_line_of_any_length_goes_once_the_corpus_has_enough_copies(spark, partitions):
+    enough, rows, wanted = {1: 9, 2: 5, 3: 4, 4: 3, 7: 3, 8: 2, 19: 2}, [], []
+    for words, copies in enough.items():
+        common, rare = f"{prose(words, words, 'south')}\n", f"{prose(words, words, 'east')}\n"
+        for copy in range(copies):
+            key = len(rows)
+            rest = (rare if copy else "") + prose(key, 10)
+            rows.append((key, common + rest))
+            wanted.append((key, rest if copy else common + rest))
+    assert kept(documents(spark, rows * 2).repartition(partitions)) == in_order(wanted * 2)
+
+
+def test_copies_of_a_short_line_count_within_one_text_too(spark):
+    assert kept(documents(spark, [(1, "Read more\n" * 6)])) == [(1, "Read more\n")]
+
+
 def test_paragraphs_are_compared_whole_and_the_rank_decides_which_stays(spark):
     rows = documents(spark, [(1, "a\nb\n\nc", None), (2, "x\n \nA b", 5), (3, "c\nd", 1)], "rank int")
     units = Units("paragraph", min_words=1, passage_words=None)
