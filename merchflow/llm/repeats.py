@@ -2,13 +2,14 @@
 
 The units are lines or paragraphs. A passage that was pasted into the middle of a line repeats no whole line, so
 runs of words are units too. They are placed by winnowing (Schleimer, Wilkerson and Aiken, 2003), which looks only
-at the words nearby and therefore picks the same runs in every copy of a passage.
+at the words nearby and therefore picks the same runs in every copy of a passage. The outermost runs that match are
+then shifted word by word and compared again, which finds the exact ends of the repeat.
 
-Units are normalised and digested in the scan. Only digests and offsets are grouped; the texts meet the spans to
-remove in one join.
+Units are normalised and digested in the scan. Only digests and offsets are grouped; the texts meet the runs to
+shift in one join, and the spans to remove in another.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -24,9 +25,13 @@ from pyspark.sql.types import StructType
 
 from merchflow.llm.blocks import block_function, ship_package, spare_name, text_blocks, with_fields
 from merchflow.llm.words import NON_ALPHANUMERIC, SPANS, Texts, Words, extend_hash
+from merchflow.session import configured
+from merchflow.storage.scratch import materialise
 
 _BREAKS = {"line": 1, "paragraph": 2}
 _DOCUMENT_ORDER = ("rank", "key", "version")
+# Once a pass is stored, its shuffle files make room for those of the next.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -37,8 +42,9 @@ class Units:
     copies go if together they hold at least `min_words`: by default, if a line of eight words or more occurs twice,
     one of four words three times, or a single word nine times. Rarer ones are headings or repeat by chance.
 
-    Any repeated passage of `passage_words` or more is found wherever it lies, and removed but for at most
-    `edge_words` at either end. With `passage_words=None` only whole lines or paragraphs are compared.
+    Any repeated passage of `passage_words` or more is found wherever it lies, and removed from its first word to its
+    last. It is found by runs that are `edge_words` shorter, so a repeat of that length may go as well. With
+    `passage_words=None` only whole lines or paragraphs are compared.
     """
 
     kind: Literal["line", "paragraph"] = "line"
@@ -71,8 +77,18 @@ def _whole_units(texts: Texts, words: Words, units: Units) -> np.ndarray:
     return np.stack([first, end, start_byte, end_byte])
 
 
+def _runs_from(texts: Texts, words: Words, first: np.ndarray, length: int) -> np.ndarray:
+    """The same rows for the runs that start at the words `first`. A line break before further words is left out."""
+    owners, end = np.searchsorted(words.bounds, first, side="right") - 1, first + length
+    breaks = np.append(np.flatnonzero(texts.octets == ord("\n")), len(texts.content))
+    next_break = breaks[np.searchsorted(breaks, words.ends[end - 1])]
+    end_byte = np.minimum(words.starts.take(end, mode="clip"), next_break)
+    end_byte = np.where(end < words.bounds[owners + 1], end_byte, texts.offsets[owners + 1])
+    return np.stack([first, end, words.starts[first], end_byte])
+
+
 def _word_runs(texts: Texts, words: Words, hashes: np.ndarray, units: Units) -> np.ndarray:
-    """The same rows for runs of words: of the runs inside each possible passage, the one with the lowest draw."""
+    """The winnowed runs: of the runs inside each possible passage, the one with the lowest draw."""
     if units.passage_words is None or len(hashes) < units.passage_words:
         return np.empty((4, 0), np.int64)
     length, owners = units.passage_words - units.edge_words, words.owners
@@ -80,21 +96,25 @@ def _word_runs(texts: Texts, words: Words, hashes: np.ndarray, units: Units) ->
     draws = extend_hash(extend_hash(runs[:, 0], runs[:, length // 2]), runs[:, -1])
     passages = np.flatnonzero(owners[: len(owners) - units.passage_words + 1] == owners[units.passage_words - 1 :])
     chosen = passages + sliding_window_view(draws, units.edge_words + 1).argmin(axis=1)[passages]
-    first = chosen[np.diff(chosen, prepend=-1) > 0]
-    next_word = np.append(words.starts, len(texts.content))[first + length]
-    end_byte = np.minimum(next_word, texts.offsets[owners[first] + 1])
-    return np.stack([first, first + length, words.starts[first], end_byte])
+    return _runs_from(texts, words, chosen[np.diff(chosen, prepend=-1) > 0], length)
 
 
 def _digested(
-    block: pa.RecordBatch, texts: Texts, words: Words, hashes: np.ndarray, found: np.ndarray, min_words: int, seed: int
+    block: pa.RecordBatch,
+    texts: Texts,
+    words: Words,
+    hashes: np.ndarray,
+    found: np.ndarray,
+    is_run: bool,
+    min_words: int = 1,
 ) -> pa.RecordBatch:
     """Units with their digests, and how many copies are `needed` for the later ones to go.
 
-    If the block itself has that many, none are needed, and all but its first are `repeated_nearby`.
+    If the block itself has that many, none are needed, and all but its first are `repeated_nearby`. Only a run has a
+    `word`: the place of its first one in its text.
     """
     first, end, start_byte, end_byte = found
-    content = memoryview(hashes)
+    content, seed = memoryview(hashes), int(is_run)
     digests = [xxhash.xxh3_128_digest(content[a:b], seed) for a, b in zip(first.tolist(), end.tolist())]
     digests = pa.array(digests, pa.binary())
     earliest = pc.index_in(digests, digests).to_numpy()
@@ -107,45 +127,101 @@ def _digested(
             "digest": digests,
             "start": (start_byte - texts.offsets[owners]).astype(np.int32),
             "end": (end_byte - texts.offsets[owners]).astype(np.int32),
+            "word": pa.array(first - words.bounds[owners], pa.int32()) if is_run else pa.nulls(len(first), pa.int32()),
             "needed": np.where(has_enough, 0, needed),
             "repeated_nearby": has_enough & (earliest != np.arange(len(digests))),
         }
     )
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
-    """Every line or paragraph, and every winnowed run."""
+def _parsed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Texts, Words, np.ndarray]]:
+    """Each block's distinct documents in order, with their texts, their words and the hashes of those."""
     for block in text_blocks(batches):
         identities = zip(block["key"].to_pylist(), block["version"].to_pylist())
         distinct = list({identity: row for row, identity in enumerate(identities)}.values())
         block = block.take(distinct).sort_by([(name, "ascending") for name in _DOCUMENT_ORDER])
         texts = Texts.of(block["text"])
         words = texts.words(NON_ALPHANUMERIC)
-        hashes = _normalised(words)
-        yield _digested(block, texts, words, hashes, _whole_units(texts, words, units), units.min_words, seed=0)
-        yield _digested(block, texts, words, hashes, _word_runs(texts, words, hashes, units), min_words=1, seed=1)
+        yield block, texts, words, _normalised(words)
 
 
-def _later_occurrences(documents: DataFrame, units: Units) -> DataFrame:
-    """Per `key` and `version`, the byte `spans` of the units that occur earlier in the corpus, and often enough.
+def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
+    """Every line or paragraph, and every winnowed run."""
+    for block, texts, words, hashes in _parsed_blocks(batches):
+        digested = partial(_digested, block, texts, words, hashes)
+        yield digested(_whole_units(texts, words, units), is_run=False, min_words=units.min_words)
+        yield digested(_word_runs(texts, words, hashes, units), is_run=True)
+
+
+def _shifted_runs(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
+    """Every run that starts within `edge_words` of one of its text's `anchors`."""
+    length = units.passage_words - units.edge_words
+    for block, texts, words, hashes in _parsed_blocks(batches):
+        owners = pc.list_parent_indices(block["anchors"]).to_numpy()
+        lowest, highest = words.bounds[owners], words.bounds[owners + 1] - length
+        anchors = lowest + block["anchors"].flatten().to_numpy()
+        is_start = np.zeros(len(hashes), bool)
+        for shift in range(-units.edge_words, units.edge_words + 1):
+            is_start[np.clip(anchors + shift, lowest, highest)] = True
+        found = _runs_from(texts, words, np.flatnonzero(is_start), length)
+        yield _digested(block, texts, words, hashes, found, is_run=True)
+
+
+def _matches(documents: DataFrame, find: Callable[..., Iterator[pa.RecordBatch]], units: Units) -> DataFrame:
+    """Of the units that `find` yields, those with enough copies. All but the earliest copy are marked `is_later`.
 
     A block enters a digest into the ranking once, or else fewer times than are needed, so a line on every page makes
-    no hot group. A span is listed once however often its row is repeated, so a list is never longer than one text
-    has units.
+    no hot group. `task` tells which task found a copy.
     """
-    found = StructType.fromDDL("digest binary, start int, end int, needed int, repeated_nearby boolean")
+    found = StructType.fromDDL("digest binary, start int, end int, word int, needed int, repeated_nearby boolean")
     schema = StructType([*documents.select(*_DOCUMENT_ORDER).schema, *found]).toNullable()
-    occurrences = documents.mapInArrow(partial(_occurrences, units=units), schema)
     repeated_nearby = F.col("repeated_nearby")
     same_unit = Window.partitionBy("digest", "apart")
     place = F.dense_rank().over(same_unit.orderBy(*map(F.asc_nulls_last, _DOCUMENT_ORDER), "start"))
-    later = (
-        occurrences.withColumn("apart", F.when(repeated_nearby, F.col("version")))
+    is_later = (repeated_nearby | (F.col("place") > 1)).alias("is_later")
+    return (
+        documents.mapInArrow(partial(find, units=units), schema)
+        .withColumns({"apart": F.when(repeated_nearby, F.col("version")), "task": F.spark_partition_id()})
         .withColumn("place", place)
         .withColumn("has_enough", F.max("place").over(same_unit) >= F.min("needed").over(same_unit))
-        .where(F.col("has_enough") & (repeated_nearby | (F.col("place") > 1)))
+        .where("has_enough")
+        .select("key", "version", "digest", "start", "end", "word", "task", is_later)
     )
-    return later.groupBy("key", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
+def _anchors(matches: DataFrame, units: Units) -> DataFrame:
+    """Per `key` and `version`, the first words of the runs beyond which a repeat may go on uncut, as `anchors`.
+
+    Every copy of such a run is listed, since the earliest need not be the one that shares the most. The copies are
+    looked up task by task, so a passage on every page makes no hot key.
+    """
+    runs = matches.where(F.col("word").isNotNull())
+    in_text = Window.partitionBy("key", "version").orderBy("word")
+    overlap, word = units.passage_words - units.edge_words - 1, F.col("word")
+    cut_before = word - F.min(word).over(in_text.rangeBetween(-overlap, 0))
+    cut_after = F.max(word).over(in_text.rangeBetween(0, overlap)) - word
+    margins = runs.where("is_later").select("digest", F.least(cut_before, cut_after).alias("margin"))
+    outermost = margins.where(F.col("margin") < units.edge_words).select("digest").distinct()
+    wanted = runs.select("digest", "task").distinct().join(outermost, "digest")
+    copies = runs.join(wanted, ["digest", "task"], "left_semi")
+    return copies.groupBy("key", "version").agg(F.collect_set("word").alias("anchors"))
+
+
+def _later_occurrences(documents: DataFrame, units: Units) -> DataFrame:
+    """Per `key` and `version`, the byte `spans` of the units that occur earlier in the corpus, and often enough.
+
+    A span is listed once however often its row is repeated, so a list is never longer than one text has units.
+    """
+    with configured(documents.sparkSession, _FREE_SHUFFLES):
+        matches = _matches(documents, _occurrences, units)
+        if units.passage_words is not None:
+            matches = materialise(matches)
+            anchors = materialise(_anchors(matches, units)).toDF("anchored_key", "anchored_version", "anchors")
+            same_key = F.col("key").eqNullSafe(F.col("anchored_key"))
+            anchored = documents.join(anchors, (F.col("version") == F.col("anchored_version")) & same_key)
+            matches = matches.union(_matches(anchored.select(*documents.columns, "anchors"), _shifted_runs, units))
+        later = matches.where("is_later")
+        return materialise(later.groupBy("key", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
 def _cut(block: pa.Array, spans: pa.Array) -> dict[str, object]:

@@ -48,6 +48,26 @@ def test_a_passage_inside_other_lines_stays_only_where_it_came_first(spark):
         assert len(text.split()) <= key + 30 + Units().edge_words
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_passage_goes_from_its_first_word_to_its_last(spark):
+    passages = [prose(seed, 50 + 3 * seed, "south") for seed in range(20)]
+    rows = [(key, f"{prose(key, 15, 'east')} {text} {prose(key, 15, 'east')}") for key, text in enumerate(passages)]
+    wanted = list(rows)
+    for key, passage in enumerate(passages, 20):
+        before, line_break, after = prose(key, 15), "\n" * (key % 2), prose(100 + key, 15)
+        rows.append((key, f"{before} {passage}. {line_break}{after}"))
+        wanted.append((key, f"{before} {line_break}{after}"))
+    assert kept(documents(spark, rows)) == wanted
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_passage_goes_whole_even_if_the_earliest_copies_hold_only_parts_of_it(spark):
+    words = prose(1, 70).split()
+    passage, part = " ".join(words), " ".join(words[1:-1])
+    rows = [(1, part), (2, passage), (None, f"before {passage} after")]
+    assert kept(documents(spark, rows)) == [(1, part), (2, f"{words[0]} {words[-1]}"), (None, "before after")]
+
+
 def test_short_lines_and_short_passages_may_repeat(spark):
     texts = [f"Chapter one\n{prose(key, 60)} {prose(9, 30)} {prose(key + 2, 60)}" for key in range(2)]
     assert kept(documents(spark, enumerate(texts))) == list(enumerate(texts))
